@@ -1,0 +1,111 @@
+"""Folders on any file system that Spark can reach, and publishing outputs into them in one step.
+
+An output is written under a hidden name and renamed once complete, so a failed job never leaves half of
+one. As for Structured Streaming's checkpoints, the file system must rename atomically. A replaced output
+is not deleted: it stays in ``_replaced`` beside its successor until an operator expires it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+Writer = Callable[[str], object]
+
+_READY = "_ready"
+_REPLACED = "_replaced"
+
+
+class Location:
+    """A file or folder. ``location / name`` is an entry of it, and ``path`` is what Spark reads and writes."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path)
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    def __repr__(self) -> str:
+        return f"Location({self.path!r})"
+
+    def hadoop(self):
+        """The Hadoop ``FileSystem`` and ``Path`` of this location."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+    def exists(self) -> bool:
+        file_system, path = self.hadoop()
+        return file_system.exists(path)
+
+    def make_folder(self) -> None:
+        file_system, path = self.hadoop()
+        file_system.mkdirs(path)
+
+    def set_modified(self, unix_seconds: int) -> None:
+        file_system, path = self.hadoop()
+        file_system.setTimes(path, unix_seconds * 1000, -1)
+
+    def names(self) -> list[str]:
+        """The folder's entries in name order, without those that Spark treats as hidden."""
+        file_system, path = self.hadoop()
+        if not file_system.exists(path):
+            return []
+        names = (status.getPath().getName() for status in file_system.listStatus(path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def take(self, source: Location, name: str) -> Location:
+        """Move ``source`` into this folder, under a name that must be free."""
+        target = self / name
+        if target.exists():
+            raise FileExistsError(target.path)
+        self.make_folder()
+        file_system, path = source.hadoop()
+        if not file_system.rename(path, target.hadoop()[1]):
+            raise OSError(f"could not move {source.path} to {target.path}")
+        return target
+
+    def draft(self) -> Location:
+        """An unused hidden entry of this folder, to write an output that is not yet published."""
+        return self / f"_draft-{uuid4().hex}"
+
+
+def publish_once(folder: Location, name: str, write: Writer) -> Location:
+    """Have ``write`` produce ``folder / name``, unless it is there already."""
+    if not (folder / name).exists():
+        draft = folder.draft()
+        write(draft.path)
+        folder.take(draft, name)
+    return folder / name
+
+
+def publish(folder: Location, name: str, write: Writer) -> Location:
+    """Have ``write`` produce ``folder / name``, in place of an earlier version, which it may read."""
+    draft = folder.draft()
+    write(draft.path)
+    return replace_with(folder, name, draft)
+
+
+def replace_with(folder: Location, name: str, finished: Location) -> Location:
+    """Move a finished output to ``folder / name``, in place of an earlier version."""
+    if (folder / _READY / name).exists():
+        _swap_in(folder, name)
+    if not (folder / name).exists():
+        return folder.take(finished, name)
+    (folder / _READY).take(finished, name)
+    return _swap_in(folder, name)
+
+
+def finish_replacements(folder: Location) -> None:
+    """Complete every replacement in a folder that was interrupted between its renames."""
+    for name in (folder / _READY).names():
+        _swap_in(folder, name)
+
+
+def _swap_in(folder: Location, name: str) -> Location:
+    if (folder / name).exists():
+        (folder / _REPLACED).take(folder / name, f"{name}.{datetime.now(UTC):%Y%m%dT%H%M%S.%f}")
+    return folder.take(folder / _READY / name, name)

@@ -1,0 +1,59 @@
+"""Working space in the shared folder that ``spark.checkpoint.dir`` names.
+
+Intermediate tables are written there rather than cached, so they outlive any executor. Each folder
+handed out has a new random name, and only those folders are ever removed.
+"""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playstats.sources.files import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """A new empty folder that lasts until the application ends."""
+    folder = Location(spark, _shared_folder(spark)) / f"playstats-{label}-{uuid4().hex}"
+    file_system, path = folder.hadoop()
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, within: Location | None = None) -> Iterator[Location]:
+    """A new folder that lasts for one block. It lies in the working space, or hidden in ``within``."""
+    folder = within.draft() if within else Location(spark, _shared_folder(spark)) / f"playstats-{uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        file_system, path = folder.hadoop()
+        file_system.delete(path, True)
+
+
+def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+    """Compute ``rows`` once, and return them as read from Parquet in ``folder`` or a new scratch folder.
+
+    Besides cutting the lineage, this tells Spark the real size: a small table is broadcast before the
+    other side of a join is shuffled, and a large one is joined with skew handling.
+    """
+    folder = folder or scratch_folder(rows.sparkSession, "table")
+    path = (folder / uuid4().hex).path
+    rows.write.parquet(path)
+    return folder.spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="playstats-"))
+    return spark.sparkContext.getCheckpointDir()
