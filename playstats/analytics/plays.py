@@ -3,18 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.joins import join_dimension
 from playstats.operators.sequences import with_previous
 
 # A longer silence than this ends a listening session.
 SESSION_GAP_SECONDS = 1800
 
 
-def with_artist(rows: DataFrame, tracks: DataFrame, how: str = "inner") -> DataFrame:
-    """Add the ``artist_msid`` of each row's recording. By default, rows of unknown recordings are dropped.
+def with_artist(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """Add the ``artist_msid`` of each listen's recording. Listens of unknown recordings are dropped."""
+    return join_dimension(listens, artist_of(tracks), "recording_msid", spread_by="listened_at")
 
-    Spark broadcasts a small catalog, and splits the partitions of hit tracks when it has to shuffle.
-    """
-    return rows.join(tracks.select("recording_msid", "artist_msid"), "recording_msid", how)
+
+def artist_of(tracks: DataFrame) -> DataFrame:
+    """``recording_msid`` and ``artist_msid``."""
+    return tracks.select("recording_msid", "artist_msid")
 
 
 def with_artist_name(rows: DataFrame, artists: DataFrame) -> DataFrame:

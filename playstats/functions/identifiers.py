@@ -20,7 +20,7 @@ def lower_case_uuid(text: Column) -> Column:
 
 def canonical_uuid(text: Column) -> Column:
     """The lower-case spelling of a UUID, or null if the text is none."""
-    return lower_case_uuid(text).when(text.rlike(ANY_CASE_UUID), F.translate(text, "ABCDEF", "abcdef"))
+    return F.when(text.rlike(ANY_CASE_UUID), F.lower(text))
 
 
 def track_number(text: Column) -> Column:

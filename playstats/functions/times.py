@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
+_WHOLE_NUMBER = r"\A-?[0-9]+\z"
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
 
 
@@ -25,7 +26,10 @@ def from_unix_seconds(value: Column) -> Column:
     Null for other text and outside the years 1 to 9999, which is where times in milliseconds land.
     """
     text = value.cast("string")
-    seconds = F.when(text.rlike(_NUMBER), F.floor(text.try_cast("decimal(38, 24)")).cast("long"))
+    # Nearly all values are whole, and those are spared the slow decimal arithmetic.
+    seconds = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(
+        text.rlike(_NUMBER), F.floor(text.try_cast("decimal(38, 24)")).cast("long")
+    )
     return F.when(
         seconds.between(FIRST_SECOND, LAST_SECOND),
         F.timestamp_add("SECOND", seconds, moment(date(1970, 1, 1))),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playstats.functions.numbers import or_zero
 from playstats.ingest.events import (
     EVENT,
+    KEYS,
     bulk_events,
     clean,
     has_required_fields,
@@ -15,7 +16,7 @@ from playstats.ingest.events import (
 from playstats.ingest.loaders import BULK_TABLES
 from playstats.model import LISTENS, TRACKS, Table
 from playstats.operators.frames import union_all
-from playstats.operators.keys import first_per_key, narrow_to
+from playstats.operators.keys import first_per_key, narrow_to, without_orphans
 from playstats.sources.event_files import POSITION
 from playstats.sources.scratch import materialize
 
@@ -58,15 +59,16 @@ def compare_rules(nested: DataFrame) -> DataFrame:
     ``other_winner`` the shared keys that it fills from an earlier event, which the main load refuses.
     """
     events = bulk_events(nested).withColumn("is_accepted", rejection_reason().isNull())
+    events = materialize(events.select(POSITION, "is_accepted", "user_name", "listened_at", *KEYS))
+    described = events.dropna(subset=["recording_msid", "artist_msid"])
 
     def compare(table: Table) -> DataFrame:
-        offers = events.dropna(subset=table.required)
+        offers = (described if table is TRACKS else events).dropna(subset=table.key)
+        if table is LISTENS:
+            offers = without_orphans(offers, described.select("recording_msid").distinct(), "recording_msid")
         firsts = offers.groupBy(*table.key).agg(
             F.min(POSITION).alias("bulk"), F.min(F.when(F.col("is_accepted"), F.col(POSITION))).alias("full")
         )
-        if table is LISTENS:
-            described = events.dropna(subset=TRACKS.required).select("recording_msid").distinct()
-            firsts = firsts.join(materialize(described), "recording_msid", "left_semi")
         return firsts.select(
             F.lit(table.name).alias("table_name"),
             F.count("full").alias("rows_full"),

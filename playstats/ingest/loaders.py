@@ -8,21 +8,18 @@ stored row wins, and then the first line. They differ in what they take from an
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
-from itertools import groupby
-from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.ingest.events import INVALID_KEY, RECORD_COLUMNS, bulk_events, clean, screen_lines
-from playstats.ingest.offers import flag_new, offers_for, winners
+from playstats.ingest.offers import flag_new, listens_of_known_tracks, offers_for, winners
 from playstats.ingest.staging import stage_lines
-from playstats.model import ARTISTS, LISTENS, RELEASES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
-from playstats.operators.keys import without_orphans
+from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
 from playstats.session import run_together
 from playstats.sources.event_files import POSITION, delivery_id, number_lines, read_lines
 from playstats.sources.scratch import materialize, temporary_folder
@@ -91,12 +88,10 @@ def load_lines(
         screened = screened.select(POSITION, "file_name", rejected_line, "reason", *RECORD_COLUMNS)
         screened = materialize(screened, folder)
         accepted = screened.where(F.col("reason").isNull())
+        offers = {table: offers_for(accepted, table) for table in MAIN_TABLES}
         records, tables = run_together(
             store.spark,
-            [
-                partial(_set_aside_rejected, store, screened),
-                partial(load_tables, store, MAIN_TABLES, partial(offers_for, accepted), load_time, progress),
-            ],
+            [partial(_set_aside_rejected, store, screened), partial(load_tables, store, offers, load_time, progress)],
         )
     return LoadReport(records, tables)
 
@@ -116,14 +111,11 @@ def load_delivery_in_bulk(
     store.create()
     staging = store.location / "staging"
     staged = stage_lines(read_lines(spark, input_path), staging, delivery_id(spark, input_path))
-    offers = partial(bulk_offers, store, bulk_events(staged))
-    return LoadReport(staged.count(), load_tables(store, BULK_TABLES, offers, load_time, progress))
-
-
-def bulk_offers(store: Store, events: DataFrame, table: Table) -> DataFrame:
-    """Offers under the bulk load's rules, where an event can name a recording without describing it."""
-    offers = offers_for(events, table)
-    return without_orphans(offers, store.read(TRACKS), "recording_msid") if table is LISTENS else offers
+    with temporary_folder(spark) as folder:
+        events = materialize(bulk_events(staged).select(POSITION, *RECORD_COLUMNS).drop("tags"), folder)
+        offers = {table: offers_for(events, table) for table in (ARTISTS, RELEASES, TRACKS)}
+        offers[LISTENS] = listens_of_known_tracks(events, store.read(TRACKS))
+        return LoadReport(events.count(), load_tables(store, offers, load_time, progress))
 
 
 def load_works(store: Store, events: DataFrame, load_time: datetime) -> DataFrame:
@@ -133,7 +125,7 @@ def load_works(store: Store, events: DataFrame, load_time: datetime) -> DataFram
     """
     offers = offers_for(events.dropna(subset=TRACKS.required), TRACK_WORKS)
     links = flag_new(materialize(winners(offers, TRACK_WORKS)), store.read(WORKS), WORKS, "is_new_work")
-    insert_new(store, WORKS, links, load_time)
+    load_tables(store, {WORKS: links}, load_time)
     return load_rows(store, TRACK_WORKS, links, load_time).withColumnRenamed("is_new", "is_new_link")
 
 
@@ -146,33 +138,35 @@ def load_rows(store: Store, table: Table, rows: DataFrame, load_time: datetime)
 
 def load_tables(
     store: Store,
-    tables: Sequence[Table],
-    offers: Callable[[Table], DataFrame],
+    offers: Mapping[Table, DataFrame],
     load_time: datetime | None = None,
     progress: Progress = log_progress,
 ) -> list[TableLoad]:
-    """Insert the offers for several tables. None is started, or asked for, before its parents are complete."""
-    load_time = load_time or datetime.now(UTC)
-
-    def load(table: Table) -> TableLoad:
-        offered = offers(table)
-        actions = [offered.count, partial(insert_new, store, table, offered, load_time)]
-        outcome = TableLoad(table, *run_together(store.spark, actions))
-        progress(outcome)
-        return outcome
+    """Append to each table the winning offer of every key that it lacks.
 
-    outcomes = []
-    for _, level in groupby(sorted(tables, key=attrgetter("depth")), attrgetter("depth")):
-        outcomes += run_together(store.spark, [partial(load, table) for table in level])
+    The new rows of all tables are computed side by side into a hidden draft. Their files are then moved into
+    the store, parents first, so that wherever the load stops no row is left without its parent.
+    """
+    load_time = load_time or datetime.now(UTC)
+    with temporary_folder(store.spark, within=store.location) as folder:
+        draft = Store(store.spark, folder.path)
+
+        def write_new(table: Table) -> int:
+            stored = store.keys_near(table, offers[table])
+            new = winners(offers[table], table).join(stored, list(table.key), "left_anti")
+            return draft.append_new(table, new, load_time)
+
+        def prepare(table: Table) -> TableLoad:
+            return TableLoad(table, *run_together(store.spark, [offers[table].count, partial(write_new, table)]))
+
+        outcomes = run_together(store.spark, [partial(prepare, table) for table in TABLES if table in offers])
+        for outcome in outcomes:
+            if outcome.added:
+                store.absorb(outcome.table, draft)
+            progress(outcome)
     return outcomes
 
 
-def insert_new(store: Store, table: Table, offers: DataFrame, load_time: datetime) -> int:
-    """Append the winning offer of every key that the table lacks, and return how many that were."""
-    new = winners(offers, table).join(store.keys_near(table, offers), list(table.key), "left_anti")
-    return store.append_new(table, new, load_time)
-
-
 def _set_aside_rejected(store: Store, screened: DataFrame) -> int:
     """Quarantine the rejected lines with their place in their file, and return the number of records."""
     counts = dict(screened.groupBy("reason").count().collect())

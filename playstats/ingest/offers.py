@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.identifiers import canonical_uuid
-from playstats.model import Table
-from playstats.operators.keys import first_per_key, flag_present
+from playstats.model import LISTENS, TRACKS, Table
+from playstats.operators.keys import first_per_key, flag_present, without_orphans
 from playstats.sources.event_files import POSITION
 
 
@@ -22,6 +22,15 @@ def offers_for(events: DataFrame, table: Table) -> DataFrame:
     return events.select(POSITION, *table.columns).dropna(subset=table.required)
 
 
+def listens_of_known_tracks(events: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The offered listens whose recording is stored, or is offered as a track by any of the events.
+
+    This matters under the bulk load's rules, where an event can name a recording without its artist.
+    """
+    known = tracks.select(*TRACKS.key).union(offers_for(events, TRACKS).select(*TRACKS.key).distinct())
+    return without_orphans(offers_for(events, LISTENS), known, *TRACKS.key)
+
+
 def winners(offers: DataFrame, table: Table) -> DataFrame:
     """One row per key: the first that was offered, nulls and all."""
     if set(table.columns) == set(table.key):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from playstats.ingest import accounting, events, inserts, loaders, paging, staging
-from playstats.ingest.offers import offers_for, winners
+from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
 from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpack_lines
 from playstats.model import (
     ARTISTS,
@@ -31,7 +31,7 @@ from playstats.session import run_together
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, restore, sandbox_store, table_path
 from playstats.sources.event_files import POSITION
 from playstats.sources.monthly import MONTH
-from playstats.sources.scratch import materialize
+from playstats.sources.scratch import materialize, scratch_folder
 from playstats.sources.store import Store
 
 
@@ -119,7 +119,7 @@ def union_deliveries(spark: SparkSession, folder: str) -> DataFrame:
         "listen_lines": staged_lines(spark, folder),
         "staged_events": events.nest_staged(with_all_fields),
     }
-    combined = materialize(staging.combine_deliveries(deliveries))
+    combined = staging.stage_together(deliveries, scratch_folder(spark, "staging"), "combined")
     return combined.select(
         "source",
         F.col(POSITION).alias("source_no"),
@@ -145,7 +145,7 @@ def load_artists(spark: SparkSession, folder: str) -> DataFrame:
     """The artists table after the staged delivery's new artists are appended."""
     store = sandbox_store(spark, folder, ARTISTS)
     offers = offers_for(events.bulk_events(staged_delivery(spark, folder)), ARTISTS)
-    loaders.insert_new(store, ARTISTS, offers, SANDBOX_LOAD_TIME)
+    loaders.load_tables(store, {ARTISTS: offers}, SANDBOX_LOAD_TIME)
     return store.read(ARTISTS)
 
 
@@ -177,10 +177,8 @@ def load_track_tags(spark: SparkSession, folder: str) -> DataFrame:
 def load_listens(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct listens that the bulk load takes from the staged delivery. New ones are appended."""
     delivered = events.bulk_events(staged_delivery(spark, folder))
-    described = offers_for(delivered, TRACKS).select("recording_msid").distinct()
-    known = read_table(spark, folder, "tracks").select("recording_msid").union(described)
-    listens = offers_for(delivered, LISTENS).groupBy(*LISTENS.key).agg(F.count("*").alias("event_count"))
-    return _load_one(spark, folder, LISTENS, listens.join(known, "recording_msid", "left_semi")[listens.columns])
+    offers = listens_of_known_tracks(delivered, read_table(spark, folder, "tracks"))
+    return _load_one(spark, folder, LISTENS, offers.groupBy(*LISTENS.key).agg(F.count("*").alias("event_count")))
 
 
 def load_track_works(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,24 +1,4 @@
 WITH RECURSIVE ${line_steps},
-fields (line_no, path, value) AS (
-    SELECT line_no, []::VARCHAR[], event FROM objects
-    UNION ALL
-    SELECT line_no, list_append(fields.path, child.key), child.value
-    FROM fields, json_each(fields.value) child
-    WHERE json_type(fields.value) = 'OBJECT' AND child.type <> 'NULL'
-),
-leaves AS (
-    SELECT path, count(*) AS filled_count, min(line_no) AS first_line_no,
-        CASE WHEN bool_and(regexp_full_match(value, '-?[0-9]+')) THEN 'integer'
-            WHEN bool_and(json_type(value) IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'number'
-            WHEN bool_and(json_type(value) = 'BOOLEAN') THEN 'boolean'
-            WHEN bool_and(json_type(value) = 'ARRAY') THEN 'array'
-            ELSE 'text' END AS data_type
-    FROM fields
-    GROUP BY path
-    HAVING bool_or(json_type(value) <> 'OBJECT')
-)
-SELECT array_to_string(path, '.') AS field_path, data_type, filled_count, first_line_no
-FROM leaves
-WHERE NOT EXISTS (
-    FROM leaves above WHERE len(above.path) < len(leaves.path) AND above.path = leaves.path[1:len(above.path)]
-)
+documents AS (SELECT line_no AS number, event FROM objects),
+${leaf_steps}
+SELECT field_path, data_type, filled_count, first_number AS first_line_no FROM leaves

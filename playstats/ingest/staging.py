@@ -1,6 +1,6 @@
 """Staging: keeping a delivery as a nested table with every field it came with."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +12,12 @@ from playstats.session import using_settings
 from playstats.sources.event_files import POSITION
 from playstats.sources.files import Location, publish_once
 
-# JSON allows a name twice in one object. As in the main load, the last value counts.
-_LAST_VALUE_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+_VALUES_AS_GIVEN = {
+    # JSON allows a name twice in one object. As in the main load, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would store the integers of a field that also has fractions as decimals.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
 
 def stage_lines(lines: DataFrame, folder: Location, name: str) -> DataFrame:
@@ -22,16 +26,20 @@ def stage_lines(lines: DataFrame, folder: Location, name: str) -> DataFrame:
     The schema is inferred from all of them, so a field that occurs once is kept. If the table exists it is
     left as it is; give each delivery a name of its own. Returns the table.
     """
+    objects = only_objects(lines, "line", EVENT).select(POSITION, EVENT)
+    return _stage(lambda: with_inferred_schema(objects, EVENT), folder, name)
 
-    def write(path: str) -> None:
-        with using_settings(lines.sparkSession, _LAST_VALUE_WINS):
-            objects = only_objects(lines, "line", EVENT).select(POSITION, EVENT)
-            with_inferred_schema(objects, EVENT).write.parquet(path)
 
-    return folder.spark.read.parquet(publish_once(folder, name, write).path)
+def stage_together(deliveries: Mapping[str, DataFrame], folder: Location, name: str) -> DataFrame:
+    """Write nested deliveries as one table of ``source``, ``position`` and an ``event`` with the fields of all.
+
+    Fields are matched by name at every level, and are null for events that lack them. Returns the table.
+    """
+    labelled = [rows.select(F.lit(source).alias("source"), POSITION, EVENT) for source, rows in deliveries.items()]
+    return _stage(lambda: union_nested(labelled, EVENT), folder, name)
 
 
-def combine_deliveries(deliveries: Mapping[str, DataFrame]) -> DataFrame:
-    """Nested deliveries as one table of ``source``, ``position`` and an ``event`` with the fields of all."""
-    labelled = [rows.select(F.lit(name).alias("source"), POSITION, EVENT) for name, rows in deliveries.items()]
-    return union_nested(labelled, EVENT)
+def _stage(rows: Callable[[], DataFrame], folder: Location, name: str) -> DataFrame:
+    with using_settings(folder.spark, _VALUES_AS_GIVEN):
+        table = publish_once(folder, name, lambda path: rows().write.parquet(path))
+    return folder.spark.read.parquet(table.path)

@@ -8,7 +8,7 @@ its average listener say. The most common tags overall fill the list when they s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.frames import total, union_all
+from playstats.operators.frames import union_all
 from playstats.operators.keys import flag_present
 from playstats.operators.ranking import top_per_group
 from playstats.sources.scratch import materialize
@@ -21,8 +21,8 @@ def suggest_tags(
     tracks: DataFrame, track_tags: DataFrame, listens: DataFrame, k: int = 3, typical_tags: int = 10
 ) -> DataFrame:
     """For each track that has no row in ``track_tags``, ``k`` tags with their ``position`` and ``score``."""
-    tagged = track_tags.select("recording_msid").distinct()
-    contexts = materialize(flag_present(_contexts(tracks, track_tags, listens), materialize(tagged), ["recording_msid"], "is_tagged"))
+    tagged = materialize(track_tags.select("recording_msid").distinct())
+    contexts = materialize(flag_present(_contexts(tracks, tagged, listens), tagged, ["recording_msid"], "is_tagged"))
     model = materialize(_typical_tags(contexts.where("is_tagged"), track_tags, max(typical_tags, k)))
 
     untagged = contexts.where(~F.col("is_tagged"))
@@ -52,9 +52,9 @@ def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> Data
     )
 
 
-def _contexts(tracks: DataFrame, track_tags: DataFrame, listens: DataFrame) -> DataFrame:
+def _contexts(tracks: DataFrame, tagged: DataFrame, listens: DataFrame) -> DataFrame:
     """``recording_msid``, ``kind`` and ``context``: the artist, release, listeners and catalog it belongs to."""
-    catalog = tracks.select("recording_msid").union(track_tags.select("recording_msid")).distinct()
+    catalog = tracks.select("recording_msid").union(tagged).distinct()
     kinds = {
         "artist": tracks.select("recording_msid", "artist_msid"),
         "release": tracks.select("recording_msid", "release_msid").dropna(),

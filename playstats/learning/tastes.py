@@ -32,10 +32,9 @@ def segment_users(
 
     profiles = counts.join(users, "user_name").withColumn("weight", F.col("listens") / F.col("length"))
     sums = materialize(profiles.groupBy("segment", "tag").agg(F.sum("weight").alias("sum")))
+    squares = sums.groupBy("segment").agg(F.sum(F.pow("sum", 2)).alias("square"))
     # One row per segment.
-    per_segment = F.broadcast(
-        users.groupBy("segment").count().join(sums.groupBy("segment").agg(F.sum(F.pow("sum", 2)).alias("square")), "segment")
-    )
+    per_segment = F.broadcast(users.groupBy("segment").count().join(squares, "segment"))
     # For a profile p of length 1 and a mean m, |p - m|² = 1 - 2 p·m + m·m, which needs only p's own tags.
     squared = 1 - 2 * F.col("product") / F.col("count") + F.col("square") / F.pow("count", 2)
     return (

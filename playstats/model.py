@@ -65,11 +65,6 @@ class Table:
     def required(self) -> list[str]:
         return [*self.key, *self.not_null]
 
-    @property
-    def depth(self) -> int:
-        """The longest chain of parents above the table. Loads write lower depths first."""
-        return max((parent.depth + 1 for parent in self.parents), default=0)
-
     def __repr__(self) -> str:
         return f"Table({self.name})"
 
@@ -129,6 +124,7 @@ LISTENS = Table(
     parents=(TRACKS,),
 )
 
+# Parents stand before their children.
 TABLES = (ARTISTS, RELEASES, TRACKS, TRACK_TAGS, WORKS, TRACK_WORKS, LISTENS)
 
 # The text fields of an event's track_metadata.additional_info object.

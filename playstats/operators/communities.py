@@ -7,16 +7,15 @@ The work is linear in the links: pairs of items are never formed.
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.sources.files import Location
 from playstats.sources.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 
 
-def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: float = 0.002) -> DataFrame:
+def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: float = 0.005) -> DataFrame:
     """Divide items into communities whose number follows from the data.
 
     Args:
@@ -25,16 +24,16 @@ def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: floa
         tolerance: Stop once an iteration raises the modularity by less than this share.
 
     Returns:
-        ``item``, its ``community``, named after an item, its ``links``, and its ``links_inside`` the community.
+        ``item``, the number of its ``community``, its ``links``, and its ``links_inside`` the community.
     """
     with temporary_folder(links.sparkSession) as folder:
-        links = materialize(links.toDF("member", "item"), folder)
+        links = materialize(links.toDF("member", "item").withColumn("member", F.xxhash64("member")), folder)
         link_count = max(links.count(), 1)
-        items = links.groupBy("item").agg(F.count("*").alias("links")).withColumn("community", F.col("item"))
-        items, modularity = materialize(items, folder), 0.0
+        items = links.groupBy("item").agg(F.count("*").alias("links")).withColumn("community", F.xxhash64("item"))
+        modularity = 0.0
         for _ in range(max_iterations):
-            members = _join_best(links, "member", items, link_count, folder)
-            items = _join_best(links, "item", members, link_count, folder)
+            members = materialize(_best_communities(links, "member", items, link_count), folder)
+            items = materialize(_best_communities(links, "item", members, link_count), folder)
             before, modularity = modularity, (items.agg(F.sum("surplus")).first()[0] or 0) / link_count
             log.info("modularity %.4f", modularity)
             if modularity - before <= tolerance * modularity:
@@ -42,13 +41,14 @@ def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: floa
         return materialize(items.select("item", "community", "links", "links_inside"))
 
 
-def _join_best(links: DataFrame, side: str, others: DataFrame, link_count: int, folder: Location) -> DataFrame:
-    """Give every node of one side the best of the communities that its neighbours are in."""
+def _best_communities(links: DataFrame, side: str, others: DataFrame, link_count: int) -> DataFrame:
+    """Give every node of one side the best of the communities that its neighbours, ``others``, are in."""
     other_side = "item" if side == "member" else "member"
-    volumes = others.groupBy("community").agg(F.sum("links").alias("volume"))
-    shared = links.join(others.select(other_side, "community"), other_side).groupBy(side, "community").count()
-    degrees = links.groupBy(side).agg(F.count("*").alias("links"))
-    surplus = F.col("count") - F.col("links") * (F.col("volume") / link_count)
-    best = F.max(F.struct(surplus.alias("surplus"), "community", F.col("count").alias("links_inside")))
-    chosen = shared.join(volumes, "community").join(degrees, side).groupBy(side, "links").agg(best.alias("best"))
-    return materialize(chosen.select(side, "links", "best.*"), folder)
+    chances = others.groupBy("community").agg((F.sum("links") / link_count).alias("chance"))
+    labels = others.join(chances, "community").select(other_side, "community", "chance")
+    shared = links.join(labels, other_side).groupBy(side, "community", "chance").count()
+    # A node has one row per neighbouring community here, and the communities soon become few.
+    shared = shared.withColumn("links", F.sum("count").over(Window.partitionBy(side)))
+    surplus = F.col("count") - F.col("links") * F.col("chance")
+    best = F.max(F.struct(surplus.alias("surplus"), "community", "links", F.col("count").alias("links_inside")))
+    return shared.groupBy(side).agg(best.alias("best")).select(side, "best.*")

@@ -40,7 +40,7 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     only true pairs, however many texts share a beginning or an end.
     """
     texts = materialize(texts)
-    cuts = texts.select("*", F.explode(F.sequence(F.lit(1), F.length("text"))).alias("place"))
+    cuts = texts.where("text != ''").withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text"))))
     rest = F.overlay("text", F.lit(""), "place", F.lit(1))
     cuts = cuts.select(_id("text").alias("id"), "place", _id(rest).alias("rest"))
     cuts = materialize(cuts)

@@ -1,4 +1,9 @@
-"""Weighted PageRank."""
+"""Weighted PageRank.
+
+The score of the nodes without outgoing edges is normally summed and fed back after each iteration, which takes
+a job of its own every time. Here an extra node, the hub, carries that sum through the graph. An iteration is
+then one join and one sum, and several run in one job that shuffles the edges once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,30 +11,49 @@ from pyspark.sql import functions as F
 from playstats.operators.frames import total
 from playstats.sources.scratch import materialize, temporary_folder
 
+_HUB = -1
+_ITERATIONS_PER_JOB = 5
+
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after a fixed number of iterations from an even start. Scores add up to 1.
 
-    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without outgoing
-    edges spreads its score evenly over all nodes.
+    ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without outgoing edges
+    spreads its score evenly over all nodes.
     """
     with temporary_folder(edges.sparkSession) as folder:
         edges = materialize(edges.select("source", "target", "weight"), folder)
         ends = edges.select("source", "weight").union(edges.select("target", F.lit(0))).toDF("node", "weight")
-        nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outgoing")), folder)
-        size = max(nodes.count(), 1)
-        scores = nodes.withColumn("score", F.lit(1 / size))
-        for _ in range(iterations):
-            flows = edges.join(scores, F.col("source") == F.col("node")).select(
-                F.col("target").alias("node"), (F.col("score") * F.col("weight") / F.col("outgoing")).alias("flow")
-            )
-            stranded = total(scores.where("outgoing = 0"), F.coalesce(F.sum("score"), F.lit(0.0)))
-            received = (
-                nodes.withColumn("flow", F.lit(0.0))
-                .unionByName(flows, allowMissingColumns=True)
-                .groupBy("node")
-                .agg(F.max("outgoing").alias("outgoing"), F.sum("flow").alias("flow"))
-            )
-            score = (1 - damping) / size + damping * (F.col("flow") + stranded / size)
-            scores = materialize(received.select("node", "outgoing", score.alias("score")), folder)
-        return materialize(scores.select("node", "score"))
+        nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
+        nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), folder)
+        shares = materialize(_shares_with_hub(edges, nodes), folder)
+
+        # The hub's edges have the even share 1/N, which is also how scores start and how random jumps land.
+        is_from_hub = F.col("id") == _HUB
+        flow = F.col("share") * (damping * F.col("score") + F.when(is_from_hub, 1 - damping).otherwise(0))
+        scores = shares.where(is_from_hub).select("to", "share").toDF("id", "score")
+        for done in range(iterations):
+            if done and done % _ITERATIONS_PER_JOB == 0:
+                scores = materialize(scores, folder)
+            scores = shares.join(scores.hint("merge"), "id").groupBy("to").agg(F.sum(flow)).toDF("id", "score")
+        return materialize(nodes.join(scores, "id").select("node", "score"))
+
+
+def _shares_with_hub(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``id``, ``to`` and the ``share`` of its score that the one gives to the other.
+
+    The hub gives to all nodes evenly, and receives a copy of whatever a node without outgoing edges receives.
+    """
+    own = edges.join(nodes, F.col("source") == F.col("node")).select(
+        "id", F.col("target").alias("node"), (F.col("weight") / F.col("outgoing")).alias("share")
+    )
+    from_hub = nodes.select(F.lit(_HUB), "node", 1 / total(nodes, F.count("*")))
+    to_nodes = own.union(from_hub).join(nodes.withColumnRenamed("id", "to"), "node")
+    is_dead_end = F.col("outgoing") == 0
+    # The hub's edge to itself is kept even if it carries nothing, so that the hub always has a score.
+    to_hub = (
+        to_nodes.where(is_dead_end | (F.col("id") == _HUB))
+        .groupBy("id", F.lit(_HUB).alias("to"))
+        .agg(F.sum(F.when(is_dead_end, F.col("share")).otherwise(0)))
+    )
+    return to_nodes.select("id", "to", "share").union(to_hub)

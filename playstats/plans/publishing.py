@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from playstats.analytics.plays import with_artist_name
 from playstats.model import CREATED_AT, LISTENS
+from playstats.operators.joins import join_dimension
 from playstats.sources.files import Location, publish
 from playstats.sources.monthly import MONTH, read_months
 from playstats.sources.scratch import materialize, temporary_folder
@@ -28,7 +29,8 @@ def publish_listen_history(listens: DataFrame, details: DataFrame, folder: Locat
     Returns the written table.
     """
     with temporary_folder(folder.spark) as work:
-        wide = listens.select(*LISTENS.key).join(materialize(details, work), "recording_msid", "left")
+        details = materialize(details, work)
+        wide = join_dimension(listens.select(*LISTENS.key), details, "recording_msid", "listened_at", how="left")
         wide = wide.select(*LISTENS.key, *details.drop("recording_msid").columns)
         wide = wide.withColumn("tags", F.coalesce("tags", F.array()))
         written = publish(folder, "listen_history", wide.write.parquet)

@@ -62,8 +62,23 @@ def orphans(stored: Rows) -> DataFrame:
 
 def missing_values(rows: DataFrame, table: Table, number: str) -> DataFrame:
     """``row_no`` and ``column_name`` of every null in a column that the table requires. Copies count once."""
-    missing = F.array_compact(F.array(*[F.when(F.col(name).isNull(), name) for name in table.required]))
-    return rows.select(F.col(number).alias("row_no"), F.explode(missing).alias("column_name")).distinct()
+    return rows.select(F.col(number).alias("row_no"), _null_columns(table)).distinct()
+
+
+def null_counts(stored: Rows) -> DataFrame:
+    """``table_name``, ``column_name`` and ``null_count`` of the required columns that hold nulls."""
+
+    def check(table: Table) -> DataFrame:
+        nulls = stored[table].select(F.lit(table.name).alias("table_name"), _null_columns(table))
+        return nulls.groupBy("table_name", "column_name").agg(F.count("*").alias("null_count"))
+
+    return union_all(map(check, stored))
+
+
+def _null_columns(table: Table) -> Column:
+    """One ``column_name`` for each required column that is null in a row."""
+    names = F.array(*[F.when(F.col(name).isNull(), name) for name in table.required])
+    return F.explode(F.array_compact(names)).alias("column_name")
 
 
 def _shared_key(table: Table) -> list[Column]:

@@ -1,5 +1,5 @@
-SELECT 'first_song_per_user' AS report, user_name, recording_msid, track_name, first_listen AS moment,
-    NULL::BIGINT AS amount, NULL::DOUBLE AS percentage
+SELECT 'first_song_per_user' AS report, user_name, recording_msid, track_name,
+    date_trunc('second', first_listen) AS moment, NULL::BIGINT AS amount, NULL::DOUBLE AS percentage
 FROM (${first_track_per_user})
 UNION ALL BY NAME
 SELECT 'top_10_users' AS report, user_name, listen_count AS amount FROM (${top_users})

@@ -14,6 +14,8 @@ T = TypeVar("T")
 SETTINGS = {
     # Split the partition of a hit track in a join even when that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A load runs more distinct stages than the default of 100, and a stream repeats them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import UTC, datetime
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,26 +33,27 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
-    def hadoop(self):
+    @cached_property
+    def hadoop(self) -> tuple:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         return file_system.exists(path)
 
     def make_folder(self) -> None:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         file_system.mkdirs(path)
 
     def set_modified(self, unix_seconds: int) -> None:
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         file_system.setTimes(path, unix_seconds * 1000, -1)
 
     def names(self) -> list[str]:
         """The folder's entries in name order, without those that Spark treats as hidden."""
-        file_system, path = self.hadoop()
+        file_system, path = self.hadoop
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
@@ -63,11 +65,16 @@ class Location:
         if target.exists():
             raise FileExistsError(target.path)
         self.make_folder()
-        file_system, path = source.hadoop()
-        if not file_system.rename(path, target.hadoop()[1]):
+        file_system, path = source.hadoop
+        if not file_system.rename(path, target.hadoop[1]):
             raise OSError(f"could not move {source.path} to {target.path}")
         return target
 
+    def take_all(self, source: Location) -> None:
+        """Move all entries of the folder ``source`` into this one, under their own names."""
+        for name in source.names():
+            self.take(source / name, name)
+
     def draft(self) -> Location:
         """An unused hidden entry of this folder, to write an output that is not yet published."""
         return self / f"_draft-{uuid4().hex}"

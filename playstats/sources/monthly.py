@@ -4,7 +4,6 @@ from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from playstats.functions.times import month_of

@@ -20,7 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new empty folder that lasts until the application ends."""
     folder = Location(spark, _shared_folder(spark)) / f"playstats-{label}-{uuid4().hex}"
-    file_system, path = folder.hadoop()
+    file_system, path = folder.hadoop
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
@@ -33,7 +33,7 @@ def temporary_folder(spark: SparkSession, within: Location | None = None) -> Ite
     try:
         yield folder
     finally:
-        file_system, path = folder.hadoop()
+        file_system, path = folder.hadoop
         file_system.delete(path, True)
 
 

@@ -4,6 +4,8 @@ Loads only append rows whose key is absent, and write parents before children. S
 or restarted at any point without cleanup. A store takes one writer at a time.
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from datetime import date, datetime
 from functools import partial
@@ -82,6 +84,15 @@ class Store:
         """Add rows that are known to be new, stamped with the load time. Returns their number."""
         return self.append(table, rows.withColumn(CREATED_AT, moment(load_time)))
 
+    def absorb(self, table: Table, draft: Store) -> None:
+        """Move the files of a table from a draft store on the same file system into this store."""
+        source, target = draft.folder(table), self.folder(table)
+        if table is LISTENS:
+            for month in source.names():
+                (target / month).take_all(source / month)
+        else:
+            target.take_all(source)
+
     def update(self, table: Table, changed: DataFrame) -> None:
         """Put complete rows in place of the stored ones with the same keys, by rewriting the table."""
         if set(table.columns) == set(table.key):
@@ -108,8 +119,9 @@ class Store:
                 folder.take(draft, content)
 
     def read_quarantine(self, name: str) -> DataFrame:
-        """The rows that all loads so far have put in the quarantine table ``name``."""
-        return self.spark.read.parquet((self.location / "quarantine" / name).path, recursiveFileLookup=True)
+        """The rows that loads have put in the quarantine table ``name``, once even if several refused them."""
+        folder = self.location / "quarantine" / name
+        return self.spark.read.parquet(folder.path, recursiveFileLookup=True).distinct()
 
     def _create(self, table: Table) -> None:
         # One file without rows carries the schema. Among monthly folders it needs a month of its own.

@@ -24,7 +24,8 @@ def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
     def catch_up() -> None:
         paths = (files.inbox.path, store.location.path, checkpoint)
-        loading.load_arriving_files(spark, *paths, files.files_per_batch, load_time=SANDBOX_LOAD_TIME).awaitTermination()
+        stream = loading.load_arriving_files(spark, *paths, files.files_per_batch, load_time=SANDBOX_LOAD_TIME)
+        stream.awaitTermination()
 
     run_with_restart([files], catch_up)
     return artist_totals(store.read(LISTENS), store.read(TRACKS), store.read(ARTISTS))

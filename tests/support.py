@@ -1,13 +1,11 @@
 """Comparing DataFrames with plain Python values and with the queries' SQL definitions."""
 
-import inspect
 import math
-from collections.abc import Callable
-from types import ModuleType
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from playstats.operators.frames import summary_frame
 from playstats.sources.dataset import SCHEMAS, table_path
 
 SPARK_TYPES = {
@@ -22,14 +20,9 @@ SPARK_TYPES = {
 }
 
 
-def queries_of(*modules: ModuleType) -> list[Callable]:
-    """The public functions that the modules define."""
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+def frame(spark: SparkSession, columns: str, rows: list[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return summary_frame(spark, rows, columns)
 
 
 def in_any_order(rows) -> list[tuple]:
