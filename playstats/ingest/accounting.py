@@ -65,7 +65,8 @@ def compare_rules(nested: DataFrame) -> DataFrame:
     def compare(table: Table) -> DataFrame:
         offers = (described if table is TRACKS else events).dropna(subset=table.key)
         if table is LISTENS:
-            offers = without_orphans(offers, described.select("recording_msid").distinct(), "recording_msid")
+            known = described.select("recording_msid").distinct()
+            offers = without_orphans(offers, known, "recording_msid", spread_by=POSITION)
         firsts = offers.groupBy(*table.key).agg(
             F.min(POSITION).alias("bulk"), F.min(F.when(F.col("is_accepted"), F.col(POSITION))).alias("full")
         )

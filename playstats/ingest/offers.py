@@ -28,7 +28,7 @@ def listens_of_known_tracks(events: DataFrame, tracks: DataFrame) -> DataFrame:
     This matters under the bulk load's rules, where an event can name a recording without its artist.
     """
     known = tracks.select(*TRACKS.key).union(offers_for(events, TRACKS).select(*TRACKS.key).distinct())
-    return without_orphans(offers_for(events, LISTENS), known, *TRACKS.key)
+    return without_orphans(offers_for(events, LISTENS), known, "recording_msid", spread_by="listened_at")
 
 
 def winners(offers: DataFrame, table: Table) -> DataFrame:

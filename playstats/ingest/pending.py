@@ -1,5 +1,8 @@
 """The deliveries that wait in a dataset folder, in the shapes that the loads take."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +10,7 @@ from playstats.ingest.events import nest_staged
 from playstats.ingest.staging import stage_lines
 from playstats.sources.dataset import read_table
 from playstats.sources.event_files import POSITION, write_lines
-from playstats.sources.scratch import scratch_folder
+from playstats.sources.scratch import scratch_folder, temporary_folder
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -15,11 +18,12 @@ def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "listen_lines").withColumn(POSITION, F.col("line_no"))
 
 
-def unpack_lines(spark: SparkSession, folder: str) -> str:
-    """Write the dataset's raw lines to the working space as a delivery of files, and return its path."""
-    delivery = scratch_folder(spark, "delivery") / "lines"
-    write_lines(read_table(spark, folder, "listen_lines"), delivery.path, "line_no")
-    return delivery.path
+@contextmanager
+def unpacked_lines(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of a delivery of files that holds the dataset's raw lines, for the length of a block."""
+    with temporary_folder(spark) as delivery:
+        write_lines(read_table(spark, folder, "listen_lines"), delivery.path, "line_no")
+        yield delivery.path
 
 
 def staged_lines(spark: SparkSession, folder: str) -> DataFrame:

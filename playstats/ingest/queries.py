@@ -3,6 +3,7 @@
 Loads run against a sandbox copy of the dataset's tables, and return what they did to it.
 """
 
+from collections.abc import Callable
 from contextlib import suppress
 from functools import partial
 
@@ -12,7 +13,7 @@ from pyspark.sql.types import VariantType
 
 from playstats.ingest import accounting, events, inserts, loaders, paging, staging
 from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
-from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpack_lines
+from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpacked_lines
 from playstats.model import (
     ARTISTS,
     LISTENS,
@@ -32,7 +33,6 @@ from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, restore, sa
 from playstats.sources.event_files import POSITION
 from playstats.sources.monthly import MONTH
 from playstats.sources.scratch import materialize, scratch_folder
-from playstats.sources.store import Store
 
 
 def create_store(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +78,12 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
         if load.table is TRACKS:
             raise InterruptedError
 
-    delivery, store = _delivery_and_store(spark, folder, loaders.MAIN_TABLES)
-    load = partial(loaders.load_delivery, spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
-    with suppress(InterruptedError):
-        load(progress=stop_after_tracks)
-    load()
+    store = sandbox_store(spark, folder, *loaders.MAIN_TABLES)
+    with unpacked_lines(spark, folder) as delivery:
+        load = partial(loaders.load_delivery, spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
+        with suppress(InterruptedError):
+            load(progress=stop_after_tracks)
+        load()
     given = read_table(spark, folder, "listens")
     return store.read(LISTENS).join(given, list(LISTENS.key), "left_anti").select(*LISTENS.key)
 
@@ -210,16 +211,11 @@ def fill_track_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select("recording_msid", *inserts.MERGEABLE, "filled_count")
 
 
-def _delivery_and_store(spark: SparkSession, folder: str, tables: tuple[Table, ...]) -> tuple[str, Store]:
-    steps = [partial(unpack_lines, spark, folder), partial(sandbox_store, spark, folder, *tables)]
-    delivery, store = run_together(spark, steps)
-    return delivery, store
-
-
-def _rehearse(load, tables: tuple[Table, ...], spark: SparkSession, folder: str) -> DataFrame:
-    delivery, store = _delivery_and_store(spark, folder, tables)
+def _rehearse(load: Callable, tables: tuple[Table, ...], spark: SparkSession, folder: str) -> DataFrame:
+    store = sandbox_store(spark, folder, *tables)
     before = store.row_counts(tables)
-    report = load(spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
+    with unpacked_lines(spark, folder) as delivery:
+        report = load(spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
     after = store.row_counts(tables)
     return summary_frame(
         spark,

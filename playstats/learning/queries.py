@@ -68,9 +68,8 @@ def _recommendations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataF
     listens = read_table(spark, folder, "listens")
     is_earlier = F.col("listened_at") < moment(RECOMMENDATION_CUTOFF)
     model = Recommender.train(listens.where(is_earlier))
-    popular = materialize(model.most_popular_unheard())
-    recommended = materialize(model.recommend(popular))
-    return recommended, count_hits(recommended, popular, listens.where(~is_earlier))
+    recommended = materialize(model.recommend())
+    return recommended, count_hits(recommended, model.baseline(), listens.where(~is_earlier))
 
 
 def _lapses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:

@@ -5,100 +5,107 @@ adds up those strengths over everything the user played. Unlike scoring every us
 training and scoring are both linear in the plays.
 """
 
+from __future__ import annotations
+
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import played_together, track_plays
-from playstats.operators.frames import union_all
+from playstats.operators.frames import total, union_all
 from playstats.operators.numbering import number_rows
 from playstats.operators.ranking import top_per_group
-from playstats.sources.scratch import materialize
+from playstats.sources.scratch import materialize, materialize_all
 
-_PAIR = ["user_name", "recording_msid"]
 _RANKS_PER_ROW = 10_000
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A trained model.
+    """A trained model. Inside it a recording goes by its ``rank``, which is far cheaper to shuffle than its key.
 
     Attributes:
-        plays: ``listen_count`` per user and recording.
-        popularity: Each recording's ``listeners``, and its ``rank`` by them from 0.
-        neighbours: The ``strength`` with which a ``source`` recording speaks for a ``target``.
+        k: The length of each user's list.
+        catalog: Each recording's ``rank`` by number of listeners, from 0.
+        plays: ``listen_count`` per user and rank.
+        neighbours: The ``strength`` with which a rank speaks for a ``neighbour``.
+        popular: For each user, the ``k`` best ranks that they have not heard.
     """
 
+    k: int
+    catalog: DataFrame
     plays: DataFrame
-    popularity: DataFrame
     neighbours: DataFrame
+    popular: DataFrame
 
     @classmethod
-    def train(cls, listens: DataFrame, neighbours_per_track: int = 20) -> "Recommender":
-        """Learn from listens. A neighbour's strength is how often it is played next to the track, relative to
-        the track's other neighbours, times the square root of its audience."""
-        plays = materialize(track_plays(listens))
-        audience = plays.groupBy("recording_msid").agg(F.count("*").alias("listeners"))
-        popularity = number_rows(audience, [F.desc("listeners"), "recording_msid"], "rank")
-        together = materialize(played_together(listens))
-        pull = together.join(popularity, F.col("target") == F.col("recording_msid")).select(
-            "source", "target", (F.col("weight") * F.sqrt("listeners")).alias("pull")
-        )
-        neighbours = (
-            top_per_group(pull, ["source"], [F.desc("pull"), "target"], neighbours_per_track)
-            .join(together.groupBy("source").agg(F.sum("weight").alias("weight")), "source")
-            .select("source", "target", (F.col("pull") / F.col("weight")).alias("strength"))
+    def train(cls, listens: DataFrame, k: int = 10, neighbours_per_track: int = 20) -> Recommender:
+        """Learn from listens."""
+        plays, together = materialize_all(track_plays(listens), played_together(listens))
+        audiences = plays.groupBy("recording_msid").agg(F.count("*").alias("listeners"))
+        catalog = number_rows(audiences, [F.desc("listeners"), "recording_msid"], "rank")
+        plays, neighbours = materialize_all(
+            plays.join(catalog, "recording_msid").select("user_name", "rank", "listen_count"),
+            _strongest_neighbours(together, catalog, neighbours_per_track),
         )
-        return cls(plays, popularity, materialize(neighbours))
+        return cls(k, catalog, plays, neighbours, materialize(_most_popular_unheard(plays, k)))
 
-    def most_popular_unheard(self, k: int = 10) -> DataFrame:
-        """For each user, the ``k`` unheard recordings with the most listeners, with their ``rank``.
-
-        A user who heard ``n`` recordings finds them among the ``n + k`` most popular, so no more are tried.
-        """
-        users = self.plays.groupBy("user_name").agg((F.count("*") + k - 1).alias("last"))
-        block_end = F.least(F.col("first") + _RANKS_PER_ROW - 1, "last")
-        tried = (
-            users.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))))
-            .select("user_name", F.explode(F.sequence("first", block_end)).alias("rank"))
-            .join(self.popularity, "rank")
-        )
-        unheard = tried.join(self.plays, _PAIR, "left_anti")
-        return top_per_group(unheard, ["user_name"], ["rank"], k).select(*_PAIR, "rank")
-
-    def recommend(self, fallback: DataFrame, k: int = 10) -> DataFrame:
+    def recommend(self) -> DataFrame:
         """For each user, the ``k`` unheard recordings with the highest ``score``, with their ``position``.
 
-        ``fallback``, the result of ``most_popular_unheard``, fills the lists of users about whom the model
-        knows too little, at a score of 0.
+        Popular recordings, at a score of 0, fill the lists of users about whom the model knows too little.
         """
-        votes = self.plays.join(self.neighbours, F.col("recording_msid") == F.col("source")).select(
-            "user_name",
-            F.col("target").alias("recording_msid"),
-            (F.log1p("listen_count") * F.col("strength")).alias("score"),
+        votes = self.plays.join(self.neighbours, "rank").select(
+            "user_name", F.col("neighbour").alias("rank"), (F.log1p("listen_count") * F.col("strength")).alias("score")
         )
         # Rounding keeps the order in which a sum was added up from deciding a tie.
         scores = (
-            union_all([votes, fallback.withColumn("score", F.lit(0.0))])
-            .groupBy(_PAIR)
-            .agg(F.round(F.sum("score"), 9).alias("score"), F.min("rank").alias("rank"))
-            .join(self.plays, _PAIR, "left_anti")
+            union_all([votes, self.popular.withColumn("score", F.lit(0.0)), self.plays])
+            .groupBy("user_name", "rank")
+            .agg(F.round(F.sum("score"), 9).alias("score"), F.sum("listen_count").alias("times_heard"))
+            .where(F.col("times_heard").isNull())
         )
-        order = [F.desc("score"), F.asc_nulls_last("rank"), "recording_msid"]
-        return top_per_group(scores, ["user_name"], order, k).select("user_name", "position", "recording_msid", "score")
+        best = top_per_group(scores, ["user_name"], [F.desc("score"), "rank"], self.k)
+        return best.join(self.catalog, "rank").select("user_name", "position", "recording_msid", "score")
+
+    def baseline(self) -> DataFrame:
+        """What plain popularity would recommend: each user's ``k`` unheard recordings with the most listeners."""
+        return self.popular.join(self.catalog, "rank").select("user_name", "recording_msid")
 
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataFrame) -> DataFrame:
-    """One row: how many pairs each list holds, and how many of them the users went on to play."""
-    pairs = union_all(
-        rows.select(*_PAIR, F.lit(is_model).alias("is_model"))
-        for rows, is_model in ((recommended, True), (baseline, False))
-    )
-    played = later_listens.select(_PAIR).distinct().withColumn("is_hit", F.lit(True))
+    """One row: the number of recommendations, and how many of them and of the baseline's were played later."""
+    pair = ["user_name", "recording_msid"]
     is_model, is_hit = F.col("is_model"), F.col("is_hit")
-    return pairs.join(played, _PAIR, "left").agg(
+    pairs = recommended.select(*pair, F.lit(True).alias("is_model")).union(baseline.select(*pair, F.lit(False)))
+    played = later_listens.select(pair).distinct().withColumn("is_hit", F.lit(True))
+    return pairs.join(played, pair, "left").agg(
         F.count_if(is_model).alias("recommendations"),
         F.count_if(is_model & is_hit).alias("hits"),
         F.count_if(~is_model & is_hit).alias("baseline_hits"),
     )
+
+
+def _strongest_neighbours(together: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
+    """A neighbour's strength is its share of the plays next to a track, times the square root of its audience."""
+    pulls = together.join(catalog, F.col("target") == F.col("recording_msid")).select(
+        "source", F.col("rank").alias("neighbour"), (F.col("weight") * F.sqrt("listeners")).alias("pull")
+    )
+    return (
+        top_per_group(pulls, ["source"], [F.desc("pull"), "neighbour"], n)
+        .join(together.groupBy("source").agg(F.sum("weight").alias("weight")), "source")
+        .join(catalog.withColumnRenamed("recording_msid", "source"), "source")
+        .select("rank", "neighbour", (F.col("pull") / F.col("weight")).alias("strength"))
+    )
+
+
+def _most_popular_unheard(plays: DataFrame, k: int) -> DataFrame:
+    """A user who heard ``n`` recordings finds the ``k`` best unheard ones among the first ``n + k`` ranks."""
+    users = plays.groupBy("user_name").count()
+    users = users.withColumn("last", F.least(F.col("count") + k - 1, total(plays, F.max("rank"))))
+    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last"))
+    tried = blocks.select("user_name", F.explode(ranks).alias("rank"))
+    unheard = tried.join(plays, ["user_name", "rank"], "left_anti")
+    return top_per_group(unheard, ["user_name"], ["rank"], k).drop("position")

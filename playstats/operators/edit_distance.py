@@ -39,11 +39,10 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     insertion if cutting a place out of one gives the other. Joining on hashes of those cuts therefore meets
     only true pairs, however many texts share a beginning or an end.
     """
-    texts = materialize(texts)
+    texts = materialize(_sharing_a_half(texts))
     cuts = texts.where("text != ''").withColumn("place", F.explode(F.sequence(F.lit(1), F.length("text"))))
     rest = F.overlay("text", F.lit(""), "place", F.lit(1))
-    cuts = cuts.select(_id("text").alias("id"), "place", _id(rest).alias("rest"))
-    cuts = materialize(cuts)
+    cuts = materialize(cuts.select(_id("text").alias("id"), "place", _id(rest).alias("rest")))
     replaced = cuts.join(cuts.withColumnRenamed("id", "other_id"), ["place", "rest"]).where("id < other_id")
     candidates = replaced.select("id", "other_id").union(cuts.select("id", "rest"))
     named = texts.select(_id("text").alias("id"), "group", "text")
@@ -56,5 +55,21 @@ def _one_edit_apart(texts: DataFrame) -> DataFrame:
     )
 
 
+def _sharing_a_half(texts: DataFrame) -> DataFrame:
+    """Drop the texts that cannot have a partner, which are most, before each is cut once per character.
+
+    One edit leaves the first or the second half of the shorter text intact. A text may be the shorter one itself,
+    or one longer than that.
+    """
+    halves = [
+        F.xxhash64("group", shorter, F.lit(side), half)
+        for shorter in (F.length("text"), F.length("text") - 1)
+        for side, half in enumerate((F.left("text", F.floor(shorter / 2)), F.right("text", F.ceil(shorter / 2))))
+    ]
+    signed = texts.select(_id("text").alias("id"), F.explode(F.array(halves)).alias("half"))
+    sharing = signed.join(materialize(signed.groupBy("half").count().where("count > 1")), "half", "left_semi")
+    return texts.join(sharing, _id("text") == F.col("id"), "left_semi")
+
+
 def _id(text: str | Column) -> Column:
     return F.xxhash64("group", text)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+_SMALLEST_PARTITION_BYTES = 256 * 1024
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A DataFrame without rows, which the optimizer knows to be empty."""
@@ -32,6 +34,20 @@ def total(rows: DataFrame, aggregate: Column) -> Column:
     return rows.agg(aggregate).scalar()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. For a scan, that of the files, scaled to the columns read."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def partitions_for(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions, or fewer for a table too small to give each some work.
+
+    For the places where adaptive execution cannot choose: a fixed number of files, and streaming state.
+    """
+    most = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(most, estimated_bytes(rows) // _SMALLEST_PARTITION_BYTES + 1)
+
+
 def checksum(rows: DataFrame) -> str:
     """Hex digits that identify a set of distinct rows, whatever their order."""
     return rows.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("*")), F.lit(0)))).collect()[0][0]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.frames import total
+from playstats.operators.frames import estimated_bytes, total
 from playstats.sources.scratch import materialize
 
 # No key may fill more than this share of an average shuffle partition.
@@ -13,7 +13,7 @@ _LARGEST_PIECE = 0.25
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner", sample: float = 0.01
 ) -> DataFrame:
-    """An inner or left join on ``key``, with the same result as a plain one and no overloaded task.
+    """An inner, left or anti join on ``key``, with the same result as a plain one and no overloaded task.
 
     A dimension within Spark's broadcast threshold is left to Spark. Otherwise the facts of each hot key are cut
     into pieces by the hash of ``spread_by``, and that key's dimension row is repeated for every piece. The hot
@@ -36,5 +36,5 @@ def join_dimension(
 
 
 def _fits_broadcast(rows: DataFrame) -> bool:
-    estimated_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimated_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.operators.joins import join_dimension
 from playstats.sources.scratch import materialize
 
 # The most 64-bit key hashes that are broadcast. Their hash table then takes up to about half a gigabyte.
@@ -51,12 +52,12 @@ def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
     return offered.join(narrow_to(stored.select(*key), offered, key), list(key), "left_anti")
 
 
-def without_orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def without_orphans(children: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The children whose key occurs in ``parents``: a semi join for the case that nearly all do.
 
-    The few keys without a parent are found first. Spark broadcasts them if their table is small enough,
-    and then the children are not shuffled at all, however large ``parents`` is.
+    The keys without a parent are found first. If they are few enough to be broadcast, the children are not
+    shuffled at all, however large ``parents`` is. ``spread_by`` is passed on to ``join_dimension``.
     """
     children = children.dropna(subset=key)
     orphans = materialize(children.select(key).distinct().join(parents, key, "left_anti"))
-    return children.join(orphans, key, "left_anti")
+    return join_dimension(children, orphans, key, spread_by, "left_anti")

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from playstats.sources.files import Location
 from playstats.sources.scratch import materialize, scratch_folder
 
+_ITEMS_PER_PIECE = 20_000
+
 
 def similar_sets(
     members: DataFrame,
@@ -45,12 +47,16 @@ def similar_sets(
     content = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")])
     owners = members.groupBy("owner").agg(content.alias("set"), F.count("*").alias("size"))
     owners = materialize(owners.where(F.col("size") >= min_size), folder)
-    sets = materialize(members.join(owners, "owner").select("set", "size", "item").distinct(), folder)
+    distinct_sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+    # With a set's items side by side, its MinHash values are combined before they are shuffled.
+    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PIECE))
+    sets = members.join(distinct_sets, "owner").select("set", "size", "item").repartition("set", piece)
+    sets = materialize(sets.sortWithinPartitions("set.high"), folder)
 
     buckets = materialize(_band_buckets(sets, bands, hashes_per_band), folder)
     buckets = _split_crowded(buckets, sets, threshold, crowded_above, folder)
     near = _count_shared(_candidates(buckets, threshold), sets).where(F.col("similarity") >= threshold)
-    copies = owners.groupBy("set", "size").count().where("count > 1").select("set", "set", "size", F.lit(1.0))
+    copies = distinct_sets.where("owners > 1").select("set", "set", "size", F.lit(1.0))
     return (
         materialize(near.union(copies), folder)
         .join(owners.select("set", "owner"), "set")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.ingest.pending import unpack_lines
+from playstats.ingest.pending import unpacked_lines
 from playstats.model import LISTENS
 from playstats.operators.keys import absent_from
 from playstats.plans import publishing, whole_run
@@ -16,8 +16,9 @@ from playstats.sources.scratch import scratch_folder
 def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived lines into an empty store, export all reports, and return that of the active users."""
     work = scratch_folder(spark, "run")
-    paths = (unpack_lines(spark, folder), (work / "store").path, (work / "reports").path)
-    return whole_run.ingest_and_report(spark, *paths, SANDBOX_LOAD_TIME)["daily_active_users"]
+    with unpacked_lines(spark, folder) as delivery:
+        paths = (delivery, (work / "store").path, (work / "reports").path)
+        return whole_run.ingest_and_report(spark, *paths, SANDBOX_LOAD_TIME)["daily_active_users"]
 
 
 def refresh_user_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -79,7 +79,7 @@ def users_on_day(listens: DataFrame, day: date = REPORT_DAY) -> DataFrame:
 
 def first_track_per_user(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Each user's earliest listen of a known track. Names are looked up last, for one row per user."""
-    firsts = first_listens(without_orphans(listens, tracks, "recording_msid"))
+    firsts = first_listens(without_orphans(listens, tracks, "recording_msid", spread_by="listened_at"))
     return with_track_names(firsts, tracks).select(
         "user_name", "recording_msid", "track_name", F.col("listened_at").alias("first_listen")
     )

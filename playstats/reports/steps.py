@@ -11,6 +11,7 @@ from playstats.functions.times import day_of
 from playstats.model import LISTENS
 from playstats.operators.calendar import fill_calendar
 from playstats.operators.frames import total
+from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top
 from playstats.reports import standard
 from playstats.sources.csv_files import read_csv, write_csv
@@ -40,7 +41,8 @@ def count_distinct_users(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Every listen of a known track, with the track's name."""
-    named = standard.with_track_names(*read_tables(spark, folder, "listens", "tracks"))
+    listens, tracks = read_tables(spark, folder, "listens", "tracks")
+    named = join_dimension(listens, tracks.select("recording_msid", "track_name"), "recording_msid", "listened_at")
     return named.select(*LISTENS.key, "track_name")
 
 

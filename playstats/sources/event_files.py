@@ -8,7 +8,7 @@ scan, with no shuffle, however the files are split among tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstats.operators.frames import checksum
+from playstats.operators.frames import checksum, partitions_for
 from playstats.operators.numbering import rows_before
 from playstats.sources.scratch import materialize
 
@@ -76,7 +76,7 @@ def delivery_id(spark: SparkSession, path: str) -> str:
 
 def in_ordered_parts(rows: DataFrame, *order: str, at_least: int = 1) -> DataFrame:
     """Cut rows into even, consecutive ranges, so that the files written from them are in order by name."""
-    parts = max(at_least, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(at_least, partitions_for(rows))
     return rows.repartitionByRange(min(parts, _MAX_ORDERED_FILES), *order).sortWithinPartitions(*order)
 
 

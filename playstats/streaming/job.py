@@ -1,8 +1,8 @@
 """What all jobs on a feed share: saved progress, restarts, and batches that can safely run twice.
 
 No job sets a watermark. Listens arrive months late and repeats arrive far apart, and a watermark would drop
-the former and let the latter through. So state is kept for good: on disk in RocksDB, and spread over the
-executors by the whole key of a listen, which gives a batch a cost in proportion to its own size.
+the former and let the latter through. So the jobs that must recognise a repeat remember every listen: on disk
+in RocksDB, spread evenly over the executors by the listen's whole key, at one lookup per message.
 """
 
 from abc import ABC, abstractmethod
@@ -70,16 +70,28 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's current result, as read from its tables."""
 
-    def start(self, *feeds: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start the job. Without ``every``, it ends when it has processed what the feeds hold now."""
+    def prepare(self) -> None:
+        """Write version 0 of the result tables, if the job does not begin with nothing."""
+
+    def start(self, *feeds: DataFrame, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+        """Start the job.
+
+        Args:
+            feeds: The streams to read.
+            every: How often to look for input. Without it, the job ends when it has caught up.
+            state_partitions: By default the session's shuffle partitions. The first start fixes it for good.
+        """
+        self.prepare()
         settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(*feeds).writeStream.outputMode("update").foreachBatch(self._on_batch)
         with using_settings(self.spark, settings):
             return start_batches(writer, (self.location / "progress").path, every)
 
-    def catch_up(self, *feeds: DataFrame) -> None:
+    def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:
         """Process what the feeds hold now, and return when that is done."""
-        self.start(*feeds).awaitTermination()
+        self.start(*feeds, state_partitions=state_partitions).awaitTermination()
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful operators exactly once. It also moves the rest of the work

@@ -84,30 +84,29 @@ class HeldListens(FeedJob):
     def changes(self, listens: DataFrame, offers: DataFrame) -> DataFrame:
         # In the combined stream, a description is a row without a user.
         descriptions = offers.dropna(subset=TRACKS.required).select("recording_msid", "received_at")
-        arrivals = union_all([complete_listens(listens).select(*LISTENS.key, "received_at"), descriptions])
-        unknown = arrivals.join(self.tracks, "recording_msid", "left_anti")
-        return unknown.groupBy(*LISTENS.key).agg(F.min("received_at").alias("received_at"))
+        return union_all([complete_listens(listens).select(*LISTENS.key, "received_at"), descriptions])
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        is_description = F.col("user_name").isNull()
-        known = self.described.read(before=version, matching=changes.select("recording_msid"))
-        offered = changes.where(is_description).select("recording_msid", F.col("received_at").alias("described_at"))
         with temporary_folder(self.spark) as folder:
-            news = materialize(offered.subtract(known), folder)
-            # Released listens are looked at again only if a description turns up with an earlier time.
-            waiting = [
-                table.read(before=version, matching=news.select("recording_msid"))
+            unknown = materialize(absent_from(changes, self.tracks, TRACKS.key), folder)
+            arrived = unknown.dropna(subset="user_name")
+            known = self.described.read(before=version, matching=unknown.select(*TRACKS.key).distinct())
+            news = materialize(_earlier_descriptions(unknown.where(F.col("user_name").isNull()), known), folder)
+
+            # Stored listens are looked at again if they arrive once more, or their recording is newly described.
+            lookups = [arrived.select(*LISTENS.key), news.select(*TRACKS.key)]
+            held, released = (
+                union_all(table.read(before=version, matching=keys) for keys in lookups)
                 for table in (self.held, self.released)
-            ]
-            listens = union_all([changes.where(~is_description), *waiting])
-            settled = materialize(_with_release_time(listens, known.union(news)), folder)
+            )
+            settled = _with_release_time(union_all([arrived, held, released]), known.union(news))
+            settled = materialize(settled.subtract(released), folder)
 
             is_released = F.col("released_at").isNotNull()
-            written = self.released.read(before=version, matching=settled.select(*LISTENS.key))
             writes = {
                 self.described: news,
                 self.held: settled.withColumn(DELETED, is_released),
-                self.released: settled.where(is_released).subtract(written),
+                self.released: settled.where(is_released),
             }
             run_together(self.spark, [partial(table.upsert, rows, version) for table, rows in writes.items()])
 
@@ -117,6 +116,12 @@ class HeldListens(FeedJob):
         return listens.select(*LISTENS.key, "status", "released_at")
 
 
+def _earlier_descriptions(offers: DataFrame, known: DataFrame) -> DataFrame:
+    """The recordings that the offers describe for the first time, or earlier than was known."""
+    every = known.union(offers.select("recording_msid", "received_at"))
+    return every.groupBy("recording_msid").agg(F.min("described_at").alias("described_at")).subtract(known)
+
+
 def _with_release_time(listens: DataFrame, descriptions: DataFrame) -> DataFrame:
     received_at, described_at = F.min("received_at"), F.min("described_at")
     released_at = F.when(described_at.isNotNull(), F.greatest(received_at, described_at))

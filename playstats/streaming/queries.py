@@ -4,13 +4,15 @@ Each replays the dataset's archived input in several batches, with one stop and
 what the job has stored at the end.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.analytics.charts import artist_totals
 from playstats.model import ARTISTS, LISTENS, TRACKS
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, read_tables, sandbox_store
 from playstats.sources.event_files import write_lines
-from playstats.sources.scratch import scratch_folder
+from playstats.sources.scratch import scratch_folder, temporary_folder
 from playstats.streaming import loading, reports
 from playstats.streaming.job import FeedJob
 from playstats.streaming.replay import BATCHES, Replay, replay_feeds, run_with_restart
@@ -18,16 +20,12 @@ from playstats.streaming.replay import BATCHES, Replay, replay_feeds, run_with_r
 
 def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archived lines into an empty store, and list its artists with their tracks and listens."""
-    lines = read_table(spark, folder, "listen_lines")
-    files = Replay(spark, lambda path: write_lines(lines, path, "line_no", at_least=BATCHES))
-    store, checkpoint = sandbox_store(spark, folder), _job_location(spark)
-
-    def catch_up() -> None:
-        paths = (files.inbox.path, store.location.path, checkpoint)
-        stream = loading.load_arriving_files(spark, *paths, files.files_per_batch, load_time=SANDBOX_LOAD_TIME)
-        stream.awaitTermination()
-
-    run_with_restart([files], catch_up)
+    lines, store = read_table(spark, folder, "listen_lines"), sandbox_store(spark, folder)
+    with temporary_folder(spark) as work:
+        files = Replay(work, lambda path: write_lines(lines, path, "line_no", at_least=BATCHES))
+        paths = (files.inbox.path, store.location.path, (work / "progress").path)
+        start = partial(loading.load_arriving_files, spark, *paths, files.files_per_batch, load_time=SANDBOX_LOAD_TIME)
+        run_with_restart([files], lambda: start().awaitTermination())
     return artist_totals(store.read(LISTENS), store.read(TRACKS), store.read(ARTISTS))
 
 

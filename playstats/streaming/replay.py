@@ -3,22 +3,23 @@
 import math
 import time
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from playstats.operators.frames import partitions_for
 from playstats.sources.event_files import in_ordered_parts
-from playstats.sources.files import Writer
-from playstats.sources.scratch import scratch_folder
+from playstats.sources.files import Location, Writer
+from playstats.sources.scratch import temporary_folder
 from playstats.streaming.job import FeedJob, read_feed
 
 BATCHES = 3
 
 
 class Replay:
-    """Files that ``write`` makes in the working space, to be let into an ``inbox`` in the order of their names."""
+    """Files that ``write`` makes in ``folder``, to be let into an ``inbox`` in the order of their names."""
 
-    def __init__(self, spark: SparkSession, write: Writer):
-        folder = scratch_folder(spark, "replay")
+    def __init__(self, folder: Location, write: Writer):
         self._archive = folder / "archive"
         write(self._archive.path)
         self._names = self._archive.names()
@@ -48,11 +49,13 @@ def run_with_restart(replays: Sequence[Replay], catch_up: Callable[[], object])
 
 def replay_feeds(job: FeedJob, *archives: DataFrame) -> DataFrame:
     """Stream archived feeds through a job in the order of their ``received_at``, and return its result."""
-    replays, feeds = [], []
-    for archive in archives:
-        parts = in_ordered_parts(archive, "received_at", at_least=BATCHES)
-        replay = Replay(job.spark, parts.write.parquet)
-        replays.append(replay)
-        feeds.append(read_feed(job.spark, replay.inbox.path, archive.schema, replay.files_per_batch))
-    run_with_restart(replays, lambda: job.catch_up(*feeds))
+    with temporary_folder(job.spark) as folder:
+        replays, feeds = [], []
+        for number, archive in enumerate(archives):
+            parts = in_ordered_parts(archive, "received_at", at_least=BATCHES)
+            replay = Replay(folder / f"feed-{number}", parts.write.parquet)
+            replays.append(replay)
+            feeds.append(read_feed(job.spark, replay.inbox.path, archive.schema, replay.files_per_batch))
+        state_partitions = max(map(partitions_for, archives))
+        run_with_restart(replays, partial(job.catch_up, *feeds, state_partitions=state_partitions))
     return job.result()

@@ -8,7 +8,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from playstats.analytics.plays import SESSION_GAP_SECONDS, with_artist
 from playstats.functions.times import day_of
@@ -34,9 +33,8 @@ class TopUsers(FeedJob):
         self.totals = KeyedTable(self.location / "totals", columns, ["user_name"])
         self.ranking = KeyedTable(self.location / "ranking", f"position int, {columns}", ["position"])
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def prepare(self) -> None:
         self._add(standard.listens_per_user(self.history).withColumn("streamed_count", F.lit(0)), version=0)
-        return super().start(feed, every=every)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return distinct_listens(feed)

@@ -68,7 +68,7 @@ def test_users_get_all_that_is_left_when_little_is_unheard(spark):
     heard = {"all": "abc", "": "a", "two": "ab"}
     rows = [(user, track, datetime(2019, 1, ord(track) - 90)) for user in heard for track in heard[user]]
     model = Recommender.train(frame(spark, LISTEN_COLUMNS, rows))
-    lists = ranked_lists(model.recommend(model.most_popular_unheard()).collect(), "user_name", "recording_msid")
+    lists = ranked_lists(model.recommend().collect(), "user_name", "recording_msid")
     assert lists == {"": ["b", "c"], "two": ["c"]}
 
 

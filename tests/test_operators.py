@@ -44,14 +44,15 @@ def test_narrowing_broadcasts_only_within_its_bound(spark):
 
 def test_orphans_and_null_keys_are_dropped(spark):
     children = frame(spark, "id long", [(1,), (1,), (None,), (9,)])
-    assert_rows(without_orphans(children, spark.range(3), "id"), [(1,), (1,)])
+    assert_rows(without_orphans(children, spark.range(3), "id", "id"), [(1,), (1,)])
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 def test_a_hot_key_is_joined_in_pieces(spark, how):
     key = F.when(F.col("id") % 2 == 0, 0).when(F.col("id") % 5 > 0, F.col("id") % 300)
     facts = spark.range(20_000).select(key.alias("key"), "id")
-    dimension = spark.range(250).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    first_key = 1 if how == "left_anti" else 0
+    dimension = spark.range(first_key, 250).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
     with using_settings(spark, NO_BROADCAST | KEEP_PARTITIONS):
         joined = join_dimension(facts, dimension, "key", "id", how, sample=0.1)
         rows = joined.withColumn("task", F.spark_partition_id()).collect()
@@ -91,22 +92,24 @@ def events(chance) -> list[tuple]:
     return sorted({(chance.choice("aaab"), time, chance.choice("xy")) for time in times})
 
 
-def test_neighbours_are_found_across_slices(spark, events):
+@pytest.mark.parametrize("slice_seconds", [1, 24])
+def test_neighbours_are_found_across_slices(spark, events, slice_seconds):
     expected = [(*events[0], None)] + [
         (*event, before[1:] if before[0] == event[0] and (event[1] - before[1]).total_seconds() <= 2 else None)
         for before, event in zip(events, events[1:])
     ]
     rows = frame(spark, "who string, time timestamp_ntz, what string", events)
-    assert sorted(with_previous(rows, ["who"], "time", ["what"], 2).collect()) == expected
+    assert sorted(with_previous(rows, ["who"], "time", ["what"], 2, slice_seconds).collect()) == expected
 
 
-def test_sliding_counts_reach_across_slices(spark, events):
+@pytest.mark.parametrize("slice_seconds", [2, 60])
+def test_sliding_counts_reach_across_slices(spark, events, slice_seconds):
     expected = {
         (who, time, sum(other == who and 0 <= (time - then).total_seconds() < 5 for other, then, _ in events))
         for who, time, _ in events
     }
     rows = frame(spark, "who string, time timestamp_ntz, what string", events)
-    assert_rows(sliding_counts(rows, "who", "time", 5), expected)
+    assert_rows(sliding_counts(rows, "who", "time", 5, slice_seconds), expected)
 
 
 def edit_distance(a: str, b: str) -> int:
