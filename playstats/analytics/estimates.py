@@ -82,5 +82,4 @@ def _user_sketch() -> Column:
 
 
 def _estimate(sketches: Column) -> Column:
-    # A task that sees only nulls hands on an empty sketch of Spark's default precision.
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
+    return F.hll_sketch_estimate(F.hll_union_agg(sketches))

@@ -1,6 +1,6 @@
 """How each user listens: volume, variety, streaks, sessions and favourites."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import SESSION_GAP_SECONDS, artist_of, artist_plays, track_plays, with_artist_name
@@ -86,7 +86,7 @@ def sessions(listens: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Data
 def monthly_discovery(listens: DataFrame, tracks: DataFrame) -> DataFrame:
     """Per user and month, how many of the recordings and artists heard were new to the user."""
 
-    def is_first_month(item: str):
+    def is_first_month(item: str) -> Column:
         return F.col("listen_month") == F.min("listen_month").over(Window.partitionBy("user_name", item))
 
     per_artist = (

@@ -4,7 +4,7 @@ from datetime import datetime
 from functools import partial, reduce
 from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.ingest.events import MISSING_REQUIRED
@@ -22,7 +22,7 @@ ALREADY_STORED = "already_stored"
 MERGEABLE = ("recording_mbid", "release_group_mbid", "isrc", "spotify_id", "tracknumber", "track_mbid")
 
 
-def judge_offers(store: Store, table: Table, offers: DataFrame, number: str) -> DataFrame:
+def with_outcomes(store: Store, table: Table, offers: DataFrame, number: str) -> DataFrame:
     """Add to each distinct offer the ``outcome`` that inserting it would have.
 
     The first that applies is given: ``missing_required``, ``already_stored``, ``unknown_<parent>`` for each
@@ -46,18 +46,18 @@ def judge_offers(store: Store, table: Table, offers: DataFrame, number: str) ->
 def insert_if_absent(
     store: Store, table: Table, offers: DataFrame, number: str, load_time: datetime
 ) -> DataFrame:
-    """Insert offered rows, and return each with its outcome as ``judge_offers`` gives it.
+    """Insert offered rows, and return each with its outcome as ``with_outcomes`` gives it.
 
     Known keys are skipped. Rows that break a constraint go to the quarantine table named like ``table``.
     """
-    judged = judge_offers(store, table, offers, number)
-    inserted = judged.where(F.col("outcome") == INSERTED)
-    refused = judged.where(~F.col("outcome").isin(INSERTED, DUPLICATE, ALREADY_STORED))
+    decided = with_outcomes(store, table, offers, number)
+    inserted = decided.where(F.col("outcome") == INSERTED)
+    refused = decided.where(~F.col("outcome").isin(INSERTED, DUPLICATE, ALREADY_STORED))
     run_together(
         store.spark,
         [partial(store.append_new, table, inserted, load_time), partial(store.quarantine, table.name, refused)],
     )
-    return judged
+    return decided
 
 
 def tracks_with_gaps_filled(tracks: DataFrame, offers: DataFrame) -> DataFrame:
@@ -66,7 +66,7 @@ def tracks_with_gaps_filled(tracks: DataFrame, offers: DataFrame) -> DataFrame:
     Each null detail takes the first value offered for it that is not empty. Stored values never change.
     """
 
-    def first_value(name: str):
+    def first_value(name: str) -> Column:
         has_value = F.col(name).cast("string") != ""
         return F.min_by(name, F.when(has_value, F.col("offer_no"))).alias(name)
 

@@ -22,6 +22,7 @@ from playstats.ingest.staging import stage_lines
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
 from playstats.session import run_together
 from playstats.sources.event_files import POSITION, delivery_id, number_lines, read_lines
+from playstats.sources.files import Location
 from playstats.sources.scratch import materialize, temporary_folder
 from playstats.sources.store import Store
 
@@ -89,10 +90,9 @@ def load_lines(
         screened = materialize(screened, folder)
         accepted = screened.where(F.col("reason").isNull())
         offers = {table: offers_for(accepted, table) for table in MAIN_TABLES}
-        records, tables = run_together(
-            store.spark,
-            [partial(_set_aside_rejected, store, screened), partial(load_tables, store, offers, load_time, progress)],
-        )
+        set_aside = partial(_set_aside_rejected, store, screened, folder)
+        load = partial(load_tables, store, offers, load_time, progress)
+        records, tables = run_together(store.spark, [set_aside, load])
     return LoadReport(records, tables)
 
 
@@ -148,7 +148,7 @@ def load_tables(
     the store, parents first, so that wherever the load stops no row is left without its parent.
     """
     load_time = load_time or datetime.now(UTC)
-    with temporary_folder(store.spark, within=store.location) as folder:
+    with store.location.draft() as folder:
         draft = Store(store.spark, folder.path)
 
         def write_new(table: Table) -> int:
@@ -167,12 +167,12 @@ def load_tables(
     return outcomes
 
 
-def _set_aside_rejected(store: Store, screened: DataFrame) -> int:
+def _set_aside_rejected(store: Store, screened: DataFrame, folder: Location) -> int:
     """Quarantine the rejected lines with their place in their file, and return the number of records."""
     counts = dict(screened.groupBy("reason").count().collect())
     accepted = counts.pop(None, 0)
     if counts:
-        rejected = number_lines(screened).where(F.col("reason").isNotNull())
+        rejected = number_lines(screened, folder).where(F.col("reason").isNotNull())
         store.quarantine(REJECTED_LINES, rejected.select("file_name", "line_in_file", "line", "reason"))
     records = accepted + counts.get(INVALID_KEY, 0)
     log.info("%d records processed, %d accepted; lines set aside: %s", records, accepted, counts or "none")

@@ -21,9 +21,10 @@ def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
 @contextmanager
 def unpacked_lines(spark: SparkSession, folder: str) -> Iterator[str]:
     """The path of a delivery of files that holds the dataset's raw lines, for the length of a block."""
-    with temporary_folder(spark) as delivery:
-        write_lines(read_table(spark, folder, "listen_lines"), delivery.path, "line_no")
-        yield delivery.path
+    with temporary_folder(spark) as work:
+        delivery = (work / "delivery").path
+        write_lines(read_table(spark, folder, "listen_lines"), delivery, "line_no")
+        yield delivery
 
 
 def staged_lines(spark: SparkSession, folder: str) -> DataFrame:

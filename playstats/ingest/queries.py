@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
-from playstats.ingest import accounting, events, inserts, loaders, paging, staging
+from playstats.ingest import accounting, events, inserts, loaders, paging, repairs, staging
 from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
 from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpacked_lines
 from playstats.model import (
@@ -102,6 +102,12 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_quarantine("archived_lines")
 
 
+def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The listens in refused lines that can be repaired without guessing, with the repairs that each needed."""
+    recovered = repairs.recovered_events(archived_lines(spark, folder))
+    return recovered.select("line_no", *LISTENS.key, "artist_msid", "repairs")
+
+
 def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per archived file: lines read, records parsed, lines accepted and listens that are really new."""
     return accounting.counts_per_file(archived_lines(spark, folder), read_table(spark, folder, "listens"))
@@ -192,16 +198,16 @@ def insert_tracks_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the feed of track descriptions under the table's constraints, with each offer's outcome."""
     store = sandbox_store(spark, folder, ARTISTS, RELEASES, TRACKS)
     offers = read_table(spark, folder, "incoming_tracks")
-    judged = inserts.insert_if_absent(store, TRACKS, offers, "offer_no", SANDBOX_LOAD_TIME)
-    return judged.select("offer_no", "recording_msid", "outcome")
+    decided = inserts.insert_if_absent(store, TRACKS, offers, "offer_no", SANDBOX_LOAD_TIME)
+    return decided.select("offer_no", "recording_msid", "outcome")
 
 
 def insert_listens_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Insert the feed of listens under the table's constraints, with each message's outcome."""
     store = sandbox_store(spark, folder, TRACKS, LISTENS)
     offers = read_table(spark, folder, "incoming_listens")
-    judged = inserts.insert_if_absent(store, LISTENS, offers, "arrival_no", SANDBOX_LOAD_TIME)
-    return judged.select("arrival_no", "outcome")
+    decided = inserts.insert_if_absent(store, LISTENS, offers, "arrival_no", SANDBOX_LOAD_TIME)
+    return decided.select("arrival_no", "outcome")
 
 
 def fill_track_gaps(spark: SparkSession, folder: str) -> DataFrame:

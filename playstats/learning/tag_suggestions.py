@@ -43,9 +43,9 @@ def suggest_tags(
 
 def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> DataFrame:
     """One row: the tracks with suggestions and held-out tags, and the share that got one of those tags."""
-    judged = flag_present(suggestions, held_out_tags, ["recording_msid", "tag"], "is_right")
+    marked = flag_present(suggestions, held_out_tags, ["recording_msid", "tag"], "is_right")
     return (
-        judged.join(held_out_tags, "recording_msid", "left_semi")
+        marked.join(held_out_tags, "recording_msid", "left_semi")
         .groupBy("recording_msid")
         .agg(F.some("is_right").alias("is_right"))
         .agg(F.count("*").alias("held_out_tracks"), F.avg(F.col("is_right").cast("int")).alias("right_share"))

@@ -65,6 +65,11 @@ class Table:
     def required(self) -> list[str]:
         return [*self.key, *self.not_null]
 
+    def constraints_of(self, column: str) -> dict[str, bool | str]:
+        """Whether a column is in the primary key and is required, and its ``parent`` table if it has one."""
+        parents = {"parent": parent.name for parent in self.parents if column in parent.key}
+        return {"primary_key": column in self.key, "required": column in self.required, **parents}
+
     def __repr__(self) -> str:
         return f"Table({self.name})"
 

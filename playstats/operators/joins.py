@@ -19,7 +19,7 @@ def join_dimension(
     into pieces by the hash of ``spread_by``, and that key's dimension row is repeated for every piece. The hot
     keys are estimated from a ``sample`` in an extra scan, so ``facts`` should be cheap to read.
     """
-    if _fits_broadcast(dimension):
+    if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
 
     pieces_in_all = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LARGEST_PIECE
@@ -35,6 +35,7 @@ def join_dimension(
     return left.join(right, [key, "_piece"], how).drop("_piece")
 
 
-def _fits_broadcast(rows: DataFrame) -> bool:
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` in a join of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold

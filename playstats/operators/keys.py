@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.joins import join_dimension
+from playstats.operators.joins import fits_broadcast, join_dimension
 from playstats.sources.scratch import materialize
 
 # The most 64-bit key hashes that are broadcast. Their hash table then takes up to about half a gigabyte.
@@ -55,9 +55,11 @@ def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> Da
 def without_orphans(children: DataFrame, parents: DataFrame, key: str, spread_by: str) -> DataFrame:
     """The children whose key occurs in ``parents``: a semi join for the case that nearly all do.
 
-    The keys without a parent are found first. If they are few enough to be broadcast, the children are not
-    shuffled at all, however large ``parents`` is. ``spread_by`` is passed on to ``join_dimension``.
+    If ``parents`` is too large to broadcast, the keys without a parent are found first. As long as those are few,
+    the children are still not shuffled. ``spread_by`` is passed on to ``join_dimension``.
     """
+    if fits_broadcast(parents.select(key)):
+        return children.join(parents, key, "left_semi")
     children = children.dropna(subset=key)
     orphans = materialize(children.select(key).distinct().join(parents, key, "left_anti"))
     return join_dimension(children, orphans, key, spread_by, "left_anti")

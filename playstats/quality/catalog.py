@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import or_zero, percent
@@ -35,7 +35,7 @@ def metadata_coverage(
     for detail, links in (("tags", track_tags), ("works", track_works)):
         has = flag_present(has, links.select("recording_msid").distinct(), ["recording_msid"], detail)
 
-    def coverage(detail: str):
+    def coverage(detail: str) -> Column:
         track_count = F.count_if(detail)
         listen_count = F.coalesce(F.sum(F.when(F.col(detail), F.col("listens"))), F.lit(0))
         return F.struct(
@@ -87,6 +87,19 @@ def recording_clusters(tracks: DataFrame, listens: DataFrame) -> DataFrame:
     )
 
 
+def tag_spellings(track_tags: DataFrame) -> DataFrame:
+    """The tags that differ from a more used one only in case or outer spaces, with that ``usual_tag``.
+
+    The loads store tags exactly as given, so each such spelling splits a genre in the reports by tag.
+    """
+    tags = track_tags.groupBy("tag").agg(F.count("*").alias("track_count")).withColumn("plain", F.lower(F.trim("tag")))
+    usual = tags.groupBy("plain").agg(
+        F.min(F.struct(-F.col("track_count"), "tag"))["tag"].alias("usual_tag"),
+        F.max("track_count").alias("usual_track_count"),
+    )
+    return tags.join(usual, "plain").where(F.col("tag") != F.col("usual_tag")).drop("plain")
+
+
 def _with_listens(tracks: DataFrame, listens: DataFrame) -> DataFrame:
     counts = listens.groupBy("recording_msid").agg(F.count("*").alias("listens"))
     return tracks.join(counts, "recording_msid", "left").select(*tracks.columns, or_zero("listens"))

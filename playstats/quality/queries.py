@@ -66,6 +66,16 @@ def peak_listen_rate(spark: SparkSession, folder: str) -> DataFrame:
     return history.peak_listen_rate(read_table(spark, folder, "listens"))
 
 
+def mirrored_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts that repeat the listens of another second for second, and so inflate the user counts."""
+    return history.mirrored_accounts(read_table(spark, folder, "listens"))
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days with no listens, or with less than half or more than twice as many as the days around them."""
+    return history.volume_anomalies(read_table(spark, folder, "listens"))
+
+
 def metadata_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How complete the optional track details are, by tracks and by listens."""
     tables = read_tables(spark, folder, "tracks", "track_tags", "track_works", "listens")
@@ -82,5 +92,10 @@ def recording_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.recording_clusters(*read_tables(spark, folder, "tracks", "listens"))
 
 
+def tag_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Tags that are another spelling of a more used tag."""
+    return catalog.tag_spellings(read_table(spark, folder, "track_tags"))
+
+
 def _stored(spark: SparkSession, folder: str) -> dict[Table, DataFrame]:
     return {table: read_table(spark, folder, table.name) for table in TABLES}

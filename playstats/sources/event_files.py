@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from playstats.operators.frames import checksum, partitions_for
 from playstats.operators.numbering import rows_before
+from playstats.sources.files import Location
 from playstats.sources.scratch import materialize
 
 POSITION = "position"
@@ -34,11 +35,11 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.select(position.alias(POSITION), "file_name", "line")
 
 
-def number_lines(lines: DataFrame) -> DataFrame:
+def number_lines(lines: DataFrame, work: Location | None = None) -> DataFrame:
     """Add ``line_in_file`` and ``source_order``, both counted from 1 without gaps.
 
-    Only one summary row per file split is sorted; the lines themselves look up their split's offsets.
-    ``lines`` is read twice, so it must be a written table, and hold all lines of its files.
+    Only one summary row per file split is sorted; it is written to ``work``, and the lines look up their split's
+    offsets there. ``lines`` is read twice, so it must be a written table, and hold all lines of its files.
     """
     path, split, serial = (F.col(POSITION)[part].alias(part) for part in ("path", "split", "serial"))
     start = F.lit(1) - F.col("first_serial")
@@ -54,7 +55,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
     return (
         lines.select("*", path, split)
-        .join(materialize(offsets), ["path", "split"])
+        .join(materialize(offsets, work), ["path", "split"])
         .select(
             *lines.columns,
             (serial + F.col("in_file")).alias("line_in_file"),

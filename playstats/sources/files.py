@@ -7,7 +7,8 @@ is not deleted: it stays in ``_replaced`` beside its successor until an operator
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
 from uuid import uuid4
@@ -75,25 +76,27 @@ class Location:
         for name in source.names():
             self.take(source / name, name)
 
-    def draft(self) -> Location:
-        """An unused hidden entry of this folder, to write an output that is not yet published."""
-        return self / f"_draft-{uuid4().hex}"
+    @contextmanager
+    def draft(self) -> Iterator[Location]:
+        """A hidden folder in this one, under a new random name. What is left in it after the block is removed."""
+        draft = self / f"_draft-{uuid4().hex}"
+        try:
+            yield draft
+        finally:
+            file_system, path = draft.hadoop
+            file_system.delete(path, True)
 
 
 def publish_once(folder: Location, name: str, write: Writer) -> Location:
     """Have ``write`` produce ``folder / name``, unless it is there already."""
-    if not (folder / name).exists():
-        draft = folder.draft()
-        write(draft.path)
-        folder.take(draft, name)
-    return folder / name
+    return folder / name if (folder / name).exists() else publish(folder, name, write)
 
 
 def publish(folder: Location, name: str, write: Writer) -> Location:
     """Have ``write`` produce ``folder / name``, in place of an earlier version, which it may read."""
-    draft = folder.draft()
-    write(draft.path)
-    return replace_with(folder, name, draft)
+    with folder.draft() as draft:
+        write(draft.path)
+        return replace_with(folder, name, draft)
 
 
 def replace_with(folder: Location, name: str, finished: Location) -> Location:

@@ -10,7 +10,6 @@ from playstats.functions.times import month_of
 from playstats.model import LISTENS
 from playstats.operators.frames import empty_frame
 from playstats.sources.files import Location, replace_with
-from playstats.sources.scratch import temporary_folder
 
 MONTH = "listen_month"
 
@@ -47,7 +46,7 @@ def rewrite_months(listens: DataFrame, folder: Location) -> None:
 
     ``listens`` may be read from ``folder`` itself, which compacts the files that many loads left.
     """
-    with temporary_folder(folder.spark, within=folder) as written:
+    with folder.draft() as written:
         by_month(listens).write.parquet(written.path, partitionBy=MONTH)
         for month in written.names():
             replace_with(folder, month, written / month)

@@ -6,8 +6,7 @@ handed out has a new random name, and only those folders are ever removed.
 
 import re
 import tempfile
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from functools import partial
 from uuid import uuid4
 
@@ -28,15 +27,9 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
     return folder
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, within: Location | None = None) -> Iterator[Location]:
-    """A new folder that lasts for one block. It lies in the working space, or hidden in ``within``."""
-    folder = within.draft() if within else Location(spark, _shared_folder(spark)) / f"playstats-{uuid4().hex}"
-    try:
-        yield folder
-    finally:
-        file_system, path = folder.hadoop
-        file_system.delete(path, True)
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[Location]:
+    """A new folder that lasts for one ``with`` block."""
+    return Location(spark, _shared_folder(spark)).draft()
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:

@@ -20,7 +20,6 @@ from playstats.operators.keys import narrow_to
 from playstats.session import run_together
 from playstats.sources import monthly
 from playstats.sources.files import Location, finish_replacements, publish
-from playstats.sources.scratch import temporary_folder
 
 
 class Store:
@@ -112,11 +111,12 @@ class Store:
         They are filed under a checksum of their content, so a repeated load does not file them again.
         """
         folder = self.location / "quarantine" / name
-        with temporary_folder(self.spark, within=folder) as draft:
-            rows.write.parquet(draft.path)
-            content = checksum(self.spark.read.schema(rows.schema).parquet(draft.path))
+        with folder.draft() as draft:
+            written = draft / "rows"
+            rows.write.parquet(written.path)
+            content = checksum(self.spark.read.schema(rows.schema).parquet(written.path))
             if not (folder / content).exists():
-                folder.take(draft, content)
+                folder.take(written, content)
 
     def read_quarantine(self, name: str) -> DataFrame:
         """The rows that loads have put in the quarantine table ``name``, once even if several refused them."""
@@ -124,8 +124,10 @@ class Store:
         return self.spark.read.parquet(folder.path, recursiveFileLookup=True).distinct()
 
     def _create(self, table: Table) -> None:
-        # One file without rows carries the schema. Among monthly folders it needs a month of its own.
+        # One file without rows carries the schema, with the constraints as column metadata.
+        # Among monthly folders it needs a month of its own.
         folder = self.folder(table)
         if table is LISTENS:
             folder = folder / monthly.month_name(date(1970, 1, 1))
-        empty_frame(self.spark, table.schema).write.parquet(folder.path, mode="ignore")
+        columns = [F.col(name).alias(name, metadata=table.constraints_of(name)) for name in table.schema.names]
+        empty_frame(self.spark, table.schema).select(columns).write.parquet(folder.path, mode="ignore")

@@ -184,6 +184,7 @@ def _plays(chance: random.Random) -> list[dict]:
             plays.add((user, uuid("c", recording), time))
             time += timedelta(seconds=chance.choice(gaps))
             recording = chance.choice([recording, recording + 1, chance.randrange(50)])
+    plays |= {(mirror, *play[1:]) for play in plays if play[0] == "Ann" for mirror in ("Ann 2", "Ann 3")}
     return [dict(zip(("user_name", "recording_msid", "listened_at"), play)) for play in sorted(plays)]
 
 

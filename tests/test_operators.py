@@ -42,9 +42,11 @@ def test_narrowing_broadcasts_only_within_its_bound(spark):
     assert_rows(absent_from(offered, stored, ["id"]), spark.range(100, 105))
 
 
-def test_orphans_and_null_keys_are_dropped(spark):
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST], ids=["small parents", "large parents"])
+def test_orphans_and_null_keys_are_dropped(spark, settings):
     children = frame(spark, "id long", [(1,), (1,), (None,), (9,)])
-    assert_rows(without_orphans(children, spark.range(3), "id", "id"), [(1,), (1,)])
+    with using_settings(spark, settings):
+        assert_rows(without_orphans(children, spark.range(3), "id", spread_by="id"), [(1,), (1,)])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])

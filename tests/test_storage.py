@@ -43,6 +43,9 @@ def test_a_new_store_has_empty_tables_for_sql(spark, folder):
     for table in TABLES:
         assert spark.table(table.name).schema == table.schema
         assert spark.sql(f"SELECT * FROM {table.name}").isEmpty()
+    stored = spark.read.parquet(store.folder(TRACKS).path).schema
+    assert stored["recording_msid"].metadata == {"primary_key": True, "required": True}
+    assert stored["release_msid"].metadata == {"primary_key": False, "required": False, "parent": "releases"}
 
 
 @pytest.mark.parametrize(
