@@ -9,7 +9,7 @@ from playstats.operators.communities import item_communities
 from playstats.operators.pagerank import pagerank
 from playstats.operators.ranking import top_per_group
 from playstats.operators.set_similarity import similar_sets
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 
 def next_tracks(listens: DataFrame, n: int = 3) -> DataFrame:

@@ -6,13 +6,22 @@ from pyspark.sql import functions as F
 from playstats.analytics.plays import artist_plays, audiences, track_plays, with_artist_name
 from playstats.functions.numbers import or_zero, percent
 from playstats.functions.times import month_of, week_of
+from playstats.operators.frames import total
+from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top, top_per_group
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 
 def top_tracks(listens: DataFrame, tracks: DataFrame, artists: DataFrame, k: int = 100) -> DataFrame:
-    """The ``k`` most played tracks. Ties go to the larger audience, then to the lower key."""
-    heard = audiences(track_plays(listens), "recording_msid").join(tracks, "recording_msid")
+    """The ``k`` most played tracks. Ties go to the larger audience, then to the lower key.
+
+    Counting listeners is the expensive part, so it is done only for tracks with as many listens as the ``k``-th.
+    """
+    counts = listens.groupBy("recording_msid").count().join(tracks, "recording_msid", "left_semi")
+    needed = total(counts.orderBy(F.desc("count")).limit(k), F.min("count"))
+    contenders = materialize(counts.where(F.col("count") >= needed).select("recording_msid"))
+    their_listens = join_dimension(listens, contenders, "recording_msid", spread_by="listened_at")
+    heard = audiences(track_plays(their_listens), "recording_msid").join(tracks, "recording_msid")
     chart = top(heard, [F.desc("listen_count"), F.desc("listener_count"), "recording_msid"], k)
     return with_artist_name(chart, artists).select(
         "position", "recording_msid", "track_name", "artist_name", "listen_count", "listener_count"

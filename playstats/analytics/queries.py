@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.analytics import affinities, audience, charts, estimates, habits
+from playstats.scratch import materialize
 from playstats.sources.dataset import read_table, read_tables
-from playstats.sources.scratch import materialize
 
 
 def daily_activity(spark: SparkSession, folder: str) -> DataFrame:

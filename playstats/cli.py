@@ -8,11 +8,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.catalog import named_queries
 from playstats.ingest.loaders import load_delivery, load_delivery_in_bulk
 from playstats.model import TABLES
 from playstats.plans.whole_run import ingest_and_report
 from playstats.quality import constraints
+from playstats.registry import named_queries
 from playstats.reports.export import export_reports
 from playstats.session import start_session
 from playstats.sources.store import Store

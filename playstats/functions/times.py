@@ -1,6 +1,10 @@
 """Time arithmetic on ``timestamp_ntz`` values. Nothing here depends on the session's time zone."""
 
-from datetime import UTC, date, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +40,23 @@ def from_unix_seconds(value: Column) -> Column:
     )
 
 
+def near_days(time: str | Column, days: Iterable[date], max_ranges: int = 16) -> Column:
+    """A filter that keeps all times on the given days, as ranges that Parquet statistics can skip by.
+
+    If the days are scattered, the shortest gaps between them are kept as well.
+    """
+    days = sorted(days)
+    gaps = [(before, after) for before, after in pairwise(days) if (after - before).days > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: max_ranges - 1]
+    bounds = sorted([*days[:1], *chain.from_iterable(widest), *days[-1:]])
+    return reduce(or_, [during(time, *ends) for ends in zip(bounds[::2], bounds[1::2])], F.lit(False))
+
+
+def during(time: str | Column, first_day: date, last_day: date) -> Column:
+    """Whether a time lies in a range of days, both ends included. The filter is pushed down to the scan."""
+    return (_column(time) >= moment(first_day)) & (_column(time) < moment(last_day) + timedelta(days=1))
+
+
 def elapsed_seconds(time: str | Column) -> Column:
     """A time as exact seconds since the year 1, for measuring gaps and cutting time into slices."""
     return (_column(time) - moment(date.min)).cast("decimal(18, 6)")

@@ -4,21 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import or_zero
-from playstats.ingest.events import (
-    EVENT,
-    KEYS,
-    bulk_events,
-    clean,
-    has_required_fields,
-    rejection_reason,
-    screen_lines,
-)
+from playstats.ingest.events import EVENT, KEYS, bulk_events, clean, has_required_fields, rejection_reason, screen_lines
 from playstats.ingest.loaders import BULK_TABLES
 from playstats.model import LISTENS, TRACKS, Table
 from playstats.operators.frames import union_all
-from playstats.operators.keys import first_per_key, narrow_to, without_orphans
+from playstats.operators.keys import first_per_key, without_orphans
+from playstats.scratch import materialize
 from playstats.sources.event_files import POSITION
-from playstats.sources.scratch import materialize
+from playstats.sources.history import history_near
 
 
 def counts_per_file(lines: DataFrame, listens: DataFrame) -> DataFrame:
@@ -42,7 +35,7 @@ def counts_per_file(lines: DataFrame, listens: DataFrame) -> DataFrame:
     accepted = screened.where("is_accepted").select(columns)
     new = (
         first_per_key(accepted, LISTENS.key, POSITION)
-        .join(narrow_to(listens, accepted, LISTENS.key), list(LISTENS.key), "left_anti")
+        .join(history_near(listens, accepted), list(LISTENS.key), "left_anti")
         .groupBy("file_name")
         .agg(F.count("*").alias("new_listen_count"))
     )

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from playstats.ingest.events import MISSING_REQUIRED
 from playstats.model import TRACKS, Table
 from playstats.operators.keys import flag_present
+from playstats.scratch import materialize
 from playstats.session import run_together
-from playstats.sources.scratch import materialize
 from playstats.sources.store import Store
 
 INSERTED = "inserted"

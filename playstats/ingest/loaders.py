@@ -16,14 +16,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.files import Location
 from playstats.ingest.events import INVALID_KEY, RECORD_COLUMNS, bulk_events, clean, screen_lines
 from playstats.ingest.offers import flag_new, listens_of_known_tracks, offers_for, winners
 from playstats.ingest.staging import stage_lines
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
+from playstats.scratch import materialize, temporary_folder
 from playstats.session import run_together
 from playstats.sources.event_files import POSITION, delivery_id, number_lines, read_lines
-from playstats.sources.files import Location
-from playstats.sources.scratch import materialize, temporary_folder
 from playstats.sources.store import Store
 
 log = logging.getLogger(__name__)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from playstats.ingest.events import nest_staged
 from playstats.ingest.staging import stage_lines
+from playstats.scratch import scratch_folder, temporary_folder
 from playstats.sources.dataset import read_table
 from playstats.sources.event_files import POSITION, write_lines
-from playstats.sources.scratch import scratch_folder, temporary_folder
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:

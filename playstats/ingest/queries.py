@@ -14,25 +14,14 @@ from pyspark.sql.types import VariantType
 from playstats.ingest import accounting, events, inserts, loaders, paging, repairs, staging
 from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
 from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpacked_lines
-from playstats.model import (
-    ARTISTS,
-    LISTENS,
-    RELEASES,
-    TABLES,
-    TEXT,
-    TRACK_TAGS,
-    TRACK_WORKS,
-    TRACKS,
-    WORKS,
-    Table,
-)
+from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TEXT, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
 from playstats.operators.frames import summary_frame
 from playstats.operators.nested import field, integer_or_null, profile_leaves
+from playstats.scratch import materialize, scratch_folder
 from playstats.session import run_together
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, restore, sandbox_store, table_path
 from playstats.sources.event_files import POSITION
 from playstats.sources.monthly import MONTH
-from playstats.sources.scratch import materialize, scratch_folder
 
 
 def create_store(spark: SparkSession, folder: str) -> DataFrame:

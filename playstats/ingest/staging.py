@@ -5,12 +5,12 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.files import Location, publish_once
 from playstats.ingest.events import EVENT
 from playstats.operators.nested import union_nested, with_inferred_schema
 from playstats.operators.strict_json import only_objects
 from playstats.session import using_settings
 from playstats.sources.event_files import POSITION
-from playstats.sources.files import Location, publish_once
 
 _VALUES_AS_GIVEN = {
     # JSON allows a name twice in one object. As in the main load, the last value counts.

@@ -13,9 +13,9 @@ from playstats.ingest.pending import archived_lines, staged_delivery, staged_lin
 from playstats.model import ARTISTS, CREATED_AT, LISTENS, RELEASES, TABLES, TEXT, TRACK_TAGS, TRACKS
 from playstats.operators.frames import summary_frame
 from playstats.operators.nested import field, profile_leaves
+from playstats.scratch import scratch_folder
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, sandbox_store
 from playstats.sources.event_files import POSITION, scan_numbered_lines
-from playstats.sources.scratch import scratch_folder
 
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:

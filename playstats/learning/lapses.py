@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import dot
-from playstats.functions.times import day_of, moment
+from playstats.functions.times import day_of, during, moment
 from playstats.operators.frames import summary_frame
 from playstats.operators.keys import flag_present
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 LAPSE_DAYS = 14
 
@@ -42,8 +42,7 @@ def predict_lapses(listens: DataFrame, cutoff: date, lapse_days: int = LAPSE_DAY
 
 def lapse_quality(predictions: DataFrame, listens: DataFrame, cutoff: date, lapse_days: int = LAPSE_DAYS) -> DataFrame:
     """One row: the users who really lapsed and stayed after ``cutoff``, and the area under the ROC curve."""
-    time = F.col("listened_at")
-    period = listens.where((time >= moment(cutoff)) & (time < moment(cutoff + timedelta(days=lapse_days))))
+    period = listens.where(during("listened_at", cutoff, cutoff + timedelta(days=lapse_days - 1)))
     outcomes = flag_present(predictions, period.select("user_name").distinct(), ["user_name"], "stayed")
     outcomes = materialize(outcomes.select("lapse_probability", (~F.col("stayed")).cast("double").alias("label")))
     size, lapsed = outcomes.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()

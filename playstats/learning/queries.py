@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from playstats.functions.times import moment
 from playstats.learning import embeddings, lapses, tag_suggestions, tastes
 from playstats.learning.recommendations import Recommender, count_hits
+from playstats.scratch import materialize
 from playstats.sources.dataset import read_table, read_tables
-from playstats.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 

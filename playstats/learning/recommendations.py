@@ -16,7 +16,7 @@ from playstats.analytics.plays import played_together, track_plays
 from playstats.operators.frames import total, union_all
 from playstats.operators.numbering import number_rows
 from playstats.operators.ranking import top_per_group
-from playstats.sources.scratch import materialize, materialize_all
+from playstats.scratch import materialize, materialize_all
 
 _RANKS_PER_ROW = 10_000
 

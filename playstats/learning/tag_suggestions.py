@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from playstats.operators.frames import union_all
 from playstats.operators.keys import flag_present
 from playstats.operators.ranking import top_per_group
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 # How much each kind of evidence counts.
 WEIGHTS = {"artist": 0.5, "release": 0.25, "listener": 0.24, "catalog": 0.01}

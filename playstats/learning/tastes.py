@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import track_plays
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 
 def segment_users(

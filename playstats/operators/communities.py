@@ -10,7 +10,7 @@ import logging
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.sources.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, temporary_folder
 
 log = logging.getLogger(__name__)
 

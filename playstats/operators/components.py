@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.sources.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, temporary_folder
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

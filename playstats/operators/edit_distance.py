@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 
 def pairs_within_one_edit(rows: DataFrame, group: str, key: str, text: str) -> DataFrame:

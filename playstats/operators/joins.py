@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.frames import estimated_bytes, total
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
-# No key may fill more than this share of an average shuffle partition.
-_LARGEST_PIECE = 0.25
+# The largest piece of a key, as a share of an average shuffle partition. Pieces are placed by hash and several
+# land together, so they must be well below a whole partition for the tasks to come out even.
+_LARGEST_PIECE = 0.05
 
 
 def join_dimension(

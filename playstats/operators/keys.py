@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.joins import fits_broadcast, join_dimension
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 # The most 64-bit key hashes that are broadcast. Their hash table then takes up to about half a gigabyte.
 MAX_BROADCAST_HASHES = 8_000_000

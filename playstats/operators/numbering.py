@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 
 def rows_before(size: str, order: WindowSpec) -> Column:

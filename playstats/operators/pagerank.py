@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.frames import total
-from playstats.sources.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, temporary_folder
 
 _HUB = -1
 _ITERATIONS_PER_JOB = 5

@@ -11,8 +11,8 @@ share one (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.sources.files import Location
-from playstats.sources.scratch import materialize, scratch_folder
+from playstats.files import Location
+from playstats.scratch import materialize, scratch_folder
 
 _ITEMS_PER_PIECE = 20_000
 

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import with_artist_name
+from playstats.files import Location, publish
 from playstats.model import CREATED_AT, LISTENS
 from playstats.operators.joins import join_dimension
-from playstats.sources.files import Location, publish
+from playstats.scratch import materialize, temporary_folder
 from playstats.sources.monthly import MONTH, read_months
-from playstats.sources.scratch import materialize, temporary_folder
 
 
 def track_details(tracks: DataFrame, artists: DataFrame, releases: DataFrame, track_tags: DataFrame) -> DataFrame:

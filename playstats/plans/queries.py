@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats.ingest.pending import unpacked_lines
 from playstats.model import LISTENS
-from playstats.operators.keys import absent_from
 from playstats.plans import publishing, whole_run
 from playstats.plans.refresh import ActiveUsersReport, UserDays
 from playstats.reports.standard import user_days
+from playstats.scratch import scratch_folder
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, read_tables
+from playstats.sources.history import not_in_history
 from playstats.sources.monthly import rewrite_months
-from playstats.sources.scratch import scratch_folder
 
 
 def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,7 +26,7 @@ def refresh_user_days(spark: SparkSession, folder: str) -> DataFrame:
     history, arrivals = _history_and_arrivals(spark, folder)
     days = UserDays(scratch_folder(spark, "summaries"))
     days.build(history)
-    return days.refresh(history.union(absent_from(arrivals, history, LISTENS.key).distinct()), arrivals)
+    return days.refresh(history.union(not_in_history(arrivals, history).distinct()), arrivals)
 
 
 def refresh_active_users(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,14 +7,15 @@ part is counted again from the history. So a refresh can be repeated, and arriva
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.functions.times import day_of
+from playstats.files import Location, publish
+from playstats.functions.times import day_of, near_days
 from playstats.operators.calendar import fill_calendar
 from playstats.operators.frames import total
 from playstats.operators.keys import narrow_to
 from playstats.reports import standard
-from playstats.sources.files import Location, publish
+from playstats.scratch import materialize
+from playstats.sources.history import listens_per_day
 from playstats.sources.keyed_table import KeyedTable
-from playstats.sources.scratch import materialize
 
 _USER_DAY = ["user_name", "date"]
 
@@ -35,7 +36,8 @@ class UserDays:
         Returns the changed rows with ``listens_before``, ``listens_after`` and the ``action`` taken.
         """
         touched = materialize(standard.user_days(arrivals).select(_USER_DAY).dropna())
-        nearby = narrow_to(listens.withColumn("date", day_of("listened_at")), touched, _USER_DAY)
+        on_those_days = listens.where(near_days("listened_at", listens_per_day(arrivals)))
+        nearby = narrow_to(on_those_days.withColumn("date", day_of("listened_at")), touched, _USER_DAY)
         recounted = standard.user_days(nearby).join(touched, _USER_DAY, "left_semi")
         before = self.table.read(matching=touched)
         version = self.table.upsert(recounted.subtract(before))

@@ -9,7 +9,7 @@ from playstats.functions.numbers import or_zero, percent
 from playstats.operators.components import connected_components
 from playstats.operators.edit_distance import pairs_within_one_edit
 from playstats.operators.keys import flag_present
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 OPTIONAL_DETAILS = (
     "release_msid",

@@ -10,7 +10,7 @@ from playstats.operators.calendar import fill_calendar
 from playstats.operators.ranking import top_per_group
 from playstats.operators.sequences import sliding_counts, with_previous
 from playstats.reports.standard import listens_per_user
-from playstats.sources.scratch import materialize, materialize_all
+from playstats.scratch import materialize, materialize_all
 
 
 def near_duplicates(listens: DataFrame, within_seconds: int = 30) -> DataFrame:

@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstats.files import Location
 from playstats.model import LISTENS, TRACKS
 from playstats.reports import standard
+from playstats.scratch import materialize, temporary_folder
 from playstats.session import run_together
 from playstats.sources.csv_files import read_csv, write_csv
-from playstats.sources.files import Location
-from playstats.sources.scratch import materialize, temporary_folder
 from playstats.sources.store import Store
 
 

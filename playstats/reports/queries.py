@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from playstats.functions.times import midnight
 from playstats.operators.frames import union_all
 from playstats.reports import export, standard
+from playstats.scratch import scratch_folder
 from playstats.sources.dataset import read_table, read_tables
-from playstats.sources.scratch import scratch_folder
 
 # Where each report's columns go when all reports are listed in one table.
 _SHARED_NAMES = {

@@ -1,12 +1,12 @@
 """The five standard reports. User names compare exactly, and every tie has a fixed winner."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import percent
-from playstats.functions.times import day_of, midnight, moment
+from playstats.functions.times import day_of, during, midnight
 from playstats.operators.calendar import trailing_distinct
 from playstats.operators.keys import without_orphans
 from playstats.operators.ranking import top_per_group
@@ -27,9 +27,8 @@ def user_days(listens: DataFrame) -> DataFrame:
 
 
 def listens_on(listens: DataFrame, day: date) -> DataFrame:
-    """The listens of one calendar day. The time range is pushed down to the scan."""
-    time = F.col("listened_at")
-    return listens.where((time >= moment(day)) & (time < moment(day) + timedelta(days=1)))
+    """The listens of one calendar day."""
+    return listens.where(during("listened_at", day, day))
 
 
 def count_users(listens: DataFrame) -> DataFrame:

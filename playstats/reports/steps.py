@@ -14,9 +14,9 @@ from playstats.operators.frames import total
 from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top
 from playstats.reports import standard
+from playstats.scratch import scratch_folder
 from playstats.sources.csv_files import read_csv, write_csv
 from playstats.sources.dataset import read_table, read_tables
-from playstats.sources.scratch import scratch_folder
 
 
 def count_by_user(spark: SparkSession, folder: str) -> DataFrame:

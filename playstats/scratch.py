@@ -12,8 +12,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playstats.files import Location
 from playstats.session import run_together
-from playstats.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from playstats.sources.files import Location, publish
+from playstats.files import Location, publish
 
 _DIALECT = {
     "header": True,

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats import model
 from playstats.model import Table
+from playstats.scratch import scratch_folder
 from playstats.session import run_together
-from playstats.sources.scratch import scratch_folder
 from playstats.sources.store import Store
 
 # Sandbox loads use a fixed load time, so that their results can be compared between runs.

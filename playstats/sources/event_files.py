@@ -5,13 +5,15 @@ like the line stands in the delivery, files in code point order of their paths.
 scan, with no shuffle, however the files are split among tasks.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playstats.files import Location
 from playstats.operators.frames import checksum, partitions_for
 from playstats.operators.numbering import rows_before
-from playstats.sources.files import Location
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 
 POSITION = "position"
 
@@ -75,20 +77,23 @@ def delivery_id(spark: SparkSession, path: str) -> str:
     return checksum(spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime"))
 
 
-def in_ordered_parts(rows: DataFrame, *order: str, at_least: int = 1) -> DataFrame:
-    """Cut rows into even, consecutive ranges, so that the files written from them are in order by name."""
-    parts = max(at_least, partitions_for(rows))
-    return rows.repartitionByRange(min(parts, _MAX_ORDERED_FILES), *order).sortWithinPartitions(*order)
+def in_ordered_parts(rows: DataFrame, *order: str, multiple_of: int = 1) -> DataFrame:
+    """Cut rows into even, consecutive ranges, so that the files written from them are in order by name.
+
+    Their number is a multiple of ``multiple_of``, unless there are too few rows.
+    """
+    parts = math.ceil(min(partitions_for(rows), _MAX_ORDERED_FILES - multiple_of) / multiple_of) * multiple_of
+    return rows.repartitionByRange(parts, *order).sortWithinPartitions(*order)
 
 
-def write_lines(lines: DataFrame, path: str, *order: str, at_least: int = 1) -> None:
-    """Write archived or repaired lines as a delivery of ``at_least`` files that loads in the given order.
+def write_lines(lines: DataFrame, path: str, *order: str, multiple_of: int = 1) -> None:
+    """Write archived or repaired lines as a delivery that loads in the given order.
 
     A line break within a line becomes a tab. JSON treats the two alike: as white space between values,
     and as an error inside a string.
     """
     line = F.replace(F.replace("line", F.lit("\n"), F.lit("\t")), F.lit("\r"), F.lit("\t"))
-    in_ordered_parts(lines, *order, at_least=at_least).select(line).write.text(path)
+    in_ordered_parts(lines, *order, multiple_of=multiple_of).select(line).write.text(path)
 
 
 def _with_origin(text: DataFrame) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from playstats.files import Location, publish_once
 from playstats.operators.frames import empty_frame
 from playstats.operators.keys import first_per_key
-from playstats.sources.files import Location, publish_once
 
 DELETED = "_deleted"
 _VERSION = "_version"

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
+from playstats.files import Location, replace_with
 from playstats.functions.times import month_of
 from playstats.model import LISTENS
 from playstats.operators.frames import empty_frame
-from playstats.sources.files import Location, replace_with
 
 MONTH = "listen_month"
 
@@ -20,7 +20,7 @@ def month_name(day: date) -> str:
 
 
 def read_months(folder: Location, months: Collection[date] | None = None) -> DataFrame:
-    """Listens with their ``listen_month``. With ``months``, no other month's files are even listed."""
+    """Listens with their ``listen_month``. With ``months``, given by any of their days, no others are listed."""
     schema = StructType([*LISTENS.schema, StructField(MONTH, DateType())])
     names = folder.names()
     if months is not None:

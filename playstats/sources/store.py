@@ -13,13 +13,13 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.functions.times import moment, month_of
+from playstats.files import Location, finish_replacements, publish
+from playstats.functions.times import moment
 from playstats.model import CREATED_AT, LISTENS, TABLES, Table
 from playstats.operators.frames import checksum, empty_frame
-from playstats.operators.keys import narrow_to
 from playstats.session import run_together
 from playstats.sources import monthly
-from playstats.sources.files import Location, finish_replacements, publish
+from playstats.sources.history import history_near, listens_per_day
 
 
 class Store:
@@ -57,16 +57,11 @@ class Store:
             self.read(table).createOrReplaceTempView(table.name)
 
     def keys_near(self, table: Table, offered: DataFrame) -> DataFrame:
-        """Stored keys of a table, including at least all that occur in ``offered``.
-
-        The listening history dwarfs any delivery, so for listens only the delivery's months are read, and
-        they are narrowed during the scan. That reads ``offered`` twice, which should therefore be cheap.
-        """
+        """Stored keys of a table, including at least all that occur in ``offered``."""
         if table is not LISTENS:
             return self.read(table).select(*table.key)
-        per_month = dict(offered.dropna(subset=table.key).groupBy(month_of("listened_at")).count().collect())
-        stored = monthly.read_months(self.folder(table), per_month).select(*table.key)
-        return narrow_to(stored, offered, table.key, offered_count=sum(per_month.values()))
+        per_day = listens_per_day(offered)
+        return history_near(monthly.read_months(self.folder(table), per_day), offered, per_day)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows, ``created_at`` included, without checking them. Returns their number."""

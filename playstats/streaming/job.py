@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from playstats.files import Location
 from playstats.model import LISTENS
+from playstats.scratch import materialize, temporary_folder
 from playstats.session import using_settings
-from playstats.sources.files import Location
-from playstats.sources.scratch import materialize, temporary_folder
 
 # Used for a job unless the session sets them itself.
 _STATE_SETTINGS = {

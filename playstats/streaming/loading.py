@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from playstats.files import publish_once
 from playstats.ingest.loaders import load_lines
 from playstats.model import LISTENS, TRACKS
 from playstats.operators.frames import union_all
 from playstats.operators.keys import absent_from
+from playstats.scratch import materialize, temporary_folder
 from playstats.session import run_together
 from playstats.sources.event_files import stream_lines, with_position
-from playstats.sources.files import publish_once
+from playstats.sources.history import not_in_history
 from playstats.sources.keyed_table import DELETED, KeyedTable
-from playstats.sources.scratch import materialize, temporary_folder
 from playstats.sources.store import Store
 from playstats.streaming.job import FeedJob, complete_listens, distinct_listens, start_batches
 
@@ -59,7 +60,7 @@ class NewListens(FeedJob):
         return distinct_listens(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        new = absent_from(changes, self.history, LISTENS.key)
+        new = not_in_history(changes, self.history)
         publish_once(self.output, f"batch={version}", new.write.parquet)
 
     def result(self) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playstats.analytics.charts import artist_totals
 from playstats.model import ARTISTS, LISTENS, TRACKS
+from playstats.scratch import scratch_folder, temporary_folder
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, read_tables, sandbox_store
 from playstats.sources.event_files import write_lines
-from playstats.sources.scratch import scratch_folder, temporary_folder
 from playstats.streaming import loading, reports
 from playstats.streaming.job import FeedJob
 from playstats.streaming.replay import BATCHES, Replay, replay_feeds, run_with_restart
@@ -22,7 +22,7 @@ def ingest_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the archived lines into an empty store, and list its artists with their tracks and listens."""
     lines, store = read_table(spark, folder, "listen_lines"), sandbox_store(spark, folder)
     with temporary_folder(spark) as work:
-        files = Replay(work, lambda path: write_lines(lines, path, "line_no", at_least=BATCHES))
+        files = Replay(work, lambda path: write_lines(lines, path, "line_no", multiple_of=BATCHES))
         paths = (files.inbox.path, store.location.path, (work / "progress").path)
         start = partial(loading.load_arriving_files, spark, *paths, files.files_per_batch, load_time=SANDBOX_LOAD_TIME)
         run_with_restart([files], lambda: start().awaitTermination())

@@ -1,16 +1,15 @@
 """Replaying archived input through a streaming job, for backfills and rehearsals."""
 
-import math
 import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from playstats.files import Location, Writer
 from playstats.operators.frames import partitions_for
+from playstats.scratch import temporary_folder
 from playstats.sources.event_files import in_ordered_parts
-from playstats.sources.files import Location, Writer
-from playstats.sources.scratch import temporary_folder
 from playstats.streaming.job import FeedJob, read_feed
 
 BATCHES = 3
@@ -25,13 +24,13 @@ class Replay:
         self._names = self._archive.names()
         self._delivered = 0
         self._first_second = int(time.time()) - len(self._names)
-        self.files_per_batch = max(math.ceil(len(self._names) / BATCHES), 1)
+        self.files_per_batch = max(len(self._names) // BATCHES, 1)
         self.inbox = folder / "inbox"
         self.inbox.make_folder()
 
-    def deliver(self, batches: int) -> None:
-        """Let the files of the next batches arrive."""
-        end = min(self._delivered + batches * self.files_per_batch, len(self._names))
+    def deliver(self, batches_to_hold_back: int = 0) -> None:
+        """Let the files arrive that have not yet, except those of the last batches."""
+        end = max(len(self._names) - batches_to_hold_back * self.files_per_batch, self._delivered)
         for index in range(self._delivered, end):
             arrived = self.inbox.take(self._archive / self._names[index], self._names[index])
             # A file stream takes the oldest files first.
@@ -41,18 +40,18 @@ class Replay:
 
 def run_with_restart(replays: Sequence[Replay], catch_up: Callable[[], object]) -> None:
     """Deliver all but the last batch and let a job catch up and stop; then deliver the rest and restart it."""
-    for batches in (BATCHES - 1, 1):
+    for held_back in (1, 0):
         for replay in replays:
-            replay.deliver(batches)
+            replay.deliver(held_back)
         catch_up()
 
 
 def replay_feeds(job: FeedJob, *archives: DataFrame) -> DataFrame:
-    """Stream archived feeds through a job in the order of their ``received_at``, and return its result."""
+    """Stream archived feeds through a job by ``received_at`` and message number, and return its result."""
     with temporary_folder(job.spark) as folder:
         replays, feeds = [], []
         for number, archive in enumerate(archives):
-            parts = in_ordered_parts(archive, "received_at", at_least=BATCHES)
+            parts = in_ordered_parts(archive, "received_at", archive.columns[0], multiple_of=BATCHES)
             replay = Replay(folder / f"feed-{number}", parts.write.parquet)
             replays.append(replay)
             feeds.append(read_feed(job.spark, replay.inbox.path, archive.schema, replay.files_per_batch))

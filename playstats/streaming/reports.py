@@ -14,10 +14,10 @@ from playstats.functions.times import day_of
 from playstats.model import LISTENS
 from playstats.operators.calendar import fill_calendar
 from playstats.operators.frames import total, union_all
-from playstats.operators.keys import absent_from
 from playstats.operators.ranking import top
 from playstats.operators.sequences import number_sessions, slot_spans
 from playstats.reports import standard
+from playstats.sources.history import not_in_history
 from playstats.sources.keyed_table import DELETED, KeyedTable
 from playstats.streaming.job import FeedJob, complete_listens, distinct_listens
 
@@ -40,7 +40,7 @@ class TopUsers(FeedJob):
         return distinct_listens(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        gains = standard.listens_per_user(absent_from(changes, self.history, LISTENS.key))
+        gains = standard.listens_per_user(not_in_history(changes, self.history))
         before = self.totals.read(before=version, matching=changes.select("user_name").distinct())
         both = before.union(gains.withColumn("streamed_count", F.col("listen_count")))
         sums = [F.sum(name).alias(name) for name in ("listen_count", "streamed_count")]

@@ -5,9 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from playstats.catalog import named_queries
 from playstats.cli import main
 from playstats.model import TABLES
+from playstats.registry import named_queries
 from playstats.sources.dataset import sandbox_store
 from tests.datasets import line, uuid, write_lines
 

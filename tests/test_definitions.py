@@ -2,8 +2,8 @@
 
 import pytest
 
-from playstats.catalog import named_queries
 from playstats.definitions import sql_definition
+from playstats.registry import named_queries
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from playstats.analytics import estimates, queries
 from playstats.definitions import sql_definition
 from playstats.functions.times import moment
-from playstats.sources.scratch import materialize
+from playstats.scratch import materialize
 from tests.support import assert_rows, run_sql
 
 

@@ -1,7 +1,7 @@
 """Strict JSON, and the cleaning of single fields. The corrupted lines are made up for the tests."""
 
 import json
-from datetime import UTC, datetime, timedelta, timezone
+from datetime import UTC, date, datetime, timedelta, timezone
 
 import pytest
 from hypothesis import given, settings
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from playstats.functions.identifiers import canonical_uuid, is_uuid, lower_case_uuid, track_number
 from playstats.functions.numbers import percent
-from playstats.functions.times import FIRST_SECOND, LAST_SECOND, from_unix_seconds, moment
+from playstats.functions.times import FIRST_SECOND, LAST_SECOND, from_unix_seconds, moment, near_days
 from playstats.ingest.events import parse_lines, screen_lines
 from playstats.ingest.staging import stage_lines
-from playstats.sources.scratch import scratch_folder
+from playstats.scratch import scratch_folder
 from tests.datasets import ABSENT, NOT_ONE_OBJECT, line, uuid
 from tests.support import frame
 
@@ -120,6 +120,17 @@ def test_a_moment_with_a_zone_is_converted_to_utc(spark, zone):
     assert spark.range(1).select(moment(time)).first()[0] == datetime(2019, 6, 1)
 
 
+@pytest.mark.parametrize(
+    ("days", "max_ranges", "kept"),
+    [([], 3, []), ([5], 3, [5]), ([9, 1, 2, 4], 3, [1, 2, 4, 9]), ([9, 1, 2, 4], 2, [1, 2, 3, 4, 9])],
+)
+def test_a_filter_for_days_gives_up_the_shortest_gaps_first(spark, days, max_ranges, kept):
+    borders = [(day, datetime(2019, 3, day, *time)) for day in range(1, 12) for time in ((0,), (23, 59, 59, 999_999))]
+    is_near = near_days("time", [date(2019, 3, day) for day in days], max_ranges)
+    rows = frame(spark, "day int, time timestamp_ntz", borders).where(is_near).collect()
+    assert [row.day for row in rows] == sorted(kept * 2)
+
+
 def test_percentages_are_unrounded_doubles(spark):
     shares = [percent(F.lit(part), F.lit(whole)) for part, whole in ((7, 100), (1, 3), (0, 0))]
     assert spark.range(1).select(shares).first() == (7.0, 100 / 3, None)

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from playstats.catalog import named_queries
+from playstats.registry import named_queries
 from playstats.session import using_settings
 
 QUERIES = named_queries()

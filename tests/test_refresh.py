@@ -4,9 +4,9 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from playstats.files import Location
 from playstats.plans.refresh import ActiveUsersReport, UserDays
 from playstats.reports.standard import rolling_active_users, user_days
-from playstats.sources.files import Location
 from tests.support import assert_rows, frame
 
 HISTORY = [("ann", 0), ("ann", 0.5), ("bo", 3), ("ann", 12), ("", 20)]

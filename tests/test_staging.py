@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from playstats.files import Location
 from playstats.ingest.events import bulk_events
 from playstats.ingest.repairs import recovered_events
 from playstats.ingest.staging import stage_lines, stage_together
 from playstats.model import TEXT
 from playstats.operators.nested import field, integer_or_null, profile_leaves
-from playstats.sources.files import Location
 from tests.datasets import event, line, uuid
 from tests.support import assert_rows, frame
 

@@ -6,15 +6,15 @@ from pathlib import Path
 
 import pytest
 
+from playstats.files import Location, publish
 from playstats.ingest import inserts
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACKS
+from playstats.scratch import CHECKPOINT_SETTING, materialize, temporary_folder
 from playstats.session import using_settings
 from playstats.sources.csv_files import read_csv, write_csv
 from playstats.sources.dataset import read_table, sandbox_store
-from playstats.sources.files import Location, publish
 from playstats.sources.keyed_table import KeyedTable
 from playstats.sources.monthly import read_months, rewrite_months
-from playstats.sources.scratch import CHECKPOINT_SETTING, materialize, temporary_folder
 from playstats.sources.store import Store
 from tests.datasets import ODD_TEXTS
 from tests.support import assert_rows, frame

@@ -7,11 +7,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from playstats.definitions import sql_definition
+from playstats.files import Location
 from playstats.model import INCOMING_LISTENS, INCOMING_TRACKS
 from playstats.sources.dataset import read_table, read_tables
 from playstats.streaming import queries
 from playstats.streaming.job import read_feed
 from playstats.streaming.loading import HeldListens, NewListens
+from playstats.streaming.replay import Replay, run_with_restart
 from playstats.streaming.reports import ActiveUsers, ArtistPlays, FirstTracks, Sessions, TopDays, TopUsers
 from tests.support import assert_matches_sql, assert_rows, frame
 
@@ -56,6 +58,14 @@ def test_shuffled_arrivals_and_a_batch_that_runs_twice_change_nothing(spark, awk
     assert_matches_sql(restarted.result(), sql_definition(query), awkward_data)
 
 
+@pytest.mark.parametrize("files", [3, 4, 8])
+def test_a_replay_has_files_for_the_job_before_and_after_its_restart(spark, tmp_path, files):
+    replay = Replay(Location(spark, str(tmp_path)), spark.range(0, files, numPartitions=files).write.parquet)
+    arrived = []
+    run_with_restart([replay], lambda: arrived.append(len(replay.inbox.names())))
+    assert replay.files_per_batch < arrived[0] < arrived[1] == files
+
+
 @pytest.fixture
 def send(spark, tmp_path):
     """Let listens of one user arrive, given as minutes after noon, and return the job's result."""
