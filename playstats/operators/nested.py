@@ -45,17 +45,17 @@ def with_inferred_schema(rows: DataFrame, name: str) -> DataFrame:
 
 
 def field(rows: DataFrame, path: str, wanted: DataType) -> Column:
-    """The field at a dotted path as the wanted type. Null where it is absent or cannot be of that type."""
-    root, *names = path.split(".")
-    column, data_type = F.col(root), rows.schema[root].dataType
+    """The field at a dotted path of plain names, as the wanted type. Null where it is absent or of no use."""
+    found, *names = path.split(".")
+    data_type = rows.schema[found].dataType
     for depth, name in enumerate(names):
         if isinstance(data_type, VariantType):
-            return F.try_variant_get(column, ".".join(["$", *names[depth:]]), wanted.simpleString())
+            return F.try_variant_get(found, ".".join(["$", *names[depth:]]), wanted.simpleString())
         child = _children(data_type).get(name)
         if child is None:
             return F.lit(None).cast(wanted)
-        column, data_type = column[child.name], child.dataType
-    return _converted(column, data_type, wanted)
+        found, data_type = f"{found}.{child.name}", child.dataType
+    return _converted(F.col(found), data_type, wanted)
 
 
 def integer_or_null(variant: Column) -> Column:
@@ -78,16 +78,17 @@ def profile_leaves(rows: DataFrame, name: str, order: str) -> DataFrame:
     Returns ``field_path``, ``data_type`` (integer, number, boolean, array or text), ``filled_count`` and
     ``first``, the lowest ``order`` among the rows that fill the leaf.
     """
-    profiles = [
-        F.struct(
+
+    def profile(path: tuple[str, ...], column: Column, data_type: DataType) -> Column:
+        is_filled = _is_filled(column, data_type)
+        return F.struct(
             F.lit(".".join(path)).alias("field_path"),
             _kind(column, data_type).alias("data_type"),
-            F.count_if(filled).alias("filled_count"),
-            F.min(F.when(filled, F.col(order))).alias("first"),
+            F.count_if(is_filled).alias("filled_count"),
+            F.min(F.when(is_filled, F.col(order))).alias("first"),
         )
-        for path, column, data_type in _leaves((), F.col(name), rows.schema[name].dataType)
-        for filled in [_is_filled(column, data_type)]
-    ]
+
+    profiles = [profile(*leaf) for leaf in _leaves((), F.col(name), rows.schema[name].dataType)]
     if not profiles:
         columns = "field_path string, data_type string, filled_count bigint, first bigint"
         return summary_frame(rows.sparkSession, [], columns)

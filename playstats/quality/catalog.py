@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.numbers import or_zero, percent
@@ -35,19 +35,25 @@ def metadata_coverage(
     for detail, links in (("tags", track_tags), ("works", track_works)):
         has = flag_present(has, links.select("recording_msid").distinct(), ["recording_msid"], detail)
 
-    def coverage(detail: str) -> Column:
-        track_count = F.count_if(detail)
-        listen_count = F.coalesce(F.sum(F.when(F.col(detail), F.col("listens"))), F.lit(0))
-        return F.struct(
+    # One row of totals, which exists even if there are no tracks, is then turned into one row per detail.
+    per_detail = [
+        F.struct(
             F.lit(detail).alias("detail"),
-            track_count.alias("track_count"),
-            percent(track_count, F.count("*")).alias("track_percent"),
-            listen_count.alias("listen_count"),
-            percent(listen_count, F.sum("listens")).alias("listen_percent"),
+            F.count_if(detail).alias("track_count"),
+            F.sum(F.when(F.col(detail), F.col("listens"))).alias("listen_count"),
         )
-
-    details = F.array(*map(coverage, (*OPTIONAL_DETAILS, "tags", "works"))).alias("details")
-    return _with_listens(has, listens).agg(details).select(F.inline("details"))
+        for detail in (*OPTIONAL_DETAILS, "tags", "works")
+    ]
+    totals = _with_listens(has, listens).agg(
+        F.count("*").alias("tracks"), F.sum("listens").alias("listens"), F.array(per_detail).alias("details")
+    )
+    return totals.select("tracks", "listens", F.inline("details")).select(
+        "detail",
+        "track_count",
+        percent("track_count", "tracks").alias("track_percent"),
+        or_zero("listen_count"),
+        percent(or_zero("listen_count"), "listens").alias("listen_percent"),
+    )
 
 
 def duplicate_titles(tracks: DataFrame, min_length: int = 5) -> DataFrame:

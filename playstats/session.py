@@ -29,7 +29,7 @@ def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put back what the session had."""
+    """Apply SQL settings to a whole session for the length of a block, then put back what it had."""
     before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():

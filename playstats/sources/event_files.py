@@ -9,6 +9,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from playstats.files import Location
 from playstats.operators.frames import checksum, partitions_for
@@ -22,13 +23,18 @@ _MAX_ORDERED_FILES = 100_000
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``position``, ``file_name`` and ``line`` of every line in a file, folder or glob."""
-    return with_position(_with_origin(spark.read.text(path)))
+    """``position``, ``file_name`` and ``line`` of every line in a file, or at any depth in a folder or glob."""
+    return with_position(_with_origin(spark.read.text(path, recursiveFileLookup=True)))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
     """The lines of the files that arrive in a folder, oldest first. Pass each batch to ``with_position``."""
-    return _with_origin(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
+    return _with_origin(arriving_files(spark, files_per_batch).text(path, recursiveFileLookup=True))
+
+
+def arriving_files(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader for a stream of files. Unlike Spark's default, it also takes files dated over a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
 def with_position(lines: DataFrame) -> DataFrame:
@@ -74,7 +80,8 @@ def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def delivery_id(spark: SparkSession, path: str) -> str:
     """A name for a delivery that changes when any of its files is added, removed or rewritten."""
-    return checksum(spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime"))
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return checksum(files.select("path", "length", "modificationTime"))
 
 
 def in_ordered_parts(rows: DataFrame, *order: str, multiple_of: int = 1) -> DataFrame:

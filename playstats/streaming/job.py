@@ -6,6 +6,7 @@ in RocksDB, spread evenly over the executors by the listen's whole key, at one l
 """
 
 from abc import ABC, abstractmethod
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -15,6 +16,7 @@ from playstats.files import Location
 from playstats.model import LISTENS
 from playstats.scratch import materialize, temporary_folder
 from playstats.session import using_settings
+from playstats.sources.event_files import arriving_files
 
 # Used for a job unless the session sets them itself.
 _STATE_SETTINGS = {
@@ -25,10 +27,13 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A stream copies the session's settings as it starts, so jobs take turns in changing and restoring them.
+_STARTING = Lock()
+
 
 def read_feed(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that arrive in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    return arriving_files(spark, files_per_batch).schema(schema).parquet(path)
 
 
 def complete_listens(feed: DataFrame) -> DataFrame:
@@ -82,12 +87,13 @@ class FeedJob(ABC):
             state_partitions: By default the session's shuffle partitions. The first start fixes it for good.
         """
         self.prepare()
-        settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-        if state_partitions:
-            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = self.changes(*feeds).writeStream.outputMode("update").foreachBatch(self._on_batch)
-        with using_settings(self.spark, settings):
-            return start_batches(writer, (self.location / "progress").path, every)
+        with _STARTING:
+            settings = {name: self.spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+            if state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+            with using_settings(self.spark, settings):
+                return start_batches(writer, (self.location / "progress").path, every)
 
     def catch_up(self, *feeds: DataFrame, state_partitions: int | None = None) -> None:
         """Process what the feeds hold now, and return when that is done."""

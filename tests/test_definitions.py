@@ -1,20 +1,34 @@
 """Every named query against its SQL definition, on sample data, on awkward data and on no data."""
 
+from functools import partial
+
 import pytest
 
 from playstats.definitions import sql_definition
 from playstats.registry import named_queries
+from playstats.session import run_together
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 
 
-@pytest.mark.parametrize("dataset", ["sample_data", "awkward_data", "empty_data"])
+@pytest.fixture(scope="module")
+def sessions(spark, sample_data, awkward_data, empty_data) -> dict:
+    """A session per dataset. The datasets are too small to keep the cores busy, so they run side by side."""
+    return {folder: spark.newSession() for folder in (sample_data, awkward_data, empty_data)}
+
+
 @pytest.mark.parametrize("name", DEFINED)
-def test_query_matches_its_definition(spark, request, name, dataset):
-    folder = request.getfixturevalue(dataset)
-    assert_matches_sql(QUERIES[name](spark, folder), sql_definition(QUERIES[name]), folder)
+def test_query_matches_its_definition(spark, sessions, name):
+    def compare(folder: str) -> None:
+        try:
+            assert_matches_sql(QUERIES[name](sessions[folder], folder), sql_definition(QUERIES[name]), folder)
+        except Exception as error:
+            error.add_note(f"on the dataset {folder}")
+            raise
+
+    run_together(spark, [partial(compare, folder) for folder in sessions])
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])

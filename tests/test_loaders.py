@@ -1,6 +1,7 @@
 """The two loads, from files to stored tables. The events are made up for the tests."""
 
 import gzip
+import os
 from datetime import datetime
 from pathlib import Path
 
@@ -130,6 +131,14 @@ def test_a_file_that_grew_adds_only_its_new_keys(spark, store, tmp_path, load):
     assert_rows(store.read(LISTENS), listens)
 
 
+@pytest.mark.parametrize("load", [load_delivery, load_delivery_in_bulk])
+def test_files_in_subfolders_load_in_the_order_of_their_paths(spark, store, tmp_path, load):
+    for folder, name in (("05/02", "a"), ("05/01", "b")):
+        write_lines(tmp_path / "in" / folder / f"{name}.jsonl", [line(names={"artist_name": folder})])
+    assert load(spark, str(tmp_path / "in"), store.location.path, MONDAY).records == 2
+    assert_rows(store.read(ARTISTS), [(A1, "05/01", MONDAY)])
+
+
 def test_listens_of_the_first_and_last_year_are_stored_once(spark, store, tmp_path):
     folder = write_lines(tmp_path / "in" / "events.jsonl", [line(time=-62135596800), line(time=253402300799)])
     reports = [load_delivery(spark, folder, store.location.path) for _ in range(2)]
@@ -178,3 +187,13 @@ def test_a_stream_of_files_ends_like_one_load_even_if_its_progress_is_lost(spark
 
     catch_up("fresh-progress")
     assert contents(store) == contents(loaded)
+
+
+def test_a_stream_takes_a_file_that_arrives_with_an_old_date(spark, store, tmp_path):
+    paths = (str(tmp_path / "in"), store.location.path, str(tmp_path / "progress"))
+    for user, modified in (("ann", datetime.now()), ("bo", MONDAY)):
+        file = tmp_path / "in" / f"{user}.jsonl"
+        write_lines(file, [line(user)])
+        os.utime(file, (modified.timestamp(),) * 2)
+        load_arriving_files(spark, *paths).awaitTermination()
+    assert_rows(store.read(LISTENS).select("user_name"), [("ann",), ("bo",)])
