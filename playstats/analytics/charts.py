@@ -23,9 +23,8 @@ def top_tracks(listens: DataFrame, tracks: DataFrame, artists: DataFrame, k: int
     their_listens = join_dimension(listens, contenders, "recording_msid", spread_by="listened_at")
     heard = audiences(track_plays(their_listens), "recording_msid").join(tracks, "recording_msid")
     chart = top(heard, [F.desc("listen_count"), F.desc("listener_count"), "recording_msid"], k)
-    return with_artist_name(chart, artists).select(
-        "position", "recording_msid", "track_name", "artist_name", "listen_count", "listener_count"
-    )
+    columns = ("position", "recording_msid", "track_name", "artist_name", "listen_count", "listener_count")
+    return with_artist_name(chart, artists).select(*columns).orderBy("position")
 
 
 def weekly_artist_chart(listens: DataFrame, tracks: DataFrame, artists: DataFrame, k: int = 20) -> DataFrame:

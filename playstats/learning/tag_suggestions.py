@@ -8,37 +8,29 @@ its average listener say. The most common tags overall fill the list when they s
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.frames import union_all
+from playstats.operators.frames import total, union_all
 from playstats.operators.keys import flag_present
 from playstats.operators.ranking import top_per_group
 from playstats.scratch import materialize
 
-# How much each kind of evidence counts.
-WEIGHTS = {"artist": 0.5, "release": 0.25, "listener": 0.24, "catalog": 0.01}
+# How much each kind of context counts, and how much a tag's share of all tags.
+CONTEXT_WEIGHTS = {"artist": 0.5, "release": 0.25, "listener": 0.24}
+COMMON_WEIGHT = 0.01
 
 
 def suggest_tags(
     tracks: DataFrame, track_tags: DataFrame, listens: DataFrame, k: int = 3, typical_tags: int = 10
 ) -> DataFrame:
     """For each track that has no row in ``track_tags``, ``k`` tags with their ``position`` and ``score``."""
-    tagged = materialize(track_tags.select("recording_msid").distinct())
-    contexts = materialize(flag_present(_contexts(tracks, tagged, listens), tagged, ["recording_msid"], "is_tagged"))
-    model = materialize(_typical_tags(contexts.where("is_tagged"), track_tags, max(typical_tags, k)))
+    contexts = materialize(_contexts(tracks, listens))
+    model = materialize(_typical_tags(contexts, track_tags, typical_tags))
+    untagged = materialize(tracks.select("recording_msid").join(track_tags, "recording_msid", "left_anti"))
 
-    untagged = contexts.where(~F.col("is_tagged"))
-    witnesses = untagged.groupBy("recording_msid", "kind").agg(F.count("*").alias("witnesses"))
-    weight = F.create_map(*[F.lit(part) for entry in WEIGHTS.items() for part in entry])[F.col("kind")]
+    votes = _votes(contexts.join(untagged, "recording_msid"), model).union(_common_tags(untagged, track_tags, k))
     # Rounding keeps the order in which a sum was added up from deciding a tie.
-    scores = (
-        untagged.join(model, ["kind", "context"])
-        .groupBy("recording_msid", "kind", "tag")
-        .agg(F.sum("probability").alias("probability"))
-        .join(witnesses, ["recording_msid", "kind"])
-        .groupBy("recording_msid", "tag")
-        .agg(F.round(F.sum(weight * F.col("probability") / F.col("witnesses")), 9).alias("score"))
-    )
+    scores = votes.groupBy("recording_msid", "tag").agg(F.round(F.sum("score"), 9).alias("score"))
     best = top_per_group(scores, ["recording_msid"], [F.desc("score"), "tag"], k)
-    return best.join(tracks, "recording_msid", "left_semi").select("recording_msid", "position", "tag", "score")
+    return best.select("recording_msid", "position", "tag", "score")
 
 
 def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> DataFrame:
@@ -52,14 +44,12 @@ def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> Data
     )
 
 
-def _contexts(tracks: DataFrame, tagged: DataFrame, listens: DataFrame) -> DataFrame:
-    """``recording_msid``, ``kind`` and ``context``: the artist, release, listeners and catalog it belongs to."""
-    catalog = tracks.select("recording_msid").union(tagged).distinct()
+def _contexts(tracks: DataFrame, listens: DataFrame) -> DataFrame:
+    """``recording_msid``, ``kind`` and ``context``: each recording's artist, release and listeners."""
     kinds = {
         "artist": tracks.select("recording_msid", "artist_msid"),
         "release": tracks.select("recording_msid", "release_msid").dropna(),
         "listener": listens.select("recording_msid", "user_name").distinct(),
-        "catalog": catalog.withColumn("whole", F.lit("")),
     }
     return union_all(
         rows.toDF("recording_msid", "context").withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()
@@ -70,9 +60,30 @@ def _typical_tags(contexts: DataFrame, track_tags: DataFrame, n: int) -> DataFra
     """Each context's ``n`` most frequent tags. Adding 1 to the divisor discounts thin evidence."""
     context = ["kind", "context"]
     counts = contexts.join(track_tags, "recording_msid").groupBy(*context, "tag").count()
-    sizes = contexts.groupBy(context).agg(F.count("*").alias("tracks"))
+    sizes = contexts.join(track_tags, "recording_msid", "left_semi").groupBy(context).agg(F.count("*").alias("tracks"))
     return (
         top_per_group(counts, context, [F.desc("count"), "tag"], n)
         .join(sizes, context)
         .select(*context, "tag", (F.col("count") / (F.col("tracks") + 1)).alias("probability"))
     )
+
+
+def _votes(contexts: DataFrame, model: DataFrame) -> DataFrame:
+    """Per recording, tag and kind of context, the weighted mean probability as ``score``."""
+    weight = F.create_map(*[F.lit(part) for entry in CONTEXT_WEIGHTS.items() for part in entry])[F.col("kind")]
+    voters = contexts.groupBy("recording_msid", "kind").count()
+    return (
+        contexts.join(model, ["kind", "context"])
+        .groupBy("recording_msid", "kind", "tag")
+        .agg(F.sum("probability").alias("probability"))
+        .join(voters, ["recording_msid", "kind"])
+        .select("recording_msid", "tag", (weight * F.col("probability") / F.col("count")).alias("score"))
+    )
+
+
+def _common_tags(recordings: DataFrame, track_tags: DataFrame, k: int) -> DataFrame:
+    """The ``k`` most common tags for every recording, with a small ``score``."""
+    score = (COMMON_WEIGHT * F.col("count") / total(track_tags, F.count("*"))).alias("score")
+    common = track_tags.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(k).select("tag", score)
+    as_list = total(common, F.collect_list(F.struct("tag", "score")))
+    return recordings.withColumn("common", as_list).select("recording_msid", F.inline("common"))

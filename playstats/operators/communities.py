@@ -7,7 +7,7 @@ The work is linear in the links: pairs of items are never formed.
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.scratch import materialize, temporary_folder
@@ -29,7 +29,12 @@ def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: floa
     with temporary_folder(links.sparkSession) as folder:
         links = materialize(links.toDF("member", "item").withColumn("member", F.xxhash64("member")), folder)
         link_count = max(links.count(), 1)
-        items = links.groupBy("item").agg(F.count("*").alias("links")).withColumn("community", F.xxhash64("item"))
+        members, items = (
+            materialize(links.groupBy(side).agg(F.count("*").alias(f"{side}_links")), folder)
+            for side in ("member", "item")
+        )
+        links = materialize(links.join(members, "member").join(items, "item"), folder)
+        items = items.toDF("item", "links").withColumn("community", F.xxhash64("item"))
         modularity = 0.0
         for _ in range(max_iterations):
             members = materialize(_best_communities(links, "member", items, link_count), folder)
@@ -46,9 +51,8 @@ def _best_communities(links: DataFrame, side: str, others: DataFrame, link_count
     other_side = "item" if side == "member" else "member"
     chances = others.groupBy("community").agg((F.sum("links") / link_count).alias("chance"))
     labels = others.join(chances, "community").select(other_side, "community", "chance")
-    shared = links.join(labels, other_side).groupBy(side, "community", "chance").count()
-    # A node has one row per neighbouring community here, and the communities soon become few.
-    shared = shared.withColumn("links", F.sum("count").over(Window.partitionBy(side)))
+    node = (side, F.col(f"{side}_links").alias("links"))
+    shared = links.join(labels, other_side).groupBy(*node, "community", "chance").count()
     surplus = F.col("count") - F.col("links") * F.col("chance")
     best = F.max(F.struct(surplus.alias("surplus"), "community", "links", F.col("count").alias("links_inside")))
     return shared.groupBy(side).agg(best.alias("best")).select(side, "best.*")

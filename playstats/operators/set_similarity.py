@@ -82,10 +82,14 @@ def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, limit:
     if crowded.isEmpty():
         return buckets
     frequencies = materialize(sets.groupBy("item").count(), folder)
-    rarity = F.row_number().over(Window.partitionBy("set").orderBy("count", "item"))
-    rarest = sets.join(frequencies, "item").withColumn("rarity", rarity)
-    rarest = rarest.where(F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1)
-    split = buckets.join(crowded, "bucket", "left_semi").join(rarest.select("set", "item"), "set")
+    in_crowds = buckets.join(crowded, "bucket", "left_semi")
+    rarest = (
+        sets.join(in_crowds, "set", "left_semi")
+        .join(frequencies, "item")
+        .withColumn("rarity", F.row_number().over(Window.partitionBy("set").orderBy("count", "item")))
+        .where(F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1)
+    )
+    split = in_crowds.join(rarest.select("set", "item"), "set")
     split = split.select("set", "size", F.xxhash64("bucket", "item").alias("bucket"))
     return materialize(buckets.join(crowded, "bucket", "left_anti").unionByName(split), folder)
 
