@@ -2,15 +2,19 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.ingest.events import nest_staged
 from playstats.ingest.staging import stage_lines
+from playstats.model import Table
 from playstats.scratch import scratch_folder, temporary_folder
-from playstats.sources.dataset import read_table
+from playstats.session import run_together
+from playstats.sources.dataset import read_table, sandbox_store
 from playstats.sources.event_files import POSITION, write_lines
+from playstats.sources.store import Store
 
 
 def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,12 +23,16 @@ def archived_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 @contextmanager
-def unpacked_lines(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The path of a delivery of files that holds the dataset's raw lines, for the length of a block."""
+def rehearsal(spark: SparkSession, folder: str, *tables: Table) -> Iterator[tuple[str, Store]]:
+    """The dataset's raw lines as a delivery of files, and a sandbox store with a copy of the given tables.
+
+    Yields the delivery's path, which is valid for the length of the block, and the store.
+    """
     with temporary_folder(spark) as work:
         delivery = (work / "delivery").path
-        write_lines(read_table(spark, folder, "listen_lines"), delivery, "line_no")
-        yield delivery
+        unpack = partial(write_lines, read_table(spark, folder, "listen_lines"), delivery, "line_no")
+        _, store = run_together(spark, [unpack, partial(sandbox_store, spark, folder, *tables)])
+        yield delivery, store
 
 
 def staged_lines(spark: SparkSession, folder: str) -> DataFrame:

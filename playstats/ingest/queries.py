@@ -11,16 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
+from playstats.functions.times import moment
 from playstats.ingest import accounting, events, inserts, loaders, paging, repairs, staging
 from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
-from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpacked_lines
-from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TEXT, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
+from playstats.ingest.pending import archived_lines, rehearsal, staged_delivery, staged_lines
+from playstats.model import (
+    ARTISTS,
+    CREATED_AT,
+    LISTENS,
+    RELEASES,
+    TABLES,
+    TEXT,
+    TRACK_TAGS,
+    TRACK_WORKS,
+    TRACKS,
+    WORKS,
+    Table,
+)
 from playstats.operators.frames import summary_frame
 from playstats.operators.nested import field, integer_or_null, profile_leaves
 from playstats.scratch import materialize, scratch_folder
 from playstats.session import run_together
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, restore, sandbox_store, table_path
 from playstats.sources.event_files import POSITION
+from playstats.sources.history import not_in_history
 from playstats.sources.monthly import MONTH
 
 
@@ -52,12 +66,12 @@ def create_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_full(spark: SparkSession, folder: str) -> DataFrame:
     """Run the main load on the archived lines, and count each table's rows before, offered and after."""
-    return _rehearse(loaders.load_delivery, loaders.MAIN_TABLES, spark, folder)
+    return _count_load(loaders.load_delivery, loaders.MAIN_TABLES, spark, folder)
 
 
 def ingest_bulk(spark: SparkSession, folder: str) -> DataFrame:
     """Run the bulk load on the archived lines, and count each table's rows before, offered and after."""
-    return _rehearse(loaders.load_delivery_in_bulk, loaders.BULK_TABLES, spark, folder)
+    return _count_load(loaders.load_delivery_in_bulk, loaders.BULK_TABLES, spark, folder)
 
 
 def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,14 +81,14 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
         if load.table is TRACKS:
             raise InterruptedError
 
-    store = sandbox_store(spark, folder, *loaders.MAIN_TABLES)
-    with unpacked_lines(spark, folder) as delivery:
+    with rehearsal(spark, folder, *loaders.MAIN_TABLES) as (delivery, store):
         load = partial(loaders.load_delivery, spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
         with suppress(InterruptedError):
             load(progress=stop_after_tracks)
         load()
-    given = read_table(spark, folder, "listens")
-    return store.read(LISTENS).join(given, list(LISTENS.key), "left_anti").select(*LISTENS.key)
+    # Both runs stamp their rows, which spares comparing the whole history with itself.
+    stamped = store.read(LISTENS).where(F.col(CREATED_AT) == moment(SANDBOX_LOAD_TIME))
+    return not_in_history(stamped.select(*LISTENS.key), read_table(spark, folder, "listens"))
 
 
 def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -206,10 +220,9 @@ def fill_track_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return changed.select("recording_msid", *inserts.MERGEABLE, "filled_count")
 
 
-def _rehearse(load: Callable, tables: tuple[Table, ...], spark: SparkSession, folder: str) -> DataFrame:
-    store = sandbox_store(spark, folder, *tables)
-    before = store.row_counts(tables)
-    with unpacked_lines(spark, folder) as delivery:
+def _count_load(load: Callable, tables: tuple[Table, ...], spark: SparkSession, folder: str) -> DataFrame:
+    with rehearsal(spark, folder, *tables) as (delivery, store):
+        before = store.row_counts(tables)
         report = load(spark, delivery, store.location.path, SANDBOX_LOAD_TIME)
     after = store.row_counts(tables)
     return summary_frame(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playstats.ingest import events, loaders, paging, staging
 from playstats.ingest.offers import offers_for, winners
-from playstats.ingest.pending import archived_lines, staged_delivery, staged_lines, unpacked_lines
+from playstats.ingest.pending import archived_lines, rehearsal, staged_delivery, staged_lines
 from playstats.model import ARTISTS, CREATED_AT, LISTENS, RELEASES, TABLES, TEXT, TRACK_TAGS, TRACKS
 from playstats.operators.frames import summary_frame
 from playstats.operators.nested import field, profile_leaves
@@ -20,7 +20,7 @@ from playstats.sources.event_files import POSITION, scan_numbered_lines
 
 def scan_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The archived lines in the order in which a load reads them from files."""
-    with unpacked_lines(spark, folder) as delivery:
+    with rehearsal(spark, folder) as (delivery, _):
         return scan_numbered_lines(spark, delivery).select("source_order", "line")
 
 

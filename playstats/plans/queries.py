@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.ingest.pending import unpacked_lines
+from playstats.ingest.pending import rehearsal
 from playstats.model import LISTENS
 from playstats.plans import publishing, whole_run
 from playstats.plans.refresh import ActiveUsersReport, UserDays
@@ -15,9 +15,8 @@ from playstats.sources.monthly import rewrite_months
 
 def ingest_and_report(spark: SparkSession, folder: str) -> DataFrame:
     """Load the archived lines into an empty store, export all reports, and return that of the active users."""
-    work = scratch_folder(spark, "run")
-    with unpacked_lines(spark, folder) as delivery:
-        paths = (delivery, (work / "store").path, (work / "reports").path)
+    with rehearsal(spark, folder) as (delivery, store):
+        paths = (delivery, store.location.path, scratch_folder(spark, "reports").path)
         return whole_run.ingest_and_report(spark, *paths, SANDBOX_LOAD_TIME)["daily_active_users"]
 
 
