@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.analytics.habits import favourite_artists
-from playstats.analytics.plays import artist_plays, transitions, with_artist, with_artist_name
+from playstats.analytics.plays import artist_plays, artist_transitions, track_transitions, with_artist_name
 from playstats.operators.communities import item_communities
 from playstats.operators.pagerank import pagerank
 from playstats.operators.ranking import top_per_group
@@ -14,7 +14,7 @@ from playstats.scratch import materialize
 
 def next_tracks(listens: DataFrame, n: int = 3) -> DataFrame:
     """For each recording, the ``n`` that most often follow it within a session, and how likely each is."""
-    moves = transitions(listens).groupBy("source", "target").count()
+    moves = track_transitions(listens).groupBy("source", "target").count()
     leaving = moves.groupBy("source").agg(F.sum("count").alias("leaving"))
     followers = top_per_group(moves, ["source"], [F.desc("count"), "target"], n)
     return followers.join(leaving, "source").select(
@@ -56,7 +56,7 @@ def similar_artists(
 
 def artist_rank(listens: DataFrame, tracks: DataFrame, iterations: int = 20) -> DataFrame:
     """PageRank of artists, where a move from one to the next weighs as much as the users who made it."""
-    moves = transitions(with_artist(listens, tracks), "artist_msid")
+    moves = artist_transitions(listens, tracks)
     edges = moves.groupBy("source", "target").agg(F.count_distinct("user_name").alias("weight"))
     return pagerank(edges, iterations).withColumnRenamed("node", "artist_msid")
 

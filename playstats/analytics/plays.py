@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.joins import join_dimension
-from playstats.operators.sequences import with_previous
+from playstats.operators.sequences import crowded_slices, with_previous
 
 # A longer silence than this ends a listening session.
 SESSION_GAP_SECONDS = 1800
@@ -43,13 +43,14 @@ def audiences(plays: DataFrame, *group: str) -> DataFrame:
     )
 
 
-def transitions(listens: DataFrame, item: str = "recording_msid") -> DataFrame:
-    """``user_name``, ``source`` and ``target`` whenever a user moves on to another item within a session."""
-    order = list(dict.fromkeys(["recording_msid", item]))
-    events = listens.select("user_name", "listened_at", *order)
-    paired = with_previous(events, ["user_name"], "listened_at", order, SESSION_GAP_SECONDS)
-    moves = paired.select("user_name", F.col("previous")[item].alias("source"), F.col(item).alias("target"))
-    return moves.where(F.col("source") != F.col("target"))
+def track_transitions(listens: DataFrame) -> DataFrame:
+    """``user_name``, ``source`` and ``target`` whenever a user moves on to another recording within a session."""
+    return _transitions(listens, listens, ["recording_msid"])
+
+
+def artist_transitions(listens: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The same for moves to another artist. Listens of unknown recordings are passed over."""
+    return _transitions(listens, with_artist(listens, tracks), ["recording_msid", "artist_msid"])
 
 
 def played_together(listens: DataFrame) -> DataFrame:
@@ -58,8 +59,16 @@ def played_together(listens: DataFrame) -> DataFrame:
     Each pair comes in both directions. Counting users keeps one account on repeat from outweighing the rest.
     """
     pairs = (
-        transitions(listens)
+        track_transitions(listens)
         .groupBy(F.least("source", "target").alias("a"), F.greatest("source", "target").alias("b"))
         .agg(F.count_distinct("user_name").alias("weight"))
     )
     return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("source", "target"), "weight")
+
+
+def _transitions(listens: DataFrame, events: DataFrame, values: list[str]) -> DataFrame:
+    """Changes in the last of ``values``. Crowded slices are looked for in ``listens``, which is cheaper to read."""
+    crowded = crowded_slices(listens, ["user_name"], "listened_at")
+    paired = with_previous(events, ["user_name"], "listened_at", values, SESSION_GAP_SECONDS, crowded=crowded)
+    moves = paired.select("user_name", f"previous.{values[-1]}", values[-1]).toDF("user_name", "source", "target")
+    return moves.where(F.col("source") != F.col("target"))

@@ -1,4 +1,4 @@
-"""Joining a huge table to a dimension when a few keys hold much of its rows."""
+"""Finding the keys that hold much of a huge table, and joining such a table to a dimension."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +11,38 @@ from playstats.scratch import materialize
 _LARGEST_PIECE = 0.05
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` in a join of its own accord."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= threshold
+
+
+def hot_keys(rows: DataFrame, key: str, sample: float = 0.01) -> DataFrame:
+    """The keys that are too frequent for one task, with the number of ``_pieces`` to cut each into.
+
+    They are estimated from a sample, which decides only how work is spread and never what a result holds. The
+    table is written down, so that all its readers agree. It is marked for broadcast, since fewer than
+    ``1 / _LARGEST_PIECE`` keys per shuffle partition can be that frequent.
+    """
+    pieces_in_all = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LARGEST_PIECE
+    counts = rows.select(key).sample(sample, seed=0).groupBy(key).count()
+    pieces = F.ceil(F.col("count") / total(counts, F.sum("count")) * pieces_in_all).alias("_pieces")
+    return F.broadcast(materialize(counts.select(key, pieces).where("_pieces > 1")))
+
+
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner", sample: float = 0.01
 ) -> DataFrame:
     """An inner, left or anti join on ``key``, with the same result as a plain one and no overloaded task.
 
     A dimension within Spark's broadcast threshold is left to Spark. Otherwise the facts of each hot key are cut
-    into pieces by the hash of ``spread_by``, and that key's dimension row is repeated for every piece. The hot
-    keys are estimated from a ``sample`` in an extra scan, so ``facts`` should be cheap to read.
+    into pieces by the hash of ``spread_by``, and that key's dimension row is repeated for every piece. Finding the
+    hot keys takes an extra scan, so ``facts`` should be cheap to read.
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-
-    pieces_in_all = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LARGEST_PIECE
-    counts = facts.select(key).sample(sample, seed=0).groupBy(key).count()
-    pieces = F.ceil(F.col("count") / total(counts, F.sum("count")) * pieces_in_all).alias("_pieces")
-    # Fewer than pieces_in_all keys can need a second piece. They are written down so that both sides agree.
-    hot = F.broadcast(materialize(counts.select(key, pieces).where("_pieces > 1")))
-
-    pieces = F.coalesce("_pieces", F.lit(1))
+    hot, pieces = hot_keys(facts, key, sample), F.coalesce("_pieces", F.lit(1))
     left = facts.join(hot, key, "left").select(*facts.columns, F.pmod(F.xxhash64(spread_by), pieces).alias("_piece"))
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     right = dimension.join(hot, key, "left").select(*dimension.columns, every_piece)
     return left.join(right, [key, "_piece"], how).drop("_piece")
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark would broadcast ``rows`` in a join of its own accord."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold

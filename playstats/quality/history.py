@@ -16,7 +16,7 @@ from playstats.scratch import materialize, materialize_all
 def near_duplicates(listens: DataFrame, within_seconds: int = 30) -> DataFrame:
     """The listens that follow one of the same user and recording so closely that it is one play, sent twice."""
     owner = ["user_name", "recording_msid"]
-    paired = with_previous(listens.select(*LISTENS.key), owner, "listened_at", [], within_seconds)
+    paired = with_previous(listens, owner, "listened_at", [], within_seconds)
     return paired.dropna(subset="previous").select(*LISTENS.key, F.col("previous.listened_at").alias("previous_at"))
 
 

@@ -6,7 +6,7 @@ import pytest
 
 from playstats.definitions import sql_definition
 from playstats.registry import named_queries
-from playstats.session import run_together
+from playstats.session import run_together, using_settings
 from tests.support import assert_matches_sql
 
 QUERIES = named_queries()
@@ -31,6 +31,12 @@ def test_query_matches_its_definition(spark, sessions, name):
     run_together(spark, [partial(compare, folder) for folder in sessions])
 
 
+@pytest.mark.parametrize("name", ["first_track_per_user", "listen_history", "top_tracks", "next_tracks", "artist_rank"])
+def test_the_plan_for_large_tables_gives_the_same_result(spark, awkward_data, name):
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES[name](spark, awkward_data), sql_definition(QUERIES[name]), awkward_data)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
 def test_query_without_definition_takes_empty_tables(spark, empty_data, name):
     assert QUERIES[name](spark, empty_data).count() == (1 if name.endswith("_quality") else 0)

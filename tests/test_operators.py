@@ -16,7 +16,7 @@ from playstats.operators.joins import join_dimension
 from playstats.operators.keys import absent_from, first_per_key, narrow_to, without_orphans
 from playstats.operators.numbering import number_rows
 from playstats.operators.pagerank import pagerank
-from playstats.operators.sequences import sliding_counts, with_previous
+from playstats.operators.sequences import crowded_slices, sliding_counts, with_previous
 from playstats.operators.set_similarity import similar_sets
 from playstats.session import using_settings
 from tests.support import assert_rows, frame
@@ -90,8 +90,8 @@ def events(chance) -> list[tuple]:
     def at(seconds: float) -> datetime:
         return datetime(1970, 1, 1) + timedelta(seconds=seconds)
 
-    times = [at(chance.randrange(-400, 400) / 2) for _ in range(300)]
-    return sorted({(chance.choice("aaab"), time, chance.choice("xy")) for time in times})
+    times = [at(chance.randrange(-400, 400) / 2) for _ in range(300)] + [at(23), at(24)] * 20
+    return sorted({(chance.choice("aaab"), time, chance.choice("wxyz")) for time in times})
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 24])
@@ -103,6 +103,11 @@ def test_neighbours_are_found_across_slices(spark, events, slice_seconds):
     rows = frame(spark, "who string, time timestamp_ntz, what string", events)
     assert sorted(with_previous(rows, ["who"], "time", ["what"], 2, slice_seconds).collect()) == expected
 
+    with using_settings(spark, NO_BROADCAST):
+        crowded = crowded_slices(rows, ["who"], "time", slice_seconds, sample=0.2)
+    assert crowded is not None
+    assert sorted(with_previous(rows, ["who"], "time", ["what"], 2, slice_seconds, crowded).collect()) == expected
+
 
 @pytest.mark.parametrize("slice_seconds", [2, 60])
 def test_sliding_counts_reach_across_slices(spark, events, slice_seconds):
