@@ -15,13 +15,13 @@ from playstats.scratch import materialize, temporary_folder
 log = logging.getLogger(__name__)
 
 
-def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: float = 0.005) -> DataFrame:
+def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> DataFrame:
     """Divide items into communities whose number follows from the data.
 
     Args:
         links: Distinct rows of two columns, a member and an item.
         max_iterations: The most turns that each side gets.
-        tolerance: Stop once an iteration raises the modularity by less than this share.
+        tolerance: Stop once the items that move in an iteration have at most this share of the links.
 
     Returns:
         ``item``, the number of its ``community``, its ``links``, and its ``links_inside`` the community.
@@ -35,13 +35,16 @@ def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: floa
         )
         links = materialize(links.join(members, "member").join(items, "item"), folder)
         items = items.toDF("item", "links").withColumn("community", F.xxhash64("item"))
-        modularity = 0.0
         for _ in range(max_iterations):
+            before = items.select("item", F.col("community").alias("before"))
             members = materialize(_best_communities(links, "member", items, link_count), folder)
             items = materialize(_best_communities(links, "item", members, link_count), folder)
-            before, modularity = modularity, (items.agg(F.sum("surplus")).first()[0] or 0) / link_count
-            log.info("modularity %.4f", modularity)
-            if modularity - before <= tolerance * modularity:
+            # Modularity can stall while labels still move, so it is the moves that decide when to stop.
+            moved = F.when(F.col("community") != F.col("before"), F.col("links"))
+            shares = [F.coalesce(F.sum(amount) / link_count, F.lit(0)) for amount in (moved, "surplus")]
+            moved_share, modularity = items.join(before, "item").agg(*shares).first()
+            log.info("modularity %.4f after items with %.1f%% of the links moved", modularity, 100 * moved_share)
+            if moved_share <= tolerance:
                 break
         return materialize(items.select("item", "community", "links", "links_inside"))
 

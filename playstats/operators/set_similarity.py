@@ -8,13 +8,14 @@ searched as one. And a crowded bucket is split by its sets' rarest items, of whi
 share one (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006).
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.files import Location
-from playstats.scratch import materialize, scratch_folder
+from playstats.scratch import materialize, temporary_folder
 
 _ITEMS_PER_PIECE = 20_000
+_BITMAP_WORDS = 8
 
 
 def similar_sets(
@@ -41,29 +42,38 @@ def similar_sets(
     Returns:
         ``a``, the higher owner ``b``, the number of ``shared`` items and the ``similarity``.
     """
-    folder = scratch_folder(members.sparkSession, "similar-sets")
-    members = materialize(members.toDF("owner", "item"), folder)
-    # A set is named by 128 bits of its content.
-    content = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")])
-    owners = members.groupBy("owner").agg(content.alias("set"), F.count("*").alias("size"))
+    with temporary_folder(members.sparkSession) as folder:
+        owners, sets = _distinct_sets(materialize(members.toDF("owner", "item"), folder), min_size, folder)
+        buckets = materialize(_band_buckets(sets, bands, hashes_per_band), folder)
+        buckets = _split_crowded(buckets, sets, threshold, crowded_above, folder)
+        near = _count_shared(_candidates(buckets, sets, threshold), sets).where(F.col("similarity") >= threshold)
+        copies = owners.groupBy("set", "size").count().where("count > 1").select("set", "set", "size", F.lit(1.0))
+        pairs = (
+            materialize(near.union(copies), folder)
+            .join(owners.select("set", "owner"), "set")
+            .join(owners.select("set", "owner").toDF("other_set", "other"), "other_set")
+            .where((F.col("set") != F.col("other_set")) | (F.col("owner") < F.col("other")))
+        )
+        in_order = [F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b")]
+        return materialize(pairs.select(*in_order, "shared", "similarity"))
+
+
+def _distinct_sets(members: DataFrame, min_size: int, folder: Location) -> tuple[DataFrame, DataFrame]:
+    """Number the distinct sets. Returns their ``owner`` rows and their ``item`` rows, with ``set`` and ``size``."""
+    # Equal sets are recognised by 128 bits of their content.
+    content = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    owners = members.groupBy("owner").agg(*content, F.count("*").alias("size"))
     owners = materialize(owners.where(F.col("size") >= min_size), folder)
-    distinct_sets = owners.groupBy("set", "size").agg(F.min("owner").alias("owner"), F.count("*").alias("owners"))
+    numbered = owners.groupBy("high", "low", "size").agg(F.min("owner").alias("example"))
+    numbered = materialize(numbered.withColumn("set", F.monotonically_increasing_id()), folder)
     # With a set's items side by side, its MinHash values are combined before they are shuffled.
-    piece = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PIECE))
-    sets = members.join(distinct_sets, "owner").select("set", "size", "item").repartition("set", piece)
-    sets = materialize(sets.sortWithinPartitions("set.high"), folder)
-
-    buckets = materialize(_band_buckets(sets, bands, hashes_per_band), folder)
-    buckets = _split_crowded(buckets, sets, threshold, crowded_above, folder)
-    near = _count_shared(_candidates(buckets, threshold), sets).where(F.col("similarity") >= threshold)
-    copies = distinct_sets.where("owners > 1").select("set", "set", "size", F.lit(1.0))
-    return (
-        materialize(near.union(copies), folder)
-        .join(owners.select("set", "owner"), "set")
-        .join(owners.select("set", "owner").toDF("other_set", "other"), "other_set")
-        .where((F.col("set") != F.col("other_set")) | (F.col("owner") < F.col("other")))
-        .select(F.least("owner", "other").alias("a"), F.greatest("owner", "other").alias("b"), "shared", "similarity")
+    items = (
+        members.join(numbered, F.col("owner") == F.col("example"))
+        .select("set", "size", "item")
+        .repartition("set", F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / _ITEMS_PER_PIECE)))
+        .sortWithinPartitions("set")
     )
+    return owners.join(numbered, ["high", "low", "size"]), materialize(items, folder)
 
 
 def _band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFrame:
@@ -71,9 +81,9 @@ def _band_buckets(sets: DataFrame, bands: int, hashes_per_band: int) -> DataFram
     return (
         sets.withColumn("item_hash", F.xxhash64("item"))
         .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
-        .groupBy("set.high", "set.low", "size", "band")
+        .groupBy("set", "size", "band")
         .agg(F.xxhash64(*lowest).alias("bucket"))
-        .select(F.struct("high", "low").alias("set"), "size", "bucket")
+        .drop("band")
     )
 
 
@@ -90,15 +100,35 @@ def _split_crowded(buckets: DataFrame, sets: DataFrame, threshold: float, limit:
         .where(F.col("rarity") <= F.col("size") - F.floor(F.col("size") * threshold) + 1)
     )
     split = in_crowds.join(rarest.select("set", "item"), "set")
-    split = split.select("set", "size", F.xxhash64("bucket", "item").alias("bucket"))
+    split = split.withColumn("bucket", F.xxhash64("bucket", "item")).drop("item")
     return materialize(buckets.join(crowded, "bucket", "left_anti").unionByName(split), folder)
 
 
-def _candidates(buckets: DataFrame, threshold: float) -> DataFrame:
-    others = buckets.withColumnsRenamed({"set": "other_set", "size": "other_size"})
-    sizes_allow_it = F.least("size", "other_size") / F.greatest("size", "other_size") >= threshold
-    met = buckets.join(others, "bucket").where((F.col("set") < F.col("other_set")) & sizes_allow_it)
-    return met.drop("bucket").distinct()
+def _candidates(buckets: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that share a bucket and may reach the threshold.
+
+    Two sets differ in at least as many items as their sizes do, and as their bitmaps do if every item flips one bit
+    (Sandes, Teodoro and Melo, 2017). That rules out nearly all chance meetings before any items are compared.
+    """
+
+    def may_reach(differing: Column) -> Column:
+        both = F.col("size") + F.col("other_size")
+        return (both - differing) / (both + differing) >= threshold
+
+    words = [f"bit_xor(if(bit div 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in range(_BITMAP_WORDS)]
+    bits = sets.select("set", F.pmod(F.hash("item"), F.lit(64 * _BITMAP_WORDS)).alias("bit"))
+    bitmaps = bits.groupBy("set").agg(F.array(*map(F.expr, words)).alias("own"))
+    differing_bits = sum(F.expr(f"bit_count(own[{word}] ^ other[{word}])") for word in range(_BITMAP_WORDS))
+    return (
+        buckets.join(buckets.withColumnsRenamed({"set": "other_set", "size": "other_size"}), "bucket")
+        .where((F.col("set") < F.col("other_set")) & may_reach(F.abs(F.col("size") - F.col("other_size"))))
+        .drop("bucket")
+        .distinct()
+        .join(bitmaps, "set")
+        .join(bitmaps.toDF("other_set", "other"), "other_set")
+        .where(may_reach(differing_bits))
+        .drop("own", "other")
+    )
 
 
 def _count_shared(candidates: DataFrame, sets: DataFrame) -> DataFrame:
