@@ -47,6 +47,13 @@ def narrow_to(
     return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_offered_hash"), "left_semi")
 
 
+def ready_for_lookup(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Prepare a table for an inner or semi join with a batch: narrow it, unless Spark will broadcast either."""
+    if fits_broadcast(batch) or fits_broadcast(stored):
+        return stored
+    return narrow_to(stored, batch.select(*key).distinct(), key)
+
+
 def absent_from(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The offered rows whose key a much larger table lacks."""
     return offered.join(narrow_to(stored.select(*key), offered, key), list(key), "left_anti")

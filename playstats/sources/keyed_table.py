@@ -13,7 +13,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from playstats.files import Location, publish_once
 from playstats.operators.frames import empty_frame
-from playstats.operators.keys import first_per_key
+from playstats.operators.keys import first_per_key, ready_for_lookup
 
 DELETED = "_deleted"
 _VERSION = "_version"
@@ -38,7 +38,7 @@ class KeyedTable:
         names = self._since_snapshot(before)
         rows = self._scan(names)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            rows = ready_for_lookup(rows, matching, matching.columns).join(matching, matching.columns, "left_semi")
         return (self._newest(rows) if len(names) > 1 else rows).select(self.schema.fieldNames())
 
     def written_in(self, version: int) -> DataFrame:

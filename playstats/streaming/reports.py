@@ -9,11 +9,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import SESSION_GAP_SECONDS, with_artist
+from playstats.analytics.plays import SESSION_GAP_SECONDS, artist_of
 from playstats.functions.times import day_of
-from playstats.model import LISTENS
+from playstats.model import LISTENS, TRACKS
 from playstats.operators.calendar import fill_calendar
 from playstats.operators.frames import total, union_all
+from playstats.operators.keys import ready_for_lookup
 from playstats.operators.ranking import top
 from playstats.operators.sequences import number_sessions, slot_spans
 from playstats.reports import standard
@@ -73,7 +74,8 @@ class FirstTracks(FeedJob):
         # The result table is all the state there is: a repeat is never older than what it repeats.
         order = F.struct("first_listen", "recording_msid")
         stored = self.firsts.read(before=version, matching=changes.select("user_name").distinct())
-        arrived = standard.first_listens(standard.with_track_names(changes, self.tracks))
+        tracks = ready_for_lookup(self.tracks, changes, TRACKS.key)
+        arrived = standard.first_listens(standard.with_track_names(changes, tracks))
         compared = arrived.withColumnRenamed("listened_at", "first_listen").join(
             stored.select("user_name", order.alias("stored")), "user_name", "left"
         )
@@ -202,7 +204,8 @@ class ArtistPlays(FeedJob):
             sums = [F.sum(name).alias(name) for name in ("listen_count", "late_count")]
             return rows.groupBy("artist_msid", "date").agg(*sums)
 
-        steps = with_artist(changes, self.tracks).withColumns(
+        artists = ready_for_lookup(artist_of(self.tracks), changes, TRACKS.key)
+        steps = changes.join(artists, "recording_msid").withColumns(
             {"date": day_of("listened_at"), "listen_count": F.greatest("late_count", F.lit(0))}
         )
         gains = summed(steps)

@@ -31,7 +31,18 @@ def test_query_matches_its_definition(spark, sessions, name):
     run_together(spark, [partial(compare, folder) for folder in sessions])
 
 
-@pytest.mark.parametrize("name", ["first_track_per_user", "listen_history", "top_tracks", "next_tracks", "artist_rank"])
+@pytest.mark.parametrize(
+    "name",
+    [
+        "first_track_per_user",
+        "listen_history",
+        "top_tracks",
+        "next_tracks",
+        "artist_rank",
+        "stream_first_track",
+        "stream_daily_artist_plays",
+    ],
+)
 def test_the_plan_for_large_tables_gives_the_same_result(spark, awkward_data, name):
     with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_matches_sql(QUERIES[name](spark, awkward_data), sql_definition(QUERIES[name]), awkward_data)
