@@ -5,6 +5,7 @@ gaps AS (
     WINDOW history AS (PARTITION BY user_name ORDER BY listened_at, recording_msid)
 ),
 in_sessions AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_name ORDER BY listened_at, recording_msid) AS session_no
+    SELECT *, (sum(opens::INTEGER) OVER history)::BIGINT AS session_no
     FROM gaps
+    WINDOW history AS (PARTITION BY user_name ORDER BY listened_at, recording_msid ROWS UNBOUNDED PRECEDING)
 )

@@ -50,7 +50,7 @@ def insert_if_absent(
 
     Known keys are skipped. Rows that break a constraint go to the quarantine table named like ``table``.
     """
-    decided = with_outcomes(store, table, offers, number)
+    decided = materialize(with_outcomes(store, table, offers, number))
     inserted = decided.where(F.col("outcome") == INSERTED)
     refused = decided.where(~F.col("outcome").isin(INSERTED, DUPLICATE, ALREADY_STORED))
     run_together(
