@@ -30,7 +30,7 @@ _ARGUMENTS = {
     "--load-time": {"type": datetime.fromisoformat, "help": "created_at of new rows, in UTC (default: now)"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
     "--files-per-batch": {"type": int, "default": 1000, "help": "the most files to load at once"},
-    "--month": {"type": date.fromisoformat, "action": "append", "help": "any day of a month (default: all)"},
+    "--month": {"type": date.fromisoformat, "action": "append", "help": "any day of a month; may be repeated"},
     "--save": {"help": "write the whole result as Parquet to this new folder instead of showing its start"},
 }
 
@@ -77,8 +77,12 @@ def check(spark: SparkSession, args: argparse.Namespace) -> int:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the small files that loads left in the listens table."""
-    Store(spark, args.store).compact_listens(args.month)
+    """Merge the small files that loads left in a store, or only in some months of its listens."""
+    store = Store(spark, args.store)
+    if args.month:
+        store.compact_listens(args.month)
+    else:
+        store.compact()
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:

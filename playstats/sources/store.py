@@ -91,8 +91,15 @@ class Store:
         """Put complete rows in place of the stored ones with the same keys, by rewriting the table."""
         if set(table.columns) == set(table.key):
             raise ValueError(f"{table.name} has no columns to update outside its key")
-        rows = self.read(table).join(changed, list(table.key), "left_anti").unionByName(changed)
-        publish(self.location, table.name, rows.write.parquet)
+        self._replace(table, self.read(table).join(changed, list(table.key), "left_anti").unionByName(changed))
+
+    def compact(self) -> None:
+        """Merge the files that many loads left in every table."""
+        self.create()
+        self.compact_listens()
+        for table in TABLES:
+            if table is not LISTENS and len(self.folder(table).names()) > 1:
+                self._replace(table, self.read(table))
 
     def compact_listens(self, months: list[date] | None = None) -> None:
         """Merge the files that many loads left in the given months, or in all."""
@@ -119,10 +126,16 @@ class Store:
         return self.spark.read.parquet(folder.path, recursiveFileLookup=True).distinct()
 
     def _create(self, table: Table) -> None:
-        # One file without rows carries the schema, with the constraints as column metadata.
-        # Among monthly folders it needs a month of its own.
+        # One file without rows carries the schema. Among monthly folders it needs a month of its own.
         folder = self.folder(table)
         if table is LISTENS:
             folder = folder / monthly.month_name(date(1970, 1, 1))
-        columns = [F.col(name).alias(name, metadata=table.constraints_of(name)) for name in table.schema.names]
-        empty_frame(self.spark, table.schema).select(columns).write.parquet(folder.path, mode="ignore")
+        _with_constraints(empty_frame(self.spark, table.schema), table).write.parquet(folder.path, mode="ignore")
+
+    def _replace(self, table: Table, rows: DataFrame) -> None:
+        publish(self.location, table.name, _with_constraints(rows.hint("rebalance"), table).write.parquet)
+
+
+def _with_constraints(rows: DataFrame, table: Table) -> DataFrame:
+    """The table's columns with its constraints as their metadata, so that the files describe themselves."""
+    return rows.select([F.col(name).alias(name, metadata=table.constraints_of(name)) for name in table.schema.names])

@@ -109,6 +109,17 @@ def test_compaction_merges_the_files_of_the_chosen_month(spark, folder, tmp_path
     assert [len(parquet_files(month)) for month in sorted(tmp_path.glob("listens/listen_month=*"))] == [3, 1]
 
 
+def test_compaction_of_a_whole_store_keeps_its_rows(spark, folder, tmp_path):
+    store = Store(spark, folder.path)
+    artists = [(key, "name", NOW) for key in "abc"]
+    for artist in artists:
+        store.append(ARTISTS, frame(spark, ARTISTS.schema.toDDL(), [artist]))
+    store.compact()
+    assert_rows(store.read(ARTISTS), artists)
+    assert len(parquet_files(tmp_path / "artists")) == 1
+    assert sum(store.row_counts().values()) == len(artists)
+
+
 def test_a_failed_write_leaves_the_published_version(spark, folder):
     publish(folder, "numbers", spark.range(2).write.parquet)
 
@@ -142,7 +153,8 @@ def test_an_update_that_stops_between_renames_is_finished_by_the_next_load(spark
 
 
 def test_csv_survives_this_reader_and_an_independent_one(spark, folder, tmp_path):
-    rows = [(text, number, datetime(2018, 11, 4)) for number, text in enumerate([*ODD_TEXTS, "x" * 50_000])]
+    texts = [*ODD_TEXTS, "x" * 50_000, "\r", "\n", "\x00", "\ufeffmark", "\x85\u2028", '","', ' "a" ', '\\"', 'a"\n"']
+    rows = [(text, number, datetime(2018, 11, 4)) for number, text in enumerate(texts)]
     report = frame(spark, "name string, number long, time timestamp_ntz", rows).coalesce(1)
     write_csv(report.limit(1), folder, "report")
     assert_rows(read_csv(write_csv(report, folder, "report"), report.schema), rows)
