@@ -20,3 +20,12 @@ def or_zero(name: str) -> Column:
 def dot(left: Column, right: Column) -> Column:
     """The dot product of two arrays of numbers. For unit vectors that is their cosine similarity."""
     return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+
+
+def unit_vector(vector: Column) -> Column:
+    """An array of numbers scaled to Euclidean length 1, as floats. All zeros stay zeros."""
+
+    def scaled(squares: Column) -> Column:
+        return F.transform(vector, lambda value: F.coalesce(F.try_divide(value, F.sqrt(squares)), value).cast("float"))
+
+    return F.aggregate(vector, F.lit(0.0), lambda squares, value: squares + value * value, scaled)
