@@ -14,13 +14,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playstats.files import Location
 from playstats.scratch import materialize, temporary_folder
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, result_folder: Location | None = None) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for every node that is linked to another.
 
-    ``edges`` has two columns of nodes. Direction, repeats and loops do not matter.
+    ``edges`` has two columns of nodes. Direction, repeats and loops do not matter. The result is written to
+    ``result_folder``, or else to a new scratch folder.
     """
     with temporary_folder(edges.sparkSession) as folder:
         edges = materialize(_simplified(edges.toDF("a", "b")), folder)
@@ -35,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             onward = earlier.join(roots.toDF("target", "root"), "target", "left")
             roots = materialize(onward.select("node", F.coalesce("root", "target").alias("target")), folder)
         lowest = materialize(roots.groupBy("target").agg(F.min("node").alias("component")), folder)
-        return materialize(roots.join(lowest, "target").select("node", "component"))
+        return materialize(roots.join(lowest, "target").select("node", "component"), result_folder)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
