@@ -3,18 +3,24 @@
 A corpus folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` and ``pages`` as ``<name>.parquet``.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstats.llm.decontamination import find_contamination
+from playstats.llm.embedding_dedup import link_embeddings
+from playstats.llm.jaccard_join import link_documents
 from playstats.llm.licenses import BASE_PHRASES, labels_of, scan_licenses
 from playstats.llm.mixing import count_words, mix_sources
+from playstats.llm.passages import remove_repeated_passages
 from playstats.llm.quality import QualityModel, fit_quality_model, text_statistics
 from playstats.llm.rows import covered
 from playstats.llm.sharding import assign_shards
+from playstats.llm.token_files import read_token_files, write_token_files
 from playstats.llm.url_filters import RULE_SCHEMA, filter_urls
 from playstats.operators.frames import summary_frame
-from playstats.scratch import materialize
+from playstats.scratch import materialize, scratch_folder
 from playstats.sources.dataset import table_path
 
 # A document passes as good from this score on.
@@ -36,6 +42,10 @@ BLOCKED_HOST_WORDS = ("ads", "adult", "bets", "casino", "pills", "porn", "spam",
 
 SHARDS = 24
 
+# The vocabulary for token files, and the id that ends each document in them.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+
 
 def read_corpus(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """One table of a corpus folder."""
@@ -130,3 +140,36 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     sharded = assign_shards(materialize(digests), SHARDS)
     return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's links to those of its label with a cosine of 0.93 or more, and the group that they form."""
+    linked = link_embeddings(read_corpus(spark, folder, "embeddings"), threshold=0.93, within="label")
+    return linked.withColumnRenamed("class_id", "component_id")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's links to those that share 80% of their five-word shingles with it, and its class."""
+    return link_documents(read_corpus(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once the passages of 50 bytes or more that an earlier one has are cut."""
+    return remove_repeated_passages(read_corpus(spark, folder).select("doc_id", "text")).select(
+        "doc_id",
+        (F.length("kept_bytes") + covered("spans")).alias("n_bytes"),
+        covered("spans").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def token_file_contents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Write all documents as compressed token files, and list what is read back from those.
+
+    The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
+    """
+    tokenizer = os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = scratch_folder(spark, "tokens").path
+    write_token_files(read_corpus(spark, folder), path, tokenizer, END_ID, by_word=True)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -35,7 +35,7 @@ def document_key(id_column: str, text_column: str) -> Column:
     return F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version"))
 
 
-def fingerprint(*values: Column) -> Column:
+def fingerprint(*values: Column | str) -> Column:
     """128 bits that stand for the values, as a key that is never null."""
     return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 

@@ -5,6 +5,7 @@ import re
 import string
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame
 
 from playstats.sources.dataset import table_path
@@ -45,3 +46,12 @@ def assert_matches_corpus_sql(result: DataFrame, sql: str, folder: str) -> None:
         expected = connection.sql(sql)
         assert result.dtypes == [(name, SPARK_TYPES[str(kind)]) for name, kind in zip(expected.columns, expected.types)]
         assert_rows(result, expected.fetchall())
+
+
+def classes_of(ids: list[int], linked: np.ndarray) -> list[tuple]:
+    """Id, number of links, least id reached and whether that is its own, from a matrix of who is linked."""
+    linked = linked & ~np.eye(len(ids), dtype=bool)
+    least = np.array(ids)
+    while ((lower := np.where(linked, least, least[:, None]).min(axis=1)) < least).any():
+        least = lower
+    return [(own, count, low, own == low) for own, count, low in zip(ids, linked.sum(axis=1).tolist(), least.tolist())]
