@@ -9,11 +9,12 @@ from playstats.ingest.loaders import BULK_TABLES
 from playstats.model import LISTENS, TRACKS, Table
 from playstats.operators.frames import union_all
 from playstats.operators.keys import first_per_key, without_orphans
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 from playstats.sources.event_files import POSITION
 from playstats.sources.history import history_near
 
 
+@transient
 def counts_per_file(lines: DataFrame, listens: DataFrame) -> DataFrame:
     """Per file, how many lines survive each step of the main load, down to the listens that are new.
 
@@ -45,6 +46,7 @@ def counts_per_file(lines: DataFrame, listens: DataFrame) -> DataFrame:
     return funnel.join(new, "file_name", "left").select(*funnel.columns, or_zero("new_listen_count"))
 
 
+@transient
 def compare_rules(nested: DataFrame) -> DataFrame:
     """Per table, the keys that the main and the bulk load would put into an empty store.
 

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 
+@transient
 def pairs_within_one_edit(rows: DataFrame, group: str, key: str, text: str) -> DataFrame:
     """Pairs of rows in one group whose texts are equal, or differ by one inserted or replaced code point.
 

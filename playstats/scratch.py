@@ -6,8 +6,11 @@ handed out has a new random name, and only those folders are ever removed.
 
 import re
 import tempfile
-from contextlib import AbstractContextManager
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
+from typing import ParamSpec
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +20,10 @@ from playstats.session import run_together
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+P = ParamSpec("P")
+
+_WORKING_FOLDER: ContextVar[Location | None] = ContextVar("working_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
     """A new empty folder that lasts until the application ends."""
@@ -33,12 +40,13 @@ def temporary_folder(spark: SparkSession) -> AbstractContextManager[Location]:
 
 
 def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
-    """Compute ``rows`` once, and return them as read from Parquet in ``folder`` or a new scratch folder.
+    """Compute ``rows`` once, and return them as read from Parquet.
 
     Besides cutting the lineage, this tells Spark the real size: a small table is broadcast before the
-    other side of a join is shuffled, and a large one is joined with skew handling.
+    other side of a join is shuffled, and a large one is joined with skew handling. Without a ``folder``, the
+    table lasts as long as the innermost ``working_space``, or else until the application ends.
     """
-    folder = folder or scratch_folder(rows.sparkSession, "table")
+    folder = folder or _default_folder(rows.sparkSession)
     path = (folder / uuid4().hex).path
     rows.write.parquet(path)
     return folder.spark.read.schema(rows.schema).parquet(path)
@@ -49,6 +57,38 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     return run_together(frames[0].sparkSession, [partial(materialize, rows) for rows in frames])
 
 
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """A block at whose end the tables are removed that it materialized without naming a folder."""
+    with temporary_folder(spark) as folder:
+        outer = _WORKING_FOLDER.set(folder)
+        try:
+            yield
+        finally:
+            _WORKING_FOLDER.reset(outer)
+
+
+def transient(step: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Decorate a step so that it runs in a ``working_space`` of its own and leaves only its result, written down.
+
+    The step's first argument must be a session or a DataFrame. The order of the result's rows is not kept.
+    """
+
+    @wraps(step)
+    def run(*args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        first = [*args, *kwargs.values()][0]
+        spark = first if isinstance(first, SparkSession) else first.sparkSession
+        result_folder = _default_folder(spark)
+        with working_space(spark):
+            return materialize(step(*args, **kwargs), result_folder)
+
+    return run
+
+
+def _default_folder(spark: SparkSession) -> Location:
+    return _WORKING_FOLDER.get() or scratch_folder(spark, "table")
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
