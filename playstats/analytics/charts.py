@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import artist_plays, audiences, track_plays, with_artist_name
+from playstats.analytics.plays import artist_plays, audiences, plays_with, track_plays, with_artist_name
 from playstats.functions.numbers import or_zero, percent
 from playstats.functions.times import month_of, week_of
 from playstats.operators.frames import total
@@ -69,9 +69,7 @@ def release_completion(listens: DataFrame, tracks: DataFrame, releases: DataFram
     )
     # Listeners are reduced to a histogram per release before they meet the release's size.
     histogram = (
-        listens.select("user_name", "recording_msid")
-        .distinct()
-        .join(on_release, "recording_msid")
+        plays_with(listens, on_release)
         .groupBy("release_msid", "user_name")
         .agg(F.count("*").alias("tracks_heard"))
         .groupBy("release_msid", "tracks_heard")
@@ -95,8 +93,7 @@ def monthly_tag_shares(listens: DataFrame, track_tags: DataFrame) -> DataFrame:
     """Each tag's listens, listeners and share of all listens per month, beside its listens the month before."""
     month = month_of("listened_at").alias("listen_month")
     tags = (
-        track_plays(listens, month)
-        .join(track_tags, "recording_msid")
+        plays_with(listens, track_tags.select("recording_msid", "tag"), month)
         .groupBy("listen_month", "tag")
         .agg(F.sum("listen_count").alias("listen_count"), F.count_distinct("user_name").alias("listener_count"))
     )
@@ -117,8 +114,7 @@ def work_listens(listens: DataFrame, track_works: DataFrame, works: DataFrame) -
     share = (1 / F.coalesce("works", F.lit(1))).alias("share")
     links = track_works.join(medleys, "recording_msid", "left").select("recording_msid", "work_mbid", share)
     heard = (
-        track_plays(listens)
-        .join(materialize(links), "recording_msid")
+        plays_with(listens, materialize(links))
         .groupBy("work_mbid")
         .agg(
             F.sum("listen_count").alias("listen_count"),

@@ -9,6 +9,7 @@ from playstats.analytics.plays import with_artist
 from playstats.functions.times import day_of, month_of
 from playstats.operators.frames import total
 from playstats.reports.standard import user_days
+from playstats.scratch import materialize
 
 # HyperLogLog with 2**14 registers: at most about 16 kB per sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
@@ -62,16 +63,19 @@ def daily_listen_quantiles(listens: DataFrame, accuracy: int = 10_000) -> DataFr
 def heavy_tracks(listens: DataFrame, share: float = 0.001) -> DataFrame:
     """The recordings with at least ``share`` of all listens, without shuffling a count for every recording.
 
-    A Misra-Gries summary of ``2 / share`` counters names candidates, and misses no heavy recording whatever
-    the order of the rows. A second scan counts just those, so the estimates are in fact exact.
+    A count-min summary of ``64 / share`` counters comes first. They merge by addition, each in a task of its own,
+    and a recording's counter is never below its count. A second scan counts just the recordings of the heavy
+    counters, one in 64 at most, so the estimates are in fact exact.
     """
-    summary = listens.freqItems(["recording_msid"], support=share / 2)
-    candidates = summary.select(F.explode("recording_msid_freqItems").alias("recording_msid"))
+    counted = listens.select("recording_msid", F.pmod(F.xxhash64("recording_msid"), F.lit(int(64 / share))).alias("cell"))
+    counters = materialize(counted.groupBy("cell").count())
+    # At most 1 / share counters can be this high.
+    heavy = F.broadcast(counters.where(F.col("count") / total(counters, F.sum("count")) >= share))
     return (
-        listens.join(F.broadcast(candidates), "recording_msid", "left_semi")
+        counted.join(heavy, "cell", "left_semi")
         .groupBy("recording_msid")
         .agg(F.count("*").alias("listen_estimate"))
-        .withColumn("total_listens", total(listens, F.count("*")))
+        .withColumn("total_listens", total(counters, F.sum("count")))
         .where(F.col("listen_estimate") / F.col("total_listens") >= share)
     )
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import SESSION_GAP_SECONDS, artist_of, artist_plays, track_plays, with_artist_name
+from playstats.analytics.plays import SESSION_GAP_SECONDS, artist_of, artist_plays, plays_with, with_artist_name
 from playstats.functions.numbers import percent
 from playstats.functions.times import day_of, month_of, time_slot
 from playstats.operators.frames import total
@@ -21,8 +21,7 @@ def user_summary(listens: DataFrame, tracks: DataFrame) -> DataFrame:
         F.max("listened_at").alias("last_listen"),
     )
     variety = (
-        track_plays(listens)
-        .join(artist_of(tracks), "recording_msid", "left")
+        plays_with(listens, artist_of(tracks), how="left")
         .groupBy("user_name")
         .agg(F.count("*").alias("recording_count"), F.count_distinct("artist_msid").alias("artist_count"))
     )
@@ -90,8 +89,7 @@ def monthly_discovery(listens: DataFrame, tracks: DataFrame) -> DataFrame:
         return F.col("listen_month") == F.min("listen_month").over(Window.partitionBy("user_name", item))
 
     per_artist = (
-        track_plays(listens, month_of("listened_at").alias("listen_month"))
-        .join(artist_of(tracks), "recording_msid")
+        plays_with(listens, artist_of(tracks), month_of("listened_at").alias("listen_month"))
         .withColumn("is_new", is_first_month("recording_msid"))
         .groupBy("user_name", "listen_month", "artist_msid")
         .agg(

@@ -30,6 +30,12 @@ def track_plays(listens: DataFrame, *period: Column) -> DataFrame:
     return listens.groupBy(*period, "user_name", "recording_msid").agg(F.count("*").alias("listen_count"))
 
 
+def plays_with(listens: DataFrame, details: DataFrame, *period: Column, how: str = "inner") -> DataFrame:
+    """``track_plays`` joined to a table with any number of rows per recording. A hit is spread over many tasks."""
+    plays = track_plays(listens, *period)
+    return join_dimension(plays, details, "recording_msid", spread_by="user_name", how=how, like=listens)
+
+
 def artist_plays(listens: DataFrame, tracks: DataFrame, *period: Column) -> DataFrame:
     """``listen_count`` per user and artist, and per period if one is given."""
     grouped = with_artist(listens, tracks).groupBy(*period, "user_name", "artist_msid")

@@ -6,38 +6,38 @@ passes (Bögeholz, Brand and Todor, "In-database connected component analysis",
 every task collapses the components that it can see among its own edges, which saves most passes.
 """
 
+import math
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.files import Location
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.joins import join_dimension
+from playstats.scratch import materialize, transient
+from playstats.session import with_settings
 
 
-def connected_components(edges: DataFrame, result_folder: Location | None = None) -> DataFrame:
+@transient
+def connected_components(edges: DataFrame, edges_per_task: int = 250_000) -> DataFrame:
     """``node`` and ``component``, its lowest connected node, for every node that is linked to another.
 
-    ``edges`` has two columns of nodes. Direction, repeats and loops do not matter. The result is written to
-    ``result_folder``, or else to a new scratch folder.
+    ``edges`` has two columns of nodes. Direction, repeats and loops do not matter. As the graph shrinks, it is
+    gathered in fewer tasks of about ``edges_per_task`` each, so its last remains take no passes of their own.
     """
-    with temporary_folder(edges.sparkSession) as folder:
-        edges = materialize(_simplified(edges.toDF("a", "b")), folder)
-        merges = []
-        for seed in count():
-            merges.append(materialize(_merge_targets(edges, seed), folder))
-            edges = materialize(_contracted(edges, merges[-1]), folder)
-            if edges.isEmpty():
-                break
-        roots = merges.pop()
-        for earlier in reversed(merges):
-            onward = earlier.join(roots.toDF("target", "root"), "target", "left")
-            roots = materialize(onward.select("node", F.coalesce("root", "target").alias("target")), folder)
-        lowest = materialize(roots.groupBy("target").agg(F.min("node").alias("component")), folder)
-        return materialize(roots.join(lowest, "target").select("node", "component"), result_folder)
+    edges, merges = materialize(_simplified(edges.toDF("a", "b"))), []
+    while remaining := edges.count():
+        batched = with_settings(edges, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(edges_per_task)})
+        gathered = batched.coalesce(math.ceil(remaining / edges_per_task))
+        merges.append(materialize(_merge_targets(gathered, seed=len(merges))))
+        edges = materialize(_contracted(edges, merges[-1]))
+    roots = merges.pop() if merges else edges.toDF("node", "target")
+    for earlier in reversed(merges):
+        onward = join_dimension(earlier, roots.toDF("target", "root"), "target", spread_by="node", how="left")
+        roots = materialize(onward.select("node", F.coalesce("root", "target").alias("target")))
+    lowest = materialize(roots.groupBy("target").agg(F.min("node").alias("component")))
+    return join_dimension(roots, lowest, "target", spread_by="node").select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

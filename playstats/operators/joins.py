@@ -1,6 +1,6 @@
 """Finding the keys that hold much of a huge table, and joining such a table to a dimension."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.frames import estimated_bytes, total
@@ -17,6 +17,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= threshold
 
 
+def pieces_for(rows: DataFrame, share: Column) -> Column:
+    """Into how many pieces a key must be cut that has the given share of ``rows``."""
+    return F.ceil(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LARGEST_PIECE)
+
+
 def hot_keys(rows: DataFrame, key: str, sample: float = 0.01) -> DataFrame:
     """The keys that are too frequent for one task, with the number of ``_pieces`` to cut each into.
 
@@ -24,25 +29,32 @@ def hot_keys(rows: DataFrame, key: str, sample: float = 0.01) -> DataFrame:
     table is written down, so that all its readers agree. It is marked for broadcast, since fewer than
     ``1 / _LARGEST_PIECE`` keys per shuffle partition can be that frequent.
     """
-    pieces_in_all = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / _LARGEST_PIECE
     counts = rows.select(key).sample(sample, seed=0).groupBy(key).count()
-    pieces = F.ceil(F.col("count") / total(counts, F.sum("count")) * pieces_in_all).alias("_pieces")
-    return F.broadcast(materialize(counts.select(key, pieces).where("_pieces > 1")))
+    pieces = pieces_for(rows, F.col("count") / total(counts, F.sum("count"))).alias("_pieces")
+    return F.broadcast(materialize(counts.select(key, pieces).where("_pieces > 1").repartition(1)))
 
 
 def join_dimension(
-    facts: DataFrame, dimension: DataFrame, key: str, spread_by: str, how: str = "inner", sample: float = 0.01
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    sample: float = 0.01,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left or anti join on ``key``, with the same result as a plain one and no overloaded task.
 
     A dimension within Spark's broadcast threshold is left to Spark. Otherwise the facts of each hot key are cut
     into pieces by the hash of ``spread_by``, and that key's dimension row is repeated for every piece. Finding the
-    hot keys takes an extra scan, so ``facts`` should be cheap to read.
+    hot keys takes an extra scan, so if ``facts`` is costly, name a cheap table with keys ``like`` its own.
     """
     if fits_broadcast(dimension):
         return facts.join(dimension, key, how)
-    hot, pieces = hot_keys(facts, key, sample), F.coalesce("_pieces", F.lit(1))
-    left = facts.join(hot, key, "left").select(*facts.columns, F.pmod(F.xxhash64(spread_by), pieces).alias("_piece"))
+    hot, pieces = hot_keys(facts if like is None else like, key, sample), F.coalesce("_pieces", F.lit(1))
+    # A null key matches nothing, so its rows may go anywhere.
+    piece = F.when(F.isnull(key), F.xxhash64(spread_by)).otherwise(F.pmod(F.xxhash64(spread_by), pieces))
+    left = facts.join(hot, key, "left").select(*facts.columns, piece.alias("_piece"))
     every_piece = F.explode(F.sequence(F.lit(0), pieces - 1)).alias("_piece")
     right = dimension.join(hot, key, "left").select(*dimension.columns, every_piece)
     return left.join(right, [key, "_piece"], how).drop("_piece")

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import with_artist_name
 from playstats.files import Location, publish
 from playstats.model import CREATED_AT, LISTENS
 from playstats.operators.joins import join_dimension
@@ -14,12 +13,10 @@ from playstats.sources.monthly import MONTH, read_months
 def track_details(tracks: DataFrame, artists: DataFrame, releases: DataFrame, track_tags: DataFrame) -> DataFrame:
     """One row per recording that has a track or a tag, with its names and its ``tags`` in order."""
     tags = track_tags.groupBy("recording_msid").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
-    return (
-        with_artist_name(tracks, artists)
-        .join(releases, "release_msid", "left")
-        .join(tags, "recording_msid", "full")
-        .select("recording_msid", "track_name", "artist_msid", "artist_name", "release_name", "tags")
-    )
+    for parents, key, name in ((artists, "artist_msid", "artist_name"), (releases, "release_msid", "release_name")):
+        tracks = join_dimension(tracks, parents.select(key, name), key, spread_by="recording_msid", how="left")
+    details = tracks.join(tags, "recording_msid", "full")
+    return details.select("recording_msid", "track_name", "artist_msid", "artist_name", "release_name", "tags")
 
 
 def publish_listen_history(listens: DataFrame, details: DataFrame, folder: Location) -> DataFrame:

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playstats.functions.numbers import or_zero, percent
 from playstats.operators.components import connected_components
 from playstats.operators.edit_distance import pairs_within_one_edit
+from playstats.operators.joins import join_dimension
 from playstats.operators.keys import flag_present
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 OPTIONAL_DETAILS = (
     "release_msid",
@@ -66,29 +67,36 @@ def duplicate_titles(tracks: DataFrame, min_length: int = 5) -> DataFrame:
     return pairs_within_one_edit(titled, "artist_msid", "recording_msid", "title")
 
 
-def recording_clusters(tracks: DataFrame, listens: DataFrame) -> DataFrame:
-    """Group the track keys that are one recording, linked by any chain of shared identifiers.
-
-    Every track gets the lowest key of its cluster as ``canonical_msid``, and the cluster's size and listens.
-    """
+def same_recordings(tracks: DataFrame) -> DataFrame:
+    """The tracks that a chain of shared identifiers links to another, with their lowest key as ``canonical_msid``."""
     identifiers = tracks.unpivot("recording_msid", RECORDING_IDENTIFIERS, "kind", "value").where("value != ''")
+    identifier = F.struct("kind", "value").alias("identifier")
     # Linking each track to the lowest key with the same identifier connects them all without forming pairs.
     shared = (
-        identifiers.groupBy("kind", "value")
+        identifiers.groupBy(identifier)
         .agg(F.min("recording_msid").alias("lowest"), F.count("*").alias("tracks"))
         .where("tracks > 1")
     )
-    links = identifiers.join(materialize(shared), ["kind", "value"]).select("recording_msid", "lowest")
-    components = connected_components(links).toDF("recording_msid", "canonical_msid")
+    values = identifiers.select("recording_msid", identifier)
+    links = join_dimension(values, materialize(shared), "identifier", spread_by="recording_msid")
+    return connected_components(links.select("recording_msid", "lowest")).toDF("recording_msid", "canonical_msid")
+
+
+@transient
+def recording_clusters(tracks: DataFrame, listens: DataFrame) -> DataFrame:
+    """Group the track keys that are one recording, linked by any chain of shared identifiers.
+
+    Every track gets the lowest key of its cluster as ``canonical_msid``, and the cluster's size and listens.
+    """
     members = materialize(
         _with_listens(tracks.select("recording_msid"), listens)
-        .join(components, "recording_msid", "left")
+        .join(same_recordings(tracks), "recording_msid", "left")
         .withColumn("canonical_msid", F.coalesce("canonical_msid", "recording_msid"))
     )
     clusters = members.groupBy("canonical_msid").agg(
         F.count("*").alias("cluster_size"), F.sum("listens").alias("cluster_listens")
     )
-    return members.join(materialize(clusters), "canonical_msid").select(
+    return join_dimension(members, materialize(clusters), "canonical_msid", spread_by="recording_msid").select(
         "recording_msid", "canonical_msid", "cluster_size", "cluster_listens"
     )
 
