@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from playstats.analytics.habits import favourite_artists
 from playstats.analytics.plays import artist_plays, artist_transitions, track_transitions, with_artist_name
 from playstats.operators.communities import item_communities
+from playstats.operators.joins import join_dimension
 from playstats.operators.pagerank import pagerank
 from playstats.operators.ranking import top_per_group
 from playstats.operators.set_similarity import similar_sets
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 
 def next_tracks(listens: DataFrame, n: int = 3) -> DataFrame:
@@ -26,6 +27,7 @@ def next_tracks(listens: DataFrame, n: int = 3) -> DataFrame:
     )
 
 
+@transient
 def similar_artists(
     listens: DataFrame, tracks: DataFrame, n: int = 5, favourites: int = 10, min_shared_fans: int = 2
 ) -> DataFrame:
@@ -61,6 +63,7 @@ def artist_rank(listens: DataFrame, tracks: DataFrame, iterations: int = 20) ->
     return pagerank(edges, iterations).withColumnRenamed("node", "artist_msid")
 
 
+@transient
 def artist_communities(listens: DataFrame, tracks: DataFrame, artists: DataFrame) -> DataFrame:
     """Divide the artists that were heard into scenes that share many listeners.
 
@@ -74,7 +77,7 @@ def artist_communities(listens: DataFrame, tracks: DataFrame, artists: DataFrame
     scenes = with_artist_name(scenes, artists).withColumnsRenamed(
         {"artist_msid": "scene_msid", "artist_name": "scene_name"}
     )
-    members = placed.withColumnRenamed("item", "artist_msid").join(materialize(scenes), "community")
+    members = join_dimension(placed, materialize(scenes), "community", "item").withColumnRenamed("item", "artist_msid")
     return with_artist_name(members, artists).select(
         "artist_msid",
         "artist_name",

@@ -1,8 +1,8 @@
 """Communities in a graph of members and the items they chose.
 
-Members and items take turns in joining the community with which they share the most links beyond what
-chance would give. No turn lowers the graph's bipartite modularity (Barber, 2007), so the labels settle.
-The work is linear in the links: pairs of items are never formed.
+Members and items take turns in joining the community with which they share the most links beyond what chance
+would give. A node stays where it is on a tie, so its moves raise the graph's bipartite modularity (Barber, 2007),
+and the turns end with nothing left to move. The work is linear in the links: pairs of items are never formed.
 """
 
 import logging
@@ -10,52 +10,51 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.joins import join_dimension
+from playstats.scratch import materialize, materialize_all, transient
 
 log = logging.getLogger(__name__)
 
 
-def item_communities(links: DataFrame, max_iterations: int = 20, tolerance: float = 0.01) -> DataFrame:
-    """Divide items into communities whose number follows from the data.
+@transient
+def item_communities(links: DataFrame) -> DataFrame:
+    """Divide items into communities whose number follows from the data, such that no node gains by moving.
 
     Args:
         links: Distinct rows of two columns, a member and an item.
-        max_iterations: The most turns that each side gets.
-        tolerance: Stop once the items that move in an iteration have at most this share of the links.
 
     Returns:
         ``item``, the number of its ``community``, its ``links``, and its ``links_inside`` the community.
     """
-    with temporary_folder(links.sparkSession) as folder:
-        links = materialize(links.toDF("member", "item").withColumn("member", F.xxhash64("member")), folder)
-        link_count = max(links.count(), 1)
-        members, items = (
-            materialize(links.groupBy(side).agg(F.count("*").alias(f"{side}_links")), folder)
-            for side in ("member", "item")
-        )
-        links = materialize(links.join(members, "member").join(items, "item"), folder)
-        items = items.toDF("item", "links").withColumn("community", F.xxhash64("item"))
-        for _ in range(max_iterations):
-            before = items.select("item", F.col("community").alias("before"))
-            members = materialize(_best_communities(links, "member", items, link_count), folder)
-            items = materialize(_best_communities(links, "item", members, link_count), folder)
-            # Modularity can stall while labels still move, so it is the moves that decide when to stop.
-            moved = F.when(F.col("community") != F.col("before"), F.col("links"))
-            shares = [F.coalesce(F.sum(amount) / link_count, F.lit(0)) for amount in (moved, "surplus")]
-            moved_share, modularity = items.join(before, "item").agg(*shares).first()
-            log.info("modularity %.4f after items with %.1f%% of the links moved", modularity, 100 * moved_share)
-            if moved_share <= tolerance:
-                break
-        return materialize(items.select("item", "community", "links", "links_inside"))
-
-
-def _best_communities(links: DataFrame, side: str, others: DataFrame, link_count: int) -> DataFrame:
-    """Give every node of one side the best of the communities that its neighbours, ``others``, are in."""
-    other_side = "item" if side == "member" else "member"
-    chances = others.groupBy("community").agg((F.sum("links") / link_count).alias("chance"))
-    labels = others.join(chances, "community").select(other_side, "community", "chance")
-    node = (side, F.col(f"{side}_links").alias("links"))
-    shared = links.join(labels, other_side).groupBy(*node, "community", "chance").count()
-    surplus = F.col("count") - F.col("links") * F.col("chance")
-    best = F.max(F.struct(surplus.alias("surplus"), "community", "links", F.col("count").alias("links_inside")))
-    return shared.groupBy(side).agg(best.alias("best")).select(side, "best.*")
+    links = materialize(links.toDF("member", "item").withColumn("member", F.xxhash64("member")))
+    return settle(links)[1].select("item", "community", "links", "links_inside")
+
+
+def settle(links: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The members and the items of ``links`` with their ``community``, once no item moves any more."""
+    link_count = links.count()
+    members, items = materialize_all(*(links.groupBy(side).agg(F.count("*").alias("links")) for side in links.columns))
+    members, items = members.withColumn("community", F.lit(None)), items.withColumn("community", F.xxhash64("item"))
+    while True:
+        members = materialize(_best_communities(links, members, items, link_count))
+        items = materialize(_best_communities(links, items, members, link_count))
+        moved = items.where("moved").count()
+        log.info("%d items moved to another community", moved)
+        if not moved:
+            return members, items
+
+
+def _best_communities(links: DataFrame, nodes: DataFrame, others: DataFrame, link_count: int) -> DataFrame:
+    """Give all ``nodes`` of one side the best of the communities that their neighbours, ``others``, are in."""
+    side, other_side = nodes.columns[0], others.columns[0]
+    volumes = others.groupBy("community").agg(F.sum("links").alias("volume"))
+    labels = join_dimension(others, materialize(volumes), "community", spread_by=other_side)
+    labelled = join_dimension(links, materialize(labels.select(other_side, "community", "volume")), other_side, side)
+    shared = labelled.groupBy(side, "community", "volume").agg(F.count("*").alias("links_inside"))
+    # The surplus is scaled to a whole number, so that rounding can neither make nor break a tie.
+    inside, own_links = (F.col(name).cast("decimal(18)") for name in ("links_inside", "links"))
+    surplus = inside * link_count - own_links * F.col("volume")
+    stays = F.col("community").eqNullSafe(F.col("before"))
+    choices = shared.join(nodes.select(side, "links", F.col("community").alias("before")), side)
+    best = F.max(F.struct(surplus, stays, "community", "links", "links_inside", (~stays).alias("moved"))).alias("best")
+    return choices.groupBy(side).agg(best).select(side, "best.community", "best.links", "best.links_inside", "best.moved")

@@ -1,59 +1,69 @@
 """Weighted PageRank.
 
-The score of the nodes without outgoing edges is normally summed and fed back after each iteration, which takes
-a job of its own every time. Here an extra node, the hub, carries that sum through the graph. An iteration is
-then one join and one sum, and several run in one job that shuffles the edges once.
+Random jumps and the score of nodes without outgoing edges both land evenly on all nodes. So after any number of
+iterations, the scores are a weighted sum of waves: what an even start has become after 0, 1, 2, ... steps along the
+edges alone. A wave needs no sum over all nodes, so several run in one job that shuffles the edges once. Their
+weights follow afterwards from their masses, one number per wave.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.operators.frames import total
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.frames import union_all
+from playstats.operators.joins import join_dimension, pieces_for
+from playstats.scratch import materialize, transient
 
-_HUB = -1
 _ITERATIONS_PER_JOB = 5
 
 
+@transient
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``node`` and ``score`` after a fixed number of iterations from an even start. Scores add up to 1.
 
     ``edges`` has one row per ``source`` and ``target``, with a positive ``weight``. A node without outgoing edges
-    spreads its score evenly over all nodes.
+    spreads its score evenly over all nodes. The edges of a node that has very many are cut into pieces.
     """
-    with temporary_folder(edges.sparkSession) as folder:
-        edges = materialize(edges.select("source", "target", "weight"), folder)
-        ends = edges.select("source", "weight").union(edges.select("target", F.lit(0))).toDF("node", "weight")
-        nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"))
-        nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()), folder)
-        shares = materialize(_shares_with_hub(edges, nodes), folder)
-
-        # The hub's edges have the even share 1/N, which is also how scores start and how random jumps land.
-        is_from_hub = F.col("id") == _HUB
-        flow = F.col("share") * (damping * F.col("score") + F.when(is_from_hub, 1 - damping).otherwise(0))
-        scores = shares.where(is_from_hub).select("to", "share").toDF("id", "score")
-        for done in range(iterations):
-            if done and done % _ITERATIONS_PER_JOB == 0:
-                scores = materialize(scores, folder)
-            scores = shares.join(scores.hint("merge"), "id").groupBy("to").agg(F.sum(flow)).toDF("id", "score")
-        return materialize(nodes.join(scores, "id").select("node", "score"))
-
-
-def _shares_with_hub(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``id``, ``to`` and the ``share`` of its score that the one gives to the other.
-
-    The hub gives to all nodes evenly, and receives a copy of whatever a node without outgoing edges receives.
-    """
-    own = edges.join(nodes, F.col("source") == F.col("node")).select(
-        "id", F.col("target").alias("node"), (F.col("weight") / F.col("outgoing")).alias("share")
-    )
-    from_hub = nodes.select(F.lit(_HUB), "node", 1 / total(nodes, F.count("*")))
-    to_nodes = own.union(from_hub).join(nodes.withColumnRenamed("id", "to"), "node")
-    is_dead_end = F.col("outgoing") == 0
-    # The hub's edge to itself is kept even if it carries nothing, so that the hub always has a score.
-    to_hub = (
-        to_nodes.where(is_dead_end | (F.col("id") == _HUB))
-        .groupBy("id", F.lit(_HUB).alias("to"))
-        .agg(F.sum(F.when(is_dead_end, F.col("share")).otherwise(0)))
+    edges = materialize(edges.select("source", "target", "weight"))
+    ends = edges.select("source", "weight").union(edges.select("target", F.lit(None))).toDF("node", "weight")
+    pieces = pieces_for(edges, F.count("weight") / max(edges.count(), 1)).alias("pieces")
+    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outgoing"), pieces)
+    nodes = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    shares = materialize(_shares(edges, nodes, damping))
+
+    written = [nodes.select("id", "pieces", F.lit(1 / max(nodes.count(), 1)).alias("score"), F.lit(0).alias("steps"))]
+    for done in range(0, iterations, _ITERATIONS_PER_JOB):
+        waves = [written[-1].where(F.col("steps") == done)]
+        for steps in range(done + 1, min(done + _ITERATIONS_PER_JOB, iterations) + 1):
+            waves.append(_next_wave(waves[-1], shares).withColumn("steps", F.lit(steps)))
+        written.append(materialize(union_all(waves[1:])))
+
+    waves = union_all(written)
+    weights = _wave_weights(dict(waves.groupBy("steps").agg(F.sum("score")).collect()), iterations)
+    scores = waves.groupBy("id").agg(F.sum(F.col("score") * F.get(F.lit(weights), "steps")).alias("score"))
+    return nodes.join(scores, "id").select("node", "score")
+
+
+def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """Per edge: its source's ``id`` and ``piece``, its target as ``to`` and ``to_pieces``, and the ``share`` it takes."""
+    leaving = join_dimension(edges, nodes.withColumnRenamed("node", "source"), "source", spread_by="target").select(
+        "id",
+        F.pmod(F.xxhash64("target"), F.col("pieces")).alias("piece"),
+        "target",
+        (damping * F.col("weight") / F.col("outgoing")).alias("share"),
     )
-    return to_nodes.select("id", "to", "share").union(to_hub)
+    targets = nodes.select("node", "id", "pieces").toDF("target", "to", "to_pieces")
+    return join_dimension(leaving, targets, "target", spread_by="id").drop("target")
+
+
+def _next_wave(wave: DataFrame, shares: DataFrame) -> DataFrame:
+    every_piece = F.explode(F.sequence(F.lit(0), F.greatest(F.col("pieces") - 1, F.lit(0)))).alias("piece")
+    flowing = shares.join(wave.select("id", "score", every_piece).hint("merge"), ["id", "piece"])
+    return flowing.groupBy("to", "to_pieces").agg(F.sum(F.col("share") * F.col("score"))).toDF("id", "pieces", "score")
+
+
+def _wave_weights(masses: dict[int, float], iterations: int) -> list[float]:
+    """The weight of each wave by its steps. Each iteration ages all waves, and starts one with the mass they lost."""
+    weights = [1.0]
+    for _ in range(iterations):
+        weights.insert(0, 1.0 - sum(weight * masses.get(steps, 0) for steps, weight in enumerate(weights, start=1)))
+    return weights

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playstats.operators.calendar import trailing_distinct
-from playstats.operators.communities import item_communities
+from playstats.operators.communities import item_communities, settle
 from playstats.operators.components import connected_components
 from playstats.operators.edit_distance import pairs_within_one_edit
 from playstats.operators.joins import join_dimension
@@ -145,9 +145,9 @@ def test_components_with_a_long_chain_and_a_hub(spark, chance):
     chain, star, ring = names[:200], names[200:390], names[390:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], *zip(ring, ring[1:] + ring[:1])]
     edges += [(b, a) for a, b in edges[::7]] + [("alone", "alone")]
-    # With this many partitions no task sees a whole component, so several passes are needed.
+    # With so few edges at a time no task sees a whole component, so several passes are needed.
     with using_settings(spark, KEEP_PARTITIONS):
-        components = connected_components(frame(spark, "a string, b string", edges))
+        components = connected_components(frame(spark, "a string, b string", edges), edges_per_task=20)
     assert_rows(components, [(node, min(group)) for group in (chain, star, ring) for node in group])
 
 
@@ -177,6 +177,17 @@ def test_planted_communities_are_found_despite_an_item_that_everybody_has(spark,
     assert placed[99].links == 90 and placed[99].links_inside < 35
 
 
+def test_no_node_of_settled_communities_gains_by_moving(spark, chance):
+    links = sorted({(chance.randrange(150), chance.randrange(40)) for _ in range(700)})
+    labels = [{row[0]: row.community for row in side.collect()} for side in settle(frame(spark, "member int, item int", links))]
+    for own, other, edges in ((*labels, links), (*labels[::-1], [link[::-1] for link in links])):
+        volumes = Counter(other[end] for _, end in edges)
+        for node, community in own.items():
+            inside = Counter(other[end] for start, end in edges if start == node)
+            surplus = {label: inside[label] * len(edges) - inside.total() * volumes[label] for label in volumes}
+            assert surplus[community] == max(surplus.values())
+
+
 def test_similar_sets_are_exact_and_splitting_buckets_loses_none(spark, chance):
     sets = {f"copy {number}": set(range(12)) for number in range(4)} | {"": set(range(13)), "small": {0, 1}}
     for number in range(80):
