@@ -6,14 +6,16 @@ the quality queries return it.
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.functions.times import moment
 from playstats.learning import embeddings, lapses, tag_suggestions, tastes
-from playstats.learning.recommendations import Recommender, count_hits
-from playstats.scratch import materialize
+from playstats.learning.recommendations import count_hits, most_popular_unheard, recommend
+from playstats.scratch import transient
+from playstats.session import run_together
 from playstats.sources.dataset import read_table, read_tables
 
 log = logging.getLogger(__name__)
@@ -24,21 +26,25 @@ LAPSE_CUTOFF = date(2019, 4, 17)
 HELD_OUT_ENDINGS = ["0", "1", "2"]
 
 
+@transient
 def recommend_tracks(spark: SparkSession, folder: str) -> DataFrame:
     """Ten unheard tracks for each user, learned from the listens before April 2019."""
     return _logged("recommendations", *_recommendations(spark, folder))
 
 
+@transient
 def recommendation_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How many recommended tracks were played from April 2019 on, beside the hits of plain popularity."""
     return _recommendations(spark, folder)[1]
 
 
+@transient
 def predict_lapsed_users(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's probability of not listening in the two weeks from 2019-04-17."""
     return _logged("lapse model", *_lapses(spark, folder))
 
 
+@transient
 def lapse_model_quality(spark: SparkSession, folder: str) -> DataFrame:
     """How well the lapse probabilities rank the users who really stopped above those who stayed."""
     return _lapses(spark, folder)[1]
@@ -49,6 +55,7 @@ def suggest_track_tags(spark: SparkSession, folder: str) -> DataFrame:
     return _logged("tag suggestions", *_tag_suggestions(spark, folder))
 
 
+@transient
 def tag_suggestion_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The share of the tracks with held-out tags for which one of those is suggested."""
     return _tag_suggestions(spark, folder)[1]
@@ -67,9 +74,9 @@ def track_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def _recommendations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     listens = read_table(spark, folder, "listens")
     is_earlier = F.col("listened_at") < moment(RECOMMENDATION_CUTOFF)
-    model = Recommender.train(listens.where(is_earlier))
-    recommended = materialize(model.recommend())
-    return recommended, count_hits(recommended, model.baseline(), listens.where(~is_earlier))
+    methods = [partial(method, listens.where(is_earlier)) for method in (recommend, most_popular_unheard)]
+    recommended, baseline = run_together(spark, methods)
+    return recommended, count_hits(recommended, baseline, listens.where(~is_earlier))
 
 
 def _lapses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +88,7 @@ def _lapses(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
 def _tag_suggestions(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     tracks, track_tags, listens = read_tables(spark, folder, "tracks", "track_tags", "listens")
     is_held_out = F.right("recording_msid", F.lit(1)).isin(HELD_OUT_ENDINGS)
-    suggestions = materialize(tag_suggestions.suggest_tags(tracks, track_tags.where(~is_held_out), listens))
+    suggestions = tag_suggestions.suggest_tags(tracks, track_tags.where(~is_held_out), listens)
     return suggestions, tag_suggestions.suggestion_quality(suggestions, track_tags.where(is_held_out))
 
 

@@ -1,77 +1,38 @@
-"""Recommending unheard tracks with a nearest-neighbour model of what is played together.
+"""Recommending unheard tracks from what listeners with similar plays have heard.
 
-The model keeps for each track its strongest neighbours in listening sessions. A user's score for a track
-adds up those strengths over everything the user played. Unlike scoring every user against every track,
-training and scoring are both linear in the plays.
+Listeners are divided into a few groups, and all tracks are ranked within each by their share of its listeners. A
+user who heard ``n`` recordings finds the ``k`` best unheard ones among the first ``n + k`` of the group's ranking.
+So the lists are exact for the model, and training and scoring are both linear in the plays.
 """
 
-from __future__ import annotations
-
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import played_together, track_plays
-from playstats.operators.frames import total, union_all
+from playstats.analytics.plays import track_plays
+from playstats.learning.listener_groups import listener_groups
+from playstats.operators.frames import total
+from playstats.operators.joins import join_dimension
 from playstats.operators.numbering import number_rows
 from playstats.operators.ranking import top_per_group
-from playstats.scratch import materialize, materialize_all
+from playstats.scratch import materialize, transient
 
+# A group counts as if it had so many more listeners of average taste, which steadies the shares in a small one.
+PRIOR_LISTENERS = 20
 _RANKS_PER_ROW = 10_000
 
 
-@dataclass(frozen=True)
-class Recommender:
-    """A trained model. Inside it a recording goes by its ``rank``, which is far cheaper to shuffle than its key.
-
-    Attributes:
-        k: The length of each user's list.
-        catalog: Each recording's ``rank`` by number of listeners, from 0.
-        plays: ``listen_count`` per user and rank.
-        neighbours: The ``strength`` with which a rank speaks for a ``neighbour``.
-        popular: For each user, the ``k`` best ranks that they have not heard.
-    """
-
-    k: int
-    catalog: DataFrame
-    plays: DataFrame
-    neighbours: DataFrame
-    popular: DataFrame
-
-    @classmethod
-    def train(cls, listens: DataFrame, k: int = 10, neighbours_per_track: int = 20) -> Recommender:
-        """Learn from listens."""
-        plays, together = materialize_all(track_plays(listens), played_together(listens))
-        audiences = plays.groupBy("recording_msid").agg(F.count("*").alias("listeners"))
-        catalog = number_rows(audiences, [F.desc("listeners"), "recording_msid"], "rank")
-        plays, neighbours = materialize_all(
-            plays.join(catalog, "recording_msid").select("user_name", "rank", "listen_count"),
-            _strongest_neighbours(together, catalog, neighbours_per_track),
-        )
-        return cls(k, catalog, plays, neighbours, materialize(_most_popular_unheard(plays, k)))
+@transient
+def recommend(listens: DataFrame, k: int = 10, groups: int = 16) -> DataFrame:
+    """For each user, the ``k`` unheard recordings with the highest ``score`` in their group, and their ``position``."""
+    plays = materialize(track_plays(listens))
+    return _best_unheard(plays, listener_groups(plays, groups), k)
 
-    def recommend(self) -> DataFrame:
-        """For each user, the ``k`` unheard recordings with the highest ``score``, with their ``position``.
 
-        Popular recordings, at a score of 0, fill the lists of users about whom the model knows too little.
-        """
-        votes = self.plays.join(self.neighbours, "rank").select(
-            "user_name", F.col("neighbour").alias("rank"), (F.log1p("listen_count") * F.col("strength")).alias("score")
-        )
-        # Rounding keeps the order in which a sum was added up from deciding a tie.
-        scores = (
-            union_all([votes, self.popular.withColumn("score", F.lit(0.0)), self.plays])
-            .groupBy("user_name", "rank")
-            .agg(F.round(F.sum("score"), 9).alias("score"), F.sum("listen_count").alias("times_heard"))
-            .where(F.col("times_heard").isNull())
-        )
-        best = top_per_group(scores, ["user_name"], [F.desc("score"), "rank"], self.k)
-        return best.join(self.catalog, "rank").select("user_name", "position", "recording_msid", "score")
-
-    def baseline(self) -> DataFrame:
-        """What plain popularity would recommend: each user's ``k`` unheard recordings with the most listeners."""
-        return self.popular.join(self.catalog, "rank").select("user_name", "recording_msid")
+@transient
+def most_popular_unheard(listens: DataFrame, k: int = 10) -> DataFrame:
+    """What plain popularity would recommend: each user's ``k`` unheard recordings with the most listeners."""
+    plays = materialize(track_plays(listens))
+    return _best_unheard(plays, materialize(plays.select("user_name", F.lit(0).alias("group")).distinct()), k)
 
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataFrame) -> DataFrame:
@@ -87,25 +48,28 @@ def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataF
     )
 
 
-def _strongest_neighbours(together: DataFrame, catalog: DataFrame, n: int) -> DataFrame:
-    """A neighbour's strength is its share of the plays next to a track, times the square root of its audience."""
-    pulls = together.join(catalog, F.col("target") == F.col("recording_msid")).select(
-        "source", F.col("rank").alias("neighbour"), (F.col("weight") * F.sqrt("listeners")).alias("pull")
-    )
-    return (
-        top_per_group(pulls, ["source"], [F.desc("pull"), "neighbour"], n)
-        .join(together.groupBy("source").agg(F.sum("weight").alias("weight")), "source")
-        .join(catalog.withColumnRenamed("recording_msid", "source"), "source")
-        .select("rank", "neighbour", (F.col("pull") / F.col("weight")).alias("strength"))
-    )
-
+def _best_unheard(plays: DataFrame, users: DataFrame, k: int) -> DataFrame:
+    heard = materialize(join_dimension(plays, users, "user_name", spread_by="recording_msid").drop("listen_count"))
+    rankings = materialize(number_rows(_shares(heard, users), ["group", F.desc("score"), "recording_msid"], "rank"))
+    # One row per group.
+    extents = F.broadcast(rankings.groupBy("group").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom")))
 
-def _most_popular_unheard(plays: DataFrame, k: int) -> DataFrame:
-    """A user who heard ``n`` recordings finds the ``k`` best unheard ones among the first ``n + k`` ranks."""
-    users = plays.groupBy("user_name").count()
-    users = users.withColumn("last", F.least(F.col("count") + k - 1, total(plays, F.max("rank"))))
-    blocks = users.withColumn("first", F.explode(F.sequence(F.lit(0), "last", F.lit(_RANKS_PER_ROW))))
+    reach = heard.groupBy("user_name", "group").count().join(extents, "group")
+    reach = reach.withColumn("last", F.least(F.col("top") + F.col("count") + k - 1, "bottom"))
+    blocks = reach.withColumn("first", F.explode(F.sequence("top", "last", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last"))
-    tried = blocks.select("user_name", F.explode(ranks).alias("rank"))
-    unheard = tried.join(plays, ["user_name", "rank"], "left_anti")
-    return top_per_group(unheard, ["user_name"], ["rank"], k).drop("position")
+    tried = blocks.repartition("user_name", "first").select("user_name", F.explode(ranks).alias("rank"))
+    scored = join_dimension(tried, rankings, "rank", spread_by="user_name")
+    unheard = scored.join(heard, ["user_name", "recording_msid"], "left_anti")
+    return top_per_group(unheard, ["user_name"], ["rank"], k).select("user_name", "position", "recording_msid", "score")
+
+
+def _shares(heard: DataFrame, users: DataFrame) -> DataFrame:
+    """For every ``group`` and every recording, as ``score``, the smoothed share of the group that heard it."""
+    counts = heard.groupBy("recording_msid", "group").count().groupBy("recording_msid")
+    by_group = F.map_from_entries(F.collect_list(F.struct("group", "count"))).alias("by_group")
+    sizes = total(users.groupBy("group").count(), F.collect_list(F.struct("group", "count")))
+    audiences = counts.agg(by_group, F.sum("count").alias("listeners")).withColumn("sizes", sizes)
+    assumed = PRIOR_LISTENERS * F.col("listeners") / total(users, F.count("*"))
+    score = (F.zeroifnull(F.col("by_group")[F.col("group")]) + assumed) / (F.col("count") + PRIOR_LISTENERS)
+    return audiences.select("*", F.inline("sizes")).select("group", "recording_msid", score.alias("score"))

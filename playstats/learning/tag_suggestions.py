@@ -1,36 +1,56 @@
 """Suggesting tags for untagged tracks, such as those from the bulk load.
 
-The model learns, for every artist, release and listener, the tags that are typical of their tagged tracks
-and how likely each is. An untagged track is scored by the weighted sum of what its artist, its release and
-its average listener say. The most common tags overall fill the list when they say too little.
+The model learns how likely every tag is among the tagged tracks of each artist, of each release, and of each
+audience, which is the group of listeners that plays a track most. A tag's score for an untagged track is the
+weighted sum of those three and of the tag's share overall.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playstats.analytics.plays import track_plays
+from playstats.learning.listener_groups import listener_groups
 from playstats.operators.frames import total, union_all
+from playstats.operators.joins import join_dimension
 from playstats.operators.keys import flag_present
 from playstats.operators.ranking import top_per_group
-from playstats.scratch import materialize
+from playstats.scratch import materialize, materialize_all, transient
 
 # How much each kind of context counts, and how much a tag's share of all tags.
-CONTEXT_WEIGHTS = {"artist": 0.5, "release": 0.25, "listener": 0.24}
+CONTEXT_WEIGHTS = {"artist_msid": 0.5, "release_msid": 0.25, "audience": 0.24}
 COMMON_WEIGHT = 0.01
 
+# The audience of the tracks that nobody played.
+_NO_AUDIENCE = -1
 
-def suggest_tags(
-    tracks: DataFrame, track_tags: DataFrame, listens: DataFrame, k: int = 3, typical_tags: int = 10
-) -> DataFrame:
-    """For each track that has no row in ``track_tags``, ``k`` tags with their ``position`` and ``score``."""
-    contexts = materialize(_contexts(tracks, listens))
-    model = materialize(_typical_tags(contexts, track_tags, typical_tags))
-    untagged = materialize(tracks.select("recording_msid").join(track_tags, "recording_msid", "left_anti"))
 
-    votes = _votes(contexts.join(untagged, "recording_msid"), model).union(_common_tags(untagged, track_tags, k))
-    # Rounding keeps the order in which a sum was added up from deciding a tie.
-    scores = votes.groupBy("recording_msid", "tag").agg(F.round(F.sum("score"), 9).alias("score"))
-    best = top_per_group(scores, ["recording_msid"], [F.desc("score"), "tag"], k)
-    return best.select("recording_msid", "position", "tag", "score")
+@transient
+def suggest_tags(tracks: DataFrame, track_tags: DataFrame, listens: DataFrame, k: int = 3) -> DataFrame:
+    """For each track that has no row in ``track_tags``, the ``k`` best of all tags with ``position`` and ``score``.
+
+    Tracks with the same artist, release and audience are scored once. A tag that neither the artist nor the release
+    has scores the same for the whole audience, so of those only the audience's ``k`` best can make the list.
+    """
+    described = materialize(_with_contexts(tracks, listens))
+    by_artist, by_release, by_audience = materialize_all(
+        *(_tag_scores(described, track_tags, kind) for kind in CONTEXT_WEIGHTS)
+    )
+    untagged = materialize(described.join(track_tags, "recording_msid", "left_anti"))
+    contexts, background = materialize_all(
+        untagged.select("context", "context.*").distinct(), _background(untagged, by_audience, track_tags)
+    )
+
+    order = [F.desc("score"), "tag"]
+    usual = materialize(top_per_group(background, ["audience"], order, k).select("audience", "tag"))
+    sources = {"artist_msid": by_artist, "release_msid": by_release, "audience": usual}
+    votes = union_all(join_dimension(contexts, scores, kind, spread_by="context") for kind, scores in sources.items())
+    entry = F.struct("audience", "tag").alias("entry")
+    own = materialize(votes.groupBy("context", entry).agg(F.zeroifnull(F.sum("score")).alias("own")))
+    scored = join_dimension(own, background.select(entry, "score"), "entry", spread_by="context")
+    scores = scored.select("context", "entry.tag", (F.col("own") + F.col("score")).alias("score"))
+    best = materialize(top_per_group(scores, ["context"], order, k))
+    suggested = join_dimension(untagged, best, "context", spread_by="recording_msid")
+    return suggested.select("recording_msid", "position", "tag", "score")
 
 
 def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> DataFrame:
@@ -44,46 +64,29 @@ def suggestion_quality(suggestions: DataFrame, held_out_tags: DataFrame) -> Data
     )
 
 
-def _contexts(tracks: DataFrame, listens: DataFrame) -> DataFrame:
-    """``recording_msid``, ``kind`` and ``context``: each recording's artist, release and listeners."""
-    kinds = {
-        "artist": tracks.select("recording_msid", "artist_msid"),
-        "release": tracks.select("recording_msid", "release_msid").dropna(),
-        "listener": listens.select("recording_msid", "user_name").distinct(),
-    }
-    return union_all(
-        rows.toDF("recording_msid", "context").withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()
-    )
-
-
-def _typical_tags(contexts: DataFrame, track_tags: DataFrame, n: int) -> DataFrame:
-    """Each context's ``n`` most frequent tags. Adding 1 to the divisor discounts thin evidence."""
-    context = ["kind", "context"]
-    counts = contexts.join(track_tags, "recording_msid").groupBy(*context, "tag").count()
-    sizes = contexts.join(track_tags, "recording_msid", "left_semi").groupBy(context).agg(F.count("*").alias("tracks"))
-    return (
-        top_per_group(counts, context, [F.desc("count"), "tag"], n)
-        .join(sizes, context)
-        .select(*context, "tag", (F.col("count") / (F.col("tracks") + 1)).alias("probability"))
-    )
-
-
-def _votes(contexts: DataFrame, model: DataFrame) -> DataFrame:
-    """Per recording, tag and kind of context, the weighted mean probability as ``score``."""
-    weight = F.create_map(*[F.lit(part) for entry in CONTEXT_WEIGHTS.items() for part in entry])[F.col("kind")]
-    voters = contexts.groupBy("recording_msid", "kind").count()
-    return (
-        contexts.join(model, ["kind", "context"])
-        .groupBy("recording_msid", "kind", "tag")
-        .agg(F.sum("probability").alias("probability"))
-        .join(voters, ["recording_msid", "kind"])
-        .select("recording_msid", "tag", (weight * F.col("probability") / F.col("count")).alias("score"))
-    )
-
-
-def _common_tags(recordings: DataFrame, track_tags: DataFrame, k: int) -> DataFrame:
-    """The ``k`` most common tags for every recording, with a small ``score``."""
-    score = (COMMON_WEIGHT * F.col("count") / total(track_tags, F.count("*"))).alias("score")
-    common = track_tags.groupBy("tag").count().orderBy(F.desc("count"), "tag").limit(k).select("tag", score)
-    as_list = total(common, F.collect_list(F.struct("tag", "score")))
-    return recordings.withColumn("common", as_list).select("recording_msid", F.inline("common"))
+def _with_contexts(tracks: DataFrame, listens: DataFrame) -> DataFrame:
+    """Each ``recording_msid`` with its artist, release and audience as ``context``."""
+    plays = materialize(track_plays(listens))
+    heard = join_dimension(plays, listener_groups(plays), "user_name", spread_by="recording_msid")
+    largest = F.max_by("group", F.struct("count", "group")).alias("audience")
+    audiences = heard.groupBy("recording_msid", "group").count().groupBy("recording_msid").agg(largest)
+    placed = tracks.join(audiences, "recording_msid", "left").fillna(_NO_AUDIENCE, "audience")
+    return placed.select("recording_msid", F.struct(*CONTEXT_WEIGHTS).alias("context"))
+
+
+def _tag_scores(described: DataFrame, track_tags: DataFrame, kind: str) -> DataFrame:
+    """The weighted probability of every tag that a context has. Adding 1 to the divisor discounts thin evidence."""
+    members = described.select("recording_msid", f"context.{kind}").dropna()
+    counts = members.join(track_tags, "recording_msid").groupBy(kind, "tag").count()
+    sizes = members.join(track_tags, "recording_msid", "left_semi").groupBy(kind).agg(F.count("*").alias("tracks"))
+    score = CONTEXT_WEIGHTS[kind] * F.col("count") / (F.col("tracks") + 1)
+    return counts.join(sizes, kind).select(kind, "tag", score.alias("score"))
+
+
+def _background(untagged: DataFrame, by_audience: DataFrame, track_tags: DataFrame) -> DataFrame:
+    """For each of the few audiences, every tag's ``score`` before anything is known of artist and release."""
+    share = COMMON_WEIGHT * F.col("count") / total(track_tags, F.count("*"))
+    audiences = total(untagged, F.collect_set("context.audience"))
+    common = track_tags.groupBy("tag").count().select("tag", share.alias("score"), audiences.alias("audiences"))
+    both = by_audience.union(common.select(F.explode("audiences"), "tag", "score"))
+    return both.groupBy("audience", "tag").agg(F.sum("score").alias("score"))

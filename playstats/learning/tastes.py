@@ -5,66 +5,38 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import track_plays
-from playstats.scratch import materialize
+from playstats.analytics.plays import plays_with
+from playstats.operators.clustering import refine_clusters, unit_vectors
+from playstats.scratch import materialize, transient
 
+_SKETCH_DIMENSIONS = 128
 
-def segment_users(
-    listens: DataFrame, track_tags: DataFrame, segments: int = 8, dimensions: int = 128, seed: int = 0
-) -> DataFrame:
+
+@transient
+def segment_users(listens: DataFrame, track_tags: DataFrame, segments: int = 8, seed: int = 0) -> DataFrame:
     """Give each user with a tagged listen their ``top_tag``, a ``segment``, and the ``distance`` to its mean.
 
-    A user's profile is their listens per tag, scaled to length 1. There is no bound on the number of tags, so
-    k-means sees profiles hashed into ``dimensions`` signed buckets, which keeps their distances roughly. The
-    reported distances are exact, and computed on the profiles themselves.
+    A user's profile is their listens per tag, scaled to length 1. The segments are fitted on those profiles, with
+    every tag a dimension of its own, until no user is nearer to another segment's mean.
     """
-    counts = materialize(
-        track_plays(listens)
-        .join(track_tags, "recording_msid")
-        .groupBy("user_name", "tag")
-        .agg(F.sum("listen_count").alias("listens"))
-    )
-    users = counts.groupBy("user_name").agg(
-        F.sqrt(F.sum(F.pow("listens", 2))).alias("length"),
-        F.min(F.struct(-F.col("listens"), "tag"))["tag"].alias("top_tag"),
-    )
-    users = materialize(_with_segment(users.join(_hashed(counts, dimensions), "user_name"), segments, seed))
-
-    profiles = counts.join(users, "user_name").withColumn("weight", F.col("listens") / F.col("length"))
-    sums = materialize(profiles.groupBy("segment", "tag").agg(F.sum("weight").alias("sum")))
-    squares = sums.groupBy("segment").agg(F.sum(F.pow("sum", 2)).alias("square"))
-    # One row per segment.
-    per_segment = F.broadcast(users.groupBy("segment").count().join(squares, "segment"))
-    # For a profile p of length 1 and a mean m, |p - m|² = 1 - 2 p·m + m·m, which needs only p's own tags.
-    squared = 1 - 2 * F.col("product") / F.col("count") + F.col("square") / F.pow("count", 2)
-    return (
-        profiles.join(sums, ["segment", "tag"])
-        .groupBy("user_name", "top_tag", "segment")
-        .agg(F.sum(F.col("weight") * F.col("sum")).alias("product"))
-        .join(per_segment, "segment")
-        .select("user_name", "top_tag", "segment", F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
-    )
-
-
-def _hashed(counts: DataFrame, dimensions: int) -> DataFrame:
-    sign = F.pmod(F.hash("tag"), F.lit(2)) * 2 - 1
-    buckets = F.map_from_entries(F.collect_list(F.struct("bucket", "value")))
+    tagged = plays_with(listens, track_tags.select("recording_msid", "tag"))
+    counts = materialize(tagged.groupBy("user_name", "tag").agg(F.sum("listen_count").alias("listens")))
+    top_tags = counts.groupBy("user_name").agg(F.min(F.struct(-F.col("listens"), "tag"))["tag"].alias("top_tag"))
+    profiles = unit_vectors(counts)
+    fitted = refine_clusters(profiles, _first_guess(profiles, segments, seed), tolerance=1e-9)
+    return top_tags.join(fitted.toDF("user_name", "segment", "distance"), "user_name")
+
+
+def _first_guess(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
+    """A start that saves most steps: k-means on the profiles hashed into a few signed buckets."""
+    if profiles.isEmpty():
+        return profiles.withColumn("cluster", F.lit(0))
+    sign = F.pmod(F.hash("feature"), F.lit(2)) * 2 - 1
+    bucket = F.pmod(F.xxhash64("feature"), F.lit(_SKETCH_DIMENSIONS)).cast("int").alias("bucket")
+    buckets = F.map_from_entries(F.collect_list(F.struct("bucket", "value"))).alias("buckets")
     dense = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)), lambda bucket: F.coalesce(F.col("buckets")[bucket], F.lit(0))
-    )
-    return (
-        counts.groupBy("user_name", F.pmod(F.xxhash64("tag"), F.lit(dimensions)).cast("int").alias("bucket"))
-        .agg(F.sum(sign * F.col("listens")).alias("value"))
-        .groupBy("user_name")
-        .agg(buckets.alias("buckets"))
-        .select("user_name", dense.alias("hashed"))
+        F.sequence(F.lit(0), F.lit(_SKETCH_DIMENSIONS - 1)), lambda number: F.zeroifnull(F.col("buckets")[number])
     )
-
-
-def _with_segment(users: DataFrame, segments: int, seed: int) -> DataFrame:
-    features = array_to_vector(F.transform("hashed", lambda value: value / F.col("length")))
-    users = materialize(users.withColumn("features", features).drop("hashed"))
-    if users.isEmpty():
-        return users.withColumn("segment", F.lit(0)).drop("features")
-    model = KMeans(k=segments, seed=seed, predictionCol="segment").fit(users)
-    return model.transform(users).drop("features")
+    sums = profiles.groupBy("point", bucket).agg(F.sum(sign * F.col("value")).alias("value"))
+    sketches = materialize(sums.groupBy("point").agg(buckets).select("point", array_to_vector(dense).alias("features")))
+    return KMeans(k=segments, seed=seed, predictionCol="cluster").fit(sketches).transform(sketches)

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -14,7 +14,7 @@ from playstats.functions.times import moment
 from playstats.learning import queries
 from playstats.learning.embeddings import nearest_tracks, track_embeddings
 from playstats.learning.lapses import predict_lapses
-from playstats.learning.recommendations import Recommender
+from playstats.learning.recommendations import recommend
 from playstats.learning.tag_suggestions import suggest_tags
 from playstats.sources.dataset import read_table, table_path
 from tests import datasets
@@ -67,11 +67,19 @@ def test_recommendations_are_personal_and_keep_up_with_popularity(spark, sample_
 def test_users_get_all_that_is_left_when_little_is_unheard(spark):
     heard = {"all": "abc", "": "a", "two": "ab"}
     rows = [(user, track, datetime(2019, 1, ord(track) - 90)) for user in heard for track in heard[user]]
-    model = Recommender.train(frame(spark, LISTEN_COLUMNS, rows))
-    lists = ranked_lists(model.recommend().collect(), "user_name", "recording_msid")
+    lists = ranked_lists(recommend(frame(spark, LISTEN_COLUMNS, rows)).collect(), "user_name", "recording_msid")
     assert lists == {"": ["b", "c"], "two": ["c"]}
 
 
+def test_what_similar_listeners_heard_comes_before_the_hits(spark):
+    start = datetime(2019, 1, 1)
+    albums = {"fan": range(24)} | {f"fan {user}": range(30) for user in range(40)}
+    rows = [(user, f"niche {n:02}", start + timedelta(days=n)) for user, album in albums.items() for n in album]
+    rows += [(f"user {user}", f"hit {n}", start) for user in range(50) for n in range(30)]
+    lists = ranked_lists(recommend(frame(spark, LISTEN_COLUMNS, rows), groups=6).collect(), "user_name", "recording_msid")
+    assert lists["fan"][:6] == [f"niche {n}" for n in range(24, 30)]
+
+
 def test_lapsing_users_rank_above_staying_ones(spark, sample_data):
     listens = table(sample_data, "listens")
     last = listens[listens.listened_at < "2019-04-17"].groupby("user_name").listened_at.max().to_dict()
@@ -113,6 +121,14 @@ def test_a_track_that_nothing_is_known_about_gets_the_common_tags(spark):
     assert ranked_lists(suggestions.collect(), "recording_msid", "tag") == {"new": ["rock", ""]}
 
 
+def test_a_tag_far_down_the_lists_of_artist_and_release_wins_by_their_sum(spark):
+    catalog = [("new", "artist", "release"), ("same artist", "artist", None), ("same release", "guest", "release")]
+    tracks = frame(spark, "recording_msid string, artist_msid string, release_msid string", catalog)
+    tags = [(track, tag) for track, *_ in catalog[1:] for tag in [*(f"{track} {n}" for n in range(15)), "zydeco"]]
+    suggestions = suggest_tags(tracks, frame(spark, "recording_msid string, tag string", tags), frame(spark, LISTEN_COLUMNS, []))
+    assert ranked_lists(suggestions.collect(), "recording_msid", "tag")["new"][0] == "zydeco"
+
+
 @pytest.mark.parametrize(
     ("query", "name", "is_training"),
     [
@@ -143,6 +159,8 @@ def test_segments_explain_tastes_and_distances_are_exact(spark, request, dataset
     assert list(users.top_tag) == list(counts.idxmax(axis=1))
     distances = np.linalg.norm(profiles - profiles.groupby(users.segment).transform("mean"), axis=1)
     assert np.abs(users.distance - distances).max() < 1e-6
+    means = profiles.groupby(users.segment).mean().to_numpy()
+    assert (distances <= np.linalg.norm(profiles.to_numpy()[:, None] - means, axis=2).min(axis=1) + 1e-6).all()
     assert (distances**2).sum() < 0.65 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
 
