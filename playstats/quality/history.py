@@ -3,14 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.functions.numbers import percent
 from playstats.functions.times import day_of
 from playstats.model import CREATED_AT, LISTENS
 from playstats.operators.calendar import fill_calendar
 from playstats.operators.ranking import top_per_group
 from playstats.operators.sequences import sliding_counts, with_previous
-from playstats.reports.standard import listens_per_user
-from playstats.scratch import materialize, materialize_all
 
 
 def near_duplicates(listens: DataFrame, within_seconds: int = 30) -> DataFrame:
@@ -49,32 +46,6 @@ def peak_listen_rate(listens: DataFrame, seconds: int = 3600) -> DataFrame:
     )
 
 
-def mirrored_accounts(listens: DataFrame, min_listens: int = 10, min_percent: float = 50) -> DataFrame:
-    """Pairs of accounts that report the same recordings in the same seconds, and so are one listener counted twice.
-
-    Each play that several accounts share is credited to the one with the lowest name, as ``same_as``. A ring of
-    any size therefore gives one row per further account, not one per pair. ``percent_shared`` is measured
-    against the smaller account of the two.
-    """
-    play = ["recording_msid", "listened_at"]
-    shared = listens.groupBy(F.xxhash64(*play).alias("play")).count().where("count > 1")
-    suspects = listens.withColumn("play", F.xxhash64(*play)).join(materialize(shared), "play", "left_semi")
-    suspects, totals = materialize_all(suspects.select(*LISTENS.key), listens_per_user(listens))
-    lowest = materialize(suspects.groupBy(play).agg(F.min("user_name").alias("same_as")))
-    return (
-        suspects.join(lowest, play)
-        .where(F.col("user_name") != F.col("same_as"))
-        .groupBy("user_name", "same_as")
-        .agg(F.count("*").alias("shared_listens"))
-        .where(F.col("shared_listens") >= min_listens)
-        .join(totals, "user_name")
-        .join(totals.toDF("same_as", "other_count"), "same_as")
-        .withColumn("percent_shared", percent("shared_listens", F.least("listen_count", "other_count")))
-        .where(F.col("percent_shared") >= min_percent)
-        .select("user_name", "same_as", "shared_listens", "percent_shared")
-    )
-
-
 def volume_anomalies(listens: DataFrame, radius_days: int = 7, factor: float = 2) -> DataFrame:
     """The days whose listens are far from the median of the days around: lost or repeated deliveries, or floods.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from playstats.ingest.pending import staged_delivery
 from playstats.model import LISTENS, TABLES, TRACKS, Table
 from playstats.operators.frames import union_all
-from playstats.quality import catalog, constraints, deliveries, history
+from playstats.quality import catalog, constraints, deliveries, history, mirrors
 from playstats.sources.dataset import read_table, read_tables
 from playstats.sources.event_files import POSITION
 
@@ -68,7 +68,7 @@ def peak_listen_rate(spark: SparkSession, folder: str) -> DataFrame:
 
 def mirrored_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """Accounts that repeat the listens of another second for second, and so inflate the user counts."""
-    return history.mirrored_accounts(read_table(spark, folder, "listens"))
+    return mirrors.mirrored_accounts(read_table(spark, folder, "listens"))
 
 
 def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:

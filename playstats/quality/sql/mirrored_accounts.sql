@@ -1,9 +1,8 @@
-WITH plays AS (
-    SELECT user_name, min(user_name) OVER (PARTITION BY recording_msid, listened_at) AS same_as FROM listens
-),
-totals AS (SELECT user_name AS name, count(*) AS size FROM listens GROUP BY ALL)
-SELECT user_name, same_as, count(*) AS shared_listens, 100::DOUBLE * count(*) / least(a.size, b.size) AS percent_shared
-FROM plays JOIN totals a ON a.name = user_name JOIN totals b ON b.name = same_as
-WHERE user_name <> same_as
-GROUP BY user_name, same_as, a.size, b.size
+WITH sized AS (SELECT *, count(*) OVER (PARTITION BY user_name) AS size FROM listens)
+SELECT a.user_name, b.user_name AS same_as, count(*) AS shared_listens,
+    100::DOUBLE * count(*) / least(a.size, b.size) AS percent_shared
+FROM sized a JOIN sized b USING (recording_msid, listened_at)
+WHERE b.user_name < a.user_name
+GROUP BY a.user_name, b.user_name, a.size, b.size
 HAVING shared_listens >= 10 AND percent_shared >= 50
+QUALIFY row_number() OVER (PARTITION BY a.user_name ORDER BY b.user_name) = 1
