@@ -14,7 +14,7 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]{1,3})?\z"
+_NUMBER = r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,3}))?\z"
 
 
 def moment(value: date | datetime) -> Column:
@@ -30,10 +30,8 @@ def from_unix_seconds(value: Column) -> Column:
     Null for other text and outside the years 1 to 9999, which is where times in milliseconds land.
     """
     text = value.cast("string")
-    # Nearly all values are whole, and those are spared the slow decimal arithmetic.
-    seconds = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(
-        text.rlike(_NUMBER), F.floor(text.try_cast("decimal(38, 24)")).cast("long")
-    )
+    # Nearly all values are whole, and those are spared the work on digits.
+    seconds = F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("long")).when(text.rlike(_NUMBER), _floor(text))
     return F.when(
         seconds.between(FIRST_SECOND, LAST_SECOND),
         F.timestamp_add("SECOND", seconds, moment(date(1970, 1, 1))),
@@ -87,5 +85,14 @@ def midnight(day: str | Column) -> Column:
     return _column(day).cast("timestamp_ntz")
 
 
+def _floor(number: Column) -> Column:
+    """The floor of a number's text, found by cutting its digits. Any numeric type would round a long one first."""
+    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3))
+    digits = F.concat(F.lit("0"), whole, fraction)
+    point = F.greatest(F.length(whole) + F.zeroifnull(exponent.try_cast("int")), F.lit(0)) + 1
+    kept, is_cut = F.rpad(digits, point, "0").try_cast("long"), F.substr(digits, point + 1).rlike("[1-9]")
+    return F.when(number.startswith("-"), -kept - is_cut.cast("int")).otherwise(kept)
+
+
 def _column(value: str | Column) -> Column:
     return F.col(value) if isinstance(value, str) else value

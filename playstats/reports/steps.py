@@ -1,6 +1,8 @@
 """The single steps of the standard reports as named queries on a dataset folder.
 
-Each shows an intermediate result, by the same code that the reports run. Use them to explain a figure.
+Use them to explain a figure. Most show an intermediate result by the same code that the reports run. The exceptions
+are ``date_bounds``, ``day_and_lookback`` and ``join_trailing_days``: they spell out the periods that the active-user
+report only implies in its running sums.
 """
 
 from pyspark.sql import DataFrame, SparkSession
