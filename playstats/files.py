@@ -7,18 +7,25 @@ is not deleted: it stays in ``_replaced`` beside its successor until an operator
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cached_property
+from functools import cached_property, partial
+from typing import TypeVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
 Writer = Callable[[str], object]
 
 _READY = "_ready"
 _REPLACED = "_replaced"
+_DRAFT = "_draft-"
+
+# Calls to a file system mostly wait for it, so many are made at once.
+_CALLERS = ThreadPoolExecutor(32, "playstats-files")
 
 
 class Location:
@@ -34,6 +41,10 @@ class Location:
     def __repr__(self) -> str:
         return f"Location({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     @cached_property
     def hadoop(self) -> tuple:
         """The Hadoop ``FileSystem`` and ``Path`` of this location."""
@@ -52,13 +63,13 @@ class Location:
         file_system, path = self.hadoop
         file_system.setTimes(path, unix_seconds * 1000, -1)
 
-    def names(self) -> list[str]:
-        """The folder's entries in name order, without those that Spark treats as hidden."""
+    def names(self, hidden: bool = False) -> list[str]:
+        """The folder's entries in name order: those that Spark reads, or else those that it treats as ``hidden``."""
         file_system, path = self.hadoop
         if not file_system.exists(path):
             return []
         names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if name.startswith(("_", ".")) == hidden)
 
     def take(self, source: Location, name: str) -> Location:
         """Move ``source`` into this folder, under a name that must be free."""
@@ -66,20 +77,23 @@ class Location:
         if target.exists():
             raise FileExistsError(target.path)
         self.make_folder()
-        file_system, path = source.hadoop
-        if not file_system.rename(path, target.hadoop[1]):
-            raise OSError(f"could not move {source.path} to {target.path}")
-        return target
+        return source._move_to(target)
 
     def take_all(self, source: Location) -> None:
-        """Move all entries of the folder ``source`` into this one, under their own names."""
-        for name in source.names():
-            self.take(source / name, name)
+        """Move all entries of the folder ``source``, whose names must be unique, into this one side by side."""
+        self.make_folder()
+        in_parallel(partial((source / name)._move_to, self / name) for name in source.names())
+
+    def _move_to(self, target: Location) -> Location:
+        file_system, path = self.hadoop
+        if not file_system.rename(path, target.hadoop[1]):
+            raise OSError(f"could not move {self.path} to {target.path}")
+        return target
 
     @contextmanager
     def draft(self) -> Iterator[Location]:
         """A hidden folder in this one, under a new random name. What is left in it after the block is removed."""
-        draft = self / f"_draft-{uuid4().hex}"
+        draft = self / f"{_DRAFT}{uuid4().hex}"
         try:
             yield draft
         finally:
@@ -87,6 +101,13 @@ class Location:
             file_system.delete(path, True)
 
 
+def in_parallel(calls: Iterable[Callable[[], T]]) -> list[T]:
+    """Make independent file system calls side by side, and return their results once all have ended."""
+    futures = [_CALLERS.submit(call) for call in calls]
+    wait(futures)
+    return [future.result() for future in futures]
+
+
 def publish_once(folder: Location, name: str, write: Writer) -> Location:
     """Have ``write`` produce ``folder / name``, unless it is there already."""
     return folder / name if (folder / name).exists() else publish(folder, name, write)
@@ -109,6 +130,19 @@ def replace_with(folder: Location, name: str, finished: Location) -> Location:
     return _swap_in(folder, name)
 
 
+def current_folders(folder: Location) -> dict[str, Location]:
+    """For each output in a folder, the folder that holds its newest version, even between the renames of a swap."""
+    before, waiting, after = folder.names(), (folder / _READY).names(), folder.names()
+    return dict.fromkeys([*before, *after], folder) | dict.fromkeys(waiting, folder / _READY)
+
+
+def hand_over_leftovers(folder: Location, target: Location) -> None:
+    """Move a folder's replaced versions, and the drafts that killed jobs left in it, to ``target``."""
+    for name in folder.names(hidden=True):
+        if name.startswith((_REPLACED, _DRAFT)):
+            target.take(folder / name, f"{folder.name}-{uuid4().hex}")
+
+
 def finish_replacements(folder: Location) -> None:
     """Complete every replacement in a folder that was interrupted between its renames."""
     for name in (folder / _READY).names():

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from playstats.functions.times import day_of, near_days
 from playstats.model import LISTENS
 from playstats.operators.keys import narrow_to
+from playstats.sources.monthly import MONTH
 
 
 def listens_per_day(offered: DataFrame) -> dict[date, int]:
@@ -19,8 +20,13 @@ def listens_per_day(offered: DataFrame) -> dict[date, int]:
 
 
 def history_near(history: DataFrame, offered: DataFrame, per_day: dict[date, int] | None = None) -> DataFrame:
-    """Keys of ``history``, including at least all that occur in ``offered``."""
+    """Keys of ``history``, including at least all that occur in ``offered``.
+
+    If the history has ``listen_month``, as that of ``Store.history`` does, the files of other months are not opened.
+    """
     per_day = listens_per_day(offered) if per_day is None else per_day
+    if MONTH in history.columns:
+        history = history.where(history[MONTH].isin([day.replace(day=1).isoformat() for day in per_day]))
     on_those_days = history.where(near_days("listened_at", per_day)).select(*LISTENS.key)
     return narrow_to(on_those_days, offered, LISTENS.key, offered_count=sum(per_day.values()))
 

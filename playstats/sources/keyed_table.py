@@ -1,49 +1,83 @@
 """Result tables that take upserts and deletes, on plain Parquet.
 
-Each change is a numbered folder that holds only the changed rows, so its cost does not grow with the
-table, and readers keep the newest row of every key. Now and then a change is written as a full snapshot
-instead. Readers need nothing older than the snapshot before the newest, so such folders can be expired.
+A table is divided into parts by its key. A change adds a numbered folder with only the changed rows to each part
+that it touches, and readers keep the newest row of every key. When a part has gathered many, its next change is
+written as a snapshot of that part. So reads and writes cost what the touched parts hold, not what the table holds.
+Readers need nothing older than a part's snapshot before the newest, so such folders can be expired.
+
+A change counts once its name stands in ``versions``. What a failed attempt left in the parts is never read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import partial
+from itertools import chain
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from playstats.files import Location, publish_once
+from playstats.files import Location, in_parallel
 from playstats.operators.frames import empty_frame
 from playstats.operators.keys import first_per_key, ready_for_lookup
 
 DELETED = "_deleted"
 _VERSION = "_version"
+_PART = "part"
+
+
+def by_hash(column: str, parts: int) -> Column:
+    """Parts by the hash of a key column."""
+    return F.pmod(F.xxhash64(column), F.lit(parts))
+
+
+def by_days(column: str, days: int = 16) -> Column:
+    """Parts that each hold a stretch of days of a date column."""
+    return F.floor(F.unix_date(column) / days)
 
 
 class KeyedTable:
-    """A table with one row per ``key``. The key's columns must not be null."""
+    """A table with one row per ``key``. The key's columns must not be null.
+
+    ``part`` is a whole number computed from the key, and must stay the same for the life of the table. Without it
+    the table is one part.
+    """
 
-    def __init__(self, folder: Location, schema: str, key: Sequence[str], snapshot_every: int = 20):
+    def __init__(
+        self, folder: Location, schema: str, key: Sequence[str], part: Column | None = None, snapshot_every: int = 20
+    ):
         self.folder = folder
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self.part = F.lit(0) if part is None else part
         self.snapshot_every = snapshot_every
+        self._versions = folder / "versions"
+
+    def latest_version(self) -> int:
+        """The number of the last change, or -1 if there was none."""
+        return max(map(_version_of, self._versions.names()), default=-1)
 
     def read(self, *, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows.
 
         Args:
             before: Ignore this version and later ones, so that a repeated step sees what it saw first.
-            matching: Values of some of the key's columns. Only rows with those values are returned.
+            matching: Values of some of the key's columns, among them those that ``part`` needs. Only rows with
+                those values are returned, and only their parts are read.
         """
-        names = self._since_snapshot(before)
-        rows = self._scan(names)
+        parts = self._parts()
+        if matching is not None and parts:
+            parts &= {f"{_PART}={part}" for (part,) in matching.select(self.part).distinct().collect()}
+        histories = [_since_snapshot(folders) for folders in self._folders(parts, before)]
+        rows = self._scan(chain(*histories))
         if matching is not None:
             rows = ready_for_lookup(rows, matching, matching.columns).join(matching, matching.columns, "left_semi")
-        return (self._newest(rows) if len(names) > 1 else rows).select(self.schema.fieldNames())
+        has_changes = any(len(folders) > 1 for folders in histories)
+        return (self._newest(rows) if has_changes else rows).where(~F.col(DELETED)).select(self.schema.fieldNames())
 
     def written_in(self, version: int) -> DataFrame:
         """The rows that one version inserted or replaced."""
-        rows = self._scan([name for name in self.folder.names() if _version_of(name) == version])
+        rows = self._scan(own for own in chain(*self._folders(self._parts())) if _version_of(own.name) == version)
         return rows.where((F.col(_VERSION) == version) & ~F.col(DELETED)).select(self.schema.fieldNames())
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> int:
@@ -51,7 +85,7 @@ class KeyedTable:
 
         Returns the version, by default the next number. If the table has reached it, nothing is written.
         """
-        latest = max(map(_version_of, self.folder.names()), default=-1)
+        latest = self.latest_version()
         version = latest + 1 if version is None else version
         if version <= latest:
             return version
@@ -61,32 +95,53 @@ class KeyedTable:
             F.lit(version).cast("long").alias(_VERSION),
             deleted.alias(DELETED),
         )
-        earlier = self._since_snapshot(version)
-        if not earlier:
-            kind, rows = "snapshot", rows.where(~F.col(DELETED))
-        elif len(earlier) >= self.snapshot_every:
-            kind, rows = "snapshot", self._newest(self._scan(earlier).unionByName(rows))
-        else:
-            kind = "changes"
-        publish_once(self.folder, f"{version:012d}-{kind}", rows.write.parquet)
+        attempt = f"{version:012d}-{uuid4().hex}"
+        with self.folder.draft() as draft:
+            touched = self._write(rows, draft / "changes")
+            earlier = dict(zip(touched, map(_since_snapshot, self._folders(touched))))
+            due = [part for part in touched if len(earlier[part]) >= self.snapshot_every]
+            if due:
+                merged = self._scan(own for part in due for own in (*earlier[part], draft / "changes" / part))
+                self._write(self._newest(merged).where(~F.col(DELETED)), draft / "snapshot")
+
+            def move(part: str) -> None:
+                kind = "snapshot" if part in due else "changes"
+                # A part whose rows were all deleted has an empty snapshot.
+                (draft / kind / part).make_folder()
+                (self.folder / part).take(draft / kind / part, f"{attempt}-{kind if earlier[part] else 'snapshot'}")
+
+            in_parallel(partial(move, part) for part in touched)
+        (self._versions / attempt).make_folder()
         return version
 
-    def _since_snapshot(self, before: int | None) -> list[str]:
-        names = [name for name in self.folder.names() if before is None or _version_of(name) < before]
-        snapshots = [index for index, name in enumerate(names) if name.endswith("-snapshot")]
-        return names[max(snapshots, default=0) :]
+    def _parts(self) -> set[str]:
+        return {name for name in self.folder.names() if name.startswith(_PART)}
 
-    def _scan(self, names: list[str]) -> DataFrame:
-        spark = self.folder.spark
-        markers = [StructField(_VERSION, LongType()), StructField(DELETED, BooleanType())]
-        schema = StructType([*self.schema, *markers])
-        if not names:
-            return empty_frame(spark, schema)
-        return spark.read.schema(schema).parquet(*[(self.folder / name).path for name in names])
+    def _folders(self, parts: Iterable[str], before: int | None = None) -> list[list[Location]]:
+        """For each part, the folders of its completed changes in order."""
+        completed = {name for name in self._versions.names() if before is None or _version_of(name) < before}
+
+        def of(part: Location) -> list[Location]:
+            return [part / name for name in part.names() if name.rpartition("-")[0] in completed]
+
+        return in_parallel(partial(of, self.folder / part) for part in parts)
+
+    def _write(self, rows: DataFrame, folder: Location) -> list[str]:
+        rows.withColumn(_PART, self.part).hint("rebalance", _PART).write.parquet(folder.path, partitionBy=_PART)
+        return folder.names()
+
+    def _scan(self, folders: Iterable[Location]) -> DataFrame:
+        spark, paths = self.folder.spark, [folder.path for folder in folders]
+        schema = StructType([*self.schema, StructField(_VERSION, LongType()), StructField(DELETED, BooleanType())])
+        return spark.read.schema(schema).parquet(*paths) if paths else empty_frame(spark, schema)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.key, -F.col(_VERSION)).where(~F.col(DELETED))
+        return first_per_key(rows, self.key, -F.col(_VERSION))
 
 
 def _version_of(name: str) -> int:
     return int(name.partition("-")[0])
+
+
+def _since_snapshot(folders: list[Location]) -> list[Location]:
+    return folders[max((n for n, folder in enumerate(folders) if folder.name.endswith("-snapshot")), default=0) :]

@@ -1,15 +1,16 @@
 """The layout of listens on storage: one folder per month in which they were heard."""
 
+from collections import defaultdict
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, StructField, StructType
 
-from playstats.files import Location, replace_with
+from playstats.files import Location, current_folders, replace_with
 from playstats.functions.times import month_of
 from playstats.model import LISTENS
-from playstats.operators.frames import empty_frame
+from playstats.operators.frames import empty_frame, union_all
 
 MONTH = "listen_month"
 
@@ -22,13 +23,17 @@ def month_name(day: date) -> str:
 def read_months(folder: Location, months: Collection[date] | None = None) -> DataFrame:
     """Listens with their ``listen_month``. With ``months``, given by any of their days, no others are listed."""
     schema = StructType([*LISTENS.schema, StructField(MONTH, DateType())])
-    names = folder.names()
-    if months is not None:
-        names = sorted({month_name(month) for month in months}.intersection(names))
-    if not names:
-        return empty_frame(folder.spark, schema)
-    reader = folder.spark.read.schema(schema).option("basePath", folder.path)
-    return reader.parquet(*[(folder / name).path for name in names])
+    holders = current_folders(folder)
+    paths = defaultdict(list)
+    for name in sorted(holders if months is None else holders.keys() & map(month_name, months)):
+        paths[holders[name].path].append((holders[name] / name).path)
+    scans = [folder.spark.read.schema(schema).option("basePath", base).parquet(*own) for base, own in paths.items()]
+    return union_all(scans or [empty_frame(folder.spark, schema)])
+
+
+def months_of(listens: DataFrame) -> list[date]:
+    """The months in which the listens were heard. Their number is bounded by the calendar."""
+    return [month for (month,) in listens.select(month_of("listened_at")).distinct().collect()]
 
 
 def by_month(listens: DataFrame) -> DataFrame:
@@ -41,12 +46,14 @@ def by_month(listens: DataFrame) -> DataFrame:
     return with_month.hint("rebalance", MONTH).sortWithinPartitions(MONTH, "listened_at")
 
 
-def rewrite_months(listens: DataFrame, folder: Location) -> None:
-    """Replace each month that occurs in ``listens`` with those rows, and leave the other months alone.
+def rewrite_months(listens: DataFrame, folder: Location, months: Collection[date] = ()) -> None:
+    """Replace each month that occurs in ``listens`` or in ``months`` with those rows, and leave the others alone.
 
     ``listens`` may be read from ``folder`` itself, which compacts the files that many loads left.
     """
     with folder.draft() as written:
         by_month(listens).write.parquet(written.path, partitionBy=MONTH)
+        for month in months:
+            (written / month_name(month)).make_folder()
         for month in written.names():
             replace_with(folder, month, written / month)

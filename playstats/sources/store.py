@@ -6,21 +6,26 @@ or restarted at any point without cleanup. A store takes one writer at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.files import Location, finish_replacements, publish
-from playstats.functions.times import moment
+from playstats.files import Location, current_folders, finish_replacements, publish
+from playstats.functions.times import moment, near_days
 from playstats.model import CREATED_AT, LISTENS, TABLES, Table
-from playstats.operators.frames import checksum, empty_frame
+from playstats.operators.frames import checksum, empty_frame, summary_frame
+from playstats.operators.joins import fits_broadcast
+from playstats.operators.keys import narrow_to
 from playstats.session import run_together
 from playstats.sources import monthly
 from playstats.sources.history import history_near, listens_per_day
 
+QUARANTINE = "quarantine"
+STAGING = "staging"
+
 
 class Store:
     """The model tables at ``location``, a folder on any file system that Spark can reach."""
@@ -31,8 +36,7 @@ class Store:
 
     def create(self) -> None:
         """Create each missing table, empty and readable. Existing tables are left as they are."""
-        finish_replacements(self.location)
-        finish_replacements(self.folder(LISTENS))
+        self._finish_replacements()
         present = self.location.names()
         missing = [table for table in TABLES if table.name not in present]
         run_together(self.spark, [partial(self._create, table) for table in missing])
@@ -42,10 +46,19 @@ class Store:
         return self.location / table.name
 
     def read(self, table: Table) -> DataFrame:
-        """The rows that a table holds now. Later appends do not show in the result."""
+        """The rows that a table holds now, even if a rewrite of it was interrupted. Later appends do not show."""
         if table is LISTENS:
-            return monthly.read_months(self.folder(table)).drop(monthly.MONTH)
-        return self.spark.read.schema(table.schema).parquet(self.folder(table).path)
+            return self.history().drop(monthly.MONTH)
+        holder = current_folders(self.location).get(table.name, self.location)
+        return self.spark.read.schema(table.schema).parquet((holder / table.name).path)
+
+    def listens_on(self, days: Collection[date]) -> DataFrame:
+        """The listens of some days. Only the folders of their months are listed."""
+        return self.history(days).where(near_days("listened_at", days, max_ranges=len(days))).drop(monthly.MONTH)
+
+    def history(self, months: Collection[date] | None = None) -> DataFrame:
+        """The listens of the given months or of all, with the ``listen_month`` by which lookups skip folders."""
+        return monthly.read_months(self.folder(LISTENS), months)
 
     def row_counts(self, tables: Sequence[Table] = TABLES) -> dict[Table, int]:
         """The number of rows in each of the tables."""
@@ -59,12 +72,14 @@ class Store:
     def keys_near(self, table: Table, offered: DataFrame) -> DataFrame:
         """Stored keys of a table, including at least all that occur in ``offered``."""
         if table is not LISTENS:
-            return self.read(table).select(*table.key)
+            keys = self.read(table).select(*table.key)
+            return keys if fits_broadcast(keys) else narrow_to(keys, offered.select(*table.key).distinct(), table.key)
         per_day = listens_per_day(offered)
-        return history_near(monthly.read_months(self.folder(table), per_day), offered, per_day)
+        return history_near(self.history(per_day), offered, per_day)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows, ``created_at`` included, without checking them. Returns their number."""
+        self._finish_replacements()
         if table is LISTENS:
             rows, folders = monthly.by_month(rows), monthly.MONTH
         else:
@@ -91,7 +106,25 @@ class Store:
         """Put complete rows in place of the stored ones with the same keys, by rewriting the table."""
         if set(table.columns) == set(table.key):
             raise ValueError(f"{table.name} has no columns to update outside its key")
-        self._replace(table, self.read(table).join(changed, list(table.key), "left_anti").unionByName(changed))
+        self.rewrite(table, removed=changed, added=changed)
+
+    def rewrite(self, table: Table, removed: DataFrame, added: DataFrame | None = None) -> None:
+        """Take out the rows with the keys of ``removed``, which should be a written table, and put in ``added``.
+
+        Of the listens, only the months of the removed rows are rewritten, each in one step; the added rows must lie
+        in those. Nothing is written if no row is to be removed.
+        """
+        if removed.isEmpty():
+            return
+        self._finish_replacements()
+        months = monthly.months_of(removed) if table is LISTENS else None
+        stored = self.history(months).drop(monthly.MONTH) if months else self.read(table)
+        rows = stored.join(removed, list(table.key), "left_anti")
+        rows = rows if added is None else rows.unionByName(added)
+        if months:
+            monthly.rewrite_months(rows, self.folder(table), months)
+        else:
+            self._replace(table, rows)
 
     def compact(self) -> None:
         """Merge the files that many loads left in every table."""
@@ -112,7 +145,7 @@ class Store:
 
         They are filed under a checksum of their content, so a repeated load does not file them again.
         """
-        folder = self.location / "quarantine" / name
+        folder = self.location / QUARANTINE / name
         with folder.draft() as draft:
             written = draft / "rows"
             rows.write.parquet(written.path)
@@ -120,11 +153,20 @@ class Store:
             if not (folder / content).exists():
                 folder.take(written, content)
 
-    def read_quarantine(self, name: str) -> DataFrame:
-        """The rows that loads have put in the quarantine table ``name``, once even if several refused them."""
-        folder = self.location / "quarantine" / name
+    def read_quarantine(self, name: str, columns: str | None = None) -> DataFrame:
+        """The rows that loads have put in the quarantine table ``name``, once even if several refused them.
+
+        If its ``columns`` are given, a table that was never written is empty.
+        """
+        folder = self.location / QUARANTINE / name
+        if columns and not folder.names():
+            return summary_frame(self.spark, [], columns)
         return self.spark.read.parquet(folder.path, recursiveFileLookup=True).distinct()
 
+    def _finish_replacements(self) -> None:
+        finish_replacements(self.location)
+        finish_replacements(self.folder(LISTENS))
+
     def _create(self, table: Table) -> None:
         # One file without rows carries the schema. Among monthly folders it needs a month of its own.
         folder = self.folder(table)

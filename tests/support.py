@@ -1,10 +1,15 @@
 """Comparing DataFrames with plain Python values and with the queries' SQL definitions."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from itertools import count
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from playstats.files import Location
 from playstats.operators.frames import summary_frame
 from playstats.sources.dataset import SCHEMAS, table_path
 
@@ -61,6 +66,21 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert_rows(result, rows)
 
 
+@contextmanager
+def stopping_after(monkeypatch: pytest.MonkeyPatch, renames: int) -> Iterator[None]:
+    """Expect the block's job to be interrupted, once it has renamed so many folders."""
+    take, done = Location.take, count()
+
+    def take_or_stop(*arguments) -> Location:
+        if next(done) >= renames:
+            raise InterruptedError
+        return take(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "take", take_or_stop)
+        yield
+
+
 def _same_row(left: tuple, right: tuple) -> bool:
     def same(a, b) -> bool:
         both_floats = isinstance(a, float) and isinstance(b, float)

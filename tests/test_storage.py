@@ -5,19 +5,21 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from playstats.files import Location, publish
 from playstats.ingest import inserts
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACKS
-from playstats.scratch import CHECKPOINT_SETTING, materialize, temporary_folder
+from playstats.scratch import CHECKPOINT_SETTING, materialize, materialize_all, temporary_folder, transient
 from playstats.session import using_settings
 from playstats.sources.csv_files import read_csv, write_csv
 from playstats.sources.dataset import read_table, sandbox_store
+from playstats.sources.history import not_in_history
 from playstats.sources.keyed_table import KeyedTable
 from playstats.sources.monthly import read_months, rewrite_months
 from playstats.sources.store import Store
 from tests.datasets import ODD_TEXTS
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stopping_after
 
 NOW = datetime(2019, 6, 1)
 LISTEN_COLUMNS = "user_name string, recording_msid string, listened_at timestamp_ntz, created_at timestamp_ntz"
@@ -175,7 +177,7 @@ def test_a_keyed_table_follows_a_dictionary_across_snapshots(spark, folder):
         state = states[-1] | {key: None if deleted else value for key, value, deleted in changes}
         states.append({key: value for key, value in state.items() if value is not None})
 
-    assert sum(name.endswith("snapshot") for name in folder.names()) == 3
+    assert sum(name.endswith("snapshot") for name in (folder / "part=0").names()) == 3
     for version, state in enumerate(states):
         assert_rows(table.read(before=version), state.items())
     assert_rows(table.written_in(6), [item for item in states[7].items() if item[1] == 6])
@@ -197,3 +199,69 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark, tmp_path)
             files = materialize(spark.range(3), work).inputFiles()
         assert files and all(str(tmp_path) in path for path in files)
     assert [path.name for path in tmp_path.iterdir()] == ["foreign"]
+
+
+@pytest.mark.parametrize("renames", range(6))
+def test_readers_see_every_row_wherever_a_compaction_stops(spark, folder, monkeypatch, renames):
+    store = Store(spark, folder.path)
+    artists = [(key, "name", NOW) for key in "ab"]
+    for user, artist in zip(("ann", "bo"), artists):
+        store.append(LISTENS, listens_in(spark, 3, user=user))
+        store.append(ARTISTS, frame(spark, ARTISTS.schema.toDDL(), [artist]))
+    with stopping_after(monkeypatch, renames):
+        store.compact()
+    assert_rows(store.listens_on([date(2019, 3, 15)]).select("user_name"), [("ann",), ("bo",)])
+    assert_rows(store.read(ARTISTS), artists)
+    store.append(LISTENS, listens_in(spark, 3, user="cy"))
+    assert store.read(LISTENS).count() == 3
+
+
+def test_a_report_on_one_day_lists_one_month(spark, folder):
+    store = Store(spark, folder.path)
+    store.append(LISTENS, listens_in(spark, 1, 2, 3))
+    day = store.listens_on([date(2019, 2, 15)])
+    assert day.count() == 1 and all("listen_month=2019-02-01" in path for path in day.inputFiles())
+    assert store.listens_on([date(2019, 2, 16)]).isEmpty()
+    assert not_in_history(listens_in(spark, 2, 4), store.history()).count() == 1
+
+
+def test_a_small_delivery_meets_only_its_own_keys_of_a_large_table(spark, folder):
+    store = Store(spark, folder.path)
+    artists = frame(spark, ARTISTS.schema.toDDL(), [(str(key), "name", NOW) for key in range(500)])
+    store.append(ARTISTS, artists)
+    with using_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(store.keys_near(ARTISTS, artists.where("artist_msid = '7'")), [("7",)])
+
+
+def test_a_keyed_table_reads_and_compacts_only_the_touched_parts(spark, folder, tmp_path):
+    table = KeyedTable(folder, "key int, value int", ["key"], F.col("key") % 3, snapshot_every=2)
+    table.upsert(frame(spark, "key int, value int", [(key, 0) for key in range(5)]))
+    untouched = set(tmp_path.glob("part=0/*/*"))
+    for value in (1, 2):
+        table.upsert(frame(spark, "key int, value int, _deleted boolean", [(1, value, False), (2, value, True)]))
+    assert set(tmp_path.glob("part=0/*/*")) == untouched
+    (path,) = table.read(matching=frame(spark, "key int", [(4,)])).inputFiles()
+    assert "part=1" in path
+    assert_rows(table.read(), [(0, 0), (1, 2), (3, 0), (4, 0)])
+
+
+def test_a_change_that_reached_only_some_parts_never_counts(spark, folder, monkeypatch):
+    table = KeyedTable(folder, "key int, value int", ["key"], F.col("key") % 3)
+    with stopping_after(monkeypatch, 2):
+        table.upsert(frame(spark, "key int, value int", [(key, 1) for key in range(3)]))
+    assert table.read().isEmpty()
+    table.upsert(frame(spark, "key int, value int", [(0, 2)]))
+    assert_rows(table.read(), [(0, 2)])
+
+
+def test_a_finished_step_leaves_only_its_result(spark, tmp_path):
+    @transient
+    def doubled(rows):
+        first, second = materialize_all(rows, rows)
+        return first.union(second)
+
+    allow = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with using_settings(spark, allow), using_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):
+        result = transient(doubled)(spark.range(3))
+    assert result.count() == 6
+    assert {path.as_uri() for path in tmp_path.rglob("*.parquet")} == set(result.inputFiles())
