@@ -102,6 +102,16 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     return flatten(parse_lines(lines)).withColumns({"release_name": release_name, "reason": rejection_reason()})
 
 
+def discarded_ids() -> Column:
+    """The ``field_name`` and ``invalid_value`` of each catalog identifier that a record has, but that is no UUID."""
+
+    def entry(name: str) -> Column:
+        found = F.array(F.struct(F.lit(name).alias("field_name"), F.col(name).alias("invalid_value")))
+        return F.when((F.col(name) != "") & ~is_uuid(F.col(name)), found).otherwise(F.array())
+
+    return F.concat(*map(entry, CHECKED_MBIDS))
+
+
 def clean(records: DataFrame, *, keep_upper_case_mbids: bool) -> DataFrame:
     """Lower-case the UUIDs of records, and null the malformed ones and unusable track numbers.
 

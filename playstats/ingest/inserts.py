@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from playstats.ingest.events import MISSING_REQUIRED
 from playstats.model import TRACKS, Table
+from playstats.operators.joins import join_dimension
 from playstats.operators.keys import flag_present
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 from playstats.session import run_together
 from playstats.sources.store import Store
 
@@ -22,7 +23,8 @@ ALREADY_STORED = "already_stored"
 MERGEABLE = ("recording_mbid", "release_group_mbid", "isrc", "spotify_id", "tracknumber", "track_mbid")
 
 
-def with_outcomes(store: Store, table: Table, offers: DataFrame, number: str) -> DataFrame:
+@transient
+def with_outcomes(offers: DataFrame, store: Store, table: Table, number: str) -> DataFrame:
     """Add to each distinct offer the ``outcome`` that inserting it would have.
 
     The first that applies is given: ``missing_required``, ``already_stored``, ``unknown_<parent>`` for each
@@ -34,8 +36,9 @@ def with_outcomes(store: Store, table: Table, offers: DataFrame, number: str) ->
     refusal = F.when(is_incomplete, MISSING_REQUIRED).when(F.col("_is_stored"), ALREADY_STORED)
     for parent in table.parents:
         known = f"_has_{parent.entity}"
-        checked = flag_present(checked, store.read(parent), parent.key, known)
-        refusal = refusal.when(F.col(*parent.key).isNotNull() & ~F.col(known), f"unknown_{parent.entity}")
+        parents = store.keys_near(parent, offers).withColumn(known, F.lit(True))
+        checked = join_dimension(checked, parents, *parent.key, spread_by=number, how="left")
+        refusal = refusal.when(F.col(*parent.key).isNotNull() & F.isnull(known), f"unknown_{parent.entity}")
     checked = materialize(checked.select(*offers.columns, refusal.alias("_refusal")))
 
     firsts = checked.where(F.col("_refusal").isNull()).groupBy(*table.key).agg(F.min(number).alias(number))
@@ -50,7 +53,7 @@ def insert_if_absent(
 
     Known keys are skipped. Rows that break a constraint go to the quarantine table named like ``table``.
     """
-    decided = materialize(with_outcomes(store, table, offers, number))
+    decided = with_outcomes(offers, store, table, number)
     inserted = decided.where(F.col("outcome") == INSERTED)
     refused = decided.where(~F.col("outcome").isin(INSERTED, DUPLICATE, ALREADY_STORED))
     run_together(

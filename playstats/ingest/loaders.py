@@ -16,21 +16,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.files import Location
-from playstats.ingest.events import INVALID_KEY, RECORD_COLUMNS, bulk_events, clean, screen_lines
+from playstats.ingest.events import INVALID_KEY, RECORD_COLUMNS, bulk_events, clean, discarded_ids, screen_lines
 from playstats.ingest.offers import flag_new, listens_of_known_tracks, offers_for, winners
 from playstats.ingest.staging import stage_lines
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.frames import union_all
+from playstats.scratch import materialize, working_space
 from playstats.session import run_together
 from playstats.sources.event_files import POSITION, delivery_id, number_lines, read_lines
-from playstats.sources.store import Store
+from playstats.sources.store import STAGING, Store
 
 log = logging.getLogger(__name__)
 
 MAIN_TABLES = (ARTISTS, RELEASES, TRACKS, TRACK_TAGS, LISTENS)
 BULK_TABLES = (ARTISTS, RELEASES, TRACKS, LISTENS)
 REJECTED_LINES = "lines"
+DISCARDED_IDS = "discarded_ids"
 
 
 @dataclass(frozen=True)
@@ -44,10 +45,11 @@ class TableLoad:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did: the event records it processed, and the outcome per table."""
+    """What a load did: the event records it processed, the outcome per table, and the identifiers it reported."""
 
     records: int
     tables: list[TableLoad]
+    discarded_ids: int = 0
 
 
 Progress = Callable[[TableLoad], None]
@@ -83,17 +85,24 @@ def load_lines(
     store: Store, lines: DataFrame, load_time: datetime | None = None, progress: Progress = log_progress
 ) -> LoadReport:
     """The main load, for lines that were scanned from files, into a store whose tables exist."""
-    with temporary_folder(store.spark) as folder:
-        screened = clean(screen_lines(lines), keep_upper_case_mbids=True)
+    with working_space(store.spark):
+        discarded = F.when(F.col("reason").isNull(), discarded_ids())
+        screened = clean(screen_lines(lines).withColumn("discarded", discarded), keep_upper_case_mbids=True)
         rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
-        screened = screened.select(POSITION, "file_name", rejected_line, "reason", *RECORD_COLUMNS)
-        screened = materialize(screened, folder)
+        screened = screened.select(POSITION, "file_name", rejected_line, "reason", "discarded", *RECORD_COLUMNS)
+        screened = materialize(screened)
         accepted = screened.where(F.col("reason").isNull())
         offers = {table: offers_for(accepted, table) for table in MAIN_TABLES}
-        set_aside = partial(_set_aside_rejected, store, screened, folder)
+        set_aside = partial(_set_aside, store, screened)
         load = partial(load_tables, store, offers, load_time, progress)
-        records, tables = run_together(store.spark, [set_aside, load])
-    return LoadReport(records, tables)
+        (records, discarded_count), tables = run_together(store.spark, [set_aside, load])
+    return LoadReport(records, tables, discarded_count)
+
+
+def read_discarded_ids(store: Store) -> DataFrame:
+    """Each catalog identifier that a main load has replaced with null, with its file, line, field and value."""
+    columns = "file_name string, line_in_file bigint, field_name string, invalid_value string"
+    return store.read_quarantine(DISCARDED_IDS, columns)
 
 
 def load_delivery_in_bulk(
@@ -109,10 +118,9 @@ def load_delivery_in_bulk(
     """
     store = Store(spark, store_location)
     store.create()
-    staging = store.location / "staging"
-    staged = stage_lines(read_lines(spark, input_path), staging, delivery_id(spark, input_path))
-    with temporary_folder(spark) as folder:
-        events = materialize(bulk_events(staged).select(POSITION, *RECORD_COLUMNS).drop("tags"), folder)
+    staged = stage_lines(read_lines(spark, input_path), store.location / STAGING, delivery_id(spark, input_path))
+    with working_space(spark):
+        events = materialize(bulk_events(staged).select(POSITION, *RECORD_COLUMNS).drop("tags"))
         offers = {table: offers_for(events, table) for table in (ARTISTS, RELEASES, TRACKS)}
         offers[LISTENS] = listens_of_known_tracks(events, store.read(TRACKS))
         return LoadReport(events.count(), load_tables(store, offers, load_time, progress))
@@ -156,10 +164,13 @@ def load_tables(
             new = winners(offers[table], table).join(stored, list(table.key), "left_anti")
             return draft.append_new(table, new, load_time)
 
-        def prepare(table: Table) -> TableLoad:
-            return TableLoad(table, *run_together(store.spark, [offers[table].count, partial(write_new, table)]))
+        def count_offers() -> dict[str, int]:
+            names = union_all(rows.select(F.lit(table.name).alias("table")) for table, rows in offers.items())
+            return dict(names.groupBy("table").count().collect())
 
-        outcomes = run_together(store.spark, [partial(prepare, table) for table in TABLES if table in offers])
+        tables = [table for table in TABLES if table in offers]
+        *added, offered = run_together(store.spark, [*(partial(write_new, table) for table in tables), count_offers])
+        outcomes = [TableLoad(table, offered.get(table.name, 0), count) for table, count in zip(tables, added)]
         for outcome in outcomes:
             if outcome.added:
                 store.absorb(outcome.table, draft)
@@ -167,13 +178,20 @@ def load_tables(
     return outcomes
 
 
-def _set_aside_rejected(store: Store, screened: DataFrame, folder: Location) -> int:
-    """Quarantine the rejected lines with their place in their file, and return the number of records."""
-    counts = dict(screened.groupBy("reason").count().collect())
+def _set_aside(store: Store, screened: DataFrame) -> tuple[int, int]:
+    """File the rejected lines and the discarded identifiers. Returns the numbers of records and of the latter."""
+    totals = screened.groupBy("reason").agg(F.count("*"), F.sum(F.array_size("discarded"))).collect()
+    counts, discarded = {reason: lines for reason, lines, _ in totals}, sum(ids or 0 for *_, ids in totals)
     accepted = counts.pop(None, 0)
-    if counts:
-        rejected = number_lines(screened, folder).where(F.col("reason").isNotNull())
-        store.quarantine(REJECTED_LINES, rejected.select("file_name", "line_in_file", "line", "reason"))
+    if counts or discarded:
+        numbered, place, reports = number_lines(screened), ("file_name", "line_in_file"), {}
+        if counts:
+            reports[REJECTED_LINES] = numbered.dropna(subset="reason").select(*place, "line", "reason")
+        if discarded:
+            reports[DISCARDED_IDS] = numbered.where(F.size("discarded") > 0).select(*place, F.inline("discarded"))
+        run_together(store.spark, [partial(store.quarantine, *report) for report in reports.items()])
     records = accepted + counts.get(INVALID_KEY, 0)
     log.info("%d records processed, %d accepted; lines set aside: %s", records, accepted, counts or "none")
-    return records
+    if discarded:
+        log.warning("%d malformed catalog identifiers were discarded; see the table %s", discarded, DISCARDED_IDS)
+    return records, discarded

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.ingest.events import nest_staged
-from playstats.ingest.staging import stage_lines
+from playstats.ingest.staging import stage_lines, stage_with_schema
 from playstats.model import Table
 from playstats.scratch import scratch_folder, temporary_folder
 from playstats.session import run_together
@@ -36,10 +36,15 @@ def rehearsal(spark: SparkSession, folder: str, *tables: Table) -> Iterator[tupl
 
 
 def staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The dataset's raw lines as nested events with an inferred schema, staged in the working space."""
+    """The dataset's raw lines as events, staged in the working space."""
     return stage_lines(archived_lines(spark, folder), scratch_folder(spark, "staging"), "listen_lines")
 
 
+def lines_with_schema(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The dataset's raw lines as nested events with an inferred schema, and the fields of that schema."""
+    return stage_with_schema(staged_lines(spark, folder), scratch_folder(spark, "staging"), "listen_lines")
+
+
 def staged_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """The dataset's already staged delivery as nested events."""
     return nest_staged(read_table(spark, folder, "staged_events"))

@@ -14,7 +14,7 @@ from pyspark.sql.types import VariantType
 from playstats.functions.times import moment
 from playstats.ingest import accounting, events, inserts, loaders, paging, repairs, staging
 from playstats.ingest.offers import listens_of_known_tracks, offers_for, winners
-from playstats.ingest.pending import archived_lines, rehearsal, staged_delivery, staged_lines
+from playstats.ingest.pending import archived_lines, lines_with_schema, rehearsal, staged_delivery, staged_lines
 from playstats.model import (
     ARTISTS,
     CREATED_AT,
@@ -29,11 +29,11 @@ from playstats.model import (
     Table,
 )
 from playstats.operators.frames import summary_frame
-from playstats.operators.nested import field, integer_or_null, profile_leaves
+from playstats.operators.nested import field, integer_or_null, leaves
 from playstats.scratch import materialize, scratch_folder
 from playstats.session import run_together
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, restore, sandbox_store, table_path
-from playstats.sources.event_files import POSITION
+from playstats.sources.event_files import POSITION, with_file_positions
 from playstats.sources.history import not_in_history
 from playstats.sources.monthly import MONTH
 
@@ -91,6 +91,15 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
     return not_in_history(stamped.select(*LISTENS.key), read_table(spark, folder, "listens"))
 
 
+def ingest_discarded_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the archived lines into an empty store, and list the catalog identifiers that it reports as discarded."""
+    store = sandbox_store(spark, folder)
+    store.create()
+    lines = with_file_positions(read_table(spark, folder, "listen_lines"), "line_no")
+    loaders.load_lines(store, lines, SANDBOX_LOAD_TIME)
+    return loaders.read_discarded_ids(store)
+
+
 def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The sixteen fields of every archived line that has a user, a time and track metadata, uncleaned."""
     records = events.screen_lines(archived_lines(spark, folder)).where(events.has_required_fields())
@@ -107,7 +116,7 @@ def quarantine_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def recover_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The listens in refused lines that can be repaired without guessing, with the repairs that each needed."""
-    recovered = repairs.recovered_events(archived_lines(spark, folder))
+    recovered = repairs.recovered_events(archived_lines(spark, folder), read_table(spark, folder, "tracks"))
     return recovered.select("line_no", *LISTENS.key, "artist_msid", "repairs")
 
 
@@ -118,8 +127,8 @@ def ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_raw_events(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the archived lines with an inferred schema, and list the fields found."""
-    profile = profile_leaves(staged_lines(spark, folder), events.EVENT, POSITION)
-    return profile.withColumnRenamed("first", "first_line_no")
+    _, fields = lines_with_schema(spark, folder)
+    return leaves(fields).withColumnRenamed("first", "first_line_no")
 
 
 def union_deliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,17 +5,24 @@ from pyspark.sql import functions as F
 
 from playstats.functions.identifiers import canonical_uuid, is_uuid
 from playstats.functions.times import from_unix_seconds
-from playstats.ingest.events import EVENT, clean, rejection_reason, screen_lines
+from playstats.ingest.events import EVENT, RECORD_COLUMNS, accepted_events, clean, rejection_reason, screen_lines
+from playstats.operators.keys import narrow_to
+from playstats.scratch import materialize, transient
 
+_FROM_TOP_LEVEL = "recording_key_from_top_level"
+_IDENTITY = ["recording_msid", "artist_msid", "track_name"]
 
-def recovered_events(lines: DataFrame) -> DataFrame:
+
+@transient
+def recovered_events(lines: DataFrame, tracks: DataFrame) -> DataFrame:
     """The clean events of the refused lines that the main load would take after repair.
 
     They can be loaded like accepted ones. ``repairs`` names what was done to each:
 
     - ``time_in_milliseconds``: a time of thirteen digits was cut to seconds;
     - ``artist_key_respelled``, ``recording_key_respelled``: spaces around a key were removed, or its dashes added;
-    - ``recording_key_from_top_level``: the event's own copy of an unusable nested key was taken.
+    - ``recording_key_from_top_level``: the event's own copy of an unusable nested key was taken. The two
+      sometimes differ, so ``tracks`` or an accepted line must have that key with the same artist and title.
     """
     given_time = F.col(f"{EVENT}.listened_at").try_cast("string")
     time = from_unix_seconds(F.regexp_extract(given_time, r"\A([0-9]{10})[0-9]{3}\z", 1))
@@ -25,7 +32,7 @@ def recovered_events(lines: DataFrame) -> DataFrame:
         "time_in_milliseconds": F.col("listened_at").isNull(),
         "artist_key_respelled": ~is_uuid(F.col("artist_msid")),
         "recording_key_respelled": ~is_uuid(F.col("recording_msid")) & recording.isNotNull(),
-        "recording_key_from_top_level": recording.isNull(),
+        _FROM_TOP_LEVEL: recording.isNull(),
     }
     refused = screen_lines(lines).dropna(subset="reason")
     repaired = refused.withColumns(
@@ -36,7 +43,13 @@ def recovered_events(lines: DataFrame) -> DataFrame:
             "repairs": F.array_compact(F.array(*[F.when(is_needed, name) for name, is_needed in needs.items()])),
         }
     )
-    return clean(repaired.where(rejection_reason().isNull()), keep_upper_case_mbids=True)
+    cleaned = clean(repaired.where(rejection_reason().isNull()), keep_upper_case_mbids=True)
+    cleaned = materialize(cleaned.select(*lines.columns, *RECORD_COLUMNS, "repairs"))
+
+    is_doubtful = F.array_contains("repairs", _FROM_TOP_LEVEL)
+    doubtful = cleaned.where(is_doubtful)
+    witnesses = narrow_to(tracks.select(_IDENTITY).union(accepted_events(lines).select(_IDENTITY)), doubtful, _IDENTITY)
+    return cleaned.where(~is_doubtful).unionByName(doubtful.join(witnesses.distinct(), _IDENTITY))
 
 
 def _respelled(key: str) -> Column:

@@ -22,3 +22,11 @@ repaired AS (
     FROM clean_lines c JOIN respelled r USING (line_no) JOIN objects USING (line_no)
 )
 SELECT * FROM repaired WHERE COLUMNS(*) IS NOT NULL AND len(repairs) > 0
+    AND (NOT list_contains(repairs, 'recording_key_from_top_level') OR line_no IN (
+        SELECT line_no
+        FROM repaired JOIN (SELECT line_no, track_name FROM clean_lines) USING (line_no)
+        JOIN (
+            SELECT recording_msid, artist_msid, track_name FROM tracks
+            UNION SELECT recording_msid, artist_msid, track_name FROM accepted
+        ) USING (recording_msid, artist_msid, track_name)
+    ))

@@ -1,45 +1,45 @@
-"""Staging: keeping a delivery as a nested table with every field it came with."""
+"""Staging: keeping a delivery as a table with every field it came with.
+
+A table that exists is left as it is, so give each delivery a name of its own.
+"""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from playstats.files import Location, publish_once
 from playstats.ingest.events import EVENT
-from playstats.operators.nested import union_nested, with_inferred_schema
+from playstats.operators.frames import union_all
+from playstats.operators.nested import describe_fields, field, with_inferred_schema, with_values_as_given
 from playstats.operators.strict_json import only_objects
-from playstats.session import using_settings
 from playstats.sources.event_files import POSITION
 
-_VALUES_AS_GIVEN = {
-    # JSON allows a name twice in one object. As in the main load, the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-    # Shredding would store the integers of a field that also has fractions as decimals.
-    "spark.sql.variant.inferShreddingSchema": "false",
-}
-
 
 def stage_lines(lines: DataFrame, folder: Location, name: str) -> DataFrame:
-    """Write the lines that are JSON objects to ``folder / name`` as ``position`` and nested ``event``.
-
-    The schema is inferred from all of them, so a field that occurs once is kept. If the table exists it is
-    left as it is; give each delivery a name of its own. Returns the table.
-    """
-    objects = only_objects(lines, "line", EVENT).select(POSITION, EVENT)
-    return _stage(lambda: with_inferred_schema(objects, EVENT), folder, name)
+    """Parse lines once, and write the JSON objects to ``folder / name`` as ``position`` and the variant ``event``."""
+    return _stage(lambda: only_objects(lines, "line", EVENT).select(POSITION, EVENT), folder, name)
 
 
 def stage_together(deliveries: Mapping[str, DataFrame], folder: Location, name: str) -> DataFrame:
-    """Write nested deliveries as one table of ``source``, ``position`` and an ``event`` with the fields of all.
+    """Write deliveries with any fields as one table of ``source``, ``position`` and the variant ``event``."""
+    labelled = [
+        rows.select(F.lit(source).alias("source"), POSITION, field(rows, EVENT, VariantType()).alias(EVENT))
+        for source, rows in deliveries.items()
+    ]
+    return _stage(lambda: union_all(labelled), folder, name)
+
+
+def stage_with_schema(staged: DataFrame, folder: Location, name: str) -> tuple[DataFrame, DataFrame]:
+    """Write a staged delivery for analysts, with ``event`` as a struct whose schema is inferred from all rows.
 
-    Fields are matched by name at every level, and are null for events that lack them. Returns the table.
+    Returns that table, which has nulls where an event lacks a field, and the table of the fields found.
     """
-    labelled = [rows.select(F.lit(source).alias("source"), POSITION, EVENT) for source, rows in deliveries.items()]
-    return _stage(lambda: union_nested(labelled, EVENT), folder, name)
+    fields = _stage(lambda: describe_fields(staged, EVENT, POSITION), folder, f"{name}-fields")
+    return _stage(lambda: with_inferred_schema(staged, EVENT, fields), folder, name), fields
 
 
 def _stage(rows: Callable[[], DataFrame], folder: Location, name: str) -> DataFrame:
-    with using_settings(folder.spark, _VALUES_AS_GIVEN):
-        table = publish_once(folder, name, lambda path: rows().write.parquet(path))
+    table = publish_once(folder, name, lambda path: with_values_as_given(rows()).write.parquet(path))
     return folder.spark.read.parquet(table.path)

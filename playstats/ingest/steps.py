@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from playstats.ingest import events, loaders, paging, staging
 from playstats.ingest.offers import offers_for, winners
-from playstats.ingest.pending import archived_lines, rehearsal, staged_delivery, staged_lines
+from playstats.ingest.pending import archived_lines, lines_with_schema, rehearsal, staged_delivery, staged_lines
 from playstats.model import ARTISTS, CREATED_AT, LISTENS, RELEASES, TABLES, TEXT, TRACK_TAGS, TRACKS
 from playstats.operators.frames import summary_frame
-from playstats.operators.nested import field, profile_leaves
+from playstats.operators.nested import describe_fields, field, leaves
 from playstats.scratch import scratch_folder
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, sandbox_store
 from playstats.sources.event_files import POSITION, scan_numbered_lines
@@ -47,7 +47,7 @@ def epoch_to_timestamp(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_json_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Player and comment of every archived JSON object: fields that only an inferred schema has."""
-    staged = staged_lines(spark, folder)
+    staged, _ = lines_with_schema(spark, folder)
     return staged.select(
         F.col(POSITION).alias("line_no"),
         field(staged, f"{events.INFO}.player.name", TEXT).alias("player_name"),
@@ -65,7 +65,7 @@ def union_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """How many events fill each field once the archived lines and the staged delivery are lined up by name."""
     deliveries = {"lines": staged_lines(spark, folder), "staged": staged_delivery(spark, folder)}
     combined = staging.stage_together(deliveries, scratch_folder(spark, "staging"), "combined")
-    return profile_leaves(combined, events.EVENT, POSITION).select("field_path", "filled_count")
+    return leaves(describe_fields(combined, events.EVENT, POSITION)).select("field_path", "filled_count")
 
 
 def flatten_events(spark: SparkSession, folder: str) -> DataFrame:

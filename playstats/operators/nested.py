@@ -1,14 +1,13 @@
-"""Nested records whose fields are not known in advance: inferring, reading, profiling and merging them.
+"""Nested records whose fields are not known in advance: finding, typing and reading those fields.
 
-A leaf whose values are all text, all integers or all booleans gets that type. Any other leaf is kept as a
-variant, so that no value is changed or lost. Fields are matched by their exact name.
+Such records are kept as variants, which change and lose nothing. Their fields are found as rows of a table, so a
+client that uses ids as names costs rows and not columns. Fields are matched by their exact name.
 """
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from functools import reduce
+from collections import defaultdict
+from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -16,31 +15,103 @@ from pyspark.sql.types import (
     DataType,
     LongType,
     MapType,
-    NullType,
     StringType,
     StructField,
     StructType,
     VariantType,
 )
 
-from playstats.operators.frames import summary_frame, union_all
-
-# Parquet cannot store a struct without fields, so an object that is always empty is an empty map.
-_EMPTY_OBJECT = MapType(StringType(), StringType())
-_EXACT_NAME = "exact_name"
-_KINDS = {StringType: "text", LongType: "integer", BooleanType: "boolean", ArrayType: "array"}
+from playstats.operators.frames import union_all
+from playstats.operators.joins import join_dimension
+from playstats.scratch import materialize, transient
+from playstats.session import with_settings
 
+_VALUES_AS_GIVEN = {
+    # JSON allows a name twice in one object. As in the main load, the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Shredding would store the integers of a field that also has fractions as decimals.
+    "spark.sql.variant.inferShreddingSchema": "false",
+}
 
-def with_inferred_schema(rows: DataFrame, name: str) -> DataFrame:
-    """Turn a variant column of objects into a struct with every field that any row has.
-
-    This scans ``rows`` once; the tasks merge their schemas, and only the result comes back.
+_EXACT_NAME = "exact_name"
+# The kinds of values, by the start of the type that Spark gives a variant. The first that fits counts. An integer
+# beyond 64 bits is held as a decimal of at least 19 digits.
+_KINDS = {
+    "null": "VOID",
+    "text": "STRING",
+    "long": "BIGINT",
+    "object": "OBJECT",
+    "texts": "ARRAY<(STRING|VOID)>",
+    "array": "ARRAY",
+    "boolean": "BOOLEAN",
+    "huge": r"DECIMAL\((19|[23]\d),0\)",
+    "fraction": "DECIMAL|DOUBLE|FLOAT",
+}
+# A field's data type is the first that takes all its kinds of values, or else text.
+_DATA_TYPES = {
+    "object": ["object"],
+    "integer": ["long", "huge"],
+    "number": ["long", "huge", "fraction"],
+    "boolean": ["boolean"],
+    "array": ["texts", "array"],
+}
+_COLUMN_TYPES = {"text": StringType(), "long": LongType(), "boolean": BooleanType(), "texts": ArrayType(StringType())}
+
+
+def with_values_as_given(rows: DataFrame) -> DataFrame:
+    """The rows in a session of their own, in which parsing and writing variants changes no value."""
+    return with_settings(rows, _VALUES_AS_GIVEN)
+
+
+@transient
+def describe_fields(rows: DataFrame, name: str, order: str) -> DataFrame:
+    """Every field that has a value somewhere in a variant column of objects, at any depth.
+
+    Returns its ``path`` of names, ``data_type``, the ``kinds`` of its values, its ``filled_count`` and ``first``,
+    the lowest ``order`` that fills it. A field is looked into if all its values are objects. Rows of the same shape
+    are counted first, in one scan, and only one of each is taken apart.
     """
-    described = rows.agg(F.schema_of_variant_agg(name)).first()[0]
-    ddl = re.sub(r"`[^`]*`|OBJECT<", lambda found: "STRUCT<" if found[0] == "OBJECT<" else found[0], described)
-    inferred = DataType.fromDDL(ddl)
+    totals = F.sum("filled_count").alias("filled_count"), F.min("first").alias("first")
+    counted = rows.select(F.col(name).alias("object"), F.lit(1).alias("filled_count"), F.col(order).alias("first"))
+    shapes = counted.groupBy(F.md5(F.schema_of_variant("object"))).agg(F.any_value("object").alias("object"), *totals)
+    objects, levels = shapes.withColumn("path", F.array().cast("array<string>")), []
+    while True:
+        members = objects.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("object").outer())).select(
+            F.array_append("path", F.col("key")).alias("path"), _kind(F.col("value")).alias("kind"), "value", *counted.columns[1:]
+        )
+        inner = F.when(F.col("kind") == "object", F.col("value"))
+        members = materialize(with_values_as_given(members.withColumn("object", inner).drop("value")))
+        fields = members.where("kind != 'null'").groupBy("path").agg(F.collect_set("kind").alias("kinds"), *totals)
+        levels.append(fields.withColumn("data_type", _data_type(F.col("kinds"))))
+        objects = members.where("kind = 'object'")
+        if objects.isEmpty():
+            return union_all(levels)
+        nested = levels[-1].where("data_type = 'object'").select("path")
+        objects = join_dimension(objects, nested, "path", spread_by="first")
+
+
+def leaves(fields: DataFrame) -> DataFrame:
+    """Of ``describe_fields``, those that are not nested, with their names joined by dots as ``field_path``."""
+    field_path = F.array_join("path", ".").alias("field_path")
+    return fields.where("data_type != 'object'").select(field_path, "data_type", "filled_count", "first")
+
+
+def with_inferred_schema(
+    rows: DataFrame, name: str, fields: DataFrame, max_width: int = 200, max_columns: int = 2000
+) -> DataFrame:
+    """Turn a variant column of objects into a struct with the ``fields`` that ``describe_fields`` found in it.
+
+    A leaf of only text, integers, booleans or lists of text gets that type. Any other stays a variant. So does, as
+    a whole, an object with over ``max_width`` names or one too deep to fit in ``max_columns``: no value is lost,
+    and ``field`` still reads into it.
+    """
+    placed = fields.withColumn("parent", F.slice("path", 1, F.size("path") - 1))
+    widths = placed.groupBy("parent").agg(F.count("*").alias("width")).where(F.col("width") <= max_width)
+    children = defaultdict(list)
+    for child in placed.join(widths, "parent").orderBy(F.size("path"), "path").limit(max_columns).collect():
+        children[tuple(child.parent)].append(child)
     # The first cast finds the fields by name, and the second renames them by position.
-    typed = F.col(name).cast(_storable(inferred, rename=False)).cast(_storable(inferred, rename=True))
+    typed = F.col(name).cast(_type_of((), children, rename=False)).cast(_type_of((), children, rename=True))
     return rows.withColumn(name, typed)
 
 
@@ -50,7 +121,7 @@ def field(rows: DataFrame, path: str, wanted: DataType) -> Column:
     data_type = rows.schema[found].dataType
     for depth, name in enumerate(names):
         if isinstance(data_type, VariantType):
-            return F.try_variant_get(found, ".".join(["$", *names[depth:]]), wanted.simpleString())
+            return _from_variant(F.col(found), ".".join(["$", *names[depth:]]), wanted)
         child = _children(data_type).get(name)
         if child is None:
             return F.lit(None).cast(wanted)
@@ -63,36 +134,23 @@ def integer_or_null(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
 
 
-def union_nested(frames: Sequence[DataFrame], name: str) -> DataFrame:
-    """Union frames whose struct column ``name`` differs in fields and types. No field is lost."""
-    types = [frame.schema[name].dataType for frame in frames]
-    merged = reduce(_merged, types)
-    return union_all(
-        frame.withColumn(name, _converted(F.col(name), own, merged)) for frame, own in zip(frames, types)
-    )
+def _kind(variant: Column) -> Column:
+    held = F.schema_of_variant(variant)
+    return F.coalesce(*(F.when(held.rlike(rf"\A({start})"), kind) for kind, start in _KINDS.items()), F.lit("other"))
 
 
-def profile_leaves(rows: DataFrame, name: str, order: str) -> DataFrame:
-    """Describe, in one scan, each leaf of a struct column that has a value in some row.
-
-    Returns ``field_path``, ``data_type`` (integer, number, boolean, array or text), ``filled_count`` and
-    ``first``, the lowest ``order`` among the rows that fill the leaf.
-    """
+def _data_type(kinds: Column) -> Column:
+    fitting = (F.when(F.size(F.array_except(kinds, F.lit(taken))) == 0, name) for name, taken in _DATA_TYPES.items())
+    return F.coalesce(*fitting, F.lit("text"))
 
-    def profile(path: tuple[str, ...], column: Column, data_type: DataType) -> Column:
-        is_filled = _is_filled(column, data_type)
-        return F.struct(
-            F.lit(".".join(path)).alias("field_path"),
-            _kind(column, data_type).alias("data_type"),
-            F.count_if(is_filled).alias("filled_count"),
-            F.min(F.when(is_filled, F.col(order))).alias("first"),
-        )
 
-    profiles = [profile(*leaf) for leaf in _leaves((), F.col(name), rows.schema[name].dataType)]
-    if not profiles:
-        columns = "field_path string, data_type string, filled_count bigint, first bigint"
-        return summary_frame(rows.sparkSession, [], columns)
-    return rows.agg(F.array(profiles).alias("leaves")).select(F.inline("leaves")).where("filled_count > 0")
+def _type_of(path: tuple, children: dict[tuple, list[Row]], rename: bool) -> DataType:
+    own = children[path]
+    if not own or len(own) < own[0].width:
+        return VariantType()
+    types = [_COLUMN_TYPES.get("+".join(row.kinds)) or _type_of(tuple(row.path), children, rename) for row in own]
+    fields = [(row.path[-1], data_type) for row, data_type in zip(own, types)]
+    return _struct(fields) if rename else StructType([StructField(*pair) for pair in fields])
 
 
 def _children(data_type: DataType) -> dict[str, StructField]:
@@ -112,81 +170,28 @@ def _struct(fields: Iterable[tuple[str, DataType]]) -> StructType:
     return result
 
 
-def _storable(inferred: DataType, rename: bool) -> DataType:
-    match inferred:
-        case StructType(fields=[]):
-            return _EMPTY_OBJECT
-        case StructType():
-            fields = [(child.name, _storable(child.dataType, rename)) for child in inferred]
-            return _struct(fields) if rename else StructType([StructField(*pair) for pair in fields])
-        case ArrayType():
-            return ArrayType(_storable(inferred.elementType, rename))
-        case StringType() | LongType() | BooleanType():
-            return inferred
-        case NullType():
-            return StringType()
-    return VariantType()
-
-
-def _merged(left: DataType, right: DataType) -> DataType:
-    match left, right:
-        case _ if left == right:
-            return left
-        case StructType() | MapType(), StructType() | MapType():
-            types = {name: child.dataType for name, child in _children(left).items()}
-            for name, child in _children(right).items():
-                types[name] = _merged(types.get(name, child.dataType), child.dataType)
-            return _struct(sorted(types.items()))
-        case ArrayType(), ArrayType():
-            return ArrayType(_merged(left.elementType, right.elementType))
-    return VariantType()
+def _from_variant(variant: Column, path: str, wanted: DataType) -> Column:
+    value = F.try_variant_get(variant, path, wanted.simpleString())
+    if not isinstance(wanted, StringType):
+        return value
+    # Spark spells the fraction 7.0 as 7, which would pass for an integer.
+    held = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
+    is_fraction = held.rlike(rf"\A(?!{_KINDS['huge']})({_KINDS['fraction']})")
+    return F.concat(value, F.when(value.rlike(r"\A-?[0-9]+\z") & is_fraction, ".0").otherwise(""))
 
 
 def _converted(column: Column, given: DataType, wanted: DataType) -> Column:
     match given, wanted:
         case _ if given == wanted:
             return column
-        case StructType() | MapType(), StructType():
-            own = _children(given)
-            fields = [
-                _converted(column[own[name].name], own[name].dataType, child.dataType)
-                if name in own
-                else F.lit(None).cast(child.dataType)
-                for name, child in _children(wanted).items()
-            ]
-            return F.when(column.isNotNull(), F.struct(fields).cast(wanted))
+        case VariantType(), _:
+            return _from_variant(column, "$", wanted)
         case ArrayType(), ArrayType():
             return F.transform(column, lambda item: _converted(item, given.elementType, wanted.elementType))
         case StructType() | MapType() | ArrayType(), VariantType():
             return F.to_variant_object(column)
         case StructType() | MapType() | ArrayType(), StringType():
             return F.to_json(column)
-        case (VariantType(), _) | (_, VariantType() | StringType()):
+        case _, VariantType() | StringType():
             return column.try_cast(wanted)
     return F.lit(None).cast(wanted)
-
-
-def _leaves(path: tuple, column: Column, data_type: DataType) -> Iterator[tuple[tuple, Column, DataType]]:
-    if not isinstance(data_type, StructType | MapType):
-        yield path, column, data_type
-    for name, child in _children(data_type).items():
-        yield from _leaves((*path, name), column[child.name], child.dataType)
-
-
-def _is_filled(column: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, VariantType):
-        return column.isNotNull() & ~F.is_variant_null(column)
-    return column.isNotNull()
-
-
-def _kind(column: Column, data_type: DataType) -> Column:
-    """An aggregate that names the kind of values a leaf holds."""
-    if not isinstance(data_type, VariantType):
-        return F.lit(_KINDS[type(data_type)])
-    held = F.schema_of_variant(F.when(_is_filled(column, data_type), column))
-    # An integer beyond 64 bits is held as a decimal of at least 19 digits.
-    return (
-        F.when(F.every(held.rlike(r"\A(BIGINT|DECIMAL\((19|[23]\d),0\))")), "integer")
-        .when(F.every(held.rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")), "number")
-        .otherwise("text")
-    )

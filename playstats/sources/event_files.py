@@ -6,20 +6,25 @@ scan, with no shuffle, however the files are split among tasks.
 """
 
 import math
+from collections.abc import Callable
+from contextlib import closing
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from playstats.files import Location
-from playstats.operators.frames import checksum, partitions_for
+from playstats.files import in_parallel
+from playstats.operators.frames import checksum, partitions_for, summary_frame
 from playstats.operators.numbering import rows_before
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 POSITION = "position"
 
 # Spark numbers part files with five digits, so only this many sort by name in the order of writing.
 _MAX_ORDERED_FILES = 100_000
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -43,11 +48,11 @@ def with_position(lines: DataFrame) -> DataFrame:
     return lines.select(position.alias(POSITION), "file_name", "line")
 
 
-def number_lines(lines: DataFrame, work: Location | None = None) -> DataFrame:
+def number_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_in_file`` and ``source_order``, both counted from 1 without gaps.
 
-    Only one summary row per file split is sorted; it is written to ``work``, and the lines look up their split's
-    offsets there. ``lines`` is read twice, so it must be a written table, and hold all lines of its files.
+    Only one summary row per file split is sorted, and the lines look up their split's offsets in it.
+    ``lines`` is read twice, so it must be a written table, and hold all lines of its files.
     """
     path, split, serial = (F.col(POSITION)[part].alias(part) for part in ("path", "split", "serial"))
     start = F.lit(1) - F.col("first_serial")
@@ -63,7 +68,7 @@ def number_lines(lines: DataFrame, work: Location | None = None) -> DataFrame:
     )
     return (
         lines.select("*", path, split)
-        .join(materialize(offsets, work), ["path", "split"])
+        .join(materialize(offsets), ["path", "split"])
         .select(
             *lines.columns,
             (serial + F.col("in_file")).alias("line_in_file"),
@@ -72,10 +77,32 @@ def number_lines(lines: DataFrame, work: Location | None = None) -> DataFrame:
     )
 
 
-def scan_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_in_file``, ``source_order`` and ``line`` of every line of a delivery."""
-    numbered = number_lines(materialize(read_lines(spark, path)))
-    return numbered.select("file_name", "line_in_file", "source_order", "line")
+@transient
+def scan_numbered_lines(spark: SparkSession, path: str, name: Callable[[Column], Column] | None = None) -> DataFrame:
+    """``file_name``, ``line_in_file``, ``source_order`` and ``line`` of every line of a delivery, as it was written.
+
+    So unlike in a load, a file's first line keeps a byte order mark. ``name`` may derive another name from a path.
+    """
+    lines = read_lines(spark, path)
+    files = lines.inputFiles()
+    has_mark = in_parallel(partial(_starts_with_mark, spark, file) for file in files)
+    marked = summary_frame(spark, [(file,) for file in compress(files, has_mark)], "file string")
+    is_marked = (F.col(POSITION)["path"] == _decoded("file")) & (F.col("line_in_file") == F.col("first"))
+    numbered = number_lines(materialize(lines)).join(marked.withColumn("first", F.lit(1)), is_marked, "left")
+    line = F.concat(F.when(F.isnull("file"), "").otherwise(_BYTE_ORDER_MARK), "line").alias("line")
+    file_name = name(F.col(POSITION)["path"]) if name else F.col("file_name")
+    return numbered.select(file_name.alias("file_name"), "line_in_file", "source_order", line)
+
+
+def with_file_positions(lines: DataFrame, order: str) -> DataFrame:
+    """Give archived lines, which have a ``file_name`` and a unique number, the positions that a load needs.
+
+    The number decides which line is first. A file is counted through in splits, so none is sorted in one task.
+    """
+    split = F.shiftright(order, 16)
+    serial = F.row_number().over(Window.partitionBy("file_name", split).orderBy(order)).cast("long")
+    position = F.struct(order, F.col("file_name").alias("path"), split.alias("split"), serial.alias("serial"))
+    return lines.select(position.alias(POSITION), "file_name", "line")
 
 
 def delivery_id(spark: SparkSession, path: str) -> str:
@@ -103,6 +130,14 @@ def write_lines(lines: DataFrame, path: str, *order: str, multiple_of: int = 1)
     in_ordered_parts(lines, *order, multiple_of=multiple_of).select(line).write.text(path)
 
 
+def _starts_with_mark(spark: SparkSession, uri: str) -> bool:
+    """Whether a file begins with the byte order mark, which Spark's text reader drops."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    with closing(streams.createInputStream(spark._jsc.hadoopConfiguration(), path)) as stream:
+        return bytes(max(stream.read(), 0) for _ in range(3)) == _BYTE_ORDER_MARK.encode()
+
+
 def _with_origin(text: DataFrame) -> DataFrame:
     return text.select(
         _decoded("_metadata.file_path").alias("path"),

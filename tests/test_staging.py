@@ -9,12 +9,14 @@ from pyspark.sql.types import VariantType
 from playstats.files import Location
 from playstats.ingest.events import bulk_events
 from playstats.ingest.repairs import recovered_events
-from playstats.ingest.staging import stage_lines, stage_together
+from playstats.ingest.staging import stage_lines, stage_together, stage_with_schema
 from playstats.model import TEXT
-from playstats.operators.nested import field, integer_or_null, profile_leaves
+from playstats.operators.nested import describe_fields, field, integer_or_null, leaves
 from tests.datasets import event, line, uuid
 from tests.support import assert_rows, frame
 
+TRACK_COLUMNS = "recording_msid string, artist_msid string, track_name string"
+
 
 @pytest.fixture
 def stage(spark, tmp_path):
@@ -38,7 +40,7 @@ def test_kinds_of_values(stage):
         {"whole": None, "part": None, "nest": {"deep": {"er": False}}, "never": None},
     )
     assert_rows(
-        profile_leaves(staged, "event", "position"),
+        leaves(describe_fields(staged, "event", "position")),
         [
             ("whole", "integer", 2, 0),
             ("part", "number", 2, 0),
@@ -85,6 +87,23 @@ def test_only_repairs_beyond_doubt_are_made(spark):
         json.dumps(event(recording=key[:-1]) | {"recording_msid": key}): ["recording_key_from_top_level"],
     }
     left_alone = [line(), line(time="yesterday"), line(recording=key[:-1]), line(None, 1551398400999), "{"]
-    recovered = recovered_events(frame(spark, "line string", [(text,) for text in [*repairs, *left_alone]]))
+    lines = frame(spark, "line string", [(text,) for text in [*repairs, *left_alone]])
+    recovered = recovered_events(lines, frame(spark, TRACK_COLUMNS, []))
     expected = [(text, names, key, "2019-03-01 00:00:00") for text, names in repairs.items()]
     assert_rows(recovered.selectExpr("line", "repairs", "recording_msid", "string(listened_at)"), expected)
+
+
+def test_the_top_level_key_is_taken_only_for_a_track_with_that_artist_and_title(spark):
+    stored = [(uuid("c", 1), uuid("a", 1), "Dawn"), (uuid("c", 2), uuid("a", 1), "Dusk"), (uuid("c", 3), uuid("a", 2), "Dawn")]
+    lines = [(json.dumps(event(recording="cut") | {"recording_msid": uuid("c", number)}),) for number in (1, 2, 3, 4)]
+    recovered = recovered_events(frame(spark, "line string", lines), frame(spark, TRACK_COLUMNS, stored))
+    assert_rows(recovered.select("recording_msid"), [(uuid("c", 1),)])
+
+
+def test_an_object_with_ids_for_names_is_listed_in_full_but_stays_one_column(spark, tmp_path, stage):
+    events = [{"player": {"build": number}, "by_id": {f"id{number}": number}} for number in range(3000)]
+    typed, fields = stage_with_schema(stage("delivery", *events, {"once": "x"}), Location(spark, str(tmp_path)), "typed")
+    assert leaves(fields).count() == 3002
+    assert typed.dtypes[1] == ("event", "struct<by_id:variant,once:string,player:struct<build:bigint>>")
+    values = typed.select("event.player.build", "event.once", field(typed, "event.by_id.id2999", TEXT))
+    assert_rows(values.where("position >= 2999"), [(2999, None, "2999"), (None, "x", None)])
