@@ -1,21 +1,19 @@
 """Keeping stored summaries current when new and late listens have been loaded.
 
-A refresh takes the whole history and the listens that arrived. The arrivals only say where to look: the affected
-part is counted again from the history. So a refresh can be repeated, and arrivals may overlap earlier ones.
+A refresh reads only what lies near the listens that arrived. It can be repeated, and arrivals may overlap earlier ones.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.files import Location, publish
+from playstats.files import Location, current_folders, publish
 from playstats.functions.times import day_of, near_days
-from playstats.operators.calendar import fill_calendar
-from playstats.operators.frames import total
 from playstats.operators.keys import narrow_to
 from playstats.reports import standard
+from playstats.reports.active_counts import ActiveCounts
 from playstats.scratch import materialize
 from playstats.sources.history import listens_per_day
-from playstats.sources.keyed_table import KeyedTable
+from playstats.sources.keyed_table import KeyedTable, by_days
 
 _USER_DAY = ["user_name", "date"]
 
@@ -24,7 +22,8 @@ class UserDays:
     """The stored table of listens per user and day, in ``folder``."""
 
     def __init__(self, folder: Location):
-        self.table = KeyedTable(folder / "user_days", "user_name string, date date, listen_count bigint", _USER_DAY)
+        columns = "user_name string, date date, listen_count bigint"
+        self.table = KeyedTable(folder / "user_days", columns, _USER_DAY, by_days("date"))
 
     def build(self, listens: DataFrame) -> None:
         """Count the whole history, unless the table exists."""
@@ -58,33 +57,24 @@ class ActiveUsersReport:
 
     def __init__(self, folder: Location, period_days: int = standard.ACTIVE_PERIOD_DAYS):
         self.folder = folder
-        self.period_days = period_days
+        self.counts = ActiveCounts(folder / "active_counts", period_days)
 
     def read(self) -> DataFrame:
         """The report as it stands."""
-        return self.folder.spark.read.schema(self.COLUMNS).parquet((self.folder / self.NAME).path)
+        holder = current_folders(self.folder).get(self.NAME, self.folder)
+        return self.folder.spark.read.schema(self.COLUMNS).parquet((holder / self.NAME).path)
 
     def build(self, user_days: DataFrame) -> None:
-        """Compute the whole report from rows of ``user_name`` and ``date``, such as those of ``UserDays``."""
-        self._write(standard.active_users(user_days, self.period_days))
+        """Add rows of ``user_name`` and ``date``, such as those of ``UserDays``, and write the report."""
+        self.counts.add(user_days)
+        publish(self.folder, self.NAME, standard.as_active_users_report(self.counts.series()).write.parquet)
 
-    def refresh(self, user_days: DataFrame, arrivals: DataFrame) -> DataFrame:
-        """Restate the days from the earliest arrival on. ``user_days`` must already include the arrivals.
+    def refresh(self, arrivals: DataFrame) -> DataFrame:
+        """Restate the days that new or late listens bear on. The history is not read.
 
-        Earlier days keep their counts, but all percentages follow the new number of users. Returns the new
-        report with the old counts as ``users_before``.
+        Other days keep their counts, but all percentages follow the new number of users. Returns the new report
+        with the old counts as ``users_before``.
         """
         old = materialize(self.read().select("date", F.col("number_active_users").alias("users_before")))
-        old_counts = old.select(day_of("date").alias("date"), F.col("users_before").alias("active"))
-        # Days after the old report's end are computed too, even if the earliest arrival lies beyond them.
-        bounds = arrivals.select(day_of(F.min("listened_at"))).union(old_counts.select(F.date_add(F.max("date"), 1)))
-        start = F.lit(bounds.toDF("day").agg(F.min("day").cast("string")).first()[0]).cast("date")
-
-        recent = user_days.where(F.col("date") > F.date_sub(start, self.period_days))
-        restated = standard.active_users(recent, self.period_days).where(F.col("date") >= start)
-        counts = fill_calendar(old_counts.where(F.col("date") < start).union(restated.select("date", "active")))
-        self._write(counts.withColumn("all_time", total(user_days, F.count_distinct("user_name"))))
+        self.build(standard.user_days(arrivals))
         return old.join(self.read(), "date", "right")
-
-    def _write(self, counts: DataFrame) -> None:
-        publish(self.folder, self.NAME, standard.as_active_users_report(counts).write.parquet)

@@ -6,6 +6,7 @@ in RocksDB, spread evenly over the executors by the listen's whole key, at one l
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,10 @@ from pyspark.sql.types import StructType
 
 from playstats.files import Location
 from playstats.model import LISTENS
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, working_space
 from playstats.session import using_settings
 from playstats.sources.event_files import arriving_files
+from playstats.sources.keyed_table import KeyedTable, by_hash
 
 # Used for a job unless the session sets them itself.
 _STATE_SETTINGS = {
@@ -43,7 +45,17 @@ def complete_listens(feed: DataFrame) -> DataFrame:
 
 def distinct_listens(feed: DataFrame) -> DataFrame:
     """Each listen of a feed once, in the batch that first brings it."""
-    return complete_listens(feed).select(*LISTENS.key).dropDuplicates()
+    return first_sightings(complete_listens(feed).select(*LISTENS.key))
+
+
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    Unlike ``dropDuplicates``, an aggregation reduces a row's copies before the shuffle. It emits a row in every
+    batch that has it, and a row is new as long as all its sightings carry the time of one batch.
+    """
+    sightings = rows.withColumn("_batch", F.current_timestamp()).groupBy(rows.columns)
+    return sightings.agg((F.min("_batch") == F.max("_batch")).alias("_is_new")).where("_is_new").drop("_is_new")
 
 
 def start_batches(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -59,10 +71,17 @@ class FeedJob(ABC):
     under its own version number, so one that is repeated after a failure neither loses nor doubles a row.
     """
 
+    # The parts of a result table that is divided by hash. Raise it before the first start for a large feed.
+    parts = 4
+
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = Location(spark, location)
 
+    def table(self, name: str, columns: str, key: Sequence[str], divided_by: str) -> KeyedTable:
+        """A result table in parts by the hash of one key column, so that a batch reads only those it touches."""
+        return KeyedTable(self.location / name, columns, key, by_hash(divided_by, self.parts))
+
     @abstractmethod
     def changes(self, *feeds: DataFrame) -> DataFrame:
         """The stream of what each batch changes, in update mode."""
@@ -102,5 +121,5 @@ class FeedJob(ABC):
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Writing the batch down runs its stateful operators exactly once. It also moves the rest of the work
         # to the job's own session, since Spark turns adaptive execution off in that of a stateful stream.
-        with temporary_folder(self.spark) as folder:
-            self.apply(materialize(batch, folder), batch_id + 1)
+        with working_space(self.spark):
+            self.apply(materialize(batch), batch_id + 1)

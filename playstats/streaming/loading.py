@@ -11,12 +11,13 @@ from playstats.files import publish_once
 from playstats.ingest.loaders import load_lines
 from playstats.model import LISTENS, TRACKS
 from playstats.operators.frames import union_all
+from playstats.operators.joins import join_dimension
 from playstats.operators.keys import absent_from
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize
 from playstats.session import run_together
 from playstats.sources.event_files import stream_lines, with_position
 from playstats.sources.history import not_in_history
-from playstats.sources.keyed_table import DELETED, KeyedTable
+from playstats.sources.keyed_table import DELETED
 from playstats.sources.store import Store
 from playstats.streaming.job import FeedJob, complete_listens, distinct_listens, start_batches
 
@@ -78,9 +79,9 @@ class HeldListens(FeedJob):
         super().__init__(spark, location)
         self.tracks = tracks
         description = "recording_msid string, described_at timestamp_ntz"
-        self.described = KeyedTable(self.location / "described", description, TRACKS.key)
-        self.held = KeyedTable(self.location / "held", _LISTEN, LISTENS.key)
-        self.released = KeyedTable(self.location / "released", f"{_LISTEN}, released_at timestamp_ntz", LISTENS.key)
+        self.described = self.table("described", description, TRACKS.key, "recording_msid")
+        self.held = self.table("held", _LISTEN, LISTENS.key, "recording_msid")
+        self.released = self.table("released", f"{_LISTEN}, released_at timestamp_ntz", LISTENS.key, "recording_msid")
 
     def changes(self, listens: DataFrame, offers: DataFrame) -> DataFrame:
         # In the combined stream, a description is a row without a user.
@@ -88,28 +89,27 @@ class HeldListens(FeedJob):
         return union_all([complete_listens(listens).select(*LISTENS.key, "received_at"), descriptions])
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        with temporary_folder(self.spark) as folder:
-            unknown = materialize(absent_from(changes, self.tracks, TRACKS.key), folder)
-            arrived = unknown.dropna(subset="user_name")
-            known = self.described.read(before=version, matching=unknown.select(*TRACKS.key).distinct())
-            news = materialize(_earlier_descriptions(unknown.where(F.col("user_name").isNull()), known), folder)
-
-            # Stored listens are looked at again if they arrive once more, or their recording is newly described.
-            lookups = [arrived.select(*LISTENS.key), news.select(*TRACKS.key)]
-            held, released = (
-                union_all(table.read(before=version, matching=keys) for keys in lookups)
-                for table in (self.held, self.released)
-            )
-            settled = _with_release_time(union_all([arrived, held, released]), known.union(news))
-            settled = materialize(settled.subtract(released), folder)
-
-            is_released = F.col("released_at").isNotNull()
-            writes = {
-                self.described: news,
-                self.held: settled.withColumn(DELETED, is_released),
-                self.released: settled.where(is_released),
-            }
-            run_together(self.spark, [partial(table.upsert, rows, version) for table, rows in writes.items()])
+        unknown = materialize(absent_from(changes, self.tracks, TRACKS.key))
+        arrived = unknown.dropna(subset="user_name")
+        known = self.described.read(before=version, matching=unknown.select(*TRACKS.key).distinct())
+        news = materialize(_earlier_descriptions(unknown.where(F.col("user_name").isNull()), known))
+
+        # Stored listens are looked at again if they arrive once more, or their recording is newly described.
+        lookups = [arrived.select(*LISTENS.key), news.select(*TRACKS.key)]
+        held, released = (
+            union_all(table.read(before=version, matching=keys) for keys in lookups)
+            for table in (self.held, self.released)
+        )
+        settled = _with_release_time(union_all([arrived, held, released]), known.union(news))
+        settled = materialize(settled.subtract(released))
+
+        is_released = F.col("released_at").isNotNull()
+        writes = {
+            self.described: news,
+            self.held: settled.withColumn(DELETED, is_released),
+            self.released: settled.where(is_released),
+        }
+        run_together(self.spark, [partial(table.upsert, rows, version) for table, rows in writes.items()])
 
     def result(self) -> DataFrame:
         tables = {"held": self.held, "released": self.released}
@@ -127,7 +127,7 @@ def _with_release_time(listens: DataFrame, descriptions: DataFrame) -> DataFrame
     received_at, described_at = F.min("received_at"), F.min("described_at")
     released_at = F.when(described_at.isNotNull(), F.greatest(received_at, described_at))
     return (
-        listens.join(descriptions, "recording_msid", "left")
+        join_dimension(listens, descriptions, "recording_msid", spread_by="listened_at", how="left")
         .groupBy(*LISTENS.key)
         .agg(received_at.alias("received_at"), released_at.alias("released_at"))
     )

@@ -6,21 +6,23 @@ feed's distinct listens.
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import SESSION_GAP_SECONDS, artist_of
 from playstats.functions.times import day_of
 from playstats.model import LISTENS, TRACKS
-from playstats.operators.calendar import fill_calendar
-from playstats.operators.frames import total, union_all
+from playstats.operators.frames import union_all
+from playstats.operators.joins import join_dimension
 from playstats.operators.keys import ready_for_lookup
 from playstats.operators.ranking import top
 from playstats.operators.sequences import number_sessions, slot_spans
 from playstats.reports import standard
+from playstats.reports.active_counts import ActiveCounts
+from playstats.scratch import materialize
 from playstats.sources.history import not_in_history
-from playstats.sources.keyed_table import DELETED, KeyedTable
-from playstats.streaming.job import FeedJob, complete_listens, distinct_listens
+from playstats.sources.keyed_table import DELETED, KeyedTable, by_days
+from playstats.streaming.job import FeedJob, complete_listens, distinct_listens, first_sightings
 
 
 class TopUsers(FeedJob):
@@ -31,7 +33,7 @@ class TopUsers(FeedJob):
         self.history = history
         self.k = k
         columns = "user_name string, listen_count bigint, streamed_count bigint"
-        self.totals = KeyedTable(self.location / "totals", columns, ["user_name"])
+        self.totals = self.table("totals", columns, ["user_name"], "user_name")
         self.ranking = KeyedTable(self.location / "ranking", f"position int, {columns}", ["position"])
 
     def prepare(self) -> None:
@@ -65,7 +67,7 @@ class FirstTracks(FeedJob):
         super().__init__(spark, location)
         self.tracks = tracks
         columns = "user_name string, recording_msid string, track_name string, first_listen timestamp_ntz"
-        self.firsts = KeyedTable(self.location / "first_tracks", columns, ["user_name"])
+        self.firsts = self.table("first_tracks", columns, ["user_name"], "user_name")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return complete_listens(feed).select(*LISTENS.key)
@@ -74,8 +76,8 @@ class FirstTracks(FeedJob):
         # The result table is all the state there is: a repeat is never older than what it repeats.
         order = F.struct("first_listen", "recording_msid")
         stored = self.firsts.read(before=version, matching=changes.select("user_name").distinct())
-        tracks = ready_for_lookup(self.tracks, changes, TRACKS.key)
-        arrived = standard.first_listens(standard.with_track_names(changes, tracks))
+        names = ready_for_lookup(self.tracks.select("recording_msid", "track_name"), changes, TRACKS.key)
+        arrived = standard.first_listens(join_dimension(changes.distinct(), names, "recording_msid", "listened_at"))
         compared = arrived.withColumnRenamed("listened_at", "first_listen").join(
             stored.select("user_name", order.alias("stored")), "user_name", "left"
         )
@@ -92,7 +94,7 @@ class TopDays(FeedJob):
         super().__init__(spark, location)
         self.n = n
         columns = "user_name string, position int, date date, listen_count bigint"
-        self.days = KeyedTable(self.location / "top_days", columns, ["user_name", "position"])
+        self.days = self.table("top_days", columns, ["user_name", "position"], "user_name")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return standard.user_days(distinct_listens(feed))
@@ -109,42 +111,20 @@ class TopDays(FeedJob):
 
 
 class ActiveUsers(FeedJob):
-    """Exact users per day and per trailing period, with past days restated when late listens arrive.
-
-    The first listen of a user on a day marks the user in every count that it bears on. Each distinct mark adds
-    one, so no count is ever computed again.
-    """
+    """Exact users per day and per trailing period, with past days restated when late listens arrive."""
 
     def __init__(self, spark: SparkSession, location: str, period_days: int = standard.ACTIVE_PERIOD_DAYS):
         super().__init__(spark, location)
-        self.period_days = period_days
-        columns = "measure string, date date, count bigint"
-        self.counts = KeyedTable(self.location / "user_counts", columns, ["measure", "date"])
+        self.counts = ActiveCounts(self.location, period_days, self.parts)
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        def mark(measure: str, day: Column) -> Column:
-            return F.struct(F.lit(measure).alias("measure"), day.alias("date"))
-
-        marks = F.array(
-            mark("users_on_day", F.col("day")),
-            *[mark("active", F.date_add("day", offset)) for offset in range(self.period_days)],
-            mark("all_time", F.date_from_unix_date(F.lit(0))),
-        )
-        days = complete_listens(feed).select("user_name", day_of("listened_at").alias("day")).dropDuplicates()
-        return days.select("user_name", F.inline(marks)).dropDuplicates().groupBy("measure", "date").count()
+        return complete_listens(feed).select("user_name", day_of("listened_at").alias("date"))
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        self.counts.upsert(changes, version)
+        self.counts.add(changes, version)
 
     def result(self) -> DataFrame:
-        def count_of(measure: str) -> Column:
-            return F.sum(F.when(F.col("measure") == measure, F.col("count")).otherwise(0)).alias(measure)
-
-        days = self.counts.read().groupBy("date").agg(*map(count_of, ("users_on_day", "active", "all_time")))
-        last_day = total(days.where("users_on_day > 0"), F.max("date"))
-        series = fill_calendar(days.where((F.col("active") > 0) & (F.col("date") <= last_day)))
-        series = series.withColumn("all_time", total(days, F.sum("all_time")))
-        return standard.as_active_users_report(series, "users_on_day")
+        return standard.as_active_users_report(self.counts.series(), "users_on_day")
 
 
 class Sessions(FeedJob):
@@ -154,14 +134,14 @@ class Sessions(FeedJob):
         super().__init__(spark, location)
         self.gap_seconds = gap_seconds
         columns = "user_name string, start timestamp_ntz, end timestamp_ntz, count bigint"
-        self.sessions = KeyedTable(self.location / "sessions", columns, ["user_name", "start"])
+        self.sessions = self.table("sessions", columns, ["user_name", "start"], "user_name")
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return distinct_listens(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         # A session is fully described by its bounds and its count, so earlier listens are never read again.
-        stored = self.sessions.read(before=version, matching=changes.select("user_name").distinct())
+        stored = self._sessions_near(changes, version)
         arrived = slot_spans(changes, "user_name", "listened_at", self.gap_seconds)
         spans = union_all([stored.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
 
@@ -181,6 +161,13 @@ class Sessions(FeedJob):
     def result(self) -> DataFrame:
         return self.sessions.read().toDF("user_name", "session_start", "session_end", "listen_count")
 
+    def _sessions_near(self, listens: DataFrame, version: int) -> DataFrame:
+        gap = timedelta(seconds=self.gap_seconds)
+        bounds = (F.min("listened_at") - gap).alias("earliest"), (F.max("listened_at") + gap).alias("latest")
+        reach = listens.groupBy("user_name").agg(*bounds)
+        stored = self.sessions.read(before=version, matching=reach.select("user_name"))
+        return stored.join(reach, "user_name").where("end >= earliest AND start <= latest").select(stored.columns)
+
 
 class ArtistPlays(FeedJob):
     """Listens per artist and day, and how many of them first arrived more than ``grace_hours`` late."""
@@ -190,14 +177,14 @@ class ArtistPlays(FeedJob):
         self.tracks = tracks
         self.grace = timedelta(hours=grace_hours)
         columns = "artist_msid string, date date, listen_count bigint, late_count bigint"
-        self.plays = KeyedTable(self.location / "artist_plays", columns, ["artist_msid", "date"])
+        self.plays = KeyedTable(self.location / "artist_plays", columns, ["artist_msid", "date"], by_days("date"))
 
     def changes(self, feed: DataFrame) -> DataFrame:
         # A listen counts as late when first seen, and the first punctual message for it takes that back. The
         # two can come in either order, and each is let through only once.
         is_punctual = F.col("received_at") <= F.col("listened_at") + self.grace
         lateness = F.explode(F.when(is_punctual, F.array(F.lit(1), F.lit(-1))).otherwise(F.array(F.lit(1))))
-        return complete_listens(feed).select(*LISTENS.key, lateness.alias("late_count")).dropDuplicates()
+        return first_sightings(complete_listens(feed).select(*LISTENS.key, lateness.alias("late_count")))
 
     def apply(self, changes: DataFrame, version: int) -> None:
         def summed(rows: DataFrame) -> DataFrame:
@@ -205,10 +192,10 @@ class ArtistPlays(FeedJob):
             return rows.groupBy("artist_msid", "date").agg(*sums)
 
         artists = ready_for_lookup(artist_of(self.tracks), changes, TRACKS.key)
-        steps = changes.join(artists, "recording_msid").withColumns(
+        steps = join_dimension(changes, artists, "recording_msid", spread_by="listened_at").withColumns(
             {"date": day_of("listened_at"), "listen_count": F.greatest("late_count", F.lit(0))}
         )
-        gains = summed(steps)
+        gains = materialize(summed(steps))
         before = self.plays.read(before=version, matching=gains.select("artist_msid", "date"))
         self.plays.upsert(summed(before.union(gains)), version)
 

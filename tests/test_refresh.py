@@ -7,7 +7,7 @@ import pytest
 from playstats.files import Location
 from playstats.plans.refresh import ActiveUsersReport, UserDays
 from playstats.reports.standard import rolling_active_users, user_days
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, stopping_after
 
 HISTORY = [("ann", 0), ("ann", 0.5), ("bo", 3), ("ann", 12), ("", 20)]
 
@@ -46,6 +46,18 @@ def test_active_users(spark, tmp_path, history, arrived):
     report = ActiveUsersReport(Location(spark, str(tmp_path)))
     report.build(user_days(listens(spark, history)))
     for _ in range(2):
-        restated = report.refresh(user_days(everything), listens(spark, arrived))
+        restated = report.refresh(listens(spark, arrived))
         assert_rows(report.read(), expected)
     assert all(row.users_before == row.number_active_users for row in restated.collect())
+
+
+def test_one_late_listen_writes_one_part_and_a_stopped_refresh_is_completed(spark, tmp_path, monkeypatch):
+    history = [(user, day) for user in ("ann", "bo") for day in range(0, 100, 9)]
+    report = ActiveUsersReport(Location(spark, str(tmp_path)))
+    report.build(user_days(listens(spark, history)))
+    before = set(tmp_path.glob("active_counts/user_days/part=*/*"))
+    with stopping_after(monkeypatch, 1):
+        report.refresh(listens(spark, [("cy", 50)]))
+    assert len(set(tmp_path.glob("active_counts/user_days/part=*/*")) - before) == 1
+    report.refresh(listens(spark, [("ann", 52)]))
+    assert_rows(report.read(), rolling_active_users(listens(spark, [*history, ("cy", 50), ("ann", 52)])))
