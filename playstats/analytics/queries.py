@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstats.analytics import affinities, audience, charts, estimates, habits
+from playstats.analytics import affinities, audience, charts, durations, estimates, habits
 from playstats.scratch import materialize
 from playstats.sources.dataset import read_table, read_tables
 
@@ -47,6 +47,11 @@ def listening_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return habits.sessions(read_table(spark, folder, "listens"))
 
 
+def listening_time(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each user listened per month, with track lengths derived from the gaps between listens."""
+    return durations.listening_time(read_table(spark, folder, "listens"))
+
+
 def monthly_discovery(spark: SparkSession, folder: str) -> DataFrame:
     """For each user and month, how much of their listening was new to them."""
     return habits.monthly_discovery(*read_tables(spark, folder, "listens", "tracks"))

@@ -4,17 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.ingest.loaders import load_delivery, load_delivery_in_bulk
+from playstats.ingest.staging import stage_lines
+from playstats.maintenance.erasure import erase_users
+from playstats.maintenance.merging import merge_duplicate_recordings
+from playstats.maintenance.references import repair_references
+from playstats.maintenance.undo import undo_load
 from playstats.model import TABLES
 from playstats.plans.whole_run import ingest_and_report
 from playstats.quality import constraints
 from playstats.registry import named_queries
 from playstats.reports.export import export_reports
+from playstats.reports.standard import count_users
+from playstats.scratch import temporary_folder
 from playstats.session import start_session
+from playstats.sources.event_files import read_lines
 from playstats.sources.store import Store
 from playstats.streaming.loading import load_arriving_files
 
@@ -26,6 +34,9 @@ _ARGUMENTS = {
     "name": {"help": "a query that the list command shows"},
     "dataset": {"help": "a folder with one <table>.parquet per table"},
     "statement": {"help": "Spark SQL over the seven tables"},
+    "day": {"type": date.fromisoformat, "help": "a day such as 2019-03-01"},
+    "requests": {"help": "a Parquet table with the user_name values to erase"},
+    "retired": {"help": "a folder outside the store for the superseded files; destroy it afterwards"},
     "--bulk": {"action": "store_true", "help": "let each table take what it can use of a line; no tags"},
     "--load-time": {"type": datetime.fromisoformat, "help": "created_at of new rows, in UTC (default: now)"},
     "--every": {"help": "keep running and look for files at this interval, such as '1 minute'"},
@@ -43,7 +54,10 @@ def create(spark: SparkSession, args: argparse.Namespace) -> None:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load event files into a store."""
     load = load_delivery_in_bulk if args.bulk else load_delivery
-    print(f"{load(spark, args.input, args.store, args.load_time).records} records processed")
+    outcome = load(spark, args.input, args.store, args.load_time)
+    print(f"{outcome.records} records processed")
+    if outcome.discarded_ids:
+        print(f"{outcome.discarded_ids} malformed identifiers discarded")
 
 
 def follow(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,6 +71,11 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
     _show(export_reports(spark, args.store, args.output))
 
 
+def users(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the users who listened on one day, reading only that month."""
+    print(count_users(Store(spark, args.store).listens_on([args.day])).first().user_count)
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load event files and export the reports."""
     _show(ingest_and_report(spark, args.input, args.store, args.output, args.load_time))
@@ -85,6 +104,28 @@ def compact(spark: SparkSession, args: argparse.Namespace) -> None:
         store.compact()
 
 
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Remove the listens of the users who asked for it."""
+    _show({"rewritten months": erase_users(spark, args.store, spark.read.parquet(args.requests), args.retired)})
+
+
+def undo(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take the rows that were loaded on one day back out of a store."""
+    _show({"rows of the load": undo_load(spark, args.store, args.day).groupBy("table_name", "outcome").count()})
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the track keys that are one recording."""
+    _show({"surviving tracks": merge_duplicate_recordings(spark, args.store)})
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Restore missing parents from event files, and set aside the rows that stay orphans."""
+    with temporary_folder(spark) as folder:
+        delivery = stage_lines(read_lines(spark, args.input), folder, "delivery")
+        print(repair_references(spark, args.store, delivery, args.load_time or datetime.now(UTC)))
+
+
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a SQL query on a store."""
     Store(spark, args.store).register_views()
@@ -101,9 +142,14 @@ _COMMANDS: dict[Callable, tuple[str, ...]] = {
     ingest: ("input", "store", "--bulk", "--load-time"),
     follow: ("input", "store", "checkpoint", "--every", "--files-per-batch"),
     report: ("store", "output"),
+    users: ("store", "day"),
     run: ("input", "store", "output", "--load-time"),
     check: ("store",),
     compact: ("store", "--month"),
+    erase: ("store", "requests", "retired"),
+    undo: ("store", "day"),
+    merge: ("store",),
+    repair: ("input", "store", "--load-time"),
     sql: ("store", "statement", "--save"),
     query: ("name", "dataset", "--save"),
 }

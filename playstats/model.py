@@ -168,3 +168,6 @@ STAGED_EVENTS = struct(
 # Feeds of cleaned rows that have not been checked against any constraint.
 INCOMING_LISTENS = StructType([*struct(arrival_no=LongType(), received_at=TIME), *LISTENS.values])
 INCOMING_TRACKS = StructType([*struct(offer_no=LongType(), received_at=TIME), *TRACKS.values])
+
+# Users who ask to have their listens removed.
+ERASURE_REQUESTS = struct(request_no=LongType(), user_name=TEXT, requested_at=TIME)

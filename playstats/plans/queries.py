@@ -6,6 +6,7 @@ from playstats.ingest.pending import rehearsal
 from playstats.model import LISTENS
 from playstats.plans import publishing, whole_run
 from playstats.plans.refresh import ActiveUsersReport, UserDays
+from playstats.plans.track_history import TrackHistory
 from playstats.reports.standard import user_days
 from playstats.scratch import scratch_folder
 from playstats.sources.dataset import SANDBOX_LOAD_TIME, read_table, read_tables
@@ -33,7 +34,15 @@ def refresh_active_users(spark: SparkSession, folder: str) -> DataFrame:
     history, arrivals = _history_and_arrivals(spark, folder)
     report = ActiveUsersReport(scratch_folder(spark, "summaries"))
     report.build(user_days(history))
-    return report.refresh(user_days(history.union(arrivals)), arrivals)
+    return report.refresh(arrivals)
+
+
+def track_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Store each track's description as its first version, merge in the feed, and list all versions."""
+    history = TrackHistory(scratch_folder(spark, "history"))
+    history.build(read_table(spark, folder, "tracks"))
+    history.merge(read_table(spark, folder, "incoming_tracks"))
+    return history.read()
 
 
 def partition_listens(spark: SparkSession, folder: str) -> DataFrame:

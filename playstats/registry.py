@@ -12,6 +12,7 @@ _MODULES = (
     "ingest.queries",
     "reports.queries",
     "plans.queries",
+    "maintenance.queries",
     "quality.queries",
     "analytics.queries",
     "streaming.queries",

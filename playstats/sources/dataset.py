@@ -24,6 +24,7 @@ SCHEMAS = {
     "staged_events": model.STAGED_EVENTS,
     "incoming_listens": model.INCOMING_LISTENS,
     "incoming_tracks": model.INCOMING_TRACKS,
+    "erasure_requests": model.ERASURE_REQUESTS,
 }
 
 

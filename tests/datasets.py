@@ -132,6 +132,11 @@ def awkward(seed: int = 0) -> dict[str, list[dict]]:
     tables["listen_lines"] = _lines(chance, plays)
     for rows in tables.values():
         chance.shuffle(rows)
+    names = ["Ann", "Ann", "", None, "nobody", "ANN", ODD_TEXTS[5]]
+    tables["erasure_requests"] = [
+        {"request_no": number, "user_name": name, "requested_at": datetime(2019, 5, 1)}
+        for number, name in enumerate(names)
+    ]
     return tables
 
 
