@@ -67,7 +67,8 @@ def heavy_tracks(listens: DataFrame, share: float = 0.001) -> DataFrame:
     and a recording's counter is never below its count. A second scan counts just the recordings of the heavy
     counters, one in 64 at most, so the estimates are in fact exact.
     """
-    counted = listens.select("recording_msid", F.pmod(F.xxhash64("recording_msid"), F.lit(int(64 / share))).alias("cell"))
+    cell = F.pmod(F.xxhash64("recording_msid"), F.lit(int(64 / share)))
+    counted = listens.select("recording_msid", cell.alias("cell"))
     counters = materialize(counted.groupBy("cell").count())
     # At most 1 / share counters can be this high.
     heavy = F.broadcast(counters.where(F.col("count") / total(counters, F.sum("count")) >= share))

@@ -31,8 +31,9 @@ def erase_users(spark: SparkSession, store_location: str, requests: DataFrame, r
     store, retired = Store(spark, store_location), Location(spark, retired_location)
     store.create()
     names = materialize(requests.select("user_name").dropna().distinct())
-    theirs = narrow_to(store.history(), names, ["user_name"]).groupBy(MONTH, "user_name").count().join(names, "user_name")
-    erased = materialize(theirs.groupBy(MONTH).agg(F.sum("count").alias("rows_erased"), F.count("*").alias("users_erased")))
+    per_user = narrow_to(store.history(), names, ["user_name"]).groupBy(MONTH, "user_name").count()
+    counts = F.sum("count").alias("rows_erased"), F.count("*").alias("users_erased")
+    erased = materialize(per_user.join(names, "user_name").groupBy(MONTH).agg(*counts))
     if months := [month for (month,) in erased.select(MONTH).collect()]:
         others = join_dimension(store.history(months), names, "user_name", spread_by="listened_at", how="left_anti")
         rewrite_months(others, store.folder(LISTENS), months)
@@ -61,5 +62,6 @@ def _owner(rows: DataFrame) -> Column:
     if EVENT in rows.columns:
         return field(rows, f"{EVENT}.user_name", TEXT)
     if "line" in rows.columns:
-        return F.get(F.from_json(F.concat(F.lit("["), F.regexp_extract("line", _NAME_IN_LINE, 1), F.lit("]")), "array<string>"), 0)
+        quoted = F.regexp_extract("line", _NAME_IN_LINE, 1)
+        return F.get(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>"), 0)
     return F.col("user_name") if "user_name" in rows.columns else F.lit(None).cast(TEXT)

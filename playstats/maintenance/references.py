@@ -37,7 +37,9 @@ def orphans_table(table: Table) -> str:
     return f"orphaned_{table.name}"
 
 
-def repair_references(spark: SparkSession, store_location: str, delivery: DataFrame, load_time: datetime) -> RepairReport:
+def repair_references(
+    spark: SparkSession, store_location: str, delivery: DataFrame, load_time: datetime
+) -> RepairReport:
     """Restore missing parents from a delivery of nested events, and set aside the rows that stay without one.
 
     Parents are cleaned as in the bulk load. A work needs no event, as it is only a key. A track without its artist

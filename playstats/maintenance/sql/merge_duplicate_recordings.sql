@@ -4,9 +4,13 @@ plays AS (
         count(DISTINCT (user_name, listened_at)) AS listen_count, min(created_at) AS first_loaded
     FROM listens JOIN members USING (recording_msid) GROUP BY ALL
 ),
-tags AS (SELECT canonical_msid, count(DISTINCT tag) AS n FROM track_tags JOIN members USING (recording_msid) GROUP BY ALL),
+tags AS (
+    SELECT canonical_msid, count(DISTINCT tag) AS n
+    FROM track_tags JOIN members USING (recording_msid) GROUP BY ALL
+),
 links AS (
-    SELECT canonical_msid, count(DISTINCT work_mbid) AS n FROM track_works JOIN members USING (recording_msid) GROUP BY ALL
+    SELECT canonical_msid, count(DISTINCT work_mbid) AS n
+    FROM track_works JOIN members USING (recording_msid) GROUP BY ALL
 )
 SELECT canonical_msid AS recording_msid, tracks_removed, coalesce(listens_moved, 0) AS listens_moved,
     coalesce(listen_count, 0) AS listen_count, coalesce(tags.n, 0) AS tag_count, coalesce(links.n, 0) AS work_count,

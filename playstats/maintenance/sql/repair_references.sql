@@ -24,14 +24,15 @@ parents (table_name, id, restored) AS (
 ),
 judged AS (
     SELECT *, artist_msid NOT IN (SELECT id FROM parents WHERE table_name = 'artists') AS set_aside,
-        release_msid IS NOT NULL AND release_msid NOT IN (SELECT id FROM parents WHERE table_name = 'releases') AS nulled
+        release_msid IS NOT NULL
+            AND release_msid NOT IN (SELECT id FROM parents WHERE table_name = 'releases') AS nulled
     FROM all_tracks
 ),
 fates AS (
     SELECT 'tracks' AS table_name, restored, set_aside, nulled AND NOT set_aside AS changed FROM judged
     UNION ALL SELECT table_name, restored, false, false FROM parents
-    UNION ALL SELECT table_name, false, recording_msid NOT IN (SELECT recording_msid FROM judged WHERE NOT set_aside), false
-        FROM children
+    UNION ALL SELECT table_name, false, coalesce(set_aside, true), false
+        FROM children LEFT JOIN judged USING (recording_msid)
 )
 SELECT table_name, count(*) FILTER (NOT restored) AS rows_before, count(*) FILTER (restored) AS rows_restored,
     count(*) FILTER (set_aside) AS rows_set_aside, count(*) FILTER (changed) AS rows_changed,

@@ -6,7 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.functions.times import during
-from playstats.model import ARTISTS, CREATED_AT, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
+from playstats.model import (
+    ARTISTS,
+    CREATED_AT,
+    LISTENS,
+    RELEASES,
+    TABLES,
+    TRACK_TAGS,
+    TRACK_WORKS,
+    TRACKS,
+    WORKS,
+    Table,
+)
 from playstats.operators.frames import union_all
 from playstats.operators.keys import flag_present, narrow_to
 from playstats.scratch import materialize, materialize_all, transient

@@ -57,4 +57,5 @@ def _best_communities(links: DataFrame, nodes: DataFrame, others: DataFrame, lin
     stays = F.col("community").eqNullSafe(F.col("before"))
     choices = shared.join(nodes.select(side, "links", F.col("community").alias("before")), side)
     best = F.max(F.struct(surplus, stays, "community", "links", "links_inside", (~stays).alias("moved"))).alias("best")
-    return choices.groupBy(side).agg(best).select(side, "best.community", "best.links", "best.links_inside", "best.moved")
+    fields = (f"best.{name}" for name in ("community", "links", "links_inside", "moved"))
+    return choices.groupBy(side).agg(best).select(side, *fields)

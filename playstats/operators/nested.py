@@ -77,7 +77,11 @@ def describe_fields(rows: DataFrame, name: str, order: str) -> DataFrame:
     objects, levels = shapes.withColumn("path", F.array().cast("array<string>")), []
     while True:
         members = objects.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("object").outer())).select(
-            F.array_append("path", F.col("key")).alias("path"), _kind(F.col("value")).alias("kind"), "value", *counted.columns[1:]
+            F.array_append("path", F.col("key")).alias("path"),
+            _kind(F.col("value")).alias("kind"),
+            "value",
+            "filled_count",
+            "first",
         )
         inner = F.when(F.col("kind") == "object", F.col("value"))
         members = materialize(with_values_as_given(members.withColumn("object", inner).drop("value")))

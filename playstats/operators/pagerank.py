@@ -44,7 +44,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
 
 
 def _shares(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """Per edge: its source's ``id`` and ``piece``, its target as ``to`` and ``to_pieces``, and the ``share`` it takes."""
+    """Per edge: its source's ``id`` and ``piece``, its target as ``to`` and ``to_pieces``, and its ``share``."""
     leaving = join_dimension(edges, nodes.withColumnRenamed("node", "source"), "source", spread_by="target").select(
         "id",
         F.pmod(F.xxhash64("target"), F.col("pieces")).alias("piece"),

@@ -32,7 +32,8 @@ class TrackHistory:
 
     def build(self, tracks: DataFrame) -> None:
         """Give every stored track its first version, unless the history exists."""
-        first = {"version_no": F.lit(1), "valid_from": F.col(CREATED_AT), "valid_to": F.lit(None), "offer_no": F.lit(None)}
+        first = {"version_no": F.lit(1), "valid_from": F.col(CREATED_AT)}
+        first |= dict.fromkeys(("valid_to", "offer_no"), F.lit(None))
         self.table.upsert(tracks.withColumns(first), version=0)
 
     def merge(self, offers: DataFrame) -> None:

@@ -62,4 +62,5 @@ def _overlaps(plays: DataFrame, min_listens: int, min_percent: float) -> DataFra
     candidates = materialize(met.select("user_name", "other").distinct())
     common = join_dimension(plays, candidates, "user_name", spread_by="play").join(others, ["other", "play"])
     counted = common.groupBy("user_name", "other", "listen_count").agg(F.count("*").alias("shared_listens"))
-    return counted.where(is_enough("shared_listens")).withColumn("percent_shared", percent("shared_listens", "listen_count"))
+    mirrors = counted.where(is_enough("shared_listens"))
+    return mirrors.withColumn("percent_shared", percent("shared_listens", "listen_count"))

@@ -68,9 +68,11 @@ class ActiveCounts:
         }
         reads = [partial(table.read, before=version, matching=keys) for table, keys in lookups.items()]
         nearby, known_users = run_together(new.sparkSession, reads)
-        newcomers = new.groupBy("user_name").agg(F.min("date").alias("date")).join(known_users, "user_name", "left_anti")
+        first_days = new.groupBy("user_name").agg(F.min("date").alias("date"))
+        newcomers = materialize(first_days.join(known_users, "user_name", "left_anti"))
         changes = union_all([self._changes(new, nearby), newcomers.select("date", F.lit(1).alias("new_users"))])
-        sums = union_all([changes.withColumn("is_changed", F.lit(True)), self.steps.read(before=version)]).groupBy("date")
+        stored = self.steps.read(before=version)
+        sums = union_all([changes.withColumn("is_changed", F.lit(True)), stored]).groupBy("date")
         sums = sums.agg(F.max("is_changed").alias("is_changed"), *(F.zeroifnull(F.sum(n)).alias(n) for n in _STEPS))
         self.users.upsert(newcomers, version)
         self.steps.upsert(sums.where("is_changed"), version)
@@ -86,5 +88,6 @@ class ActiveCounts:
         def change(day: Column, users_on_day: int, step: int) -> Column:
             return F.struct(day.alias("date"), F.lit(users_on_day).alias("users_on_day"), F.lit(step).alias("step"))
 
-        changes = F.array(change(F.col("date"), 1, 0), change(F.least("start", "stop"), 0, 1), change(F.col("stop"), 0, -1))
+        enter, leave = change(F.least("start", "stop"), 0, 1), change(F.col("stop"), 0, -1)
+        changes = F.array(change(F.col("date"), 1, 0), enter, leave)
         return spans.where("is_new").select(F.inline(changes))

@@ -28,7 +28,7 @@ def run(spark, tmp_path):
     """Run a query on listens given as user, recording and seconds after the start. A recording is its own artist."""
 
     def run_query(name: str, plays: list[tuple]):
-        listens = [{"user_name": u, "recording_msid": r, "listened_at": at(s), "created_at": START} for u, r, s in plays]
+        listens = [{"user_name": user, "recording_msid": key, "listened_at": at(time)} for user, key, time in plays]
         tracks = [{"recording_msid": key, "track_name": key, "artist_msid": key} for key in {play[1] for play in plays}]
         return named_queries()[name](spark, datasets.write(tmp_path, {"listens": listens, "tracks": tracks}))
 
@@ -47,7 +47,7 @@ def test_a_repeat_after_30_seconds_is_a_near_duplicate_and_one_after_31_is_not(r
 
 
 def test_a_listen_exactly_an_hour_old_has_left_the_peak_and_the_first_peak_counts(run):
-    plays = [("ann", "a", seconds) for seconds in (0, 1800, 3600)] + [("bo", "a", seconds) for seconds in (0, 1800, 3599)]
+    plays = [(user, "a", seconds) for user, last in (("ann", 3600), ("bo", 3599)) for seconds in (0, 1800, last)]
     assert_rows(run("peak_listen_rate", plays), [("ann", 2, at(1800)), ("bo", 3, at(3599))])
 
 
@@ -56,7 +56,8 @@ def test_a_previous_place_may_lie_beyond_the_chart_and_an_empty_week_gives_none(
     plays += [("ann", "artist 25", WEEK), ("ann", "new", 2 * WEEK - 1), ("ann", "artist 25", 3 * WEEK)]
     chart = run("weekly_artist_chart", plays).select("week_start", "position", "artist_msid", "previous_position")
     first_week = [(day(0), place, f"artist {place:02}", None) for place in range(1, 21)]
-    assert_rows(chart, [*first_week, (day(7), 1, "artist 25", 25), (day(7), 2, "new", None), (day(21), 1, "artist 25", None)])
+    later = [(day(7), 1, "artist 25", 25), (day(7), 2, "new", None), (day(21), 1, "artist 25", None)]
+    assert_rows(chart, first_week + later)
 
 
 def test_the_earliest_of_two_equally_long_streaks_counts(run):
@@ -85,7 +86,7 @@ def test_mirrors_are_found_although_larger_accounts_share_some_of_their_plays(ru
 
 
 def test_reports_come_in_order_with_ties_settled(run):
-    plays = [("bo", "a", 0), ("bo", "a", DAY), ("ann", "a", DAY), ("ann", "a", 0), ("Cy", "a", 0), ("Cy", "a", DAY), ("Cy", "b", DAY)]
+    plays = [(user, "a", seconds) for user in ("bo", "ann", "Cy") for seconds in (DAY, 0)] + [("Cy", "b", DAY)]
     assert run("top_users", plays).collect() == [("Cy", 3), ("ann", 2), ("bo", 2)]
     tied = [(user, 1, day(number)) for user in ("ann", "bo") for number in (0, 1)]
     assert run("top_days_per_user", plays).collect() == [("Cy", 2, day(1)), ("Cy", 1, day(0)), *tied]
@@ -101,5 +102,6 @@ def test_a_time_is_floored_however_many_digits_it_has(spark):
         "5e-300": "1970-01-01 00:00:00",
         "1e300": None,
     }
-    floored = frame(spark, "given string", [(text,) for text in times]).withColumn("time", from_unix_seconds(F.col("given")))
+    given = frame(spark, "given string", [(text,) for text in times])
+    floored = given.withColumn("time", from_unix_seconds(F.col("given")))
     assert_rows(floored.selectExpr("given", "string(time)"), times.items())

@@ -76,7 +76,8 @@ def test_what_similar_listeners_heard_comes_before_the_hits(spark):
     albums = {"fan": range(24)} | {f"fan {user}": range(30) for user in range(40)}
     rows = [(user, f"niche {n:02}", start + timedelta(days=n)) for user, album in albums.items() for n in album]
     rows += [(f"user {user}", f"hit {n}", start) for user in range(50) for n in range(30)]
-    lists = ranked_lists(recommend(frame(spark, LISTEN_COLUMNS, rows), groups=6).collect(), "user_name", "recording_msid")
+    recommended = recommend(frame(spark, LISTEN_COLUMNS, rows), groups=6)
+    lists = ranked_lists(recommended.collect(), "user_name", "recording_msid")
     assert lists["fan"][:6] == [f"niche {n}" for n in range(24, 30)]
 
 
@@ -125,7 +126,8 @@ def test_a_tag_far_down_the_lists_of_artist_and_release_wins_by_their_sum(spark)
     catalog = [("new", "artist", "release"), ("same artist", "artist", None), ("same release", "guest", "release")]
     tracks = frame(spark, "recording_msid string, artist_msid string, release_msid string", catalog)
     tags = [(track, tag) for track, *_ in catalog[1:] for tag in [*(f"{track} {n}" for n in range(15)), "zydeco"]]
-    suggestions = suggest_tags(tracks, frame(spark, "recording_msid string, tag string", tags), frame(spark, LISTEN_COLUMNS, []))
+    tagged = frame(spark, "recording_msid string, tag string", tags)
+    suggestions = suggest_tags(tracks, tagged, frame(spark, LISTEN_COLUMNS, []))
     assert ranked_lists(suggestions.collect(), "recording_msid", "tag")["new"][0] == "zydeco"
 
 

@@ -7,7 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from playstats.ingest.loaders import MAIN_TABLES, REJECTED_LINES, load_delivery, load_delivery_in_bulk, read_discarded_ids
+from playstats.ingest.loaders import (
+    MAIN_TABLES,
+    REJECTED_LINES,
+    load_delivery,
+    load_delivery_in_bulk,
+    read_discarded_ids,
+)
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACKS
 from playstats.quality import constraints
 from playstats.session import using_settings
@@ -165,19 +171,21 @@ def test_the_bulk_load_takes_what_each_table_can_use(spark, delivery, store):
 @pytest.mark.parametrize("load", [load_delivery, load_delivery_in_bulk])
 def test_a_fraction_is_no_track_number_and_stays_a_fraction_in_a_name(spark, store, tmp_path, load):
     given = {1: (7.0, 2.0), 2: (7, 2), 3: ("7", "2"), 4: (7.5, 2.5), 5: (10**20, 10**20)}
-    lines = [line(recording=key, tracknumber=number, names={"track_name": name}) for key, (number, name) in given.items()]
+    lines = [line(recording=n, tracknumber=number, names={"track_name": name}) for n, (number, name) in given.items()]
     load(spark, write_lines(tmp_path / "in" / "events.jsonl", lines), store.location.path, MONDAY)
     stored = store.read(TRACKS).orderBy("recording_msid").select("tracknumber", "track_name").collect()
     assert stored == [(None, "2.0"), (7, "2"), (7, "2"), (None, "2.5"), (None, str(10**20))]
 
 
 def test_discarded_identifiers_are_reported_once_however_often_the_load_runs(spark, store, tmp_path):
-    lines = ["", line(None, track_mbid="rejected"), line(recording_mbid=f" {D1}", release_mbid="", track_mbid=D1.upper())]
+    lines = ["", line(None, track_mbid="rejected")]
+    lines += [line(recording_mbid=f" {D1}", release_mbid="", track_mbid=D1.upper())]
     lines += [line(track_mbid={"a": [1, "b"]}, release_mbid=7, recording_mbid=None)] * 2
     folder = write_lines(tmp_path / "in" / "events.jsonl", lines)
     assert [load_delivery(spark, folder, store.location.path).discarded_ids for _ in range(2)] == [5, 5]
     expected = [(3, "recording_mbid", f" {D1}")]
-    expected += [(number, *found) for number in (4, 5) for found in [("track_mbid", '{"a":[1,"b"]}'), ("release_mbid", "7")]]
+    other_types = [("track_mbid", '{"a":[1,"b"]}'), ("release_mbid", "7")]
+    expected += [(number, *found) for number in (4, 5) for found in other_types]
     assert_rows(read_discarded_ids(store), [("events.jsonl", *row) for row in expected])
     assert len((store.location / "quarantine" / "discarded_ids").names()) == 1
 

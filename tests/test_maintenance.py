@@ -116,14 +116,16 @@ def test_repair_restores_what_events_name_and_sets_the_rest_aside(spark, store,
     tracks = [track(c1, a1, "lost release"), track(c2, a3)]
     fill(store, {ARTISTS: [(a1, "", EARLY)], TRACKS: tracks, LISTENS: listens, TRACK_WORKS: [(c2, "work", EARLY)]})
     lines = [line(recording=3, artist=None), line(recording=3, artist=2), line(recording=3), line(recording=2)]
-    delivery = stage_lines(frame(spark, "position long, line string", list(enumerate(lines))), Location(spark, str(tmp_path)), "in")
+    numbered = frame(spark, "position long, line string", list(enumerate(lines)))
+    delivery = stage_lines(numbered, Location(spark, str(tmp_path)), "in")
 
     repair = partial(repair_references, spark, store.location.path, delivery, NOW)
     with stopping_after(monkeypatch, 5):
         repair()
     assert repair().changed[TRACKS] == 1
     parents = {ARTISTS: [(a1, "", EARLY), (a2, "The Owls", NOW)], WORKS: [("work", NOW)]}
-    assert_holds(store, parents | {TRACKS: [track(c1, a1), track(c3, a2, loaded=NOW)], LISTENS: listens[::2], TRACK_WORKS: []})
+    assert_holds(store, parents | {TRACKS: [track(c1, a1), track(c3, a2, loaded=NOW)]})
+    assert_holds(store, {LISTENS: listens[::2], TRACK_WORKS: []})
     assert_rows(store.read_quarantine(orphans_table(LISTENS)), [(*row, "unknown_track") for row in listens[1::2]])
     assert_rows(store.read_quarantine(orphans_table(TRACKS)), [(*tracks[1], "unknown_artist")])
     assert repair() == RepairReport()
@@ -135,11 +137,13 @@ def test_offers_in_overlapping_batches_give_one_history(spark, tmp_path):
         return frame(spark, INCOMING_TRACKS.toDDL(), rows)
 
     early = [(-1, "old", None, BAD), (2, "old", "", LATE), (3, "new", "x", MARCH), (4, None, "x", MARCH)]
-    late = [(70_000, "old", "", NOW), (70_001, "old", None, BAD), (200_000, "old", None, MAY), (200_001, "old", "y", MAY)]
+    late = [(70_000, "old", "", NOW), (70_001, "old", None, BAD)]
+    late += [(200_000, "old", None, MAY), (200_001, "old", "y", MAY)]
     history = TrackHistory(Location(spark, str(tmp_path)))
     history.build(frame(spark, TRACKS.schema.toDDL(), [track("old"), track("quiet")]))
     for batch in (early, early + late, late):
         history.merge(offers(*batch))
-    old = [("old", 1, None, EARLY, LATE), ("old", 2, "", LATE, BAD), ("old", 3, None, BAD, MAY), ("old", 4, "y", MAY, None)]
+    periods = [(None, EARLY, LATE), ("", LATE, BAD), (None, BAD, MAY), ("y", MAY, None)]
+    old = [("old", number, *period) for number, period in enumerate(periods, start=1)]
     stored = history.read().select("recording_msid", "version_no", "isrc", "valid_from", "valid_to")
     assert_rows(stored, [*old, ("quiet", 1, None, EARLY, None), ("new", 1, "x", MARCH, None)])

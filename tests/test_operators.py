@@ -179,7 +179,8 @@ def test_planted_communities_are_found_despite_an_item_that_everybody_has(spark,
 
 def test_no_node_of_settled_communities_gains_by_moving(spark, chance):
     links = sorted({(chance.randrange(150), chance.randrange(40)) for _ in range(700)})
-    labels = [{row[0]: row.community for row in side.collect()} for side in settle(frame(spark, "member int, item int", links))]
+    sides = settle(frame(spark, "member int, item int", links))
+    labels = [{row[0]: row.community for row in side.collect()} for side in sides]
     for own, other, edges in ((*labels, links), (*labels[::-1], [link[::-1] for link in links])):
         volumes = Counter(other[end] for _, end in edges)
         for node, community in own.items():

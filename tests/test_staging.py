@@ -94,7 +94,8 @@ def test_only_repairs_beyond_doubt_are_made(spark):
 
 
 def test_the_top_level_key_is_taken_only_for_a_track_with_that_artist_and_title(spark):
-    stored = [(uuid("c", 1), uuid("a", 1), "Dawn"), (uuid("c", 2), uuid("a", 1), "Dusk"), (uuid("c", 3), uuid("a", 2), "Dawn")]
+    known = [(1, 1, "Dawn"), (2, 1, "Dusk"), (3, 2, "Dawn")]
+    stored = [(uuid("c", recording), uuid("a", artist), title) for recording, artist, title in known]
     lines = [(json.dumps(event(recording="cut") | {"recording_msid": uuid("c", number)}),) for number in (1, 2, 3, 4)]
     recovered = recovered_events(frame(spark, "line string", lines), frame(spark, TRACK_COLUMNS, stored))
     assert_rows(recovered.select("recording_msid"), [(uuid("c", 1),)])
@@ -102,7 +103,8 @@ def test_the_top_level_key_is_taken_only_for_a_track_with_that_artist_and_title(
 
 def test_an_object_with_ids_for_names_is_listed_in_full_but_stays_one_column(spark, tmp_path, stage):
     events = [{"player": {"build": number}, "by_id": {f"id{number}": number}} for number in range(3000)]
-    typed, fields = stage_with_schema(stage("delivery", *events, {"once": "x"}), Location(spark, str(tmp_path)), "typed")
+    staged = stage("delivery", *events, {"once": "x"})
+    typed, fields = stage_with_schema(staged, Location(spark, str(tmp_path)), "typed")
     assert leaves(fields).count() == 3002
     assert typed.dtypes[1] == ("event", "struct<by_id:variant,once:string,player:struct<build:bigint>>")
     values = typed.select("event.player.build", "event.once", field(typed, "event.by_id.id2999", TEXT))
