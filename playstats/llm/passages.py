@@ -20,12 +20,17 @@ from playstats.llm.segments import LEAST_WINDOW_BYTES, PACK_SCHEMA, cut_segments
 from playstats.llm.suffix_index import IndexFamily
 from playstats.operators.frames import union_all
 from playstats.scratch import materialize, temporary_folder
-from playstats.session import using_settings
+from playstats.session import with_settings
 
 # The text that a task cuts into segments at once.
-_CHUNK_BYTES = 4 << 20
+_CHUNK_BYTES = 2 << 20
 _SUFFIXES_PER_BATCH = 1 << 15
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_PASS_SETTINGS = {
+    # A pass frees its shuffle files before the next one writes any.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A task runs two Python workers, and segments take several times the room of their text or their packs.
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(_CHUNK_BYTES),
+}
 
 
 @dataclass(frozen=True)
@@ -67,7 +72,8 @@ def remove_repeated_passages(
     parts = shuffle_partitions(spark)
     shards = math.ceil((total_bytes or 1) / layout.shard_bytes / layout.passes / parts)
     search = _Search(min_bytes, _crowded_anchors(texts, min_bytes, layout), layout.passes, parts, shards)
-    with temporary_folder(spark) as folder, using_settings(spark, _RELEASE_SHUFFLES):
+    texts = with_settings(texts, _PASS_SETTINGS)
+    with temporary_folder(spark) as folder:
         repeats = union_all([materialize(search.repeats(texts, turn), folder) for turn in range(layout.passes)])
         spans = materialize(merged_spans(repeats.select(F.struct("id", "version").alias("key"), "start", "stop")))
     marked = rows.withColumn("key", F.struct("id", "version")).join(spans, "key", "left")
