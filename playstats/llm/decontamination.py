@@ -18,8 +18,9 @@ from playstats.operators.joins import join_dimension
 from playstats.operators.keys import narrow_to
 from playstats.scratch import materialize, temporary_folder
 
-# A run of ASCII letters and digits and of characters beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# A run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by one: Java then
+# looks each character up in a table, which is over twice as fast as testing it against ranges.
+_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 @dataclass(frozen=True)
