@@ -37,23 +37,21 @@ class TopUsers(FeedJob):
         self.ranking = KeyedTable(self.location / "ranking", f"position int, {columns}", ["position"])
 
     def prepare(self) -> None:
-        self._add(standard.listens_per_user(self.history).withColumn("streamed_count", F.lit(0)), version=0)
+        self.totals.upsert(standard.listens_per_user(self.history).withColumn("streamed_count", F.lit(0)), version=0)
+        self._rank(version=0)
 
     def changes(self, feed: DataFrame) -> DataFrame:
         return distinct_listens(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
         gains = standard.listens_per_user(not_in_history(changes, self.history))
-        before = self.totals.read(before=version, matching=changes.select("user_name").distinct())
-        both = before.union(gains.withColumn("streamed_count", F.col("listen_count")))
-        sums = [F.sum(name).alias(name) for name in ("listen_count", "streamed_count")]
-        self._add(both.groupBy("user_name").agg(*sums), version)
+        _add_up(self.totals, gains.withColumn("streamed_count", F.col("listen_count")), version)
+        self._rank(version)
 
     def result(self) -> DataFrame:
         return standard.busiest_users(self.ranking.read().drop("position"), self.k)
 
-    def _add(self, changed_totals: DataFrame, version: int) -> None:
-        self.totals.upsert(changed_totals, version)
+    def _rank(self, version: int) -> None:
         # Totals only grow, so nobody can enter the ranking without having changed.
         changed = self.totals.written_in(version)
         unchanged = self.ranking.read(before=version).drop("position").join(changed, "user_name", "left_anti")
@@ -95,14 +93,18 @@ class TopDays(FeedJob):
         self.n = n
         columns = "user_name string, position int, date date, listen_count bigint"
         self.days = self.table("top_days", columns, ["user_name", "position"], "user_name")
+        columns = "user_name string, date date, listen_count bigint"
+        self.counts = KeyedTable(self.location / "user_days", columns, ["user_name", "date"], by_days("date"))
 
     def changes(self, feed: DataFrame) -> DataFrame:
-        return standard.user_days(distinct_listens(feed))
+        return distinct_listens(feed)
 
     def apply(self, changes: DataFrame, version: int) -> None:
+        _add_up(self.counts, standard.user_days(changes), version)
+        changed = self.counts.written_in(version)
         # Counts only grow, so a day that is neither among the best nor changed cannot be among the best now.
-        best = self.days.read(before=version, matching=changes.select("user_name"))
-        contenders = union_all([best, changes]).groupBy("user_name", "date")
+        best = self.days.read(before=version, matching=changed.select("user_name"))
+        contenders = union_all([best, changed]).groupBy("user_name", "date")
         contenders = contenders.agg(F.max("listen_count").alias("listen_count"))
         self.days.upsert(standard.busiest_days(contenders, self.n), version)
 
@@ -187,17 +189,19 @@ class ArtistPlays(FeedJob):
         return first_sightings(complete_listens(feed).select(*LISTENS.key, lateness.alias("late_count")))
 
     def apply(self, changes: DataFrame, version: int) -> None:
-        def summed(rows: DataFrame) -> DataFrame:
-            sums = [F.sum(name).alias(name) for name in ("listen_count", "late_count")]
-            return rows.groupBy("artist_msid", "date").agg(*sums)
-
         artists = ready_for_lookup(artist_of(self.tracks), changes, TRACKS.key)
         steps = join_dimension(changes, artists, "recording_msid", spread_by="listened_at").withColumns(
             {"date": day_of("listened_at"), "listen_count": F.greatest("late_count", F.lit(0))}
         )
-        gains = materialize(summed(steps))
-        before = self.plays.read(before=version, matching=gains.select("artist_msid", "date"))
-        self.plays.upsert(summed(before.union(gains)), version)
+        _add_up(self.plays, steps, version)
 
     def result(self) -> DataFrame:
         return self.plays.read()
+
+
+def _add_up(table: KeyedTable, gains: DataFrame, version: int) -> None:
+    """Add gains to the counts of a table, which are all its columns outside the key."""
+    sums = [F.sum(name).alias(name) for name in table.schema.names if name not in table.key]
+    gains = materialize(gains.groupBy(table.key).agg(*sums))
+    before = table.read(before=version, matching=gains.select(table.key))
+    table.upsert(before.unionByName(gains).groupBy(table.key).agg(*sums), version)

@@ -82,7 +82,7 @@ def test_an_absent_release_name_is_empty_and_a_null_one_stays_null(spark):
 def test_the_last_of_two_equal_names_counts(spark):
     lines = lines_of(spark, [line(user="first")[:-1] + ', "user_name": "last"}'])
     assert screen_lines(lines).select("user_name", "reason").collect() == [("last", None)]
-    assert stage_lines(lines, scratch_folder(spark, "test"), "lines").first().event.user_name == "last"
+    assert stage_lines(lines, scratch_folder(spark, "test"), "lines").first().event.toPython()["user_name"] == "last"
 
 
 def test_uuids(spark):
