@@ -9,7 +9,6 @@ import math
 from collections.abc import Callable
 from contextlib import closing
 from functools import partial
-from itertools import compress
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,10 +83,9 @@ def scan_numbered_lines(spark: SparkSession, path: str, name: Callable[[Column],
     So unlike in a load, a file's first line keeps a byte order mark. ``name`` may derive another name from a path.
     """
     lines = read_lines(spark, path)
-    files = lines.inputFiles()
-    has_mark = in_parallel(partial(_starts_with_mark, spark, file) for file in files)
-    marked = summary_frame(spark, [(file,) for file in compress(files, has_mark)], "file string")
-    is_marked = (F.col(POSITION)["path"] == _decoded("file")) & (F.col("line_in_file") == F.col("first"))
+    files = in_parallel(partial(_path_if_marked, spark, uri) for uri in lines.inputFiles())
+    marked = summary_frame(spark, [(file,) for file in files if file], "file string")
+    is_marked = (F.col(POSITION)["path"] == F.col("file")) & (F.col("line_in_file") == F.col("first"))
     numbered = number_lines(materialize(lines)).join(marked.withColumn("first", F.lit(1)), is_marked, "left")
     line = F.concat(F.when(F.isnull("file"), "").otherwise(_BYTE_ORDER_MARK), "line").alias("line")
     file_name = name(F.col(POSITION)["path"]) if name else F.col("file_name")
@@ -130,12 +128,13 @@ def write_lines(lines: DataFrame, path: str, *order: str, multiple_of: int = 1)
     in_ordered_parts(lines, *order, multiple_of=multiple_of).select(line).write.text(path)
 
 
-def _starts_with_mark(spark: SparkSession, uri: str) -> bool:
-    """Whether a file begins with the byte order mark, which Spark's text reader drops."""
+def _path_if_marked(spark: SparkSession, uri: str) -> str | None:
+    """A file's path if it begins with the byte order mark, which Spark's text reader drops."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(uri))
     streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
     with closing(streams.createInputStream(spark._jsc.hadoopConfiguration(), path)) as stream:
-        return bytes(max(stream.read(), 0) for _ in range(3)) == _BYTE_ORDER_MARK.encode()
+        is_marked = all(stream.read() == byte for byte in _BYTE_ORDER_MARK.encode())
+    return path.toString() if is_marked else None
 
 
 def _with_origin(text: DataFrame) -> DataFrame:
