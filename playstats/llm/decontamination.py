@@ -11,12 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.files import Location
 from playstats.llm.rows import ascii_lower, document_key, fingerprint, merged_spans, packed, unpacked
 from playstats.operators.frames import with_computed
 from playstats.operators.joins import join_dimension
 from playstats.operators.keys import narrow_to
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, transient
 
 # A run of ASCII letters and digits and of characters beyond ASCII. The separators are listed one by one: Java then
 # looks each character up in a table, which is over twice as fast as testing it against ranges.
@@ -41,8 +40,13 @@ class Overlap:
             raise ValueError("a shingle must fit in a window, and containment must lie in (0, 1]")
 
 
+@transient
 def find_contamination(
-    docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    overlap: Overlap = Overlap(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """For every row of ``docs``: its id, ``n_words``, the ``spans`` of benchmark text, and their ``item_ids``.
 
@@ -53,28 +57,29 @@ def find_contamination(
     Null and empty texts have no words, on either side. Every row is judged by its own text, also if its id is
     null or repeated. An item without an id marks words, but is not listed. Other columns are ignored.
     """
-    with temporary_folder(docs.sparkSession) as folder:
-        windows = materialize(_item_windows(items, overlap), folder)
-        matches = materialize(_matches(docs, windows, overlap, id_column, text_column, folder), folder)
-        seen = matches.select("key", "window").distinct()
-        owners = join_dimension(seen, windows.select("window", "item_id"), "window", spread_by="key")
-        listed = owners.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        found = materialize(merged_spans(matches).join(listed, "key"))
-    n_words = F.coalesce(F.regexp_count(text_column, F.lit(_WORD)), F.lit(0)).cast("long")
-    counted = docs.select(document_key(id_column, text_column).alias("key"), n_words.alias("n_words"))
+    texts = docs.select(document_key(id_column, text_column), text_column).toDF("key", "text")
+    windows = materialize(_item_windows(items, overlap))
+    matches = _matches(texts, windows, overlap)
+    seen = matches.select("key", "window").distinct()
+    owners = join_dimension(seen, windows.select("window", "item_id"), "window", spread_by="key", like=matches)
+    listed = owners.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    found = materialize(merged_spans(matches).join(listed, "key"))
+    counted = texts.select("key", F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("n_words"))
     results = (F.coalesce(name, F.array()).alias(name) for name in ("spans", "item_ids"))
     return counted.join(found, "key", "left").select(F.col("key.id").alias(id_column), "n_words", *results)
 
 
 def drop_contaminated(
-    docs: DataFrame, items: DataFrame, overlap: Overlap = Overlap(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    items: DataFrame,
+    overlap: Overlap = Overlap(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, in which ``find_contamination`` finds nothing."""
-    with temporary_folder(docs.sparkSession) as folder:
-        windows = materialize(_item_windows(items, overlap), folder)
-        matches = _matches(docs, windows, overlap, id_column, text_column, folder)
-        contaminated = materialize(matches.select("key").distinct())
-    return unpacked(packed(docs, key=document_key(id_column, text_column)).join(contaminated, "key", "left_anti"))
+    keyed = packed(docs, key=document_key(id_column, text_column), text=F.col(text_column))
+    matches = _matches(keyed.drop("row"), _item_windows(items, overlap), overlap)
+    return unpacked(keyed.drop("text").join(materialize(matches.select("key").distinct()), "key", "left_anti"))
 
 
 def _with_words(rows: DataFrame) -> DataFrame:
@@ -84,7 +89,8 @@ def _with_words(rows: DataFrame) -> DataFrame:
 
 def _shingle(start: str, overlap: Overlap) -> Column:
     """A hash of the ``width`` words from a start."""
-    words = (F.when(F.col("width") > step, F.get("words", F.col(start) + step)) for step in range(overlap.shingle_words))
+    steps = range(overlap.shingle_words)
+    words = (F.when(F.col("width") > step, F.get("words", F.col(start) + step)) for step in steps)
     return F.xxhash64(*words).alias("shingle")
 
 
@@ -116,25 +122,23 @@ def _document_shingles(texts: DataFrame, widths: list[int], overlap: Overlap) ->
     return positions.select("key", "words", "position", _shingle("position", overlap))
 
 
-def _prefixes(shingles: DataFrame, corpus: DataFrame, folder: Location) -> DataFrame:
+def _prefixes(shingles: DataFrame, corpus: DataFrame) -> DataFrame:
     """The shingles that are rarest in the corpus, as many of each window as a match cannot all lack."""
     wanted = narrow_to(corpus.select("shingle"), shingles.select("shingle").distinct(), ["shingle"])
-    counts = materialize(wanted.groupBy("shingle").count(), folder)
+    counts = materialize(wanted.groupBy("shingle").count())
     counted = join_dimension(shingles, counts, "shingle", spread_by="window", how="left")
     rarity = F.row_number().over(Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "offset"))
     prefixes = counted.withColumn("rarity", rarity).where("rarity <= n_shingles - required + 1 AND count > 0")
-    return materialize(prefixes.drop("rarity", "count"), folder)
+    return materialize(prefixes.drop("rarity", "count"))
 
 
-def _matches(
-    docs: DataFrame, windows: DataFrame, overlap: Overlap, id_column: str, text_column: str, folder: Location
-) -> DataFrame:
+@transient
+def _matches(texts: DataFrame, windows: DataFrame, overlap: Overlap) -> DataFrame:
     """Every occurrence of a ``window``, from ``start`` to ``stop`` in the document ``key``, at least once."""
-    shingles = materialize(_window_shingles(windows, overlap), folder)
+    shingles = materialize(_window_shingles(windows, overlap))
     widths = [width for (width,) in shingles.select("width").distinct().collect()]
-    texts = docs.select(document_key(id_column, text_column).alias("key"), F.col(text_column).alias("text"))
     corpus = _document_shingles(texts, widths, overlap)
-    prefixes = _prefixes(shingles, corpus, folder)
+    prefixes = _prefixes(shingles, corpus)
 
     # A probe takes along only the words that a window through its shingle can reach.
     first = F.greatest(F.col("position") - (overlap.window_words - overlap.shingle_words), F.lit(0))
@@ -142,7 +146,7 @@ def _matches(
     probes = narrow_to(corpus, prefixes, ["shingle"]).select(
         "key", "shingle", "position", F.size("words").alias("n_words"), first.alias("first"), nearby.alias("nearby")
     )
-    candidates = join_dimension(materialize(probes, folder), prefixes, "shingle", spread_by="key")
+    candidates = join_dimension(materialize(probes), prefixes, "shingle", spread_by="key")
 
     start, length = F.col("position") - F.col("offset"), F.size("words")
     fits = (length <= F.col("n_words")) & start.between(0, F.col("n_words") - length)
@@ -151,4 +155,4 @@ def _matches(
         lambda at: F.slice("words", at, "width") == F.slice("nearby", start - F.col("first") + at, "width"),
     )
     verified = candidates.where(F.when(fits, F.size(contained) >= F.col("required")))
-    return verified.select("key", "window", start.cast("long").alias("start"), (start + length).cast("long").alias("stop"))
+    return verified.select("key", "window", start.alias("start"), (start + length).alias("stop"))

@@ -48,7 +48,11 @@ class Layout:
 
 
 def remove_repeated_passages(
-    docs: DataFrame, min_bytes: int = 50, layout: Layout = Layout(), id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    min_bytes: int = 50,
+    layout: Layout = Layout(),
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """Cut from every text each byte under a string of ``min_bytes`` that a document with a smaller id also has.
 
@@ -145,7 +149,7 @@ class _Search:
 
 def _repeated_ranges(segments: pa.RecordBatch, min_bytes: int) -> pa.RecordBatch:
     """The settled segments of a shard, and the runs of windows in the others that a smaller id has too."""
-    ids, starts, sizes, tags, settled = (np.asarray(segments[name]) for name in ("id", "start", "size", "tag", "settled"))
+    ids, starts, sizes, tags, settled = (np.asarray(segments[n]) for n in ("id", "start", "size", "tag", "settled"))
     rows = _under_shared_anchors(np.flatnonzero(~settled), tags, ids)
     text, offsets = text_bytes(segments["text"].take(rows))
     windows = sizes[rows] - min_bytes + 1

@@ -5,11 +5,12 @@ source evenly over [0, 1), so in the order of these fractions every stretch of r
 corpus. That order is cut into shards of equal length.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.rows import fingerprint, packed, running_totals, seeded_draw, unpacked
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.ranking import top_per_group
+from playstats.scratch import materialize, transient
 
 
 def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source_column: str = "source") -> DataFrame:
@@ -27,13 +28,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source_column: st
         raise ValueError("there must be at least one shard")
     keyed = packed(docs, group=F.struct(F.col(source_column).alias("source")), content=F.to_json(F.struct("*")))
     keyed = keyed.select("row", "group", fingerprint(F.col("content")).alias("key"))
-    with temporary_folder(docs.sparkSession) as folder:
-        counts = materialize(keyed.groupBy("key", "group").count(), folder)
-        fractions = materialize(_fractional_ranks(counts, seed), folder)
-        places = materialize(_cut(fractions, shards))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("group"))
-    distinct = keyed.withColumn("copy", copy).where("copy = 1")
-    return unpacked(distinct.join(places, "key"), "shard", "slot")
+    places = _places(keyed.select("key", "group"), shards, seed)
+    return unpacked(top_per_group(keyed, ["key"], ["group"], 1).join(places, "key"), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -41,6 +37,13 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+@transient
+def _places(keys: DataFrame, shards: int, seed: int) -> DataFrame:
+    """A ``shard`` and ``slot`` for every copy of a ``key``."""
+    counts = materialize(keys.groupBy("key", "group").count())
+    return _cut(materialize(_fractional_ranks(counts, seed)), shards)
+
+
 def _fractional_ranks(counts: DataFrame, seed: int) -> DataFrame:
     copies = counts.select("key", "group", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
     shuffled = copies.withColumn("place", seeded_draw(seed, "key", "copy"))

@@ -79,8 +79,9 @@ def write_token_files(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), text.alias("text"))
     wanted_parts = max(estimated_bytes(docs) // _INPUT_BYTES_PER_PART, spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("id"), F.xxhash64("text")
-    ordered = texts.repartitionByRange(min(wanted_parts, shuffle_partitions(spark)), *order).sortWithinPartitions(*order)
-    _in_batches_of(ordered, shard_bytes).mapInArrow(encode, _SHARDS).write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
+    parts = texts.repartitionByRange(min(wanted_parts, shuffle_partitions(spark)), *order)
+    ordered = _in_batches_of(parts.sortWithinPartitions(*order), shard_bytes)
+    ordered.mapInArrow(encode, _SHARDS).write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
 
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
     start = rows_before("size", Window.orderBy("part"))

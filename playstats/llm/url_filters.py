@@ -8,11 +8,10 @@ expressions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.files import Location
 from playstats.llm.rows import ascii_lower, packed, unpacked
 from playstats.operators.joins import join_dimension
 from playstats.operators.keys import narrow_to
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, transient
 
 RULE_SCHEMA = "pattern string, verdict string, priority int"
 
@@ -44,21 +43,25 @@ def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", def
     url = F.coalesce(F.col(url_column), F.lit(""))
     host, path = (F.regexp_extract(url, _HOST_AND_PATH, part) for part in (1, 2))
     parsed = packed(pages, address=F.struct(ascii_lower(host).alias("host"), path.alias("path")))
-    with temporary_folder(pages.sparkSession) as folder:
-        addresses = materialize(parsed.select("address").distinct(), folder)
-        tokens = _tokens(F.col("address.host"), F.col("address.path"), _URL_TOKEN)
-        probes = addresses.select("address", F.explode(tokens).alias("token"))
-        index = _index(rules, probes, folder)
-        candidates = join_dimension(narrow_to(probes, index, ["token"]), index, "token", spread_by="address")
-        fitting = candidates.where(F.regexp_like(F.concat("address.host", "address.path"), "regex"))
-        best = F.max(F.struct("priority", F.length("rule"), "verdict", "rule")).alias("best")
-        decided = materialize(fitting.groupBy("address").agg(best).select("address", "best.rule", "best.verdict"))
+    decided = _decisions(parsed.select("address"), rules)
     spread = parsed.withColumn("content", F.to_json("row"))
     judged = join_dimension(spread, decided, "address", spread_by="content", how="left")
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
     return unpacked(judged.select("row", "address.*", "rule", verdict), "host", "path", "rule", "verdict")
 
 
+@transient
+def _decisions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
+    """The winning ``rule`` and its ``verdict`` for each distinct ``address`` that any rule fits."""
+    tokens = _tokens(F.col("address.host"), F.col("address.path"), _URL_TOKEN)
+    probes = materialize(addresses.distinct()).select("address", F.explode(tokens).alias("token"))
+    index = _index(rules, probes)
+    candidates = join_dimension(narrow_to(probes, index, ["token"]), index, "token", spread_by="address")
+    fitting = candidates.where(F.regexp_like(F.concat("address.host", "address.path"), "regex"))
+    best = F.max(F.struct("priority", F.length("rule"), "verdict", "rule")).alias("best")
+    return fitting.groupBy("address").agg(best).select("address", "best.rule", "best.verdict")
+
+
 def _tokens(host: Column, path: Column, token: str) -> Column:
     """The distinct tokens of a host and a path. Those of the path start with a slash."""
     in_host, in_path = (F.regexp_extract_all(part, F.lit(token), 0) for part in (host, path))
@@ -66,7 +69,7 @@ def _tokens(host: Column, path: Column, token: str) -> Column:
     return F.array_distinct(F.concat(in_host, marked, F.array(F.lit(_ANY_URL))))
 
 
-def _index(rules: DataFrame, probes: DataFrame, folder: Location) -> DataFrame:
+def _index(rules: DataFrame, probes: DataFrame) -> DataFrame:
     """Each rule with its ``regex``, under the ``token`` that the fewest addresses have."""
     host = ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", r"(?s)/.*", 0)
@@ -75,11 +78,11 @@ def _index(rules: DataFrame, probes: DataFrame, folder: Location) -> DataFrame:
     choices = rules.dropna(subset=["pattern", "verdict"]).select(
         F.col("pattern").alias("rule"), "verdict", "priority", regex.alias("regex"), F.explode(literals).alias("token")
     )
-    choices = materialize(choices, folder)
-    counts = materialize(narrow_to(probes, choices, ["token"]).groupBy("token").count(), folder)
+    choices = materialize(choices)
+    counts = materialize(narrow_to(probes, choices, ["token"]).groupBy("token").count())
     counted = join_dimension(choices, counts, "token", spread_by="rule", how="left")
     rarest = F.min_by("token", F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token")).alias("token")
-    return materialize(counted.groupBy("rule", "verdict", "priority", "regex").agg(rarest), folder)
+    return materialize(counted.groupBy("rule", "verdict", "priority", "regex").agg(rarest))
 
 
 def _regex(pattern: Column, wildcard: str) -> Column:

@@ -31,7 +31,7 @@ def brute_force(text: str | None, items: list[tuple], overlap: Overlap) -> tuple
     return len(words), sorted(hit), sorted(item_ids - {None})
 
 
-@pytest.mark.parametrize("overlap", [Overlap(window_words=5), Overlap(window_words=7, shingle_words=2, containment=0.6)])
+@pytest.mark.parametrize("overlap", [Overlap(5), Overlap(7, shingle_words=2, containment=0.6)], ids=["whole", "part"])
 def test_the_prefix_filter_loses_no_occurrence(spark, overlap):
     chance = random.Random(0)
     docs = [(n, " ".join(chance.choices("aAbcdé", k=chance.randint(0, 40)))) for n in range(80)]

@@ -60,10 +60,11 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     cases = [(10 + n, vector, 0, 0, 10 + n) for n, vector in enumerate(unusable * 2)]
     cases += [(30, [1.0, 0.0], None, 0, 30), (31, [1.0, 0.0], None, 0, 31), (None, [1.0, 0.0], 0, 0, None)]
-    cases += [(1, [1.0, 0.0], 0, 3, 1), (1, [1.0, 0.0], 0, 3, 1), (2, [1e300, 1e299], 0, 3, 1), (3, [1e-300, 0.0], 0, 3, 1)]
+    cases += [(1, [1.0, 0.0], 0, 3, 1)] * 2 + [(2, [1e300, 1e299], 0, 3, 1), (3, [1e-300, 0.0], 0, 3, 1)]
     cases += [(3, [-1.0, 0.0], 0, 0, 3), (4, [1.0, 0.0, 0.0], 0, 0, 4), (5, [1.0, 0.0], 1, 0, 5), (6, [1.0], 0, 0, 6)]
     cases += [(7, [1.0] * 500, 0, 1, 7), (8, [2.0] * 499 + [0.0], 0, 1, 7)]
-    rows = frame(spark, "vec_id long, embedding array<double>, label int, id int, kept int", [(*c[:3], 0, 0) for c in cases])
+    columns = "vec_id long, embedding array<double>, label int, id int, kept int"
+    rows = frame(spark, columns, [(*case[:3], 0, 0) for case in cases])
     assert_rows(link_embeddings(rows, within="label"), [(c[0], *c[3:], c[0] == c[4]) for c in cases])
 
 

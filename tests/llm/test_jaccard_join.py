@@ -16,7 +16,8 @@ def brute_force(docs: list[tuple]) -> list[tuple]:
     texts = [words_of(text) for _, text in docs]
     sets = [{tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))} for words in texts]
     shared = np.array([[len(a & b) for b in sets] for a in sets])
-    return classes_of([doc_id for doc_id, _ in docs], 9 * shared >= 4 * np.add.outer(shared.diagonal(), shared.diagonal()))
+    unions = np.add.outer(shared.diagonal(), shared.diagonal()) - shared
+    return classes_of([doc_id for doc_id, _ in docs], 5 * shared >= 4 * unions)
 
 
 def edited(text: str, edits: int, chance: random.Random) -> str:

@@ -67,7 +67,8 @@ def test_query_equals_a_plain_search(spark, sample_data):
             if words[start : start + len(phrase.split())] == phrase.split()
         ]
         starts, labels = [start for start, _ in found], ",".join(sorted({label for _, label in found}))
-        expected.append((doc.doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels))
+        bounds = min(starts, default=None), max(starts, default=None)
+        expected.append((doc.doc_id, len(words), len(found), *bounds, labels))
     assert any(row[2] for row in expected)
     assert_rows(queries.license_notices(spark, sample_data).drop("labels", "score"), expected)
 

@@ -43,9 +43,10 @@ def test_the_stream_follows_the_schedules_under_any_partitioning(spark):
 
 
 def test_odd_rows(spark):
-    texts = [(1, None, "a"), (2, " \n", "a"), (3, "x\u00a0y z", "a"), (3, "x\u00a0y z", "a"), (None, "w " * 200_000, "a")]
+    texts = [(1, None, "a"), (2, " \n", "a"), *[(3, "x\u00a0y z", "a")] * 2, (None, "w " * 200_000, "a")]
     texts += [(4, "no schedule", "b"), (5, "no weight", "c"), (6, "", "d")]
-    docs = frame(spark, "doc_id long, text string, source string, size string, total int", [(*r, "x", 7) for r in texts])
+    columns = "doc_id long, text string, source string, size string, total int"
+    docs = frame(spark, columns, [(*row, "x", 7) for row in texts])
     schedules = [("a", [1.0]), ("a", [0.0]), ("b", None), ("c", [None, -1.0]), ("d", [1.0]), ("absent", [5.0])]
     stream = mix_sources(docs, frame(spark, SCHEDULES, schedules), count_words("text"), budget=9, max_epochs=2)
     used = [(doc_id, size, epoch, 7) for doc_id, size in [(3, 2), (3, 2), (None, 200_000)] for epoch in (0, 1)]

@@ -56,7 +56,7 @@ def test_neither_copies_nor_a_crowded_anchor_gather_in_one_place():
     assert len(crowded := busiest(framed, nothing)) and not len(busiest(framed, crowded))
 
 
-@pytest.mark.parametrize(("size", "layout"), [(50, Layout(shard_bytes=150, passes=3, sample=1.0)), (17, Layout(passes=1))])
+@pytest.mark.parametrize(("size", "layout"), [(50, Layout(150, passes=3, sample=1.0)), (17, Layout(passes=1))])
 def test_removal_equals_brute_force(spark, size, layout):
     chance = random.Random(0)
     stock = [prose(1, 200), "ab" * 100, "\0" * 150, "é€😀" * 30]
@@ -65,13 +65,14 @@ def test_removal_equals_brute_force(spark, size, layout):
         source = chance.choice([*stock, prose(chance.randrange(10**6), 20)])
         return source[chance.randrange(60) :][: chance.randint(1, 110)]
 
-    docs = [(doc_id, "".join(piece() for _ in range(chance.randint(0, 6)))) for doc_id in chance.sample(range(-200, 200), 300)]
+    ids = chance.sample(range(-200, 200), 300)
+    docs = [(doc_id, "".join(piece() for _ in range(chance.randint(0, 6)))) for doc_id in ids]
     assert_rows(results_of(remove_repeated_passages(frame(spark, DOCS, docs), size, layout)), brute_force(docs, size))
 
 
 def test_odd_rows(spark):
     fifty, long = prose(1).encode("ascii", "ignore").decode()[:50], prose(2, 150_000)
-    docs = [(1, None), (2, ""), (3, f"{fifty}{fifty}"), (3, f"{fifty}{fifty}"), (3, f"x{fifty}"), (4, fifty), (4, fifty[1:])]
+    docs = [(1, None), (2, ""), (3, fifty * 2), (3, fifty * 2), (3, f"x{fifty}"), (4, fifty), (4, fifty[1:])]
     docs += [(None, fifty), (None, prose(3)), (5, prose(3)), (6, long), (7, f"new {long[-5000:]}"), (8, long)]
     docs += [(9, f"{prose(4)}é"), (10, f"{prose(4)}è")]
     cut = remove_repeated_passages(frame(spark, f"{DOCS}, Spans int, version int", [(*doc, 0, 7) for doc in docs]))

@@ -61,7 +61,8 @@ def test_odd_texts_are_scored_whole(spark):
 def test_a_missing_class_leaves_the_prior(spark, labels, score):
     rows = [([float(place)] * len(STATISTICS), label) for place, label in enumerate(labels)]
     model = fit_quality_model(frame(spark, EXAMPLES, rows))
-    assert frame(spark, DOCS, [(1, "a b")]).select(model.score(text_statistics("text"))).first()[0] == pytest.approx(score)
+    scored = frame(spark, DOCS, [(1, "a b")]).select(model.score(text_statistics("text")))
+    assert scored.first()[0] == pytest.approx(score)
 
 
 def test_held_out_accuracy(spark, sample_data):

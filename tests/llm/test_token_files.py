@@ -25,7 +25,8 @@ def tokenizer_path(name: str) -> str:
 
 
 def plain_ids(name: str, texts: list[str | None]) -> list[list[int]]:
-    encodings = Tokenizer.from_file(tokenizer_path(name)).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    tokenizer = Tokenizer.from_file(tokenizer_path(name))
+    encodings = tokenizer.encode_batch([text or "" for text in texts], add_special_tokens=False)
     return [encoding.ids + [1] for encoding in encodings]
 
 
@@ -40,7 +41,8 @@ def test_any_range_expands_to_the_original(runs, terminals, data):
     grammar = Grammar.from_record(compress(ids, terminals).to_record())
     start = data.draw(st.integers(0, len(ids)))
     stop = data.draw(st.integers(start, len(ids)))
-    assert np.array_equal(grammar.expand(0, len(ids)), ids) and np.array_equal(grammar.expand(start, stop), ids[start:stop])
+    assert np.array_equal(grammar.expand(0, len(ids)), ids)
+    assert np.array_equal(grammar.expand(start, stop), ids[start:stop])
 
 
 def test_rules_nest_and_a_full_rule_table_loses_nothing():
@@ -55,7 +57,7 @@ def test_encoding_by_word_gives_the_ids_of_whole_texts(monkeypatch):
     monkeypatch.setattr(encoders, "_BYTES_AT_ONCE", 200)
     monkeypatch.setattr(encoders, "_MOST_WORDS", 400)
     monkeypatch.setattr(encoders, "_SLOT_BITS", 8)
-    parts = [*"aJΣİß.,'1 \t\n\r\x00\x01\x1c\x85 ́̌ 😀漢", "'s", "'ll", "<|endoftext|>", "x" * 30, " ", " "]
+    parts = [*"aJΣİß.,'1😀漢   \t\n\r\x00\x01\x1c\x85\xa0\u0301\u030c\u2003", "'s", "'ll", "<|endoftext|>", "x" * 30]
     chance = np.random.default_rng(0)
     texts = ["".join(parts[n] for n in chance.integers(0, len(parts), size)) for size in chance.integers(0, 30, 3000)]
     texts += [prose(1, 2000), "😀" * 4000]
