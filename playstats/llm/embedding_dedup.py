@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from playstats.llm.batches import lists, slices
 from playstats.llm.cap_filters import CapFilters, unit_rows
-from playstats.llm.linking import classes, distinct_nodes, verified_links
+from playstats.llm.linking import classes, distinct_nodes, shared_buckets, verified_links
 from playstats.llm.rows import fingerprint
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, transient
 
 _COMPONENTS_AT_ONCE = 1 << 16
 
 
+@transient
 def link_embeddings(
     rows: DataFrame,
     threshold: float = 0.93,
@@ -40,24 +41,22 @@ def link_embeddings(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must lie in (0, 1] and recall in (0, 1)")
-    scope = F.col(within) if within else F.lit(0)
-    named = rows.select(F.col(id_column), scope, F.col(vector_column).cast("array<double>")).toDF("id", "scope", "vector")
+    scope, vector = F.col(within) if within else F.lit(0), F.col(vector_column).cast("array<double>")
+    named = rows.select(id_column, scope, vector).toDF("id", "scope", "vector")
     keyed = named.withColumn("fingerprint", fingerprint(F.isnull("scope"), "scope", F.size("vector"), "vector"))
     finite = F.forall("vector", lambda component: F.abs(component) < float("inf"))
     usable = keyed.where(F.isnotnull("scope") & finite & F.exists("vector", lambda component: component != 0))
     content = F.struct(F.xxhash64("scope", F.size("vector")).alias("space"), "vector").alias("content")
 
-    with temporary_folder(rows.sparkSession) as folder:
-        nodes = distinct_nodes(usable.select("id", "fingerprint", content), folder).withColumn("weight", F.lit(1))
-        filters_for = partial(CapFilters, population=nodes.count(), threshold=threshold, recall=recall, seed=seed)
-        decode = partial(_decode, filters_for=filters_for)
-        decoded = nodes.select("node", "content.*").mapInArrow(decode, "node long, space long, filters array<long>")
-        passing = materialize(decoded, folder).withColumn("filter", F.explode("filters"))
-        members = passing.select(F.xxhash64("space", "filter").alias("bucket"), "node")
-        contents = nodes.select("id", "fingerprint", "content")
-        links = verified_links(members, nodes, contents, partial(_close, threshold=threshold), block_size, folder)
-        found = classes(keyed, nodes, links, folder)
-        return materialize(found.select(F.col("id").alias(id_column), "n_links", "class_id", "kept"))
+    nodes = distinct_nodes(usable.select("id", "fingerprint", content)).withColumn("weight", F.lit(1))
+    filters_for = partial(CapFilters, population=nodes.count(), threshold=threshold, recall=recall, seed=seed)
+    decode = partial(_decode, filters_for=filters_for)
+    decoded = nodes.select("node", "content.*").mapInArrow(decode, "node long, space long, filters array<long>")
+    passing = materialize(decoded).withColumn("filter", F.explode("filters"))
+    members = passing.select(F.xxhash64("space", "filter").alias("bucket"), "node")
+    contents, compare = nodes.select("id", "fingerprint", "content"), partial(_close, threshold=threshold)
+    links = verified_links(members, shared_buckets(members), nodes, contents, compare, block_size)
+    return classes(keyed, nodes, links).select(F.col("id").alias(id_column), "n_links", "class_id", "kept")
 
 
 def _unit_matrix(vectors: pa.Array) -> np.ndarray:

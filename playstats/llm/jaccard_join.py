@@ -16,12 +16,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.files import Location
 from playstats.llm.batches import combined_hash, lists, offsets_of, ranges, run_bounds, split_words, text_slices
 from playstats.llm.linking import classes, distinct_nodes, shared_buckets, verified_links
 from playstats.llm.rows import fingerprint, packed, unpacked
 from playstats.operators.joins import join_dimension
-from playstats.scratch import materialize, temporary_folder
+from playstats.operators.ranking import top_per_group
+from playstats.scratch import materialize, transient
 
 # A label is a 64-bit integer with one byte per digit.
 DIGITS = 8
@@ -75,9 +75,8 @@ def link_documents(
     texts, and a row with a null text or id with nothing. Repeated rows link with each other and get equal results.
     Other columns are ignored.
     """
-    with temporary_folder(docs.sparkSession) as folder:
-        found = _classes(_keyed(docs, id_column, text_column), forest, folder)
-        return materialize(found.select(F.col("id").alias(id_column), "n_links", "class_id", "kept"))
+    found = _classes(_keyed(docs, id_column, text_column), forest)
+    return found.select(F.col("id").alias(id_column), "n_links", "class_id", "kept")
 
 
 def drop_near_duplicates(
@@ -85,48 +84,54 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``link_documents`` keeps. Of those equal in id and text, one stays."""
     keyed, key = _keyed(docs, id_column, text_column), F.struct("id", "fingerprint").alias("key")
-    with temporary_folder(docs.sparkSession) as folder:
-        dropped = materialize(_classes(keyed, forest, folder).where("NOT kept").select(key))
-    copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
-    return unpacked(keyed.select("row", key).join(dropped, "key", "left_anti").withColumn("copy", copy).where("copy = 1"))
+    dropped = _classes(keyed, forest).where("NOT kept").select(key)
+    remaining = keyed.select("row", key).join(dropped, "key", "left_anti")
+    return unpacked(top_per_group(remaining, ["key"], ["key"], 1))
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return packed(docs, id=F.col(id_column), fingerprint=fingerprint(text_column), content=F.col(text_column))
 
 
-def _classes(keyed: DataFrame, forest: Forest, folder: Location) -> DataFrame:
+@transient
+def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
     weight = (1 + F.octet_length("content") / _BYTES_PER_WEIGHT).alias("weight")
-    signed = materialize(keyed.select("id", "fingerprint", weight, _labels("content", forest).alias("labels")), folder)
-    nodes = distinct_nodes(signed.dropna(subset="weight"), folder)
+    signed = materialize(keyed.select("id", "fingerprint", weight, _labels("content", forest).alias("labels")))
+    nodes = distinct_nodes(signed.dropna(subset="weight"))
 
-    # No pair at the threshold needs a shorter prefix than this, so only the subtrees below it are built.
-    least_depth = forest.depth_for({forest.threshold: 1})
     entries = nodes.select("node", F.posexplode("labels").alias("tree", "label"))
-    subtrees = shared_buckets(entries.withColumn("bucket", _prefix(least_depth)), folder)
-    similarities = _neighbour_similarities(subtrees, nodes, forest, folder)
+    leaves = materialize(_leaves(entries, forest))
+    similarities = _neighbour_similarities(leaves, nodes, forest)
     # One pair at the threshold is always assumed, which keeps a handful of close pairs from deciding alone.
     similarities[forest.threshold] = similarities.get(forest.threshold, 0) + 1
-    members = subtrees.select(_prefix(forest.depth_for(similarities)).alias("bucket"), "node")
+    bucket = _prefix(forest.depth_for(similarities)).alias("bucket")
+    buckets = shared_buckets(leaves.select(bucket, F.explode(F.array("first", "last")).alias("node")))
 
-    compare = partial(_similar, forest=forest)
-    links = verified_links(members, nodes, keyed.drop("row"), compare, forest.block_size, folder)
-    return classes(signed, nodes, links, folder)
+    members, compare = entries.select(bucket, "node"), partial(_similar, forest=forest)
+    return classes(signed, nodes, verified_links(members, buckets, nodes, keyed.drop("row"), compare, forest.block_size))
 
 
 def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.shiftrightunsigned("label", 8 * (DIGITS - depth)))
 
 
-def _neighbour_similarities(subtrees: DataFrame, nodes: DataFrame, forest: Forest, folder: Location) -> dict[float, int]:
-    """How many pairs of neighbours in the sorted tries have each estimated similarity from the threshold up.
+def _leaves(entries: DataFrame, forest: Forest) -> DataFrame:
+    """The sorted tries: each ``tree`` and ``label`` with its ``first`` and ``last`` node, and the ``previous`` node.
 
-    Entries with equal labels are one leaf before they are sorted, so a group of near copies does not crowd a task.
+    Equal labels become one leaf before they are sorted, so a group of near copies does not crowd a task. The tries
+    are cut at the shortest prefix that a pair at the threshold can need, and nodes alone below it are left out.
     """
-    leaves = subtrees.groupBy("bucket", "label").agg(F.min("node").alias("node"), F.max("node").alias("last"))
-    previous = F.lag("last").over(Window.partitionBy("bucket").orderBy("label"))
-    neighbours = leaves.withColumn("previous", previous).select("node", F.explode(F.array("previous", "last")))
-    pairs = materialize(neighbours.toDF("node", "other").where("node != other").distinct(), folder)
+    leaves = entries.groupBy("tree", "label").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    subtrees = leaves.withColumn("subtree", _prefix(forest.depth_for({forest.threshold: 1})))
+    order = Window.partitionBy("subtree").orderBy("label")
+    placed = subtrees.withColumns({"previous": F.lag("last").over(order), "next": F.lead("first").over(order)})
+    return placed.where("first < last OR previous IS NOT NULL OR next IS NOT NULL").drop("subtree", "next")
+
+
+def _neighbour_similarities(leaves: DataFrame, nodes: DataFrame, forest: Forest) -> dict[float, int]:
+    """How many pairs of neighbours in the sorted tries have each estimated similarity from the threshold up."""
+    neighbours = leaves.select("first", F.explode(F.array("previous", "last"))).toDF("node", "other")
+    pairs = materialize(neighbours.where("node != other").distinct())
     labels = nodes.select("node", "labels")
     one_side = join_dimension(pairs, labels.toDF("other", "other_labels"), "other", "node")
     differences = F.zip_with("labels", "other_labels", lambda own, other: own.bitwiseXOR(other))

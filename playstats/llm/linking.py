@@ -16,12 +16,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstats.files import Location
 from playstats.llm.batches import sorted_groups
 from playstats.operators.components import connected_components
 from playstats.operators.joins import join_dimension
 from playstats.operators.keys import narrow_to
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 # Takes the contents of n nodes, and says in a matrix of n by n which of them are linked.
 Comparison = Callable[[pa.Array], np.ndarray]
@@ -29,7 +28,7 @@ Comparison = Callable[[pa.Array], np.ndarray]
 _TILES_PER_BATCH = 500
 
 
-def distinct_nodes(rows: DataFrame, folder: Location) -> DataFrame:
+def distinct_nodes(rows: DataFrame) -> DataFrame:
     """One numbered ``node`` per ``fingerprint``, with its least ``id`` and its number of ``copies``.
 
     The other columns must be the same in all copies. Rows without an id are left out.
@@ -37,53 +36,58 @@ def distinct_nodes(rows: DataFrame, folder: Location) -> DataFrame:
     others = (F.any_value(name).alias(name) for name in rows.columns if name not in ("id", "fingerprint"))
     groups = rows.dropna(subset="id").groupBy("fingerprint")
     nodes = groups.agg(F.min("id").alias("id"), F.count("*").alias("copies"), *others)
-    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()), folder)
+    return materialize(nodes.withColumn("node", F.monotonically_increasing_id()))
 
 
-def shared_buckets(members: DataFrame, folder: Location) -> DataFrame:
-    """The rows of ``bucket`` and ``node`` whose bucket has another node too, with its least node as ``anchor``."""
+def shared_buckets(members: DataFrame) -> DataFrame:
+    """From rows of ``bucket`` and ``node``, the buckets with several nodes, and the least of those as ``anchor``."""
     bounds = members.groupBy("bucket").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
-    buckets = materialize(bounds.where("anchor < last").drop("last"), folder)
-    return materialize(join_dimension(narrow_to(members, buckets, ["bucket"]), buckets, "bucket", "node"), folder)
+    return materialize(bounds.where("anchor < last").drop("last"))
 
 
+@transient
 def verified_links(
-    members: DataFrame, nodes: DataFrame, contents: DataFrame, compare: Comparison, block_size: int, folder: Location
+    members: DataFrame, buckets: DataFrame, nodes: DataFrame, contents: DataFrame, compare: Comparison, block_size: int
 ) -> DataFrame:
     """Compare all nodes that share a bucket. Per tile and linked ``node``: its ``n_links`` and a ``root`` to join.
 
-    ``nodes`` comes from ``distinct_nodes`` and has a ``weight``; a block holds about ``block_size`` of that.
-    ``contents`` has the ``id``, ``fingerprint`` and ``content`` of all rows. A link counts once for every copy.
+    Args:
+        members: Rows of ``bucket`` and ``node``.
+        buckets: Their ``shared_buckets``.
+        nodes: The result of ``distinct_nodes`` with a ``weight``. A link counts once for each of a node's copies.
+        contents: The ``id``, ``fingerprint`` and ``content`` of all rows.
+        compare: The exact test.
+        block_size: About the weight that a block holds.
     """
-    shared = shared_buckets(members, folder)
-    blocks = materialize(_blocks(shared, nodes, block_size, folder), folder)
-    placed = shared.join(blocks.select("node", "block"), "node")
-    reach = materialize(placed.groupBy("bucket").agg(F.collect_set("block").alias("hosts")), folder)
-    hosts = F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts")
-    visits = join_dimension(shared, reach, "bucket", "node").groupBy("node").agg(hosts).join(blocks, "node")
+    shared = materialize(join_dimension(narrow_to(members, buckets, ["bucket"]), buckets, "bucket", "node"))
+    blocks = materialize(_blocks(shared, nodes, block_size))
+    placed = shared.join(blocks.select("node", "block"), "node").groupBy("bucket")
+    straddling = materialize(placed.agg(F.collect_set("block").alias("hosts")).where(F.size("hosts") > 1))
+    abroad = join_dimension(narrow_to(shared, straddling, ["bucket"]), straddling, "bucket", "node").groupBy("node")
+    abroad = abroad.agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
+    visits = blocks.join(abroad, "node", "left").withColumn("hosts", F.coalesce("hosts", F.array("block")))
 
     key = ["id", "fingerprint"]
     travelling = narrow_to(contents, blocks, key).dropDuplicates(key).join(visits, key)
     guests = travelling.select("node", "copies", "content", "block", F.explode("hosts").alias("host"))
     tiles = guests.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")}).drop("host")
     grouped = tiles.repartition("low", "high").sortWithinPartitions("low", "high", "node")
-    links = grouped.mapInArrow(partial(_compare_tiles, compare=compare), "node long, n_links long, root long")
-    return materialize(links, folder)
+    return grouped.mapInArrow(partial(_compare_tiles, compare=compare), "node long, n_links long, root long")
 
 
-def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame, folder: Location) -> DataFrame:
+def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """For every row: ``id``, ``fingerprint``, ``n_links``, the least id it reaches as ``class_id``, and ``kept``."""
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("degree"))
-    connected = degrees.join(connected_components(links.select("node", "root"), folder), "node")
+    connected = degrees.join(connected_components(links.select("node", "root")), "node")
     linked = nodes.join(connected, "node", "left").select(
         F.struct("id", "fingerprint").alias("member"),
         (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
     )
-    linked = materialize(linked.where("n_links > 0"), folder)
-    leaders = materialize(linked.groupBy("component").agg(F.min("member").alias("leader")), folder)
+    linked = materialize(linked.where("n_links > 0"))
+    leaders = materialize(linked.groupBy("component").agg(F.min("member").alias("leader")))
     led = join_dimension(linked, leaders, "component", "member").select("member.fingerprint", "n_links", "leader")
-    marked = join_dimension(rows.select("id", "fingerprint"), materialize(led, folder), "fingerprint", "id", "left")
+    marked = join_dimension(rows.select("id", "fingerprint"), materialize(led), "fingerprint", "id", "left")
     itself = F.struct("id", "fingerprint")
     leader = F.coalesce(F.when(F.isnotnull("id"), F.col("leader")), itself)
     n_links = F.coalesce(F.when(F.isnotnull("id"), F.col("n_links")), F.lit(0))
@@ -91,17 +95,18 @@ def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame, folder: Locatio
     return marked.withColumns(results).select("id", "fingerprint", *results)
 
 
-def _blocks(shared: DataFrame, nodes: DataFrame, block_size: int, folder: Location) -> DataFrame:
+def _blocks(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
     """A ``block`` for each node with a candidate: two steps towards its least candidate, then split by hash."""
     nearest = shared.groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = materialize(nearest.join(nodes.select("node", "id", "fingerprint", "copies", "weight"), "node"), folder)
+    anchored = materialize(nearest.join(nodes.select("node", "id", "fingerprint", "copies", "weight"), "node"))
     onward = anchored.select(F.col("node").alias("anchor"), F.col("anchor").alias("home"))
     weights = anchored.groupBy("anchor").agg(F.sum("weight").alias("weight")).join(onward, "anchor")
     pieces = F.ceil(F.sum("weight").over(Window.partitionBy("home")) / block_size).alias("pieces")
-    moves = materialize(weights.select("anchor", "home", pieces).where("home != anchor OR pieces > 1"), folder)
+    moves = materialize(weights.select("anchor", "home", pieces).where("home != anchor OR pieces > 1"))
     piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
     block = F.xxhash64(F.coalesce("home", "anchor"), piece).alias("block")
-    return join_dimension(anchored, moves, "anchor", "node", "left").select("node", "id", "fingerprint", "copies", block)
+    moved = join_dimension(anchored, moves, "anchor", "node", "left")
+    return moved.select("node", "id", "fingerprint", "copies", block)
 
 
 def _compare_tiles(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
