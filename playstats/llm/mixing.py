@@ -6,12 +6,11 @@ for tokens. Its documents are laid end to end in a seeded order, and each is pla
 reaches its middle. Sorting by that position gives a stream that follows the schedules throughout.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.rows import packed, running_totals, seeded_draw, unpacked
 from playstats.operators.joins import join_dimension
-from playstats.operators.numbering import rows_before
 from playstats.scratch import materialize
 
 
@@ -54,8 +53,8 @@ def mix_sources(
         size=F.greatest(size.cast("long"), F.lit(0)),
     )
     laid_out, sources = running_totals(sized, F.col("size"), ties=["size", F.xxhash64(F.to_json("row"))])
-    targets = materialize(_targets(sources, schedules, budget, max_epochs))
-    planned = join_dimension(laid_out, targets, "group", spread_by="place").withColumnRenamed("total", "source_size")
+    targets = _targets(sources, schedules, budget, max_epochs)
+    planned = join_dimension(laid_out.withColumnRenamed("total", "source_size"), targets, "group", "place", like=sized)
 
     middle = F.col("before") + F.col("size") / 2
     uses = F.when(F.col("size") > 0, F.ceil((F.col("target") - middle) / F.col("source_size"))).otherwise(0)
@@ -81,20 +80,19 @@ def _demand_curves(schedules: DataFrame) -> DataFrame:
 
 
 def _targets(sources: DataFrame, schedules: DataFrame, budget: float, max_epochs: int) -> DataFrame:
-    """Share out the budget by water filling. The windows run on one row per source.
-
-    In the order in which sources run out, each row proposes the tokens per unit of weight that would hold if all
-    before it were at their limit and none after. The highest proposal is the true level.
-    """
-    limit = F.when(F.col("weight") > 0, F.col("total") * max_epochs).otherwise(0)
-    limited = sources.join(_demand_curves(schedules), "group", "left").withColumn("limit", limit)
-    everything = Window.partitionBy()
-    order = everything.orderBy(F.try_divide("limit", "weight"), "group")
-    tokens_left = F.sum("total").over(everything) * float(budget) - rows_before("limit", order)
-    weight_left = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
-    proposed = limited.withColumn("level", F.try_divide(tokens_left, weight_left))
-    target = F.least(F.col("limit").cast("double"), F.max("level").over(everything) * F.col("weight"))
-    return proposed.select("group", "rates", "demand", target.alias("target"))
+    """Share out the budget by weight, and raise the tokens per unit of weight while that exhausts more sources."""
+    limit, weight = F.col("limit"), F.zeroifnull("weight")
+    weighted = sources.join(_demand_curves(schedules), "group", "left")
+    limited = materialize(weighted.withColumn("limit", F.when(weight > 0, F.col("total") * max_epochs).otherwise(0)))
+    level, exhausted = 0.0, -1
+    while True:
+        is_exhausted = limit <= weight * level
+        tokens_left = F.sum("total") * float(budget) - F.sum(F.when(is_exhausted, limit).otherwise(0))
+        raised = tokens_left / F.sum(F.when(~is_exhausted, weight))
+        count, next_level = limited.agg(F.count_if(is_exhausted), raised).first()
+        if count <= exhausted or next_level is None:
+            return limited.select("group", "rates", "demand", F.least(limit, weight * level).alias("target"))
+        level, exhausted = next_level, count
 
 
 def _with_position(uses: DataFrame, share: Column) -> DataFrame:

@@ -5,7 +5,7 @@ A corpus folder holds ``documents``, ``labels``, ``benchmark``, ``embeddings`` a
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstats.llm.decontamination import find_contamination
@@ -20,6 +20,7 @@ from playstats.llm.sharding import assign_shards
 from playstats.llm.token_files import read_token_files, write_token_files
 from playstats.llm.url_filters import RULE_SCHEMA, filter_urls
 from playstats.operators.frames import summary_frame
+from playstats.operators.numbering import number_rows
 from playstats.scratch import materialize, scratch_folder
 from playstats.sources.dataset import table_path
 
@@ -65,9 +66,8 @@ def learn_quality(statistics: DataFrame, labels: DataFrame) -> QualityModel:
 
 def deal_curriculum(docs: DataFrame) -> DataFrame:
     """The schedules of ``CURRICULUM``, dealt in turn to the sources in code point order, with null last."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    schedule = F.get(F.lit(CURRICULUM), turn % len(CURRICULUM))
-    return docs.select("source").distinct().withColumn("schedule", schedule)
+    sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "turn")
+    return sources.select("source", F.get(F.lit(CURRICULUM), F.col("turn") % len(CURRICULUM)).alias("schedule"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
