@@ -19,11 +19,12 @@ from playstats.llm.rows import merged_spans, packed, shuffle_partitions, unpacke
 from playstats.llm.segments import LEAST_WINDOW_BYTES, PACK_SCHEMA, cut_segments, pack, tagged, unpack
 from playstats.llm.suffix_index import IndexFamily
 from playstats.operators.frames import union_all
-from playstats.scratch import materialize, temporary_folder
+from playstats.scratch import materialize, transient
 from playstats.session import with_settings
 
 # The text that a task cuts into segments at once.
 _CHUNK_BYTES = 2 << 20
+_PIECE_BYTES = _CHUNK_BYTES // 8
 _SUFFIXES_PER_BATCH = 1 << 15
 _PASS_SETTINGS = {
     # A pass frees its shuffle files before the next one writes any.
@@ -71,21 +72,26 @@ def remove_repeated_passages(
     # The version tells apart texts under one id. Where there are none, a constant costs nothing to shuffle.
     rows = rows.withColumn("version", F.xxhash64("text") if distinct_ids < ids else F.lit(0).cast("long"))
     texts = rows.select("id", "version", "text").where(F.isnotnull("id") & (F.length("text") >= min_bytes))
-
-    spark = docs.sparkSession
-    parts = shuffle_partitions(spark)
-    shards = math.ceil((total_bytes or 1) / layout.shard_bytes / layout.passes / parts)
-    search = _Search(min_bytes, _crowded_anchors(texts, min_bytes, layout), layout.passes, parts, shards)
-    texts = with_settings(texts, _PASS_SETTINGS)
-    with temporary_folder(spark) as folder:
-        repeats = union_all([materialize(search.repeats(texts, turn), folder) for turn in range(layout.passes)])
-        spans = materialize(merged_spans(repeats.select(F.struct("id", "version").alias("key"), "start", "stop")))
+    spans = _repeated_spans(texts, total_bytes or 1, min_bytes, layout)
     marked = rows.withColumn("key", F.struct("id", "version")).join(spans, "key", "left")
     cut = marked.withColumn("spans", F.coalesce("spans", F.array())).withColumn("kept_bytes", _outside_spans())
     readable = cut.withColumn("kept_text", F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return unpacked(readable, "spans", "kept_bytes", "kept_text")
 
 
+@transient
+def _repeated_spans(texts: DataFrame, total_bytes: int, min_bytes: int, layout: Layout) -> DataFrame:
+    """The ``spans`` of each ``key`` that has any. A long text is searched in pieces that share no window."""
+    offsets = F.explode(F.sequence(F.lit(0), F.length("text") - min_bytes, F.lit(_PIECE_BYTES)))
+    piece = F.substring("text", F.col("offset") + 1, _PIECE_BYTES + min_bytes - 1)
+    pieces = with_settings(texts.withColumn("offset", offsets).withColumn("text", piece), _PASS_SETTINGS)
+    parts = shuffle_partitions(texts.sparkSession)
+    shards = math.ceil(total_bytes / layout.shard_bytes / layout.passes / parts)
+    search = _Search(min_bytes, _crowded_anchors(pieces, min_bytes, layout), layout.passes, parts, shards)
+    repeats = union_all([materialize(search.repeats(pieces, turn)) for turn in range(layout.passes)])
+    return merged_spans(repeats.select(F.struct("id", "version").alias("key"), "start", "stop"))
+
+
 def _outside_spans() -> Column:
     """The bytes of ``text`` between its ``spans``. The casts between binary and string leave bytes as they are."""
     starts = F.array_prepend(F.col("spans.stop"), F.lit(0))

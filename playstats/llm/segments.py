@@ -29,9 +29,10 @@ _HASHED_AT_ONCE = 1 << 15
 def cut_segments(docs: pa.RecordBatch, min_bytes: int, crowded: np.ndarray) -> pa.RecordBatch:
     """The segments of some documents: ``id``, ``version``, ``start``, ``size``, ``anchor``, ``settled`` and ``text``.
 
-    Each window of a document is in exactly one segment. Under a ``crowded`` anchor, every window is a segment and
-    its own anchor. A segment is settled if it equals one of a document with a smaller id among these. It then needs
-    no text, and is spread by its id, so that a passage in a million documents does not send them all to one task.
+    A row of ``docs`` holds a document's ``text`` from ``offset`` on, and each of its windows is in exactly one segment.
+    Under a ``crowded`` anchor, every window is a segment and its own anchor. A segment is settled if it equals one
+    with a smaller id among these. It then needs no text, and is spread by its id, so that a passage in a million
+    documents does not send them all to one task.
     """
     docs = docs.sort_by("id")
     data, offsets = text_bytes(docs["text"])
@@ -59,7 +60,7 @@ def cut_segments(docs: pa.RecordBatch, min_bytes: int, crowded: np.ndarray) -> p
         {
             "id": ids,
             "version": docs["version"].take(owners),
-            "start": (starts - offsets[owners]).astype(np.int32),
+            "start": (starts + (docs["offset"].to_numpy() - offsets[:-1])[owners]).astype(np.int32),
             "size": sizes.astype(np.int32),
             "anchor": anchors.view(np.int64),
             "settled": settled,

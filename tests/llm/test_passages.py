@@ -46,7 +46,8 @@ def test_levels_stay_sorted_and_few_and_find_the_first_match():
 
 def test_neither_copies_nor_a_crowded_anchor_gather_in_one_place():
     def busiest(texts: list[str], crowded: np.ndarray) -> np.ndarray:
-        docs = pa.record_batch({"id": range(len(texts)), "version": [0] * len(texts), "text": texts})
+        zeros = [0] * len(texts)
+        docs = pa.record_batch({"id": range(len(texts)), "version": zeros, "offset": zeros, "text": texts})
         anchors, counts = np.unique(cut_segments(docs, 50, crowded)["anchor"], return_counts=True)
         return anchors[counts > 100]
 
