@@ -14,7 +14,7 @@ FIRST_SECOND = -62_135_596_800
 LAST_SECOND = 253_402_300_799
 
 _WHOLE_NUMBER = r"\A-?[0-9]+\z"
-_NUMBER = r"\A-?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]{1,3}))?\z"
+_NUMBER = r"\A-?([0-9]+)(?:\.[0-9]+)?(?:[eE]([+-]?[0-9]{1,3}))?\z"
 
 
 def moment(value: date | datetime) -> Column:
@@ -87,11 +87,12 @@ def midnight(day: str | Column) -> Column:
 
 def _floor(number: Column) -> Column:
     """The floor of a number's text, found by cutting its digits. Any numeric type would round a long one first."""
-    whole, fraction, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2, 3))
-    digits = F.concat(F.lit("0"), whole, fraction)
+    whole, exponent = (F.regexp_extract(number, _NUMBER, group) for group in (1, 2))
+    digits = F.concat(F.lit("0"), F.regexp_replace(number, "[-.]|[eE].*", ""))
     point = F.greatest(F.length(whole) + F.zeroifnull(exponent.try_cast("int")), F.lit(0)) + 1
-    kept, is_cut = F.rpad(digits, point, "0").try_cast("long"), F.substr(digits, point + 1).rlike("[1-9]")
-    return F.when(number.startswith("-"), -kept - is_cut.cast("int")).otherwise(kept)
+    is_negative, is_cut = number.startswith("-"), F.substr(digits, point + 1).rlike("[1-9]")
+    kept = F.rpad(digits, point, "0").try_cast("long") * F.when(is_negative, -1).otherwise(1)
+    return kept - (is_negative & is_cut).cast("int")
 
 
 def _column(value: str | Column) -> Column:

@@ -16,7 +16,8 @@ from pyspark.sql.types import ArrayType, VariantType
 from playstats.functions.identifiers import canonical_uuid, is_uuid, lower_case_uuid, track_number
 from playstats.functions.times import from_unix_seconds
 from playstats.model import INFO_FIELDS, TEXT, struct
-from playstats.operators.nested import field
+from playstats.operators.frames import with_computed
+from playstats.operators.nested import field, spelled_field
 from playstats.operators.strict_json import parse_objects
 from playstats.sources.event_files import POSITION
 
@@ -26,6 +27,7 @@ INFO = f"{METADATA}.additional_info"
 
 KEYS = ("artist_msid", "recording_msid", "release_msid")
 CHECKED_MBIDS = ("recording_mbid", "release_mbid", "track_mbid")
+_UUID_FIELDS = (*KEYS, *CHECKED_MBIDS, "release_group_mbid")
 
 MALFORMED_JSON = "malformed_json"
 MISSING_REQUIRED = "missing_required"
@@ -44,6 +46,20 @@ EVENT_SCHEMA = struct(
     ),
 )
 
+# A staged variant is taken apart in one cast. Fields in which a number's spelling matters stay variants.
+_STAGED_SCHEMA = struct(
+    user_name=VariantType(),
+    listened_at=TEXT,
+    track_metadata=struct(
+        **dict.fromkeys(("artist_name", "track_name", "release_name"), VariantType()),
+        additional_info=struct(
+            **{name: TEXT if name in _UUID_FIELDS else VariantType() for name in INFO_FIELDS},
+            tags=ArrayType(TEXT),
+            work_mbids=ArrayType(TEXT),
+        ),
+    ),
+)
+
 RECORD_COLUMNS = ("user_name", "listened_at", "artist_name", "track_name", "release_name", *INFO_FIELDS, "tags")
 
 
@@ -59,15 +75,19 @@ def nest_staged(staged_events: DataFrame) -> DataFrame:
 
 
 def flatten(nested: DataFrame) -> DataFrame:
-    """Add the record's columns, and ``work_mbids``. The event's schema may be declared or inferred."""
+    """Add the record's columns, and ``work_mbids``. The event may be a variant or a struct of any schema."""
+    if isinstance(nested.schema[EVENT].dataType, VariantType):
+        staged = nested.withColumnRenamed(EVENT, "_staged")
+        nested = with_computed(staged, EVENT, F.col("_staged").try_cast(_STAGED_SCHEMA)).drop("_staged")
 
     def text(path: str) -> Column:
-        return field(nested, path, TEXT)
+        # No number is a UUID, however it is spelled.
+        return field(nested, path, TEXT) if path.endswith(_UUID_FIELDS) else spelled_field(nested, path)
 
     return nested.withColumns(
         {
             "user_name": text(f"{EVENT}.user_name"),
-            "listened_at": from_unix_seconds(text(f"{EVENT}.listened_at")),
+            "listened_at": from_unix_seconds(field(nested, f"{EVENT}.listened_at", TEXT)),
             "artist_name": F.coalesce(text(f"{METADATA}.artist_name"), F.lit("")),
             "track_name": F.coalesce(text(f"{METADATA}.track_name"), F.lit("")),
             "release_name": text(f"{METADATA}.release_name"),

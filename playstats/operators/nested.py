@@ -47,6 +47,7 @@ _KINDS = {
     "huge": r"DECIMAL\((19|[23]\d),0\)",
     "fraction": "DECIMAL|DOUBLE|FLOAT",
 }
+_FRACTION = rf"\A(?!{_KINDS['huge']})({_KINDS['fraction']})"
 # A field's data type is the first that takes all its kinds of values, or else text.
 _DATA_TYPES = {
     "object": ["object"],
@@ -121,16 +122,19 @@ def with_inferred_schema(
 
 def field(rows: DataFrame, path: str, wanted: DataType) -> Column:
     """The field at a dotted path of plain names, as the wanted type. Null where it is absent or of no use."""
-    found, *names = path.split(".")
-    data_type = rows.schema[found].dataType
-    for depth, name in enumerate(names):
-        if isinstance(data_type, VariantType):
-            return _from_variant(F.col(found), ".".join(["$", *names[depth:]]), wanted)
-        child = _children(data_type).get(name)
-        if child is None:
-            return F.lit(None).cast(wanted)
-        found, data_type = f"{found}.{child.name}", child.dataType
-    return _converted(F.col(found), data_type, wanted)
+    column, data_type, inner = _resolved(rows, path)
+    if inner and isinstance(data_type, VariantType):
+        return F.try_variant_get(column, ".".join(["$", *inner]), wanted.simpleString())
+    return F.lit(None).cast(wanted) if inner else _converted(column, data_type, wanted)
+
+
+def spelled_field(rows: DataFrame, path: str) -> Column:
+    """A ``field`` as text in which a fraction stays one. Spark would spell a variant's 7.0 as 7."""
+    text = field(rows, path, StringType())
+    if not isinstance(_resolved(rows, path)[1], VariantType):
+        return text
+    is_fraction = F.schema_of_variant(field(rows, path, VariantType())).rlike(_FRACTION)
+    return F.concat(text, F.when(text.rlike(r"\A-?[0-9]+\z") & is_fraction, ".0").otherwise(""))
 
 
 def integer_or_null(variant: Column) -> Column:
@@ -138,6 +142,15 @@ def integer_or_null(variant: Column) -> Column:
     return F.when(F.schema_of_variant(variant) == "BIGINT", variant.try_cast("long"))
 
 
+def _resolved(rows: DataFrame, path: str) -> tuple[Column, DataType, list[str]]:
+    """The column that the schema has for the longest start of a path, its type, and the names that are left."""
+    found, *names = path.split(".")
+    data_type = rows.schema[found].dataType
+    while names and (child := _children(data_type).get(names[0])):
+        found, data_type, names = f"{found}.{child.name}", child.dataType, names[1:]
+    return F.col(found), data_type, names
+
+
 def _kind(variant: Column) -> Column:
     held = F.schema_of_variant(variant)
     return F.coalesce(*(F.when(held.rlike(rf"\A({start})"), kind) for kind, start in _KINDS.items()), F.lit("other"))
@@ -174,28 +187,16 @@ def _struct(fields: Iterable[tuple[str, DataType]]) -> StructType:
     return result
 
 
-def _from_variant(variant: Column, path: str, wanted: DataType) -> Column:
-    value = F.try_variant_get(variant, path, wanted.simpleString())
-    if not isinstance(wanted, StringType):
-        return value
-    # Spark spells the fraction 7.0 as 7, which would pass for an integer.
-    held = F.schema_of_variant(F.try_variant_get(variant, path, "variant"))
-    is_fraction = held.rlike(rf"\A(?!{_KINDS['huge']})({_KINDS['fraction']})")
-    return F.concat(value, F.when(value.rlike(r"\A-?[0-9]+\z") & is_fraction, ".0").otherwise(""))
-
-
 def _converted(column: Column, given: DataType, wanted: DataType) -> Column:
     match given, wanted:
         case _ if given == wanted:
             return column
-        case VariantType(), _:
-            return _from_variant(column, "$", wanted)
         case ArrayType(), ArrayType():
             return F.transform(column, lambda item: _converted(item, given.elementType, wanted.elementType))
         case StructType() | MapType() | ArrayType(), VariantType():
             return F.to_variant_object(column)
         case StructType() | MapType() | ArrayType(), StringType():
             return F.to_json(column)
-        case _, VariantType() | StringType():
+        case (VariantType(), _) | (_, VariantType() | StringType()):
             return column.try_cast(wanted)
     return F.lit(None).cast(wanted)
