@@ -45,7 +45,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    moved = edges.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
+    moved = join_dimension(edges, targets.toDF("a", "new_a"), "a", spread_by="b")
+    moved = join_dimension(moved, targets.toDF("b", "new_b"), "b", spread_by="a", like=edges)
     return _simplified(moved.select("new_a", "new_b").toDF("a", "b"))
 
 
