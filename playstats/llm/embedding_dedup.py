@@ -1,5 +1,6 @@
 """Near-duplicate embeddings: list-decode vectors to spherical-cap filters, join on the filters, and verify."""
 
+import math
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playstats.llm.batches import lists, slices
 from playstats.llm.cap_filters import CapFilters, unit_rows
-from playstats.llm.linking import classes, distinct_nodes, shared_buckets, verified_links
+from playstats.llm.linking import Verifier, classes, distinct_nodes, shared_buckets, verified_links
 from playstats.llm.rows import fingerprint
 from playstats.scratch import materialize, transient
 
@@ -54,8 +55,10 @@ def link_embeddings(
     decoded = nodes.select("node", "content.*").mapInArrow(decode, "node long, space long, filters array<long>")
     passing = materialize(decoded).withColumn("filter", F.explode("filters"))
     members = passing.select(F.xxhash64("space", "filter").alias("bucket"), "node")
-    contents, compare = nodes.select("id", "fingerprint", "content"), partial(_close, threshold=threshold)
-    links = verified_links(members, shared_buckets(members), nodes, contents, compare, block_size)
+    # The cosine of half the angle, with room for rounding.
+    verifier = Verifier(_cosines, threshold, math.sqrt((1 + threshold) / 2) + 1e-9, block_size)
+    contents = nodes.select("id", "fingerprint", "content")
+    links = verified_links(members, shared_buckets(members), nodes, contents, verifier)
     return classes(keyed, nodes, links).select(F.col("id").alias(id_column), "n_links", "class_id", "kept")
 
 
@@ -74,12 +77,13 @@ def _decode(batches: Iterator[pa.RecordBatch], filters_for: partial[CapFilters])
                 yield alike[rows].drop_columns("vector").append_column("filters", lists(*passed))
 
 
-def _close(contents: pa.StructArray, threshold: float) -> np.ndarray:
+def _cosines(contents: pa.StructArray) -> np.ndarray:
+    """The cosines of vectors in the same space, and 0 for the others."""
     spaces, vectors = contents.flatten()
     spaces = spaces.to_numpy()
-    links = np.zeros((len(spaces), len(spaces)), bool)
+    cosines = np.zeros((len(spaces), len(spaces)))
     for space in np.unique(spaces):
         rows = np.flatnonzero(spaces == space)
         units = _unit_matrix(vectors.take(rows))
-        links[np.ix_(rows, rows)] = units @ units.T >= threshold
-    return links
+        cosines[np.ix_(rows, rows)] = units @ units.T
+    return cosines

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.llm.batches import combined_hash, lists, offsets_of, ranges, run_bounds, split_words, text_slices
-from playstats.llm.linking import classes, distinct_nodes, shared_buckets, verified_links
+from playstats.llm.linking import Verifier, classes, distinct_nodes, shared_buckets, verified_links
 from playstats.llm.rows import fingerprint, packed, unpacked
 from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top_per_group
@@ -107,8 +107,10 @@ def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
     bucket = _prefix(forest.depth_for(similarities)).alias("bucket")
     buckets = shared_buckets(leaves.select(bucket, F.explode(F.array("first", "last")).alias("node")))
 
-    members, compare = entries.select(bucket, "node"), partial(_similar, forest=forest)
-    return classes(signed, nodes, verified_links(members, buckets, nodes, keyed.drop("row"), compare, forest.block_size))
+    halfway = (1 + forest.threshold) / 2
+    verifier = Verifier(partial(_similarities, forest=forest), forest.threshold, halfway, forest.block_size)
+    links = verified_links(entries.select(bucket, "node"), buckets, nodes, keyed.drop("row"), verifier)
+    return classes(signed, nodes, links)
 
 
 def _prefix(depth: int) -> Column:
@@ -175,8 +177,8 @@ def _labels(text: str, forest: Forest) -> Column:
     return labels(text)
 
 
-def _similar(texts: pa.Array, forest: Forest) -> np.ndarray:
-    """Which texts reach the threshold. Shingles are compared word for word, and counted by a matrix product."""
+def _similarities(texts: pa.Array, forest: Forest) -> np.ndarray:
+    """The similarity of every two texts. Shingles are compared word for word, and counted by a matrix product."""
     codes, starts, counts, _ = _shingles(texts, forest.shingle_words)
     spelled = sliding_window_view(codes, forest.shingle_words)[starts]
     shingles = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(starts), [None, pa.py_buffer(spelled.ravel())])
@@ -195,4 +197,4 @@ def _similar(texts: pa.Array, forest: Forest) -> np.ndarray:
         has = np.zeros((len(texts), len(part)), np.float32)
         has[owners[bounds[first] : bounds[first + len(part)]], np.repeat(np.arange(len(part)), part)] = 1
         shared += has @ has.T
-    return shared / (sizes[:, None] + sizes - shared) >= forest.threshold
+    return shared / (sizes[:, None] + sizes - shared)

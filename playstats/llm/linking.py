@@ -1,33 +1,69 @@
 """From buckets of candidates to verified links and their classes, without a row per pair.
 
-Equal rows are one node. Nodes that share a bucket are gathered in blocks of bounded size, such that a group of
-near copies fills as few blocks as it can. A node then visits each block in which it has a candidate, and every
-pair of blocks is compared as one matrix, a tile. Any two nodes meet in at most one tile, so links can be counted
-where they are found. A tile returns only each node's count and one edge per node that keeps it connected. The
-tiles of a large group spread over the whole cluster.
+Equal rows are one node. Nodes that share buckets gather around a common home, and a home with many is cut into
+blocks of bounded size. A node then visits the blocks of each home in which it has a candidate, and every pair of
+blocks is compared as one matrix, a tile. Any two nodes meet in at most one tile, so links can be counted where they
+are found. A tile returns only each node's count and one edge per node that keeps it connected.
+
+The tiles of a large group spread over the whole cluster, and its core needs none. Those are the nodes within half
+the linking distance of the home: by the triangle inequality they are all linked with each other.
 """
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from dataclasses import dataclass
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.batches import sorted_groups
 from playstats.operators.components import connected_components
 from playstats.operators.joins import join_dimension
-from playstats.operators.keys import narrow_to
-from playstats.scratch import materialize, transient
-
-# Takes the contents of n nodes, and says in a matrix of n by n which of them are linked.
-Comparison = Callable[[pa.Array], np.ndarray]
+from playstats.operators.keys import flag_present, narrow_to
+from playstats.scratch import materialize, materialize_all, transient
 
 _TILES_PER_BATCH = 500
 
 
+@dataclass(frozen=True)
+class Verifier:
+    """The exact test of candidates.
+
+    Attributes:
+        similarities: Takes the contents of n nodes, and returns how similar they are as a matrix of n by n.
+        threshold: The similarity from which two nodes are linked.
+        halfway: A similarity such that any two nodes that exceed it with the same third are linked.
+        block_size: About the weight of the nodes in one block.
+    """
+
+    similarities: Callable[[pa.Array], np.ndarray]
+    threshold: float
+    halfway: float
+    block_size: int
+
+    def find_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Of blocks that each begin with their home, the ``node`` and ``home`` of those in the core."""
+        for block in sorted_groups(batches, "home", "piece"):
+            yield block.select(["node", "home"]).filter(self.similarities(block["content"])[0] > self.halfway)
+
+    def compare_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For every tile, each linked ``node`` with its ``n_links`` and the ``root`` of its component there."""
+        results = (self._compare(tile) for tile in sorted_groups(batches, "low", "high") if len(tile) > 1)
+        while several := list(islice(results, _TILES_PER_BATCH)):
+            yield pa.record_batch(list(np.concatenate(several, axis=1)), ["node", "n_links", "root"])
+
+    def _compare(self, tile: pa.RecordBatch) -> np.ndarray:
+        nodes, copies, blocks, low, high = (tile[n].to_numpy() for n in ("node", "copies", "block", "low", "high"))
+        sides = nodes if low[0] == high[0] else blocks
+        links = (self.similarities(tile["content"]) >= self.threshold) & (sides[:, None] != sides)
+        roots = np.arange(len(nodes), dtype=np.int32)
+        while ((lower := np.where(links, roots, roots[:, None]).min(axis=1)) < roots).any():
+            roots = lower[lower]
+        return np.stack([nodes, links @ copies, nodes[roots]])[:, links.any(axis=1)]
+
+
 def distinct_nodes(rows: DataFrame) -> DataFrame:
     """One numbered ``node`` per ``fingerprint``, with its least ``id`` and its number of ``copies``.
 
@@ -47,32 +83,30 @@ def shared_buckets(members: DataFrame) -> DataFrame:
 
 @transient
 def verified_links(
-    members: DataFrame, buckets: DataFrame, nodes: DataFrame, contents: DataFrame, compare: Comparison, block_size: int
+    members: DataFrame, buckets: DataFrame, nodes: DataFrame, contents: DataFrame, verifier: Verifier
 ) -> DataFrame:
-    """Compare all nodes that share a bucket. Per tile and linked ``node``: its ``n_links`` and a ``root`` to join.
+    """Test all nodes that share a bucket. Returns rows of a ``node``, some of its ``n_links`` and a ``root`` to join.
 
     Args:
         members: Rows of ``bucket`` and ``node``.
         buckets: Their ``shared_buckets``.
         nodes: The result of ``distinct_nodes`` with a ``weight``. A link counts once for each of a node's copies.
         contents: The ``id``, ``fingerprint`` and ``content`` of all rows.
-        compare: The exact test.
-        block_size: About the weight that a block holds.
+        verifier: The exact test.
     """
     shared = materialize(join_dimension(narrow_to(members, buckets, ["bucket"]), buckets, "bucket", "node"))
-    blocks = materialize(_blocks(shared, nodes, block_size))
-    placed = shared.join(blocks.select("node", "block"), "node").groupBy("bucket")
-    straddling = materialize(placed.agg(F.collect_set("block").alias("hosts")).where(F.size("hosts") > 1))
-    abroad = join_dimension(narrow_to(shared, straddling, ["bucket"]), straddling, "bucket", "node").groupBy("node")
-    abroad = abroad.agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
-    visits = blocks.join(abroad, "node", "left").withColumn("hosts", F.coalesce("hosts", F.array("block")))
+    nearest, key = shared.groupBy("node").agg(F.min("anchor").alias("anchor")), ["id", "fingerprint"]
+    candidates = materialize(nearest.join(nodes.select("node", *key, "copies", "weight"), "node"))
+    needed = narrow_to(contents, candidates, key).dropDuplicates(key).join(candidates, key).select("node", "content")
+    contents, homed = materialize_all(needed, _with_homes(candidates))
 
-    key = ["id", "fingerprint"]
-    travelling = narrow_to(contents, blocks, key).dropDuplicates(key).join(visits, key)
-    guests = travelling.select("node", "copies", "content", "block", F.explode("hosts").alias("host"))
-    tiles = guests.withColumns({"low": F.least("block", "host"), "high": F.greatest("block", "host")}).drop("host")
-    grouped = tiles.repartition("low", "high").sortWithinPartitions("low", "high", "node")
-    return grouped.mapInArrow(partial(_compare_tiles, compare=compare), "node long, n_links long, root long")
+    placed = _in_blocks(homed.withColumn("in_core", F.lit(False)), verifier)
+    crowded = placed.where("pieces > 1")
+    if crowded.isEmpty():
+        return _tile_links(placed, shared, contents, verifier)
+    cored = flag_present(homed, _cores(crowded, contents, verifier), ["node", "home"], "in_core")
+    placed = _in_blocks(materialize(cored), verifier)
+    return _tile_links(placed, shared, contents, verifier).union(_core_links(placed.where("in_core")))
 
 
 def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -81,7 +115,7 @@ def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     connected = degrees.join(connected_components(links.select("node", "root")), "node")
     linked = nodes.join(connected, "node", "left").select(
         F.struct("id", "fingerprint").alias("member"),
-        (F.coalesce("degree", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        (F.zeroifnull("degree") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "node").alias("component"),
     )
     linked = materialize(linked.where("n_links > 0"))
@@ -90,36 +124,55 @@ def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     marked = join_dimension(rows.select("id", "fingerprint"), materialize(led), "fingerprint", "id", "left")
     itself = F.struct("id", "fingerprint")
     leader = F.coalesce(F.when(F.isnotnull("id"), F.col("leader")), itself)
-    n_links = F.coalesce(F.when(F.isnotnull("id"), F.col("n_links")), F.lit(0))
+    n_links = F.zeroifnull(F.when(F.isnotnull("id"), F.col("n_links")))
     results = {"n_links": n_links, "class_id": leader["id"], "kept": leader == itself}
     return marked.withColumns(results).select("id", "fingerprint", *results)
 
 
-def _blocks(shared: DataFrame, nodes: DataFrame, block_size: int) -> DataFrame:
-    """A ``block`` for each node with a candidate: two steps towards its least candidate, then split by hash."""
-    nearest = shared.groupBy("node").agg(F.min("anchor").alias("anchor"))
-    anchored = materialize(nearest.join(nodes.select("node", "id", "fingerprint", "copies", "weight"), "node"))
-    onward = anchored.select(F.col("node").alias("anchor"), F.col("anchor").alias("home"))
-    weights = anchored.groupBy("anchor").agg(F.sum("weight").alias("weight")).join(onward, "anchor")
-    pieces = F.ceil(F.sum("weight").over(Window.partitionBy("home")) / block_size).alias("pieces")
-    moves = materialize(weights.select("anchor", "home", pieces).where("home != anchor OR pieces > 1"))
-    piece = F.pmod(F.xxhash64("node"), F.coalesce("pieces", F.lit(1)))
-    block = F.xxhash64(F.coalesce("home", "anchor"), piece).alias("block")
-    moved = join_dimension(anchored, moves, "anchor", "node", "left")
-    return moved.select("node", "id", "fingerprint", "copies", block)
-
-
-def _compare_tiles(batches: Iterator[pa.RecordBatch], compare: Comparison) -> Iterator[pa.RecordBatch]:
-    results = (_compare_tile(tile, compare) for tile in sorted_groups(batches, "low", "high") if len(tile) > 1)
-    while several := list(islice(results, _TILES_PER_BATCH)):
-        yield pa.record_batch(list(np.concatenate(several, axis=1)), ["node", "n_links", "root"])
-
-
-def _compare_tile(tile: pa.RecordBatch, compare: Comparison) -> np.ndarray:
-    nodes, copies, blocks, low, high = (tile[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
-    sides = nodes if low[0] == high[0] else blocks
-    links = compare(tile["content"]) & (sides[:, None] != sides)
-    roots = np.arange(len(nodes), dtype=np.int32)
-    while ((lower := np.where(links, roots, roots[:, None]).min(axis=1)) < roots).any():
-        roots = lower[lower]
-    return np.stack([nodes, links @ copies, nodes[roots]])[:, links.any(axis=1)]
+def _with_homes(candidates: DataFrame) -> DataFrame:
+    """Give each node the least candidate of its least candidate as ``home``."""
+    onward = candidates.where("anchor < node").select("node", "anchor").toDF("anchor", "home")
+    moves = materialize(onward.join(candidates.select("anchor").distinct(), "anchor"))
+    moved = join_dimension(candidates, moves, "anchor", "node", "left")
+    return moved.select("node", "copies", "weight", F.coalesce("home", "anchor").alias("home"))
+
+
+def _in_blocks(nodes: DataFrame, verifier: Verifier) -> DataFrame:
+    """Cut each ``group``, which is a home's core or its rest, into ``pieces``, and deal every node a ``piece``."""
+    grouped = nodes.withColumn("group", F.struct("home", "in_core"))
+    sizes = grouped.groupBy("group").agg(F.ceil(F.sum("weight") / verifier.block_size).alias("pieces"))
+    sized = join_dimension(grouped, materialize(sizes.where("pieces > 1")), "group", "node", "left").fillna(1, "pieces")
+    return sized.withColumn("piece", F.pmod(F.xxhash64("node"), F.col("pieces")))
+
+
+def _cores(crowded: DataFrame, contents: DataFrame, verifier: Verifier) -> DataFrame:
+    """``node`` and ``home`` of those in a core. Every block is compared with its home."""
+    homes = crowded.groupBy("home").agg(F.max("pieces").alias("pieces")).withColumn("node", F.col("home"))
+    everywhere = homes.join(contents, "node").withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    columns = ("home", "piece", "node", "content")
+    blocks = crowded.join(contents, "node").select(*columns).union(everywhere.select(*columns))
+    ordered = blocks.repartition("home", "piece").sortWithinPartitions("home", "piece", "node")
+    return ordered.mapInArrow(verifier.find_cores, "node long, home long").distinct()
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = materialize(cores.groupBy("home").agg(F.sum("copies").alias("total")))
+    return join_dimension(cores, totals, "home", "node").select("node", F.col("total") - F.col("copies"), "home")
+
+
+def _tile_links(placed: DataFrame, shared: DataFrame, contents: DataFrame, verifier: Verifier) -> DataFrame:
+    own = F.struct("group", "pieces")
+    by_bucket = shared.join(placed.select("node", own.alias("host")), "node").groupBy("bucket")
+    straddling = materialize(by_bucket.agg(F.collect_set("host").alias("hosts")).where(F.size("hosts") > 1))
+    abroad = join_dimension(narrow_to(shared, straddling, ["bucket"]), straddling, "bucket", "node").groupBy("node")
+    abroad = abroad.agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
+
+    travellers = placed.join(contents, "node").join(abroad, "node", "left")
+    visits = travellers.withColumn("host", F.explode(F.coalesce("hosts", F.array(own))))
+    every_piece = F.explode(F.sequence(F.lit(0), F.col("host.pieces") - 1))
+    guests = visits.where("NOT in_core OR host.group != group").withColumn("host_piece", every_piece)
+    block, visited = F.xxhash64("group", "piece"), F.xxhash64("host.group", "host_piece")
+    tile = {"block": block, "low": F.least(block, visited), "high": F.greatest(block, visited)}
+    tiles = guests.withColumns(tile).select("node", "copies", "content", *tile)
+    ordered = tiles.repartition("low", "high").sortWithinPartitions("low", "high", "node")
+    return ordered.mapInArrow(verifier.compare_tiles, "node long, n_links long, root long")

@@ -43,7 +43,8 @@ def test_pairs_at_the_threshold_meet_with_the_promised_recall(dimensions, popula
 def test_links_equal_brute_force_in_crowds_and_chains(spark):
     chance = np.random.default_rng(2)
     lone = unit_rows(chance.standard_normal((150, 32)))
-    crowd = turned(np.tile(lone[0], (150, 1)), 0.962, chance)
+    crowd = np.concatenate([turned(np.tile(lone[0], (100, 1)), cosine, chance) for cosine in (0.962, 0.992)])
+    crowd = np.concatenate([crowd, turned(np.tile(lone[50], (100, 1)), 0.991, chance)])
     chain = [lone[1]]
     for _ in range(40):
         chain.append(turned(chain[-1], 0.935, chance))

@@ -39,6 +39,7 @@ def test_the_prefix_is_shortened_until_the_recall_is_reached():
 def test_links_equal_brute_force_in_crowds_and_chains(spark):
     chance = random.Random(0)
     texts = [prose(seed, 100) + " " + prose(999, 60) for seed in range(80)]
+    texts += [edited(prose(500, 400), chance.choice([1, 2, 3, 7]), chance) for _ in range(100)]
     texts += [edited(texts[0], chance.randint(1, 3), chance) for _ in range(150)] + [texts[1]] * 100 + [texts[2]]
     for _ in range(30):
         texts.append(edited(texts[-1], 3, chance))
