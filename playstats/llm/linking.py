@@ -94,7 +94,7 @@ def verified_links(
         contents: The ``id``, ``fingerprint`` and ``content`` of all rows.
         verifier: The exact test.
     """
-    shared = materialize(join_dimension(narrow_to(members, buckets, ["bucket"]), buckets, "bucket", "node"))
+    shared = materialize(_members_of(buckets, members))
     nearest, key = shared.groupBy("node").agg(F.min("anchor").alias("anchor")), ["id", "fingerprint"]
     candidates = materialize(nearest.join(nodes.select("node", *key, "copies", "weight"), "node"))
     needed = narrow_to(contents, candidates, key).dropDuplicates(key).join(candidates, key).select("node", "content")
@@ -129,6 +129,10 @@ def classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     return marked.withColumns(results).select("id", "fingerprint", *results)
 
 
+def _members_of(buckets: DataFrame, members: DataFrame) -> DataFrame:
+    return join_dimension(narrow_to(members, buckets, ["bucket"]), buckets, "bucket", spread_by="node", like=members)
+
+
 def _with_homes(candidates: DataFrame) -> DataFrame:
     """Give each node the least candidate of its least candidate as ``home``."""
     onward = candidates.where("anchor < node").select("node", "anchor").toDF("anchor", "home")
@@ -164,8 +168,8 @@ def _tile_links(placed: DataFrame, shared: DataFrame, contents: DataFrame, verif
     own = F.struct("group", "pieces")
     by_bucket = shared.join(placed.select("node", own.alias("host")), "node").groupBy("bucket")
     straddling = materialize(by_bucket.agg(F.collect_set("host").alias("hosts")).where(F.size("hosts") > 1))
-    abroad = join_dimension(narrow_to(shared, straddling, ["bucket"]), straddling, "bucket", "node").groupBy("node")
-    abroad = abroad.agg(F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts"))
+    hosts = F.array_distinct(F.flatten(F.collect_list("hosts"))).alias("hosts")
+    abroad = _members_of(straddling, shared).groupBy("node").agg(hosts)
 
     travellers = placed.join(contents, "node").join(abroad, "node", "left")
     visits = travellers.withColumn("host", F.explode(F.coalesce("hosts", F.array(own))))
