@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from playstats.llm.batches import combined_hash, lists, offsets_of, ranges, run_bounds, split_words, text_slices
 from playstats.llm.linking import Verifier, classes, distinct_nodes, shared_buckets, verified_links
-from playstats.llm.rows import fingerprint, packed, unpacked
+from playstats.llm.rows import fingerprint, in_small_batches, packed, unpacked
 from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top_per_group
 from playstats.scratch import materialize, transient
@@ -96,7 +96,8 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 @transient
 def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
     weight = (1 + F.octet_length("content") / _BYTES_PER_WEIGHT).alias("weight")
-    signed = materialize(keyed.select("id", "fingerprint", weight, _labels("content", forest).alias("labels")))
+    labels = _labels("content", forest).alias("labels")
+    signed = materialize(in_small_batches(keyed).select("id", "fingerprint", weight, labels))
     nodes = distinct_nodes(signed.dropna(subset="weight"))
 
     entries = nodes.select("node", F.posexplode("labels").alias("tree", "label"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playstats.operators.numbering import rows_before
 from playstats.scratch import materialize
+from playstats.session import with_settings
 
 # Slices are placed by hash, so it takes several per task for the tasks to come out even.
 _SLICES_PER_PARTITION = 4
@@ -19,6 +20,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def in_small_batches(rows: DataFrame, size: int = 2 << 20) -> DataFrame:
+    """Have rows sent to Python in batches of about so many bytes. Both sides hold several copies of a batch."""
+    return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
+
+
 def packed(rows: DataFrame, **inputs: Column) -> DataFrame:
     """Each whole row as the struct ``row`` beside the named inputs, so that no working column can clash with it."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in inputs.items()))

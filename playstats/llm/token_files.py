@@ -21,10 +21,9 @@ from pyspark.sql.types import StructType
 from playstats.llm.batches import offsets_of, text_slices
 from playstats.llm.encoders import Encoder, WordEncoder
 from playstats.llm.grammar import Grammar, compress
-from playstats.llm.rows import shuffle_partitions
+from playstats.llm.rows import in_small_batches, shuffle_partitions
 from playstats.operators.frames import estimated_bytes
 from playstats.operators.numbering import rows_before
-from playstats.session import with_settings
 
 _SHARDS = (
     "part int, offset long, n_tokens long, doc_ids array<long>, doc_lengths array<long>, "
@@ -36,7 +35,6 @@ _PARTS = "part int, start long, stop long"
 _LARGE_ROWS = {"parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1, "parquet.enable.dictionary": False}
 # Each task learns the ids of the words anew, so tasks should not be small.
 _INPUT_BYTES_PER_PART = 128 << 20
-_DECODED_AT_ONCE = 1 << 20
 
 
 def write_token_files(
@@ -80,7 +78,7 @@ def write_token_files(
     wanted_parts = max(estimated_bytes(docs) // _INPUT_BYTES_PER_PART, spark.sparkContext.defaultParallelism)
     order = F.asc_nulls_last("id"), F.xxhash64("text")
     parts = texts.repartitionByRange(min(wanted_parts, shuffle_partitions(spark)), *order)
-    ordered = _in_batches_of(parts.sortWithinPartitions(*order), shard_bytes)
+    ordered = in_small_batches(parts.sortWithinPartitions(*order), shard_bytes)
     ordered.mapInArrow(encode, _SHARDS).write.options(**_LARGE_ROWS).parquet(f"{path}/shards")
 
     sizes = spark.read.schema(_SHARDS).parquet(f"{path}/shards").groupBy("part").agg(F.sum("n_tokens").alias("size"))
@@ -130,12 +128,7 @@ def _placed_shards(spark: SparkSession, path: str) -> DataFrame:
     parts = F.broadcast(spark.read.schema(_PARTS).parquet(f"{path}/parts"))
     shards = spark.read.schema(_SHARDS).parquet(f"{path}/shards").join(parts, "part")
     start = F.col("start") + F.col("offset")
-    return _in_batches_of(shards.withColumns({"start": start, "stop": start + F.col("n_tokens")}), _DECODED_AT_ONCE)
-
-
-def _in_batches_of(rows: DataFrame, size: int) -> DataFrame:
-    """Have rows sent to Python in batches of about so many bytes, of which both sides hold several copies."""
-    return with_settings(rows, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
+    return in_small_batches(shards.withColumns({"start": start, "stop": start + F.col("n_tokens")}))
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
