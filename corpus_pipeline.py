@@ -11,19 +11,21 @@ from playstats.llm.jaccard_join import drop_near_duplicates
 from playstats.llm.mixing import count_words, mix_sources
 from playstats.llm.quality import text_statistics
 from playstats.llm.queries import QUALITY_THRESHOLD, SHARDS, deal_curriculum, learn_quality, read_corpus
-from playstats.llm.rows import packed, unpacked
+from playstats.llm.rows import in_small_batches, packed, unpacked
 from playstats.llm.sharding import assign_shards
+from playstats.operators.keys import narrow_to
 from playstats.scratch import materialize, temporary_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a classifier accepts, which learns from their labels in the corpus folder.
+    """The documents that a classifier accepts, which learns from the labelled documents of the corpus folder.
 
     A null text is scored as an empty one. Without any labelled document, all stay.
     """
-    statistics = docs.select("doc_id", text_statistics("text").alias("statistics"))
-    model = learn_quality(statistics, read_corpus(spark, sf_dir, "labels"))
-    return docs.where(model.score(text_statistics("text")) >= QUALITY_THRESHOLD)
+    labels = read_corpus(spark, sf_dir, "labels")
+    labelled = in_small_batches(narrow_to(read_corpus(spark, sf_dir), labels, ["doc_id"]))
+    model = learn_quality(labelled.select("doc_id", text_statistics("text").alias("statistics")), labels)
+    return in_small_batches(docs).where(model.score(text_statistics("text")) >= QUALITY_THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
