@@ -122,8 +122,7 @@ def publish(folder: Location, name: str, write: Writer) -> Location:
 
 def replace_with(folder: Location, name: str, finished: Location) -> Location:
     """Move a finished output to ``folder / name``, in place of an earlier version."""
-    if (folder / _READY / name).exists():
-        _swap_in(folder, name)
+    finish_replacement(folder, name)
     if not (folder / name).exists():
         return folder.take(finished, name)
     (folder / _READY).take(finished, name)
@@ -143,8 +142,14 @@ def hand_over_leftovers(folder: Location, target: Location) -> None:
             target.take(folder / name, f"{folder.name}-{uuid4().hex}")
 
 
+def finish_replacement(folder: Location, name: str) -> None:
+    """Complete the replacement of ``folder / name``, if one was interrupted between its renames."""
+    if (folder / _READY / name).exists():
+        _swap_in(folder, name)
+
+
 def finish_replacements(folder: Location) -> None:
-    """Complete every replacement in a folder that was interrupted between its renames."""
+    """Complete every interrupted replacement in a folder. None may be under way."""
     for name in (folder / _READY).names():
         _swap_in(folder, name)
 

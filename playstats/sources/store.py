@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.files import Location, current_folders, finish_replacements, publish
+from playstats.files import Location, current_folders, finish_replacement, finish_replacements, publish
 from playstats.functions.times import moment, near_days
 from playstats.model import CREATED_AT, LISTENS, TABLES, Table
 from playstats.operators.frames import checksum, empty_frame, summary_frame
@@ -36,7 +36,8 @@ class Store:
 
     def create(self) -> None:
         """Create each missing table, empty and readable. Existing tables are left as they are."""
-        self._finish_replacements()
+        finish_replacements(self.location)
+        self._finish_rewrite(LISTENS)
         present = self.location.names()
         missing = [table for table in TABLES if table.name not in present]
         run_together(self.spark, [partial(self._create, table) for table in missing])
@@ -79,7 +80,7 @@ class Store:
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows, ``created_at`` included, without checking them. Returns their number."""
-        self._finish_replacements()
+        self._finish_rewrite(table)
         if table is LISTENS:
             rows, folders = monthly.by_month(rows), monthly.MONTH
         else:
@@ -116,7 +117,7 @@ class Store:
         """
         if removed.isEmpty():
             return
-        self._finish_replacements()
+        self._finish_rewrite(table)
         months = monthly.months_of(removed) if table is LISTENS else None
         stored = self.history(months).drop(monthly.MONTH) if months else self.read(table)
         rows = stored.join(removed, list(table.key), "left_anti")
@@ -163,9 +164,12 @@ class Store:
             return summary_frame(self.spark, [], columns)
         return self.spark.read.parquet(folder.path, recursiveFileLookup=True).distinct()
 
-    def _finish_replacements(self) -> None:
-        finish_replacements(self.location)
-        finish_replacements(self.folder(LISTENS))
+    def _finish_rewrite(self, table: Table) -> None:
+        # Only this table's, since a job may be rewriting others at the same time.
+        if table is LISTENS:
+            finish_replacements(self.folder(table))
+        else:
+            finish_replacement(self.location, table.name)
 
     def _create(self, table: Table) -> None:
         # One file without rows carries the schema. Among monthly folders it needs a month of its own.
