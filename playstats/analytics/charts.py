@@ -9,7 +9,7 @@ from playstats.functions.times import month_of, week_of
 from playstats.operators.frames import total
 from playstats.operators.joins import join_dimension
 from playstats.operators.ranking import top, top_per_group
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 
 
 def top_tracks(listens: DataFrame, tracks: DataFrame, artists: DataFrame, k: int = 100) -> DataFrame:
@@ -108,6 +108,7 @@ def monthly_tag_shares(listens: DataFrame, track_tags: DataFrame) -> DataFrame:
     )
 
 
+@transient
 def work_listens(listens: DataFrame, track_works: DataFrame, works: DataFrame) -> DataFrame:
     """Listens per composition. ``split_listens`` shares a listen of a medley evenly among its works."""
     medleys = track_works.groupBy("recording_msid").agg(F.count("*").alias("works")).where("works > 1")

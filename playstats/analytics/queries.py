@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playstats.analytics import affinities, audience, charts, durations, estimates, habits
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
 from playstats.sources.dataset import read_table, read_tables
 
 
@@ -67,6 +67,7 @@ def top_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return charts.top_tracks(*read_tables(spark, folder, "listens", "tracks", "artists"))
 
 
+@transient
 def weekly_artist_chart(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's twenty artists with the most listeners, and their place in the week before."""
     return charts.weekly_artist_chart(*read_tables(spark, folder, "listens", "tracks", "artists"))

@@ -39,6 +39,10 @@ def test_query_matches_its_definition(spark, sessions, name):
         "top_tracks",
         "next_tracks",
         "artist_rank",
+        "recording_clusters",
+        "mirrored_accounts",
+        "merge_duplicate_recordings",
+        "insert_tracks_if_absent",
         "stream_first_track",
         "stream_daily_artist_plays",
     ],

@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a query holds up on large data."""
 
+import inspect
 import re
 
 import pytest
@@ -17,7 +18,7 @@ def plan(spark, awkward_data, capsys):
     def explain(name: str) -> str:
         settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
         with using_settings(spark, settings):
-            QUERIES[name](spark, awkward_data).explain()
+            inspect.unwrap(QUERIES[name])(spark, awkward_data).explain()
         return capsys.readouterr().out
 
     return explain
