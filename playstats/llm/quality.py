@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.llm.batches import lists, run_bounds, split_at_spaces, text_bytes, text_slices
+from playstats.scratch import materialize, working_space
 
 STATISTICS = (
     "log_words",
@@ -112,7 +113,10 @@ def fit_quality_model(
     """
     if not (0 <= pooling <= 1 and 0 < shrinkage <= 1):
         raise ValueError("pooling must lie in [0, 1] and shrinkage in (0, 1]")
-    moments = _class_moments(examples.select(statistics_column, label_column).toDF("statistics", "label"))
+    # Writing the examples down computes their statistics once, and in a stage of their own.
+    with working_space(examples.sparkSession):
+        written = materialize(examples.select(statistics_column, label_column).toDF("statistics", "label"))
+        moments = _class_moments(written)
     counts = moments[:, 0, 0]
     priors = (counts + 1) / (counts.sum() + 2)
     overall = _mean_and_covariance(moments.sum(axis=0))
