@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 
 from playstats.llm.batches import combined_hash, lists, offsets_of, ranges, run_bounds, split_words, text_slices
 from playstats.llm.linking import Verifier, classes, distinct_nodes, shared_buckets, verified_links
-from playstats.llm.rows import fingerprint, in_small_batches, packed, unpacked
+from playstats.llm.rows import fingerprint, in_small_batches, join_distinct, packed, unpacked
 from playstats.operators.joins import join_dimension
-from playstats.operators.ranking import top_per_group
 from playstats.scratch import materialize, transient
 
 # A label is a 64-bit integer with one byte per digit.
@@ -84,9 +83,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``link_documents`` keeps. Of those equal in id and text, one stays."""
     keyed, key = _keyed(docs, id_column, text_column), F.struct("id", "fingerprint").alias("key")
-    dropped = _classes(keyed, forest).where("NOT kept").select(key)
-    remaining = keyed.select("row", key).join(dropped, "key", "left_anti")
-    return unpacked(top_per_group(remaining, ["key"], ["key"], 1))
+    dropped = _classes(keyed, forest).where("NOT kept").select(key, "kept")
+    return unpacked(join_distinct(keyed.select("row", key), dropped, "left").where("kept IS NULL"))
 
 
 def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.numbering import rows_before
+from playstats.operators.ranking import top_per_group
 from playstats.scratch import materialize
 from playstats.session import with_settings
 
@@ -56,6 +57,16 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def join_distinct(rows: DataFrame, results: DataFrame, how: str) -> DataFrame:
+    """Keep one row per ``key`` and join a written table on that key, all in one shuffle of the rows.
+
+    The key first takes the table's type, in which every field may be null. Spark would otherwise cast it for the join
+    and shuffle again. It also would for an anti join, which it moves in front of the window.
+    """
+    keyed = rows.withColumn("key", F.col("key").cast(results.schema["key"].dataType))
+    return top_per_group(keyed, ["key"], ["key"], 1).join(results, "key", how)
+
+
 class RunningTotals(NamedTuple):
     """The input ``rows`` with ``before`` and ``total``, and the ``groups`` as one row of ``group`` and ``total``."""
 

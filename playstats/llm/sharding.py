@@ -8,8 +8,7 @@ corpus. That order is cut into shards of equal length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.rows import fingerprint, packed, running_totals, seeded_draw, unpacked
-from playstats.operators.ranking import top_per_group
+from playstats.llm.rows import fingerprint, join_distinct, packed, running_totals, seeded_draw, unpacked
 from playstats.scratch import materialize, transient
 
 
@@ -29,7 +28,7 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source_column: st
     keyed = packed(docs, group=F.struct(F.col(source_column).alias("source")), content=F.to_json(F.struct("*")))
     keyed = keyed.select("row", "group", fingerprint(F.col("content")).alias("key"))
     places = _places(keyed.select("key", "group"), shards, seed)
-    return unpacked(top_per_group(keyed, ["key"], ["group"], 1).join(places, "key"), "shard", "slot")
+    return unpacked(join_distinct(keyed, places, "inner"), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
