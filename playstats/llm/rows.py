@@ -64,7 +64,7 @@ def join_distinct(rows: DataFrame, results: DataFrame, how: str) -> DataFrame:
     and shuffle again. It also would for an anti join, which it moves in front of the window.
     """
     keyed = rows.withColumn("key", F.col("key").cast(results.schema["key"].dataType))
-    return top_per_group(keyed, ["key"], ["key"], 1).join(results, "key", how)
+    return top_per_group(keyed, ["key"], ["key"], 1).drop("position").join(results, "key", how)
 
 
 class RunningTotals(NamedTuple):

@@ -8,7 +8,8 @@ corpus. That order is cut into shards of equal length.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.rows import fingerprint, join_distinct, packed, running_totals, seeded_draw, unpacked
+from playstats.llm.copies import keyed_rows, numbered_copies, with_rows
+from playstats.llm.rows import running_totals, seeded_draw, unpacked
 from playstats.scratch import materialize, transient
 
 
@@ -25,10 +26,9 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0, source_column: st
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
-    keyed = packed(docs, group=F.struct(F.col(source_column).alias("source")), content=F.to_json(F.struct("*")))
-    keyed = keyed.select("row", "group", fingerprint(F.col("content")).alias("key"))
+    keyed = keyed_rows(docs, group=F.struct(F.col(source_column).alias("source")))
     places = _places(keyed.select("key", "group"), shards, seed)
-    return unpacked(join_distinct(keyed, places, "inner"), "shard", "slot")
+    return unpacked(with_rows(places, keyed), "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -38,22 +38,20 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 @transient
 def _places(keys: DataFrame, shards: int, seed: int) -> DataFrame:
-    """A ``shard`` and ``slot`` for every copy of a ``key``."""
-    counts = materialize(keys.groupBy("key", "group").count())
-    return _cut(materialize(_fractional_ranks(counts, seed)), shards)
+    """A ``shard`` and ``slot`` for every ``copy`` of a ``key``."""
+    return _cut(materialize(_fractional_ranks(numbered_copies(keys), seed)), shards)
 
 
-def _fractional_ranks(counts: DataFrame, seed: int) -> DataFrame:
-    copies = counts.select("key", "group", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+def _fractional_ranks(copies: DataFrame, seed: int) -> DataFrame:
     shuffled = copies.withColumn("place", seeded_draw(seed, "key", "copy"))
     ranked = running_totals(shuffled, F.lit(1), ties=["key", "copy"]).rows
     # Each source has a phase of its own. With a common one, all sources of one row would meet in one shard.
     fraction = (F.col("before") + seeded_draw(seed, "group")) / F.col("total")
-    return ranked.select("key", fraction.alias("place"))
+    return ranked.select("key", "copy", fraction.alias("place"))
 
 
 def _cut(fractions: DataFrame, shards: int) -> DataFrame:
-    ranked = running_totals(fractions.withColumn("group", F.lit(0)), F.lit(1), ties=["key"]).rows
+    ranked = running_totals(fractions.withColumn("group", F.lit(0)), F.lit(1), ties=["key", "copy"]).rows
     cut = ranked.withColumn("shard", F.expr(f"before * {shards:d} DIV total"))
     first_rank = F.expr(f"(shard * total + {shards - 1:d}) DIV {shards:d}")
-    return cut.select("key", F.col("shard").cast("int"), (F.col("before") - first_rank).alias("slot"))
+    return cut.select("key", "copy", F.col("shard").cast("int"), (F.col("before") - first_rank).alias("slot"))
