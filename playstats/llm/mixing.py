@@ -9,9 +9,12 @@ reaches its middle. Sorting by that position gives a stream that follows the sch
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.rows import packed, running_totals, seeded_draw, unpacked
+from playstats.llm.copies import keyed_rows, numbered_copies, with_rows
+from playstats.llm.rows import running_totals, seeded_draw, unpacked
 from playstats.operators.joins import join_dimension
-from playstats.scratch import materialize
+from playstats.scratch import materialize, transient
+
+_RESULTS = ("size", "source_size", "target", "uses", "epoch", "position")
 
 
 def count_words(text: Column | str) -> Column:
@@ -26,7 +29,6 @@ def mix_sources(
     budget: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
-    id_column: str = "doc_id",
     source_column: str = "source",
 ) -> DataFrame:
     """The training stream: one row for each use of a document, range-sorted by ``position``.
@@ -34,7 +36,8 @@ def mix_sources(
     ``schedules`` has a ``source`` and its ``schedule``, an array of weights; a single weight is constant. The
     sources share ``budget`` times the sum of all sizes in proportion to their mean weights. No target exceeds
     ``max_epochs`` times its source's size, and the excess goes to the other sources by weight. Documents are
-    taken whole, so a source misses its target by at most half a document. Reruns agree for any partitioning.
+    taken whole, so a source misses its target by at most half a document. The stream depends on the rows' values
+    and the seed, and not on the partitioning.
 
     Added are ``size``, ``source_size``, the source's ``target``, the document's number of ``uses``, the ``epoch``
     of this use from 0, and its ``position`` from 0 to 1. They replace input columns of their names. A document
@@ -42,17 +45,22 @@ def mix_sources(
 
     A null source is a source like any other. Null or negative sizes and weights count as 0, and a document of size
     0 is not used. Nor is a source without a schedule; of several schedules, the greatest holds. Repeated rows and
-    rows without an id are documents of their own.
+    rows without an id are documents of their own, each at a random place in its source.
     """
     if budget < 0 or max_epochs < 1:
         raise ValueError("budget must not be negative, and max_epochs must be at least 1")
-    sized = packed(
-        docs,
-        group=F.struct(F.col(source_column).alias("source")),
-        place=seeded_draw(seed, id_column, F.when(F.isnull(id_column), F.to_json(F.struct("*")))),
-        size=F.greatest(size.cast("long"), F.lit(0)),
-    )
-    laid_out, sources = running_totals(sized, F.col("size"), ties=["size", F.xxhash64(F.to_json("row"))])
+    group = F.struct(F.col(source_column).alias("source"))
+    keyed = keyed_rows(docs, group=group, size=F.greatest(size.cast("long"), F.lit(0)))
+    uses = _placed_uses(keyed.drop("row"), schedules, budget, max_epochs, seed)
+    stream = with_rows(uses, keyed).orderBy(F.asc_nulls_last("position"), "group", "place")
+    return unpacked(stream, *_RESULTS)
+
+
+@transient
+def _placed_uses(keys: DataFrame, schedules: DataFrame, budget: float, max_epochs: int, seed: int) -> DataFrame:
+    """The stream without its rows: every use of each ``copy`` of a ``key``."""
+    sized = numbered_copies(keys).withColumn("place", seeded_draw(seed, "key", "copy"))
+    laid_out, sources = running_totals(sized, F.col("size"), ties=["key", "copy"])
     targets = _targets(sources, schedules, budget, max_epochs)
     planned = join_dimension(laid_out.withColumnRenamed("total", "source_size"), targets, "group", "place", like=sized)
 
@@ -61,8 +69,7 @@ def mix_sources(
     epochs = F.when(F.col("uses") > 0, F.sequence(F.lit(0), F.col("uses") - 1))
     used = planned.withColumn("uses", uses.cast("int")).withColumn("epoch", F.explode_outer(epochs))
     placed = _with_position(used, (F.col("epoch") * F.col("source_size") + middle) / F.col("target"))
-    stream = placed.orderBy(F.asc_nulls_last("position"), "group", "place")
-    return unpacked(stream, "size", "source_size", "target", "uses", "epoch", "position")
+    return placed.select("key", "copy", "group", "place", *_RESULTS)
 
 
 def _demand_curves(schedules: DataFrame) -> DataFrame:

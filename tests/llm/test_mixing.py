@@ -54,6 +54,13 @@ def test_odd_rows(spark):
     assert_rows(stream.select("doc_id", "size", "epoch", "total"), used + unused)
 
 
+def test_a_much_repeated_row_is_spread_over_the_whole_stream(spark):
+    docs = frame(spark, SIZED, [(max(doc_id, 300), "a", 1) for doc_id in range(900)])
+    stream = mix_sources(docs, frame(spark, SCHEDULES, [("a", [1.0])]), F.col("words"))
+    thirds = Counter(int(3 * row.position) for row in stream.where("doc_id = 300").collect())
+    assert thirds.total() == 301 and all(70 < thirds[third] < 130 for third in range(3))
+
+
 def test_query_takes_each_source_to_its_target(spark, sample_data):
     rows = queries.curriculum_mix(spark, sample_data).collect()
     sizes = [(doc.doc_id, len(doc.text.encode().split())) for doc in queries.read_corpus(spark, sample_data).collect()]
