@@ -22,6 +22,8 @@ _LITERAL_TOKEN = r"(?<![A-Za-z0-9*])[A-Za-z0-9]++(?!\*)"
 _TOKEN_BOUNDARY = r"(?:(?<![A-Za-z0-9])|(?![A-Za-z0-9]))"
 # Every URL has this token. It stands in for rules without a literal one.
 _ANY_URL = ""
+# Any subdomains, then a rule's host up to the end of the URL's host, then the rule's path.
+_RULE_REGEX = r"(?s)\A(?>(?:[^/]*?\.)??%s(?=/|\z))(?>%s)"
 
 
 def filter_urls(pages: DataFrame, rules: DataFrame, url_column: str = "url", default: str = "allow") -> DataFrame:
@@ -73,7 +75,7 @@ def _index(rules: DataFrame, probes: DataFrame) -> DataFrame:
     """Each rule with its ``regex``, under the ``token`` that the fewest addresses have."""
     host = ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", r"(?s)/.*", 0)
-    regex = F.concat(F.lit(r"(?s)\A(?:[^/]*\.)?"), _regex(host, "[^/]*"), F.lit(r"(?=/|\z)"), _regex(path, ".*"))
+    regex = F.format_string(_RULE_REGEX, _regex(host, "[^/]"), _regex(path, "."))
     literals = _tokens(host, F.concat(path, F.lit("*")), _LITERAL_TOKEN)
     choices = rules.dropna(subset=["pattern", "verdict"]).select(
         F.col("pattern").alias("rule"), "verdict", "priority", regex.alias("regex"), F.explode(literals).alias("token")
@@ -85,6 +87,12 @@ def _index(rules: DataFrame, probes: DataFrame) -> DataFrame:
     return materialize(counted.groupBy("rule", "verdict", "priority", "regex").agg(rarest))
 
 
-def _regex(pattern: Column, wildcard: str) -> Column:
+def _regex(pattern: Column, any_character: str) -> Column:
+    """A pattern as the inside of an atomic group. Each wildcard closes the group and opens another.
+
+    The piece after a wildcard is matched where it first fits and never again, since a later place only leaves less
+    for the rest. The time is thus linear in the URL, where backtracking would multiply it with every wildcard.
+    """
     escaped = F.regexp_replace(pattern, r"[\p{Punct}&&[^*^]]", r"\\$0")
-    return F.replace(F.replace(escaped, F.lit("^"), F.lit(_TOKEN_BOUNDARY)), F.lit("*"), F.lit(wildcard))
+    bounded = F.replace(escaped, F.lit("^"), F.lit(_TOKEN_BOUNDARY))
+    return F.replace(bounded, F.lit("*"), F.lit(f")(?>{any_character}*?"))

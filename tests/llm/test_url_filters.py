@@ -61,6 +61,16 @@ def test_the_index_loses_no_rule(spark):
         assert_rows(judged.select("host", "path", "rule"), [(*address, longest(*address)) for address in addresses])
 
 
+def test_many_wildcards_do_not_stall_on_very_long_urls(spark):
+    rules = [("org/*a*a*a*a*b", "block", 0), ("a*a*a*b*.net", "block", 0), ("*^casino^*", "block", 0)]
+    # The addresses are made up for the test.
+    path, labels = "x://org/" + "a" * 200_000, "a." * 100_000
+    cases = {path: "allow", f"{path}b": "block", f"x://{labels}net": "allow", f"x://{labels}b.net": "block"}
+    cases[f"x://casino.{labels}com"] = "block"
+    judged = filter_urls(frame(spark, "url string", [(url,) for url in cases]), frame(spark, RULE_SCHEMA, rules))
+    assert_rows(judged.select("url", "verdict"), cases.items())
+
+
 def test_without_rules_the_default_holds(spark):
     judged = filter_urls(frame(spark, "url string", [("x://a/b",)]), frame(spark, RULE_SCHEMA, []), default="block")
     assert_rows(judged, [("x://a/b", "a", "/b", None, "block")])
