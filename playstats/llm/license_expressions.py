@@ -44,10 +44,9 @@ class Terms(NamedTuple):
 
 def restriction_of(identifier: str) -> float:
     """The restriction of the longest known run of an identifier's leading parts."""
-    name = identifier.removesuffix("+")
-    while name and name not in RESTRICTION:
-        name = name.rpartition("-")[0]
-    return RESTRICTION.get(name, UNKNOWN_RESTRICTION)
+    parts = identifier.removesuffix("+") + "-"
+    known = [name for name in RESTRICTION if parts.startswith(name + "-")]
+    return RESTRICTION[max(known, key=len)] if known else UNKNOWN_RESTRICTION
 
 
 def read_expression(text: bytes, start: int = 0) -> tuple[Terms | None, int]:
@@ -85,15 +84,19 @@ def _postfix(tokens: list[str]) -> list[str] | None:
 
 
 def _evaluate(postfix: list[str]) -> Terms:
-    stack = []
+    """The stack holds each operand's restriction, and where its labels start in the one list of all labels."""
+    labels, stack = [], []
     for token in postfix:
         if token not in _PRECEDENCE:
-            stack.append(Terms([token], restriction_of(token)))
+            stack.append((restriction_of(token), len(labels)))
+            labels.append(token)
             continue
-        right, left = stack.pop(), stack.pop()
+        (right, right_start), (left, start) = stack.pop(), stack.pop()
         if token == "with":
-            stack.append(Terms(left.labels, left.restriction * EXCEPTION_FACTOR))
+            del labels[right_start:]
+            stack.append((left * EXCEPTION_FACTOR, start))
         else:
             choose = min if token == "or" else max
-            stack.append(Terms(sorted({*left.labels, *right.labels}), choose(left.restriction, right.restriction)))
-    return stack.pop()
+            stack.append((choose(left, right), start))
+    restriction, _ = stack.pop()
+    return Terms(sorted(set(labels)), restriction)

@@ -33,6 +33,12 @@ def test_malformed_expressions(expression):
     assert read_expression(expression.encode())[0] is None
 
 
+def test_very_long_expressions_and_identifiers():
+    names = [f"licenseref-{number:06}" for number in range(100_000)]
+    assert read_expression(" AND ".join(names).encode() + b" OR MIT WITH (a OR b)")[0].labels == [*names, "mit"]
+    assert read_expression(b"GPL" + b"-x" * 1_000_000)[0].restriction == 0.7
+
+
 def test_notices_and_tags(spark):
     cases = {
         None: (0, [], 0.0),
