@@ -40,12 +40,14 @@ class Layout:
 
     A shard indexes about ``shard_bytes`` of text. The shards are worked through in ``passes``, each of which reads
     the corpus and shuffles only its share, so more passes need less disk. Anchors that would crowd a shard are
-    looked for in a ``sample`` of the documents.
+    looked for in a ``sample`` of the documents. The ``most_split`` commonest of them are sent to every task, at eight
+    bytes each, and split up. Any further one is searched whole, in a shard that is larger for it.
     """
 
     shard_bytes: int = 1 << 19
     passes: int = 2
     sample: float = 0.01
+    most_split: int = 1 << 20
 
 
 def remove_repeated_passages(
@@ -107,7 +109,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _crowded_anchors(texts: DataFrame, min_bytes: int, layout: Layout) -> np.ndarray:
     """The anchors that would each double a shard, such as that of a common phrase among ever new words.
 
-    There are fewer of them than shards. In a corpus of any size they are those with over 30,000 contexts or so.
+    In a corpus of any size they are those with over 30,000 contexts or so. The commonest come first.
     """
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,8 @@ def _crowded_anchors(texts: DataFrame, min_bytes: int, layout: Layout) -> np.nda
     segments_per_shard = layout.shard_bytes / (0.3 * min_bytes)
     sampled = texts.sample(layout.sample, seed=0).mapInArrow(anchors, "anchor long, settled boolean")
     counts = sampled.where("NOT settled").groupBy("anchor").count()
-    return counts.where(F.col("count") > layout.sample * segments_per_shard).toArrow()["anchor"].to_numpy()
+    crowded = counts.where(F.col("count") > layout.sample * segments_per_shard)
+    return crowded.orderBy(F.desc("count"), "anchor").limit(layout.most_split).toArrow()["anchor"].to_numpy()
 
 
 @dataclass(frozen=True)

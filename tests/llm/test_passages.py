@@ -57,7 +57,14 @@ def test_neither_copies_nor_a_crowded_anchor_gather_in_one_place():
     assert len(crowded := busiest(framed, nothing)) and not len(busiest(framed, crowded))
 
 
-@pytest.mark.parametrize(("size", "layout"), [(50, Layout(150, passes=3, sample=1.0)), (17, Layout(passes=1))])
+@pytest.mark.parametrize(
+    ("size", "layout"),
+    [
+        (50, Layout(150, passes=3, sample=1.0)),
+        (50, Layout(150, passes=1, sample=1.0, most_split=2)),
+        (17, Layout(passes=1)),
+    ],
+)
 def test_removal_equals_brute_force(spark, size, layout):
     chance = random.Random(0)
     stock = [prose(1, 200), "ab" * 100, "\0" * 150, "é€😀" * 30]
