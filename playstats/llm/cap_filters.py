@@ -8,6 +8,7 @@ searching with applications to lattice sieving", 2016).
 """
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +22,8 @@ _DIRECTIONS_PER_VECTOR = 1000
 _MOST_WORDS = 1024
 _LEAST_BLOCK_WIDTH = 16
 _CALIBRATION_PAIRS = 2000
+# Longer vectors are folded to this length, which moves a cosine of 0.93 by about 0.01 either way.
+_MOST_DIMENSIONS = 128
 
 
 class ProductCode(NamedTuple):
@@ -65,10 +68,13 @@ class CapFilters:
     The number of directions follows the ``population``, which keeps chance meetings per vector the same at any
     size. How often one code catches a pair is measured on random pairs at exactly the threshold. Closer pairs are
     caught more often. The same arguments give the same filters in every task.
+
+    Each code sees a long vector through a random fold of its own, so the codes stay small and independent.
     """
 
     def __init__(self, dimensions: int, population: int, threshold: float, recall: float, seed: int):
         chance = np.random.default_rng(seed)
+        folds, dimensions = math.ceil(dimensions / _MOST_DIMENSIONS), min(dimensions, _MOST_DIMENSIONS)
         directions = max(population, 1) * _DIRECTIONS_PER_VECTOR
         blocks = math.ceil(math.log(directions, _MOST_WORDS))
         words = math.ceil(directions ** (1 / blocks))
@@ -77,14 +83,29 @@ class CapFilters:
         caught = self._share_caught(ProductCode.draw(chance, blocks * width, blocks, width, words), threshold, chance)
         count = math.ceil(math.log1p(-recall) / math.log1p(-caught))
         self.codes = [ProductCode.draw(chance, dimensions, blocks, width, words) for _ in range(count)]
+        self._signs = chance.choice(np.array([-1, 1], np.int8), (count + 1, folds, dimensions))
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The numbers of the filters that each unit vector passes, end to end, and how many those are."""
-        decoded = [code.list_decode(vectors.astype(np.float32), self.height) for code in self.codes]
+        views = self._views(vectors.astype(np.float32))
+        decoded = [code.list_decode(view, self.height) for code, view in zip(self.codes, views)]
         rows = np.concatenate([rows for rows, _ in decoded])
         filters = np.concatenate([directions * len(decoded) + code for code, (_, directions) in enumerate(decoded)])
         return filters[np.argsort(rows, kind="stable")], np.bincount(rows, minlength=len(vectors))
 
+    def _views(self, vectors: np.ndarray) -> Iterable[np.ndarray]:
+        """The unit vectors as each code sees them.
+
+        Random signs and a Hartley transform first spread a long vector over all its coordinates, and keep every
+        angle. A fold then adds up its stretches under further random signs.
+        """
+        _, folds, dimensions = self._signs.shape
+        if folds == 1:
+            return [vectors] * len(self.codes)
+        spectrum = np.fft.fft(vectors * self._signs[0].ravel()[: vectors.shape[1]], folds * dimensions)
+        stretches = (spectrum.real - spectrum.imag).reshape(-1, folds, dimensions)
+        return (unit_rows((stretches * signs).sum(axis=1)) for signs in self._signs[1:])
+
     def _share_caught(self, code: ProductCode, threshold: float, chance: np.random.Generator) -> float:
         """The share of pairs at the threshold that meet in one code, less two standard errors."""
         first, aside = unit_rows(chance.standard_normal((2, _CALIBRATION_PAIRS, len(code.words))))

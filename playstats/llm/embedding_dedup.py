@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.llm.batches import lists, slices
+from playstats.llm.batches import lists
 from playstats.llm.cap_filters import CapFilters, unit_rows
 from playstats.llm.linking import Verifier, classes, distinct_nodes, shared_buckets, verified_links
 from playstats.llm.rows import fingerprint
 from playstats.scratch import materialize, transient
 
-_COMPONENTS_AT_ONCE = 1 << 16
+_VECTORS_AT_ONCE = 1 << 10
+_COMPONENTS_AT_ONCE = 1 << 20
 
 
 @transient
@@ -72,9 +73,10 @@ def _decode(batches: Iterator[pa.RecordBatch], filters_for: partial[CapFilters])
         lengths = pc.list_value_length(batch["vector"]).to_numpy()
         for length in np.unique(lengths).tolist():
             alike = batch.filter(lengths == length)
-            for rows in slices(lengths[lengths == length], _COMPONENTS_AT_ONCE):
-                passed = filters_for(length).passed(_unit_matrix(alike["vector"][rows]))
-                yield alike[rows].drop_columns("vector").append_column("filters", lists(*passed))
+            step = min(_VECTORS_AT_ONCE, math.ceil(_COMPONENTS_AT_ONCE / length))
+            for chunk in (alike.slice(first, step) for first in range(0, len(alike), step)):
+                passed = filters_for(length).passed(_unit_matrix(chunk["vector"]))
+                yield chunk.drop_columns("vector").append_column("filters", lists(*passed))
 
 
 def _cosines(contents: pa.StructArray) -> np.ndarray:

@@ -40,6 +40,17 @@ def test_pairs_at_the_threshold_meet_with_the_promised_recall(dimensions, popula
     assert np.mean([bool(set(a) & set(b)) for a, b in zip(own, other)]) >= 0.98
 
 
+@pytest.mark.parametrize(("dimensions", "filled"), [(129, 129), (4096, 4096), (4096, 3)])
+def test_long_vectors_keep_the_recall_with_small_codes(dimensions, filled):
+    chance = np.random.default_rng(3)
+    filters = CapFilters(dimensions, 10**5, threshold=0.93, recall=0.99, seed=0)
+    assert sum(code.words.nbytes for code in filters.codes) < 64 << 20
+    first = unit_rows(chance.standard_normal((1000, filled)))
+    pairs = np.pad([first, turned(first, 0.93, chance)], [(0, 0), (0, 0), (0, dimensions - filled)])
+    own, other = (np.split(numbers, np.cumsum(counts)[:-1]) for numbers, counts in map(filters.passed, pairs))
+    assert np.mean([bool(set(a) & set(b)) for a, b in zip(own, other)]) >= 0.98
+
+
 def test_links_equal_brute_force_in_crowds_and_chains(spark):
     chance = np.random.default_rng(2)
     lone = unit_rows(chance.standard_normal((150, 32)))
