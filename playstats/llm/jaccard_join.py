@@ -74,7 +74,7 @@ def link_documents(
     texts, and a row with a null text or id with nothing. Repeated rows link with each other and get equal results.
     Other columns are ignored.
     """
-    found = _classes(_keyed(docs, id_column, text_column), forest)
+    found = _classes(_keyed(docs, id_column, text_column), forest, core=(1 + forest.threshold) / 2)
     return found.select(F.col("id").alias(id_column), "n_links", "class_id", "kept")
 
 
@@ -83,7 +83,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``docs``, unchanged, that ``link_documents`` keeps. Of those equal in id and text, one stays."""
     keyed, key = _keyed(docs, id_column, text_column), F.struct("id", "fingerprint").alias("key")
-    dropped = _classes(keyed, forest).where("NOT kept").select(key, "kept")
+    dropped = _classes(keyed, forest, core=forest.threshold).where("NOT kept").select(key, "kept")
     return unpacked(join_distinct(keyed.select("row", key), dropped, "left").where("kept IS NULL"))
 
 
@@ -92,7 +92,8 @@ def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
 
 
 @transient
-def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
+def _classes(keyed: DataFrame, forest: Forest, core: float) -> DataFrame:
+    """The ``classes`` of all rows. A ``core`` as wide as the threshold saves comparisons, but overcounts links."""
     weight = (1 + F.octet_length("content") / _BYTES_PER_WEIGHT).alias("weight")
     labels = _labels("content", forest).alias("labels")
     signed = materialize(in_small_batches(keyed).select("id", "fingerprint", weight, labels))
@@ -106,8 +107,7 @@ def _classes(keyed: DataFrame, forest: Forest) -> DataFrame:
     bucket = _prefix(forest.depth_for(similarities)).alias("bucket")
     buckets = shared_buckets(leaves.select(bucket, F.explode(F.array("first", "last")).alias("node")))
 
-    halfway = (1 + forest.threshold) / 2
-    verifier = Verifier(partial(_similarities, forest=forest), forest.threshold, halfway, forest.block_size)
+    verifier = Verifier(partial(_similarities, forest=forest), forest.threshold, core, forest.block_size)
     links = verified_links(entries.select(bucket, "node"), buckets, nodes, keyed.drop("row"), verifier)
     return classes(signed, nodes, links)
 

@@ -6,7 +6,8 @@ blocks is compared as one matrix, a tile. Any two nodes meet in at most one tile
 are found. A tile returns only each node's count and one edge per node that keeps it connected.
 
 The tiles of a large group spread over the whole cluster, and its core needs none. Those are the nodes within half
-the linking distance of the home: by the triangle inequality they are all linked with each other.
+the linking distance of the home: by the triangle inequality they are all linked with each other. Where only the
+classes are wanted, the core is wider: all nodes that are linked with the home, since it connects them.
 """
 
 from collections.abc import Callable, Iterator
@@ -34,19 +35,20 @@ class Verifier:
     Attributes:
         similarities: Takes the contents of n nodes, and returns how similar they are as a matrix of n by n.
         threshold: The similarity from which two nodes are linked.
-        halfway: A similarity such that any two nodes that exceed it with the same third are linked.
+        core: Nodes that exceed this similarity with their home count as linked with each other, untested. Classes are
+            exact from the threshold up, and numbers of links from the similarity at half the linking distance.
         block_size: About the weight of the nodes in one block.
     """
 
     similarities: Callable[[pa.Array], np.ndarray]
     threshold: float
-    halfway: float
+    core: float
     block_size: int
 
     def find_cores(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Of blocks that each begin with their home, the ``node`` and ``home`` of those in the core."""
         for block in sorted_groups(batches, "home", "piece"):
-            yield block.select(["node", "home"]).filter(self.similarities(block["content"])[0] > self.halfway)
+            yield block.select(["node", "home"]).filter(self.similarities(block["content"])[0] > self.core)
 
     def compare_tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For every tile, each linked ``node`` with its ``n_links`` and the ``root`` of its component there."""

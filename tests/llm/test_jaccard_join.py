@@ -48,6 +48,16 @@ def test_links_equal_brute_force_in_crowds_and_chains(spark):
         assert_rows(link_documents(frame(spark, DOCS, docs), Forest(block_size=16)), brute_force(docs))
 
 
+def test_dropping_keeps_the_classes_of_a_loose_crowd(spark):
+    chance, original = random.Random(1), prose(1, 200)
+    texts = [original] + [edited(original, chance.choice([1, 3, 4, 6]), chance) for _ in range(200)]
+    texts += [edited(text, 3, chance) for text in texts[:60]]
+    docs = list(enumerate(texts))
+    kept = [(doc_id,) for doc_id, *_, is_kept in brute_force(docs) if is_kept]
+    assert 1 < len(kept) < 100
+    assert_rows(drop_near_duplicates(frame(spark, DOCS, docs), Forest(block_size=16)).select("doc_id"), kept)
+
+
 def test_odd_rows(spark):
     long, nine = prose(1, 150_000), "a b c d e f g h i"
     cases = [(1, None, 0, 1), (2, None, 0, 2), (3, "", 1, 3), (4, "", 1, 3), (5, "...", 0, 5), (None, nine, 0, None)]
