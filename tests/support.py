@@ -1,9 +1,12 @@
 """Comparing DataFrames with plain Python values and with the queries' SQL definitions."""
 
+import json
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -81,6 +84,29 @@ def stopping_after(monkeypatch: pytest.MonkeyPatch, renames: int) -> Iterator[No
         yield
 
 
+@contextmanager
+def counting_bytes(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """After the block, the bytes that its tasks ``moved`` (shuffled, spilled or wrote) and ``returned`` as results."""
+    context, jvm, counted = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    listener.start()
+    context.addSparkListener(listener)
+    try:
+        yield counted
+    finally:
+        context.listenerBus().waitUntilEmpty(120_000)
+        context.removeSparkListener(listener)
+        listener.stop()
+    with (folder / "events").open() as events:
+        for task in (json.loads(line)["Task Metrics"] for line in events if '"Task Metrics"' in line):
+            counted["moved"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
+            counted["moved"] += task["Output Metrics"]["Bytes Written"]
+            counted["returned"] += task["Result Size"]
+
+
 def _same_row(left: tuple, right: tuple) -> bool:
     def same(a, b) -> bool:
         both_floats = isinstance(a, float) and isinstance(b, float)
