@@ -3,11 +3,14 @@
 Members and items take turns in joining the community with which they share the most links beyond what chance
 would give. A node stays where it is on a tie, so its moves raise the graph's bipartite modularity (Barber, 2007),
 and the turns end with nothing left to move. The work is linear in the links: pairs of items are never formed.
+
+Each node keeps a tally of its links by community. A turn passes on only the nodes that moved, so the many late
+turns, in which few do, neither shuffle all links nor broadcast all nodes.
 """
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstats.operators.joins import join_dimension
@@ -15,6 +18,9 @@ from playstats.scratch import materialize, materialize_all, transient
 
 log = logging.getLogger(__name__)
 
+# If the nodes that moved have more than this share of the links, counting anew costs less than entering the moves.
+_RECOUNT_SHARE = 0.2
+
 
 @transient
 def item_communities(links: DataFrame) -> DataFrame:
@@ -26,36 +32,67 @@ def item_communities(links: DataFrame) -> DataFrame:
     Returns:
         ``item``, the number of its ``community``, its ``links``, and its ``links_inside`` the community.
     """
-    links = materialize(links.toDF("member", "item").withColumn("member", F.xxhash64("member")))
-    return settle(links)[1].select("item", "community", "links", "links_inside")
+    links = materialize(links.toDF("member", "key").withColumn("member", F.xxhash64("member")))
+    links = links.withColumn("item", F.when(F.isnotnull("key"), F.xxhash64("key")))
+    items = settle(materialize(links.select("member", "item")), first_community=F.col("item"))[1]
+    named = items.join(links.select("item", "key").distinct().hint("merge"), "item")
+    return named.select(F.col("key").alias("item"), "community", "links", "links_inside")
 
 
-def settle(links: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The members and the items of ``links`` with their ``community``, once no item moves any more."""
+def settle(links: DataFrame, first_community: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """The members and the items of ``links`` with their ``community``, once no item moves any more.
+
+    Each item starts in its ``first_community``, by default one that is numbered by the item's hash.
+    """
+    first_community = F.xxhash64("item") if first_community is None else first_community
     link_count = links.count()
     members, items = materialize_all(*(links.groupBy(side).agg(F.count("*").alias("links")) for side in links.columns))
-    members, items = members.withColumn("community", F.lit(None)), items.withColumn("community", F.xxhash64("item"))
+    nowhere = F.lit(None).cast("long")
+    members = members.withColumns({"community": nowhere, "before": nowhere})
+    items = items.withColumns({"community": first_community, "before": nowhere})
+    member_tallies, item_tallies = (
+        nodes.withColumns({"links_inside": F.lit(0), "home": F.col("community")}) for nodes in (members, items)
+    )
     while True:
-        members = materialize(_best_communities(links, members, items, link_count))
-        items = materialize(_best_communities(links, items, members, link_count))
+        member_tallies = materialize(_take_turn(links, member_tallies, items, link_count))
+        members = _at_home(member_tallies)
+        item_tallies = materialize(_take_turn(links, item_tallies, members, link_count))
+        items = _at_home(item_tallies)
         moved = items.where("moved").count()
         log.info("%d items moved to another community", moved)
         if not moved:
-            return members, items
+            return members.drop("before"), items.drop("before")
 
 
-def _best_communities(links: DataFrame, nodes: DataFrame, others: DataFrame, link_count: int) -> DataFrame:
-    """Give all ``nodes`` of one side the best of the communities that their neighbours, ``others``, are in."""
-    side, other_side = nodes.columns[0], others.columns[0]
-    volumes = others.groupBy("community").agg(F.sum("links").alias("volume"))
-    labels = join_dimension(others, materialize(volumes), "community", spread_by=other_side)
-    labelled = join_dimension(links, materialize(labels.select(other_side, "community", "volume")), other_side, side)
-    shared = labelled.groupBy(side, "community", "volume").agg(F.count("*").alias("links_inside"))
+def _at_home(tallies: DataFrame) -> DataFrame:
+    """Each node with the ``community`` that it chose, and the one that it was in ``before``."""
+    chosen = tallies.where(F.col("community") == F.col("home")).drop("home")
+    return chosen.withColumn("moved", ~F.col("community").eqNullSafe(F.col("before")))
+
+
+def _take_turn(links: DataFrame, tallies: DataFrame, others: DataFrame, link_count: int) -> DataFrame:
+    """Enter the moves of ``others`` in their neighbours' tallies, and make each one's best community its ``home``."""
+    side, other_side = tallies.columns[0], others.columns[0]
+    stays = F.col("community").eqNullSafe(F.col("before"))
+    if others.where(~stays).agg(F.sum("links") > _RECOUNT_SHARE * link_count).first()[0]:
+        others = others.withColumn("before", F.lit(None).cast("long"))
+        tallies = tallies.where(F.col("community").eqNullSafe(F.col("home"))).withColumn("links_inside", F.lit(0))
+    volumes, moves = materialize_all(
+        others.groupBy("community").agg(F.sum("links").alias("volume")),
+        others.where(~stays).select(other_side, "community", "before"),
+    )
+    both_ends = F.stack(F.lit(2), "community", F.lit(1), "before", F.lit(-1)).alias("community", "change")
+    changes = join_dimension(links.dropna(), moves, other_side, side).select(side, both_ends).dropna()
+    changes = changes.groupBy(side, "community").agg(F.sum("change").alias("links_inside"))
+    entries = tallies.drop("before").unionByName(changes, allowMissingColumns=True)
+    entries = join_dimension(entries, volumes, "community", spread_by=side, how="left").repartition(side)
+    shared = entries.groupBy(side, "community", "volume").agg(
+        F.sum("links_inside").alias("links_inside"), F.max("links").alias("links"), F.max("home").alias("before")
+    )
+    node = Window.partitionBy(side)
+    choices = shared.withColumns({name: F.max(name).over(node) for name in ("links", "before")})
     # The surplus is scaled to a whole number, so that rounding can neither make nor break a tie.
     inside, own_links = (F.col(name).cast("decimal(18)") for name in ("links_inside", "links"))
     surplus = inside * link_count - own_links * F.col("volume")
-    stays = F.col("community").eqNullSafe(F.col("before"))
-    choices = shared.join(nodes.select(side, "links", F.col("community").alias("before")), side)
-    best = F.max(F.struct(surplus, stays, "community", "links", "links_inside", (~stays).alias("moved"))).alias("best")
-    fields = (f"best.{name}" for name in ("community", "links", "links_inside", "moved"))
-    return choices.groupBy(side).agg(best).select(side, *fields)
+    home = F.max(F.struct(surplus, stays, "community")).over(node)["community"].alias("home")
+    return choices.where("links_inside > 0").select(side, "community", "links", "links_inside", "before", home)
