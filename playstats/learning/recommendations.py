@@ -8,7 +8,7 @@ So the lists are exact for the model, and training and scoring are both linear i
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playstats.analytics.plays import track_plays
+from playstats.analytics.plays import number_recordings, track_plays
 from playstats.learning.listener_groups import listener_groups
 from playstats.operators.frames import total
 from playstats.operators.joins import join_dimension
@@ -24,15 +24,16 @@ _RANKS_PER_ROW = 10_000
 @transient
 def recommend(listens: DataFrame, k: int = 10, groups: int = 16) -> DataFrame:
     """For each user, the ``k`` unheard recordings with the highest ``score`` in their group, and their ``position``."""
-    plays = materialize(track_plays(listens))
-    return _best_unheard(plays, listener_groups(plays, groups), k)
+    recordings, plays = _numbered_plays(listens)
+    return _with_keys(_best_unheard(plays, listener_groups(plays, groups), k), recordings)
 
 
 @transient
 def most_popular_unheard(listens: DataFrame, k: int = 10) -> DataFrame:
     """What plain popularity would recommend: each user's ``k`` unheard recordings with the most listeners."""
-    plays = materialize(track_plays(listens))
-    return _best_unheard(plays, materialize(plays.select("user_name", F.lit(0).alias("group")).distinct()), k)
+    recordings, plays = _numbered_plays(listens)
+    everybody = materialize(plays.select("user_name", F.lit(0).alias("group")).distinct())
+    return _with_keys(_best_unheard(plays, everybody, k), recordings)
 
 
 def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataFrame) -> DataFrame:
@@ -48,20 +49,43 @@ def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataF
     )
 
 
+def _numbered_plays(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The numbers of the recordings, and ``track_plays`` by those numbers, which all later steps shuffle."""
+    recordings, numbered = number_recordings(listens)
+    return recordings, materialize(track_plays(numbered))
+
+
+def _with_keys(lists: DataFrame, recordings: DataFrame) -> DataFrame:
+    numbered = materialize(lists.withColumnRenamed("recording_msid", "number"))
+    named = join_dimension(numbered, recordings, "number", spread_by="user_name", how="left")
+    return named.select("user_name", "position", "recording_msid", "score")
+
+
 def _best_unheard(plays: DataFrame, users: DataFrame, k: int) -> DataFrame:
     heard = materialize(join_dimension(plays, users, "user_name", spread_by="recording_msid").drop("listen_count"))
-    rankings = materialize(number_rows(_shares(heard, users), ["group", F.desc("score"), "recording_msid"], "rank"))
+    rankings = number_rows(_shares(heard, users), ["group", F.desc("score"), "recording_msid"], "rank")
     # One row per group.
     extents = F.broadcast(rankings.groupBy("group").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom")))
 
     reach = heard.groupBy("user_name", "group").count().join(extents, "group")
-    reach = reach.withColumn("last", F.least(F.col("top") + F.col("count") + k - 1, "bottom"))
-    blocks = reach.withColumn("first", F.explode(F.sequence("top", "last", F.lit(_RANKS_PER_ROW))))
+    reach = materialize(reach.withColumn("last", F.least(F.col("top") + F.col("count") + k - 1, "bottom")))
+    depths = F.broadcast(reach.groupBy("group", "top").agg(F.max("last").alias("deepest")))
+    reached = materialize(rankings.join(depths, "group").where("rank <= deepest").drop("deepest"))
+
+    # Each stretch of a user's ranks is one row with the ranks they heard, so only its first gaps become rows.
+    stretch = ["user_name", "first"]
+    entry = F.struct("group", "recording_msid").alias("entry")
+    first = (F.col("rank") - (F.col("rank") - F.col("top")) % _RANKS_PER_ROW).alias("first")
+    known = heard.dropna(subset="recording_msid").select("user_name", entry)
+    ranked = join_dimension(known, reached.select(entry, "rank", first), "entry", spread_by="user_name")
+    taken = ranked.repartition(*stretch).groupBy(stretch).agg(F.collect_list("rank").alias("taken"))
+    stretches = reach.withColumn("first", F.explode(F.sequence("top", "last", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last"))
-    tried = blocks.repartition("user_name", "first").select("user_name", F.explode(ranks).alias("rank"))
-    scored = join_dimension(tried, rankings, "rank", spread_by="user_name")
-    unheard = scored.join(heard, ["user_name", "recording_msid"], "left_anti")
-    return top_per_group(unheard, ["user_name"], ["rank"], k).select("user_name", "position", "recording_msid", "score")
+    gaps = F.slice(F.array_except(ranks, F.coalesce("taken", F.array())), 1, k)
+    unheard = stretches.join(taken.hint("merge"), stretch, "left").select("user_name", F.explode(gaps).alias("rank"))
+    best = materialize(top_per_group(unheard, ["user_name"], ["rank"], k))
+    scored = join_dimension(best, reached, "rank", spread_by="user_name")
+    return scored.select("user_name", "position", "recording_msid", "score")
 
 
 def _shares(heard: DataFrame, users: DataFrame) -> DataFrame:
