@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.analytics.plays import plays_with
-from playstats.operators.clustering import refine_clusters, unit_vectors
+from playstats.operators.clustering import advance_clusters, refine_clusters, unit_vectors
 from playstats.scratch import materialize, transient
 
 _SKETCH_DIMENSIONS = 128
+_TOLERANCE = 1e-9
 
 
 @transient
@@ -23,7 +24,8 @@ def segment_users(listens: DataFrame, track_tags: DataFrame, segments: int = 8,
     counts = materialize(tagged.groupBy("user_name", "tag").agg(F.sum("listen_count").alias("listens")))
     top_tags = counts.groupBy("user_name").agg(F.min(F.struct(-F.col("listens"), "tag"))["tag"].alias("top_tag"))
     profiles = unit_vectors(counts)
-    fitted = refine_clusters(profiles, _first_guess(profiles, segments, seed), tolerance=1e-9)
+    start = advance_clusters(profiles, _first_guess(profiles, segments, seed), _TOLERANCE)
+    fitted = refine_clusters(profiles, start, _TOLERANCE)
     return top_tags.join(fitted.toDF("user_name", "segment", "distance"), "user_name")
 
 

@@ -1,11 +1,29 @@
 """K-means on sparse vectors that are given as rows, so the number of features has no bound."""
 
+import logging
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playstats.operators.joins import join_dimension
+from playstats.operators.numbering import number_rows
 from playstats.scratch import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+log = logging.getLogger(__name__)
+
+# Means with up to so many values in all, 32 MB, are sent to the tasks. Larger ones stay a table.
+MAX_MEAN_VALUES = 2**22
+
+# A row for each cluster's mean, and their squared lengths, infinite for a cluster that has lost all its points.
+Means = tuple[np.ndarray, np.ndarray]
+
 
 def unit_vectors(entries: DataFrame) -> DataFrame:
     """From rows of a point, a feature and a positive value: ``point``, ``feature`` and ``value`` at length 1."""
@@ -35,6 +53,104 @@ def refine_clusters(vectors: DataFrame, start: DataFrame, tolerance: float = 0.0
     return members.withColumn("distance", F.lit(0.0))
 
 
+def advance_clusters(vectors: DataFrame, start: DataFrame, tolerance: float) -> DataFrame:
+    """Take the steps of ``refine_clusters`` ahead of it, each as one scan without a join. It pays if they are many.
+
+    ``start`` has a ``cluster`` for every ``point``, and so has the result. If the means are too large to be sent to
+    the tasks, that is ``start`` itself, and all steps are left to ``refine_clusters``.
+    """
+    start = materialize(start.select("point", "cluster"))
+    clusters = sorted(row.cluster for row in start.select("cluster").distinct().collect())
+    features = materialize(vectors.select("feature").distinct())
+    width = features.count()
+    if not 0 < width * len(clusters) <= MAX_MEAN_VALUES:
+        return start
+
+    # A null feature sorts first. It adds to the length of a mean, but matches nothing.
+    matches = np.arange(width) >= features.where(F.isnull("feature")).count()
+    axes = materialize(number_rows(features, ["feature"], "axis"))
+    numbered = join_dimension(vectors, axes, "feature", spread_by="point", how="left").repartition("point")
+    lists = F.collect_list(F.zeroifnull("axis").cast("int")).alias("axes"), F.collect_list("value").alias("values")
+    names = F.lit(clusters)
+    places = start.select("point", (F.array_position(names, F.col("cluster")) - 1).alias("place"))
+    points = materialize(numbered.groupBy("point").agg(*lists).join(places.hint("merge"), "point"))
+
+    sums, earlier, means = np.zeros((len(clusters), width + 1)), None, None
+    while True:
+        changes, own, gain = _scan(points, earlier, means, sums.shape)
+        log.info("a step gains %g of a squared distance of %g", gain, own)
+        if means is not None and gain <= tolerance * own:
+            break
+        sums += changes
+        centres = sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+        earlier, means = means, (centres * matches, np.where(sums[:, -1] > 0, (centres**2).sum(axis=1), np.inf))
+    if earlier is None:
+        return start
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"point": batch["point"], "place": _squares(batch, earlier).argmin(axis=1)})
+
+    members = points.mapInArrow(placed, points.select("point", "place").schema)
+    return members.select("point", F.get(names, F.col("place").cast("int")).alias("cluster"))
+
+
+def _scan(
+    points: DataFrame, earlier: Means | None, means: Means | None, shape: tuple[int, int]
+) -> tuple[np.ndarray, float, float]:
+    """Move the points from the nearest of the ``earlier`` means, or else their ``place``, to the nearest of ``means``.
+
+    Without ``means`` they enter their first cluster. Returns what that adds to each cluster's sums, with its size
+    as the last of them, then the squared distance before, and the gain.
+    """
+    shared = points.sparkSession.sparkContext.broadcast((earlier, means))
+
+    def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, now = shared.value
+        cells = np.zeros(shape[0] * shape[1] + 2)
+        sums = cells[:-2].reshape(shape)
+        for batch in batches:
+            own = batch["place"].to_numpy() if before is None else _squares(batch, before).argmin(axis=1)
+            if now is None:
+                _enter(sums, batch, own, 1)
+                continue
+            squares = _squares(batch, now)
+            best, current = squares.argmin(axis=1), squares[np.arange(len(own)), own]
+            cells[-2:] += current.sum(), (current - squares.min(axis=1)).sum()
+            moves = best != own
+            for places, sign in ((best, 1), (own, -1)):
+                _enter(sums, batch.filter(moves), places[moves], sign)
+        filled = np.flatnonzero(cells)
+        yield pa.record_batch({"cell": filled, "change": cells[filled]})
+
+    found = points.drop("point").mapInArrow(changes, "cell long, change double")
+    summed = found.groupBy("cell").agg(F.sum("change").alias("change")).toArrow()
+    shared.destroy()
+    totals = np.zeros(shape[0] * shape[1] + 2)
+    totals[summed["cell"].to_numpy()] = summed["change"].to_numpy()
+    return totals[:-2].reshape(shape), *totals[-2:]
+
+
+def _entries(points: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of entries of each point, and the axes and values of all."""
+    axes, values = points["axes"], points["values"]
+    return axes.value_lengths().to_numpy(), axes.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy()
+
+
+def _squares(points: pa.RecordBatch, means: Means) -> np.ndarray:
+    """The squared distance of each point to each mean, rounded as in ``_distances``."""
+    counts, axes, values = _entries(points)
+    firsts = np.cumsum(counts) - counts
+    products = np.column_stack([np.add.reduceat(centre[axes] * values, firsts) for centre in means[0]])
+    return np.maximum(np.round(1 - 2 * products + means[1], 13), 0)
+
+
+def _enter(sums: np.ndarray, points: pa.RecordBatch, places: np.ndarray, sign: int) -> None:
+    counts, axes, values = _entries(points)
+    np.add.at(sums, (np.repeat(places, counts), axes), sign * values)
+    np.add.at(sums[:, -1], places, sign)
+
+
 def _distances(vectors: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Each point's squared distance to its ``own`` mean, and the ``best`` cluster for it.
 
