@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playstats.functions.times import moment
 from playstats.learning import embeddings, lapses, tag_suggestions, tastes
-from playstats.learning.recommendations import count_hits, most_popular_unheard, recommend
+from playstats.learning.recommendations import count_hits, most_popular_unheard, numbered_plays, recommend
 from playstats.scratch import transient
 from playstats.session import run_together
 from playstats.sources.dataset import read_table, read_tables
@@ -74,7 +74,9 @@ def track_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def _recommendations(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     listens = read_table(spark, folder, "listens")
     is_earlier = F.col("listened_at") < moment(RECOMMENDATION_CUTOFF)
-    methods = [partial(method, listens.where(is_earlier)) for method in (recommend, most_popular_unheard)]
+    earlier = listens.where(is_earlier)
+    numbered = numbered_plays(earlier)
+    methods = [partial(method, earlier, numbered=numbered) for method in (recommend, most_popular_unheard)]
     recommended, baseline = run_together(spark, methods)
     return recommended, count_hits(recommended, baseline, listens.where(~is_earlier))
 

@@ -12,6 +12,7 @@ from playstats.analytics.plays import number_recordings, track_plays
 from playstats.learning.listener_groups import listener_groups
 from playstats.operators.frames import total
 from playstats.operators.joins import join_dimension
+from playstats.operators.keys import narrow_to
 from playstats.operators.numbering import number_rows
 from playstats.operators.ranking import top_per_group
 from playstats.scratch import materialize, transient
@@ -20,18 +21,23 @@ from playstats.scratch import materialize, transient
 PRIOR_LISTENERS = 20
 _RANKS_PER_ROW = 10_000
 
+NumberedPlays = tuple[DataFrame, DataFrame]
+
 
 @transient
-def recommend(listens: DataFrame, k: int = 10, groups: int = 16) -> DataFrame:
-    """For each user, the ``k`` unheard recordings with the highest ``score`` in their group, and their ``position``."""
-    recordings, plays = _numbered_plays(listens)
+def recommend(listens: DataFrame, k: int = 10, groups: int = 16, numbered: NumberedPlays | None = None) -> DataFrame:
+    """For each user, the ``k`` unheard recordings with the highest ``score`` in their group, and their ``position``.
+
+    A caller that has the ``numbered_plays`` of these listens already can pass them as ``numbered``.
+    """
+    recordings, plays = numbered or numbered_plays(listens)
     return _with_keys(_best_unheard(plays, listener_groups(plays, groups), k), recordings)
 
 
 @transient
-def most_popular_unheard(listens: DataFrame, k: int = 10) -> DataFrame:
+def most_popular_unheard(listens: DataFrame, k: int = 10, numbered: NumberedPlays | None = None) -> DataFrame:
     """What plain popularity would recommend: each user's ``k`` unheard recordings with the most listeners."""
-    recordings, plays = _numbered_plays(listens)
+    recordings, plays = numbered or numbered_plays(listens)
     everybody = materialize(plays.select("user_name", F.lit(0).alias("group")).distinct())
     return _with_keys(_best_unheard(plays, everybody, k), recordings)
 
@@ -41,7 +47,8 @@ def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataF
     pair = ["user_name", "recording_msid"]
     is_model, is_hit = F.col("is_model"), F.col("is_hit")
     pairs = recommended.select(*pair, F.lit(True).alias("is_model")).union(baseline.select(*pair, F.lit(False)))
-    played = later_listens.select(pair).distinct().withColumn("is_hit", F.lit(True))
+    possible_hits = narrow_to(later_listens, materialize(pairs.select("recording_msid").distinct()), ["recording_msid"])
+    played = possible_hits.select(pair).distinct().withColumn("is_hit", F.lit(True))
     return pairs.join(played, pair, "left").agg(
         F.count_if(is_model).alias("recommendations"),
         F.count_if(is_model & is_hit).alias("hits"),
@@ -49,10 +56,13 @@ def count_hits(recommended: DataFrame, baseline: DataFrame, later_listens: DataF
     )
 
 
-def _numbered_plays(listens: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The numbers of the recordings, and ``track_plays`` by those numbers, which all later steps shuffle."""
+def numbered_plays(listens: DataFrame) -> NumberedPlays:
+    """The numbers of the recordings, and ``track_plays`` by those numbers, which all later steps shuffle.
+
+    A user's plays lie together, so names take little space and sums per user are all but done before a shuffle.
+    """
     recordings, numbered = number_recordings(listens)
-    return recordings, materialize(track_plays(numbered))
+    return recordings, materialize(track_plays(numbered).orderBy("user_name", "recording_msid"))
 
 
 def _with_keys(lists: DataFrame, recordings: DataFrame) -> DataFrame:
@@ -62,22 +72,20 @@ def _with_keys(lists: DataFrame, recordings: DataFrame) -> DataFrame:
 
 
 def _best_unheard(plays: DataFrame, users: DataFrame, k: int) -> DataFrame:
-    heard = materialize(join_dimension(plays, users, "user_name", spread_by="recording_msid").drop("listen_count"))
+    needs = materialize(plays.groupBy("user_name").agg((F.count("*") + k).alias("depth")).join(users, "user_name"))
+    heard = materialize(join_dimension(plays, needs, "user_name", spread_by="recording_msid").drop("listen_count"))
     rankings = number_rows(_shares(heard, users), ["group", F.desc("score"), "recording_msid"], "rank")
     # One row per group.
     extents = F.broadcast(rankings.groupBy("group").agg(F.min("rank").alias("top"), F.max("rank").alias("bottom")))
 
-    reach = heard.groupBy("user_name", "group").count().join(extents, "group")
-    reach = materialize(reach.withColumn("last", F.least(F.col("top") + F.col("count") + k - 1, "bottom")))
+    reach = needs.join(extents, "group").withColumn("last", F.least(F.col("top") + F.col("depth") - 1, "bottom"))
     depths = F.broadcast(reach.groupBy("group", "top").agg(F.max("last").alias("deepest")))
     reached = materialize(rankings.join(depths, "group").where("rank <= deepest").drop("deepest"))
 
     # Each stretch of a user's ranks is one row with the ranks they heard, so only its first gaps become rows.
     stretch = ["user_name", "first"]
-    entry = F.struct("group", "recording_msid").alias("entry")
     first = (F.col("rank") - (F.col("rank") - F.col("top")) % _RANKS_PER_ROW).alias("first")
-    known = heard.dropna(subset="recording_msid").select("user_name", entry)
-    ranked = join_dimension(known, reached.select(entry, "rank", first), "entry", spread_by="user_name")
+    ranked = _heard_ranks(heard, reached).select("user_name", "rank", first)
     taken = ranked.repartition(*stretch).groupBy(stretch).agg(F.collect_list("rank").alias("taken"))
     stretches = reach.withColumn("first", F.explode(F.sequence("top", "last", F.lit(_RANKS_PER_ROW))))
     ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, "last"))
@@ -88,6 +96,18 @@ def _best_unheard(plays: DataFrame, users: DataFrame, k: int) -> DataFrame:
     return scored.select("user_name", "position", "recording_msid", "score")
 
 
+def _heard_ranks(heard: DataFrame, rankings: DataFrame) -> DataFrame:
+    """The ranks that each user heard among the first ``depth`` of their group, which begin at ``top``."""
+    entry = F.struct("group", "recording_msid").alias("entry")
+    known = heard.dropna(subset="recording_msid").select("user_name", "depth", entry)
+    ranks = rankings.select(entry, "rank", "top")
+    # One stretch of ranks per group. Most users look no further, so their plays are not shuffled.
+    heads = F.broadcast(ranks.where(F.col("rank") < F.col("top") + _RANKS_PER_ROW))
+    is_deep = F.col("depth") > _RANKS_PER_ROW
+    deep = join_dimension(known.where(is_deep), ranks, "entry", spread_by="user_name")
+    return known.where(~is_deep).join(heads, "entry").unionByName(deep).where("rank < top + depth")
+
+
 def _shares(heard: DataFrame, users: DataFrame) -> DataFrame:
     """For every ``group`` and every recording, as ``score``, the smoothed share of the group that heard it."""
     counts = heard.groupBy("recording_msid", "group").count().groupBy("recording_msid")

@@ -6,11 +6,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from playstats.operators.joins import join_dimension
+from playstats.operators.joins import hot_keys, join_dimension
 from playstats.operators.numbering import number_rows
 from playstats.scratch import materialize
 
@@ -21,6 +23,9 @@ log = logging.getLogger(__name__)
 # Means with up to so many values in all, 32 MB, are sent to the tasks. Larger ones stay a table.
 MAX_MEAN_VALUES = 2**22
 
+# A task holds about so many entries of the vectors at most. More entries make more blocks.
+_BLOCK_ENTRIES = 3_000_000
+
 # A row for each cluster's mean, and their squared lengths, infinite for a cluster that has lost all its points.
 Means = tuple[np.ndarray, np.ndarray]
 
@@ -44,8 +49,9 @@ def refine_clusters(vectors: DataFrame, start: DataFrame, tolerance: float = 0.0
         ``point``, ``cluster`` and the exact ``distance`` to the mean of that cluster's points.
     """
     members = materialize(start.select("point", "cluster"))
+    frequent, rare = _by_frequency(vectors)
     while sizes := dict(members.groupBy("cluster").count().collect()):
-        step = materialize(_distances(vectors, members, sizes))
+        step = materialize(_distances(frequent, rare, members, sizes))
         unplaced, own, best = step.agg(F.count_if(F.isnull("own")), F.sum("own"), F.sum("best.squared")).first()
         if not unplaced and own - best <= tolerance * own:
             return step.select("point", "cluster", F.sqrt("own").alias("distance"))
@@ -151,22 +157,66 @@ def _enter(sums: np.ndarray, points: pa.RecordBatch, places: np.ndarray, sign: i
     np.add.at(sums[:, -1], places, sign)
 
 
-def _distances(vectors: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
+def _by_frequency(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The entries whose feature is too frequent for one task, and the others.
+
+    Those with a null feature or with nested keys, which Arrow cannot look up, count among the former.
+    """
+    is_flat = all(isinstance(field.dataType, AtomicType) for field in vectors.schema)
+    is_rare = F.isnull("_pieces") & F.isnotnull("feature") & F.lit(is_flat)
+    marked = vectors.join(hot_keys(vectors, "feature"), "feature", "left")
+    return marked.where(~is_rare).drop("_pieces"), marked.where(is_rare).drop("_pieces")
+
+
+def _distances(frequent: DataFrame, rare: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
     """Each point's squared distance to its ``own`` mean, and the ``best`` cluster for it.
 
     For a vector p of length 1 and a mean m, |p - m|² = 1 - 2 p·m + m·m, which needs only p's own features.
     """
     names = {cluster: f"mean_{cluster}" for cluster in sorted(sizes)}
-    shares = {name: F.when(F.col("cluster") == k, F.col("value")).otherwise(0) for k, name in names.items()}
-    placed = join_dimension(vectors, members, "point", spread_by="feature").groupBy("feature")
-    means = materialize(placed.agg(*((F.sum(shares[name]) / sizes[k]).alias(name) for k, name in names.items())))
-    norms = means.agg(*(F.sum(F.pow(name, 2)).alias(name) for name in names.values())).first()
-
-    products = join_dimension(vectors, means, "feature", spread_by="point", how="left").groupBy("point")
-    products = products.agg(*(F.zeroifnull(F.sum(F.col("value") * F.col(name))).alias(name) for name in names.values()))
+    terms = _joined_products(frequent, members, sizes, names).union(_block_products(rare, members, sizes, names))
+    sums = materialize(terms.groupBy("point").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in names.values())))
+    products, norms = sums.where(F.isnotnull("point")), sums.where(F.isnull("point")).first()
     # Rounding keeps the order in which a sum was added up from deciding a tie.
     squares = (F.greatest(F.round(1 - 2 * F.col(name) + norms[name], 13), F.lit(0.0)) for name in names.values())
     options = F.array(*(F.struct(s.alias("squared"), F.lit(k).alias("cluster")) for k, s in zip(names, squares)))
     own = F.get(F.filter("options", lambda option: option["cluster"] == F.col("cluster")), 0)["squared"]
     compared = products.select("point", options.alias("options")).join(members, "point", "left")
     return compared.select("point", "cluster", own.alias("own"), F.array_min("options").alias("best"))
+
+
+def _joined_products(entries: DataFrame, members: DataFrame, sizes: dict[int, int], names: dict[int, str]) -> DataFrame:
+    """What the features of ``entries`` add to p·m, in a column for each mean. Rows without a ``point`` add to m·m."""
+    shares = {name: F.when(F.col("cluster") == k, F.col("value")).otherwise(0) for k, name in names.items()}
+    placed = join_dimension(entries, members, "point", spread_by="feature").groupBy("feature")
+    means = materialize(placed.agg(*((F.sum(shares[name]) / sizes[k]).alias(name) for k, name in names.items())))
+    paired = join_dimension(entries, means, "feature", spread_by="point", how="left")
+    products = paired.select("point", *((F.col("value") * F.col(name)).alias(name) for name in names.values()))
+    return products.union(means.select(F.lit(None), *(F.pow(name, 2) for name in names.values())))
+
+
+def _block_products(entries: DataFrame, members: DataFrame, sizes: dict[int, int], names: dict[int, str]) -> DataFrame:
+    """Like ``_joined_products``, from blocks of whole features.
+
+    The means never leave the task that makes them, and a point sends one row for each block, not for each feature.
+    """
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (received := list(batches)):
+            return
+        block = pa.Table.from_batches(received)
+        points, features = block["point"].unique(), block["feature"].unique()
+        rows = pc.index_in(block["point"], points).to_numpy().astype(np.intp)
+        axes = pc.index_in(block["feature"], features).to_numpy().astype(np.intp)
+        values, clusters = block["value"].to_numpy(), block["cluster"].to_numpy()
+        products = {"point": pa.chunked_array([points, pa.nulls(1, points.type)])}
+        for cluster, name in names.items():
+            inside = clusters == cluster
+            mean = np.bincount(axes[inside], values[inside], len(features)) / sizes[cluster]
+            products[name] = np.append(np.bincount(rows, values * mean[axes], len(points)), (mean**2).sum())
+        yield from pa.table(products).to_batches(10_000)
+
+    blocks = max(entries.sparkSession.sparkContext.defaultParallelism, entries.count() // _BLOCK_ENTRIES + 1)
+    placed = join_dimension(entries, members, "point", spread_by="feature", how="left")
+    schema = entries.select("point", *(F.col("value").alias(name) for name in names.values())).schema.toNullable()
+    return placed.repartition(blocks, "feature").mapInArrow(multiply, schema)
