@@ -33,6 +33,10 @@ BULK_TABLES = (ARTISTS, RELEASES, TRACKS, LISTENS)
 REJECTED_LINES = "lines"
 DISCARDED_IDS = "discarded_ids"
 
+# The tables that others refer to, and then the rest. Within each group, parents stand before their children.
+_PARENT_TABLES = [table for table in TABLES if any(table in other.parents for other in TABLES)]
+_LOAD_GROUPS = (_PARENT_TABLES, [table for table in TABLES if table not in _PARENT_TABLES])
+
 
 @dataclass(frozen=True)
 class TableLoad:
@@ -152,10 +156,21 @@ def load_tables(
 ) -> list[TableLoad]:
     """Append to each table the winning offer of every key that it lacks.
 
-    The new rows of all tables are computed side by side into a hidden draft. Their files are then moved into
-    the store, parents first, so that wherever the load stops no row is left without its parent.
+    Parents are stored first, so that wherever the load stops no row is left without its parent. The other tables
+    are not begun until then, so a load that stops among the parents has not searched the listens in vain.
     """
     load_time = load_time or datetime.now(UTC)
+    outcomes = []
+    for tables in _LOAD_GROUPS:
+        if group := {table: offers[table] for table in tables if table in offers}:
+            outcomes += _load_group(store, group, load_time, progress)
+    return outcomes
+
+
+def _load_group(
+    store: Store, offers: Mapping[Table, DataFrame], load_time: datetime, progress: Progress
+) -> list[TableLoad]:
+    """Compute the tables' new rows side by side into a hidden draft, and move their files into the store in order."""
     with store.location.draft() as folder:
         draft = Store(store.spark, folder.path)
 
@@ -168,9 +183,8 @@ def load_tables(
             names = union_all(rows.select(F.lit(table.name).alias("table")) for table, rows in offers.items())
             return dict(names.groupBy("table").count().collect())
 
-        tables = [table for table in TABLES if table in offers]
-        *added, offered = run_together(store.spark, [*(partial(write_new, table) for table in tables), count_offers])
-        outcomes = [TableLoad(table, offered.get(table.name, 0), count) for table, count in zip(tables, added)]
+        *added, offered = run_together(store.spark, [*(partial(write_new, table) for table in offers), count_offers])
+        outcomes = [TableLoad(table, offered.get(table.name, 0), count) for table, count in zip(offers, added)]
         for outcome in outcomes:
             if outcome.added:
                 store.absorb(outcome.table, draft)

@@ -88,7 +88,7 @@ def ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
         load()
     # Both runs stamp their rows, which spares comparing the whole history with itself.
     stamped = store.read(LISTENS).where(F.col(CREATED_AT) == moment(SANDBOX_LOAD_TIME))
-    return not_in_history(stamped.select(*LISTENS.key), read_table(spark, folder, "listens"))
+    return not_in_history(materialize(stamped.select(*LISTENS.key)), read_table(spark, folder, "listens"))
 
 
 def ingest_discarded_ids(spark: SparkSession, folder: str) -> DataFrame:

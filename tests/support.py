@@ -86,7 +86,10 @@ def stopping_after(monkeypatch: pytest.MonkeyPatch, renames: int) -> Iterator[No
 
 @contextmanager
 def counting_bytes(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block, the bytes that its tasks ``moved`` (shuffled, spilled or wrote) and ``returned`` as results."""
+    """After the block, the bytes that its tasks ``moved`` (shuffled, spilled or wrote) and ``returned`` as results.
+
+    ``rows_read`` is the number of rows that they scanned.
+    """
     context, jvm, counted = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -105,6 +108,7 @@ def counting_bytes(spark: SparkSession, folder: Path) -> Iterator[Counter]:
             counted["moved"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"] + task["Disk Bytes Spilled"]
             counted["moved"] += task["Output Metrics"]["Bytes Written"]
             counted["returned"] += task["Result Size"]
+            counted["rows_read"] += task["Input Metrics"]["Records Read"]
 
 
 def _same_row(left: tuple, right: tuple) -> bool:
