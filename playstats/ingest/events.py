@@ -32,6 +32,7 @@ _UUID_FIELDS = (*KEYS, *CHECKED_MBIDS, "release_group_mbid")
 MALFORMED_JSON = "malformed_json"
 MISSING_REQUIRED = "missing_required"
 INVALID_KEY = "invalid_key"
+REASONS = (MALFORMED_JSON, MISSING_REQUIRED, INVALID_KEY)
 
 # Text fields take any JSON value as its text. A variant keeps every digit of a time, tells a null name
 # from an absent one, and takes tags of any type.

@@ -13,11 +13,19 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playstats.ingest.events import INVALID_KEY, RECORD_COLUMNS, bulk_events, clean, discarded_ids, screen_lines
-from playstats.ingest.offers import flag_new, listens_of_known_tracks, offers_for, winners
+from playstats.ingest.events import (
+    INVALID_KEY,
+    REASONS,
+    RECORD_COLUMNS,
+    bulk_events,
+    clean,
+    discarded_ids,
+    screen_lines,
+)
+from playstats.ingest.offers import flag_new, listens_of_known_tracks, offer_count, offers_for, winners
 from playstats.ingest.staging import stage_lines
 from playstats.model import ARTISTS, LISTENS, RELEASES, TABLES, TRACK_TAGS, TRACK_WORKS, TRACKS, WORKS, Table
 from playstats.operators.frames import union_all
@@ -94,11 +102,14 @@ def load_lines(
         screened = clean(screen_lines(lines).withColumn("discarded", discarded), keep_upper_case_mbids=True)
         rejected_line = F.when(F.col("reason").isNotNull(), F.col("line")).alias("line")
         screened = screened.select(POSITION, "file_name", rejected_line, "reason", "discarded", *RECORD_COLUMNS)
-        screened = materialize(screened)
+        observed = Observation()
+        screened = materialize(screened.observe(observed, *_line_totals()))
+        totals = observed.get
         accepted = screened.where(F.col("reason").isNull())
         offers = {table: offers_for(accepted, table) for table in MAIN_TABLES}
-        set_aside = partial(_set_aside, store, screened)
-        load = partial(load_tables, store, offers, load_time, progress)
+        offered = {table: totals[table.name] for table in MAIN_TABLES}
+        set_aside = partial(_set_aside, store, screened, totals)
+        load = partial(load_tables, store, offers, load_time, progress, offered)
         (records, discarded_count), tables = run_together(store.spark, [set_aside, load])
     return LoadReport(records, tables, discarded_count)
 
@@ -153,38 +164,40 @@ def load_tables(
     offers: Mapping[Table, DataFrame],
     load_time: datetime | None = None,
     progress: Progress = log_progress,
+    offered: Mapping[Table, int] | None = None,
 ) -> list[TableLoad]:
     """Append to each table the winning offer of every key that it lacks.
 
     Parents are stored first, so that wherever the load stops no row is left without its parent. The other tables
     are not begun until then, so a load that stops among the parents has not searched the listens in vain.
+
+    A caller that knows how many rows each table is ``offered`` spares the scans that would count them.
     """
     load_time = load_time or datetime.now(UTC)
     outcomes = []
     for tables in _LOAD_GROUPS:
         if group := {table: offers[table] for table in tables if table in offers}:
-            outcomes += _load_group(store, group, load_time, progress)
+            outcomes += _load_group(store, group, offered or _count_offers(group), load_time, progress)
     return outcomes
 
 
 def _load_group(
-    store: Store, offers: Mapping[Table, DataFrame], load_time: datetime, progress: Progress
+    store: Store,
+    offers: Mapping[Table, DataFrame],
+    offered: Mapping[Table, int],
+    load_time: datetime,
+    progress: Progress,
 ) -> list[TableLoad]:
     """Compute the tables' new rows side by side into a hidden draft, and move their files into the store in order."""
     with store.location.draft() as folder:
         draft = Store(store.spark, folder.path)
 
-        def write_new(table: Table) -> int:
-            stored = store.keys_near(table, offers[table])
+        def write_new(table: Table) -> TableLoad:
+            stored = store.keys_near(table, offers[table], offered[table])
             new = winners(offers[table], table).join(stored, list(table.key), "left_anti")
-            return draft.append_new(table, new, load_time)
-
-        def count_offers() -> dict[str, int]:
-            names = union_all(rows.select(F.lit(table.name).alias("table")) for table, rows in offers.items())
-            return dict(names.groupBy("table").count().collect())
+            return TableLoad(table, offered[table], draft.append_new(table, new, load_time))
 
-        *added, offered = run_together(store.spark, [*(partial(write_new, table) for table in offers), count_offers])
-        outcomes = [TableLoad(table, offered.get(table.name, 0), count) for table, count in zip(offers, added)]
+        outcomes = run_together(store.spark, [partial(write_new, table) for table in offers])
         for outcome in outcomes:
             if outcome.added:
                 store.absorb(outcome.table, draft)
@@ -192,11 +205,28 @@ def _load_group(
     return outcomes
 
 
-def _set_aside(store: Store, screened: DataFrame) -> tuple[int, int]:
+def _count_offers(offers: Mapping[Table, DataFrame]) -> dict[Table, int]:
+    names = union_all(rows.select(F.lit(table.name).alias("table")) for table, rows in offers.items())
+    counts = dict(names.groupBy("table").count().collect())
+    return {table: counts.get(table.name, 0) for table in offers}
+
+
+def _line_totals() -> list[Column]:
+    """Sums over screened lines: those accepted, those refused per reason, discarded identifiers, offers per table."""
+    is_accepted = F.col("reason").isNull()
+    per_line = {
+        "accepted": F.when(is_accepted, 1),
+        **{reason: F.when(F.col("reason") == reason, 1) for reason in REASONS},
+        DISCARDED_IDS: F.array_size("discarded"),
+        **{table.name: F.when(is_accepted, offer_count(table)) for table in MAIN_TABLES},
+    }
+    return [F.coalesce(F.sum(number), F.lit(0)).alias(name) for name, number in per_line.items()]
+
+
+def _set_aside(store: Store, screened: DataFrame, totals: Mapping[str, int]) -> tuple[int, int]:
     """File the rejected lines and the discarded identifiers. Returns the numbers of records and of the latter."""
-    totals = screened.groupBy("reason").agg(F.count("*"), F.sum(F.array_size("discarded"))).collect()
-    counts, discarded = {reason: lines for reason, lines, _ in totals}, sum(ids or 0 for *_, ids in totals)
-    accepted = counts.pop(None, 0)
+    counts = {reason: totals[reason] for reason in REASONS if totals[reason]}
+    accepted, discarded = totals["accepted"], totals[DISCARDED_IDS]
     if counts or discarded:
         numbered, place, reports = number_lines(screened), ("file_name", "line_in_file"), {}
         if counts:

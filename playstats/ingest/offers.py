@@ -1,6 +1,9 @@
 """What clean events offer to each table, and which offer wins a key."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstats.functions.identifiers import canonical_uuid
@@ -22,6 +25,13 @@ def offers_for(events: DataFrame, table: Table) -> DataFrame:
     return events.select(POSITION, *table.columns).dropna(subset=table.required)
 
 
+def offer_count(table: Table) -> Column:
+    """The number of rows that ``offers_for`` takes from one clean event, for a table of the main load."""
+    is_complete = reduce(and_, [F.col(name).isNotNull() for name in table.required if name != "tag"])
+    rows = F.array_size(F.array_compact("tags")) if "tag" in table.columns else 1
+    return F.when(is_complete, rows).otherwise(0)
+
+
 def listens_of_known_tracks(events: DataFrame, tracks: DataFrame) -> DataFrame:
     """The offered listens whose recording is stored, or is offered as a track by any of the events.
 

@@ -54,6 +54,11 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
     return DataFrame(datasets.ofRows(own._jsparkSession, rows._jdf.logicalPlan()), own)
 
 
+def private_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A private copy of a session, for SQL settings that must hold before a table is opened."""
+    return with_settings(spark.range(0), settings).sparkSession
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions at once, so that small ones fill the gaps that large ones leave.
 

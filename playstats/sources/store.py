@@ -16,16 +16,21 @@ from pyspark.sql import functions as F
 from playstats.files import Location, current_folders, finish_replacement, finish_replacements, publish
 from playstats.functions.times import moment, near_days
 from playstats.model import CREATED_AT, LISTENS, TABLES, Table
-from playstats.operators.frames import checksum, empty_frame, summary_frame
+from playstats.operators.frames import checksum, empty_frame, estimated_bytes, summary_frame
 from playstats.operators.joins import fits_broadcast
-from playstats.operators.keys import narrow_to
-from playstats.session import run_together
+from playstats.operators.keys import MAX_BROADCAST_HASHES, narrow_to
+from playstats.session import private_session, run_together
 from playstats.sources import monthly
 from playstats.sources.history import history_near, listens_per_day
 
 QUARANTINE = "quarantine"
 STAGING = "staging"
 
+# About the room that a key takes in a compressed file: that of a UUID.
+_KEY_BYTES = 16
+# Only Spark's V2 Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+
 
 class Store:
     """The model tables at ``location``, a folder on any file system that Spark can reach."""
@@ -62,21 +67,30 @@ class Store:
         return monthly.read_months(self.folder(LISTENS), months)
 
     def row_counts(self, tables: Sequence[Table] = TABLES) -> dict[Table, int]:
-        """The number of rows in each of the tables."""
-        return dict(zip(tables, run_together(self.spark, [self.read(table).count for table in tables])))
+        """The number of rows in each of the tables, as their files' footers state it."""
+        footers = Store(private_session(self.spark, _COUNT_FROM_FOOTERS), self.location.path)
+        return dict(zip(tables, run_together(self.spark, [footers.read(table).count for table in tables])))
 
     def register_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their names."""
         for table in TABLES:
             self.read(table).createOrReplaceTempView(table.name)
 
-    def keys_near(self, table: Table, offered: DataFrame) -> DataFrame:
-        """Stored keys of a table, including at least all that occur in ``offered``."""
-        if table is not LISTENS:
-            keys = self.read(table).select(*table.key)
-            return keys if fits_broadcast(keys) else narrow_to(keys, offered.select(*table.key).distinct(), table.key)
-        per_day = listens_per_day(offered)
-        return history_near(self.history(per_day), offered, per_day)
+    def keys_near(self, table: Table, offered: DataFrame, offered_count: int | None = None) -> DataFrame:
+        """Stored keys of a table, including at least all that occur in ``offered``.
+
+        Narrowing a catalog table scans and shuffles the offers once more. So if their number is given, repeats
+        included, a table that has fewer keys than that is left whole.
+        """
+        if table is LISTENS:
+            per_day = listens_per_day(offered)
+            return history_near(self.history(per_day), offered, per_day)
+        keys = self.read(table).select(*table.key)
+        if fits_broadcast(keys) or estimated_bytes(keys) <= (offered_count or 0) * _KEY_BYTES:
+            return keys
+        # Too many offers to broadcast may still have few enough distinct keys, so then those are counted.
+        most_keys = offered_count if (offered_count or 0) <= MAX_BROADCAST_HASHES else None
+        return narrow_to(keys, offered.select(*table.key).distinct(), table.key, most_keys)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add complete rows, ``created_at`` included, without checking them. Returns their number."""

@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 
 from playstats.ingest.loaders import load_delivery
-from playstats.ingest.queries import ingest_resume
-from playstats.model import LISTENS, TRACKS
+from playstats.ingest.queries import ingest_full, ingest_resume
+from playstats.model import ARTISTS, LISTENS, TABLES, TRACKS
+from playstats.session import using_settings
 from playstats.sources.dataset import SANDBOX_LOAD_TIME
 from playstats.sources.store import Store
 from tests import datasets
@@ -16,6 +17,7 @@ from tests.support import assert_rows, counting_bytes, frame
 MARCH_1 = datetime(2019, 3, 1)
 C1 = uuid("c", 1)
 HISTORY = [(f"user {number}", C1, MARCH_1, MARCH_1) for number in range(5000)]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def dataset(folder, lines: list[str], listens: list[tuple]) -> str:
@@ -51,3 +53,43 @@ def test_a_resumed_load_gains_the_same_listens_among_repeats_and_nulls(spark, tm
     # The last line is made up to be broken.
     lines = [line("ann"), line("ann"), line("bo"), line(""), line(None), "", '{"user_name":']
     assert_rows(ingest_resume(spark, dataset(tmp_path, lines, stored)), [("ann", C1, MARCH_1), ("", C1, MARCH_1)])
+
+
+def test_the_main_load_scans_no_line_just_to_count_it(spark, tmp_path):
+    lines = [line(f"user {number}", recording=number, tags=["rock"]) for number in range(1, 1000)]
+    delivery = write_lines(tmp_path / "in" / "events.jsonl", lines)
+    with using_settings(spark, NO_BROADCASTS), counting_bytes(spark, tmp_path) as counted:
+        report = load_delivery(spark, delivery, str(tmp_path / "store"))
+    assert [(load.offered, load.added) for load in report.tables] == [(999, 1), (0, 0), *[(999, 999)] * 3]
+    # The lines are parsed, read for each of five tables, and twice more to search the history.
+    assert counted["rows_read"] <= 8 * len(lines)
+
+
+def test_stored_rows_are_counted_without_a_scan(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    store.create()
+    store.append(LISTENS, frame(spark, LISTENS.schema.toDDL(), [*HISTORY, HISTORY[0], (None,) * 4]))
+    with using_settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}), counting_bytes(spark, tmp_path) as counted:
+        assert store.row_counts() == dict.fromkeys(TABLES, 0) | {LISTENS: len(HISTORY) + 2}
+    assert counted["rows_read"] < 100
+    assert spark.conf.get("spark.sql.parquet.aggregatePushdown") == "false"
+
+
+def test_offers_are_counted_with_their_repeats_and_without_nulls(spark, tmp_path):
+    lines = [line(release_msid=uuid("b", 1), tags=["rock", None, "rock", ""])] * 2
+    lines += [line("bo", release_msid="", tags=None), line("cy", tags="rock"), line("cy", tags=[None])]
+    # These lines are made up to be refused.
+    lines += [line(None, release_msid=uuid("b", 2), tags=["pop"]), line(artist=datasets.ABSENT, tags=["pop"]), ""]
+    stored = [("bo", C1, MARCH_1, MARCH_1)] * 2 + [(None, C1, None, MARCH_1)]
+    expected = [("artists", 0, 5, 1, 1), ("releases", 0, 2, 1, 1), ("tracks", 0, 5, 1, 1), ("track_tags", 0, 6, 2, 2)]
+    assert_rows(ingest_full(spark, dataset(tmp_path, lines, stored)), [*expected, ("listens", 3, 5, 2, 5)])
+
+
+def test_only_a_table_larger_than_the_delivery_is_narrowed(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    artists = frame(spark, ARTISTS.schema.toDDL(), [(str(key), "name", MARCH_1) for key in range(500)])
+    store.append(ARTISTS, artists)
+    one = artists.where("artist_msid = '7'")
+    with using_settings(spark, NO_BROADCASTS):
+        assert_rows(store.keys_near(ARTISTS, one, offered_count=1), [("7",)])
+        assert store.keys_near(ARTISTS, one.crossJoin(spark.range(1000)), offered_count=1000).count() == 500
