listening_time: give each listen its gap in one pass

Symptom: Listening time read the listens four times and shuffled eleven times their size.
Evidence: On 0.05 GB, only measured listens were kept with their gaps, so all listens were read again and merged with those per recording. That merge and the join after it made up 298 of 556 MB shuffled.
Fix: with_previous can run in reverse, so every listen gets its own gap, and it no longer shuffles a second copy of each event. Measured listens are summed per user and month before the join, and both medians share one scan. The listens are read twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 871 -> 630 s, shuffle 5.98 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.80 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB; at 6 GB of input CPU 3349 -> 2227 s, shuffle 37.99 -> 18.23 GB, spill 0.00 -> 0.00 GB, read 26.90 -> 23.14 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 570 -> 310 MB; with hot keys, at 1 GB of input CPU 848 -> 709 s, shuffle 5.98 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.80 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 336 -> 235 MB.

@@ -19,15 +19,18 @@ def listening_time(listens: DataFrame, longest_gap: int = SESSION_GAP_SECONDS) -
     other lasts the median positive gap of its recording, or else of all recordings, or else 0.
     """
     gaps = materialize(_measured(listens, longest_gap))
-    histogram = materialize(gaps.where("gap > 0").groupBy("recording_msid", "gap").count())
-    lengths = materialize(_lower_median(histogram, "recording_msid"))
-    usual = total(_lower_median(histogram.groupBy("gap").agg(F.sum("count").alias("count"))), F.max("length"))
+    histogram = gaps.where("gap > 0").groupBy("recording_msid", "gap").count()
+    overall = _lower_median(histogram.groupBy("gap").agg(F.sum("count").alias("count"))).toDF("usual")
+    # Written in one job, both kinds of median share the histogram's scan and shuffle.
+    medians = materialize(union_all([_lower_median(histogram, "recording_msid"), overall]))
+    lengths, usual = medians.drop("usual").dropna(), total(medians, F.max("usual"))
 
-    both = union_all([listens.select(gaps.drop("gap").columns), gaps])
-    plays = both.groupBy("user_name", month_of("listened_at").alias("listen_month"), "recording_msid").agg(
-        F.count_if(F.isnull("gap")).alias("listens"), F.count("gap").alias("measured"), F.sum("gap").alias("seconds")
+    # Measured listens need no length, so they make one row per user and month, whatever their recordings.
+    unmeasured = F.when(F.isnull("gap"), F.col("recording_msid")).alias("recording_msid")
+    plays = gaps.groupBy("user_name", "listen_month", unmeasured).agg(
+        F.count("*").alias("listens"), F.count("gap").alias("measured"), F.sum("gap").alias("seconds")
     )
-    timed = join_dimension(plays, lengths, "recording_msid", spread_by="user_name", how="left", like=listens)
+    timed = join_dimension(materialize(plays), lengths, "recording_msid", spread_by="user_name", how="left")
     estimated = (F.col("listens") - F.col("measured")) * F.coalesce("length", usual, F.lit(0))
     return (
         timed.withColumn("seconds", F.zeroifnull("seconds") + estimated)
@@ -41,11 +44,18 @@ def listening_time(listens: DataFrame, longest_gap: int = SESSION_GAP_SECONDS) -
 
 
 def _measured(listens: DataFrame, longest_gap: int) -> DataFrame:
-    """The measured listens with their ``gap``."""
-    crowded = crowded_slices(listens, ["user_name"], "listened_at")
-    paired = with_previous(listens, ["user_name"], "listened_at", ["recording_msid"], longest_gap + 1, crowded=crowded)
-    gap = F.floor(elapsed_seconds("listened_at") - elapsed_seconds("previous.listened_at")).cast("long")
-    return paired.select("user_name", "previous.*", gap.alias("gap")).where(F.col("gap") <= longest_gap)
+    """Every listen's user, month and recording, with its ``gap`` if it is measured."""
+    history = (listens, ["user_name"], "listened_at")
+    paired = with_previous(
+        *history, ["recording_msid"], longest_gap + 1, crowded=crowded_slices(*history), reverse=True, keep_untimed=True
+    ).withColumnRenamed("previous", "next")
+    seconds = F.floor(elapsed_seconds("next.listened_at") - elapsed_seconds("listened_at")).cast("long")
+    return paired.withColumn("seconds", seconds).select(
+        "user_name",
+        month_of("listened_at").alias("listen_month"),
+        "recording_msid",
+        F.when(F.col("seconds") <= longest_gap, F.col("seconds")).alias("gap"),
+    )
 
 
 def _lower_median(histogram: DataFrame, *group: str) -> DataFrame:
